@@ -20,12 +20,17 @@ from footfall.streaming.ingest import start_click_ingest
 from footfall.streaming.landing import start_preview, start_raw_landing
 from footfall.streaming.monitoring import catch_up
 from footfall.streaming.quarantine import start_validation
+from footfall.streaming.sql import start_sql_insert
 
 log = logging.getLogger(__name__)
 
 # The version of the event schema that senders write: an id, a user, an action, a time and a company.
 SENDER_VERSION = 2
 
+PURCHASE_FEED = """
+SELECT event_id, e.user, company, page, unix_millis(event_time) AS event_ms, record_ms - event_ms AS delay_ms
+FROM event_stream e WHERE action = 'purchase'"""
+
 
 def publish_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the site's events to a new topic, keeping the refused ones in a table, and read the topic back."""
@@ -70,6 +75,18 @@ SELECT company, count(*) AS views FROM site_events
 WHERE action = 'click' AND "user" IS NOT NULL AND company IS NOT NULL GROUP BY company"""
 
 
+def stream_sql_insert(spark: SparkSession, folder: str, query: str = PURCHASE_FEED) -> DataFrame:
+    """Stream what a SQL query selects from the typed events into a new table: by default, the purchases."""
+    data, work = Dataset(spark, folder), Workspace(spark)
+    topic, subject, table = data.event_topic(), data.event_subject(), work.table("selected")
+    catch_up(start_sql_insert, topic, subject, table, work.checkpoint, query=query, on_damage="skip")
+    return table.read()
+
+
+PURCHASE_FEED_SQL = f"""{WITH_EVENTS}
+SELECT event_id, "user", company, page, event_ms, record_ms - event_ms AS delay_ms FROM sound WHERE action = 'purchase'"""
+
+
 def land_raw_events(spark: SparkSession, folder: str, group: str = "raw-lander") -> DataFrame:
     """Land every record that came after ``group`` joined the topic as strings, and return the table."""
     data, work = Dataset(spark, folder), Workspace(spark)

@@ -70,11 +70,15 @@ def landed_column_quality(spark: SparkSession, folder: str) -> DataFrame:
     return landed.column_quality(Dataset(spark, folder).read("landed_events"))
 
 
-COLUMN_QUALITY_SQL = """
-SELECT column_name, count(*) AS total_rows, count(*) - count(value) AS nulls, count(*) FILTER (value = '') AS empties,
-       count(*) FILTER (value = 'None') AS none_texts, count(*) FILTER (value <> trim(value, ' ')) AS padded,
-       count(DISTINCT value) AS distinct_values, max(length(value))::INT AS max_length
-FROM landed_events UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))) GROUP BY column_name"""
+COLUMN_QUALITY_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count(value) AS nulls,
+       count(*) FILTER (value = '') AS empties, count(*) FILTER (value = 'None') AS none_texts,
+       count(*) FILTER (value <> trim(value, ' ')) AS padded, count(DISTINCT value) AS distinct_values,
+       max(length(value))::INT AS max_length
+FROM (SELECT "{name}" AS value FROM landed_events)"""
+    for name in ("event_id", "user", "action", "timestamp", "company", "page")
+)
 
 
 def dedupe_stored_clicks(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,8 @@ def company_action_cube(spark: SparkSession, folder: str) -> DataFrame:
 ACTION_CUBE_SQL = f"""
 SELECT grouping(day, company, action)::INT AS level, day, company, action, count(*) AS events,
        count(DISTINCT "user") AS users
-FROM (SELECT *, {_DAY} AS day FROM site_events WHERE {IN_CALENDAR}) GROUP BY CUBE (day, company, action)"""
+FROM (SELECT *, {_DAY} AS day FROM site_events WHERE {IN_CALENDAR})
+GROUP BY CUBE (day, company, action) HAVING events > 0"""
 
 
 def top_pages_per_company(spark: SparkSession, folder: str) -> DataFrame:

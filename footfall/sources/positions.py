@@ -10,6 +10,9 @@ Positions = Mapping[int, int]
 OFFSETS_SCHEMA = "consumer_group STRING, topic STRING, `partition` INT, next_offset BIGINT"
 MAX_PARTITIONS = 100_000
 
+# Up to this many positions are spelled out as comparisons, by which Parquet skips row groups.
+_MAX_PUSHED_PARTITIONS = 64
+
 
 def per_partition(pairs: DataFrame) -> dict[int, int]:
     """Fetch one number for each partition from a frame of (partition, number) rows."""
@@ -40,6 +43,6 @@ def is_unread(positions: Positions) -> Column:
     """Whether a record is at or past its partition's position. Without one, all records are."""
     if not positions:
         return F.lit(True)
-    offset, unlisted = F.col("offset"), ~F.col("partition").isin(*positions)
-    # The first test follows from the second, but is simple enough for Parquet to skip row groups by.
-    return (unlisted | (offset >= min(positions.values()))) & (unlisted | (offset >= of_partition(positions)))
+    if len(positions) > _MAX_PUSHED_PARTITIONS:
+        return F.coalesce(F.col("offset") >= of_partition(positions), F.lit(True))
+    return F.expr(" AND ".join(f"(`partition` != {int(one)} OR `offset` >= {int(at)})" for one, at in positions.items()))

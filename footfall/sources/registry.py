@@ -1,7 +1,10 @@
 """Registered schema versions, fetched once when a job is planned."""
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import quote
+from urllib.request import urlopen
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +44,17 @@ class Subject:
         entries = registry.where(F.col("subject") == name).select("schema_id", "version", "schema_text")
         return cls.of(name, entries.take(MAX_VERSIONS + 1))
 
+    @classmethod
+    def download(cls, url: str, name: str, timeout: float = 30) -> "Subject":
+        """Read a subject from the REST interface of a schema registry service."""
+
+        def get(ending: str):
+            with urlopen(f"{url.rstrip('/')}/subjects/{quote(name, safe='')}/versions{ending}", timeout=timeout) as reply:
+                return json.load(reply)
+
+        found = [get(f"/{number}") for number in get("")]
+        return cls.of(name, [(entry["id"], entry["version"], entry["schema"]) for entry in found])
+
     def version(self, number: int | None = None) -> Schema:
         """The given version, or the latest."""
         for schema in reversed(self.schemas):

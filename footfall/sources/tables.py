@@ -83,8 +83,14 @@ class Table:
     def declare(self, schema: StructType | str) -> "Table":
         """Create the database and the table unless they exist. Rows at the location are kept."""
         if not self.exists():
-            start = self.location and SharedPath(self.spark, self.location).absolute
-            self._create(schema, start and [start, *_versions(start)][-1])
+            self._create(schema, self._newest_version())
+        return self
+
+    def attach(self) -> "Table":
+        """Enter the files at the location, if there are any, in a catalog that does not outlive its session."""
+        folder = self.plain_files and not self.exists() and self._newest_version()
+        if folder and folder.first(VISIBLE):
+            self._create(self.spark.read.load(folder.uri, self.provider, mergeSchema=True).schema, folder)
         return self
 
     def declare_view(self, query: str) -> "Table":
@@ -166,6 +172,10 @@ class Table:
                 partition = f"`{column}` = {'NULL' if value is None else _quoted(value)}"
                 self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) TABLE {{rows}}", rows=nothing)
 
+    def _newest_version(self) -> SharedPath | None:
+        first = self.location and SharedPath(self.spark, self.location).absolute
+        return first and [first, *_versions(first)][-1]
+
     def _writer(self, rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
         column = partition_by or self.partition_column()
         writer = rows.write.format(self.provider)

@@ -94,9 +94,13 @@ class StoredTopic:
         """A folder has no notion of "latest", so the end is looked up once and kept with the progress."""
         if text := saved and saved.read_text():
             return dict(json.loads(text))
-        if start == "earliest":
-            return {}
-        positions = end_positions(self.read()) if start == "latest" else start
+        match start:
+            case "earliest":
+                positions = {}
+            case "latest":
+                positions = end_positions(self.read())
+            case _:
+                positions = dict(start)
         if saved:
             saved.write_text(json.dumps(list(positions.items())))
         return positions

@@ -19,5 +19,5 @@ class Workspace:
         """A table in the run's database, stored in the run's folder unless it lies elsewhere."""
         return Table(self.spark, f"{self.folder.name}.{name}", location or str(self.folder / name))
 
-    def topic(self, name: str, partitions: int = 3) -> StoredTopic:
-        return StoredTopic(self.spark, name, str(self.folder / "topics" / name), partitions)
+    def topic(self, name: str, partitions: int = 3, **options: str) -> StoredTopic:
+        return StoredTopic(self.spark, name, str(self.folder / "topics" / name), partitions, options)

@@ -33,16 +33,18 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         found, wanted = Counter(map(_coarse, left)), Counter(map(_coarse, right))
         raise AssertionError(
             f"{len(left)} rows, expected {len(right)}\n"
-            f"surplus: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}"
+            f"surplus: {list(found - wanted)!s:.600}\nmissing: {list(wanted - found)!s:.600}"
         )
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, column types and rows as the statement gives in DuckDB."""
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> int:
+    """The same column names, column types and rows as the statement gives in DuckDB. Returns how many rows."""
     expected = duck(str(folder)).sql(sql)
     columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
     assert columns == list(zip(expected.columns, map(str, expected.types))), columns
-    assert_same_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(actual, rows)
+    return len(rows)
 
 
 def _coarse(row: tuple) -> str:
