@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import MINUTE, in_calendar, utc_day
+from footfall.functions.times import MINUTE, floor_to, in_calendar, utc_day
 from footfall.operators.ordered import OrderedGroups, running_sum
 from footfall.operators.records import require_columns
+from footfall.operators.skew import lookup
+from footfall.sources.scratch import materialize
 
 
 def of_known_users(events: DataFrame) -> DataFrame:
@@ -22,7 +24,8 @@ def active_users(events: DataFrame) -> DataFrame:
     """
     day, in_time = F.col("day"), Window.partitionBy("user").orderBy("day")
     covered_days = F.least(F.datediff(F.lead(day).over(in_time), day), F.lit(7))
-    visits = _user_days(events).select(day, F.lag(day).over(in_time).isNull().alias("new"), covered_days.alias("covered"))
+    is_first = F.lag(day).over(in_time).isNull()
+    visits = _user_days(events).select(day, is_first.alias("new"), covered_days.alias("covered"))
     spread = visits.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("covered") - 1)))
     today = F.col("later") == 0
     counts = spread.groupBy(F.date_add(day, "later").alias("day")).agg(
@@ -52,8 +55,13 @@ def high_rate_users(events: DataFrame, threshold: int = 60, window: int = MINUTE
     time = F.col("timestamp")
     rise = F.struct(time.alias("at"), F.lit(1).alias("step"))
     fall = F.struct((time + window).alias("at"), F.lit(-1).alias("step"))
-    steps = of_known_users(events).select("user", "event_id", F.inline(F.array(rise, fall)))
-    groups = OrderedGroups.of(steps, ["user"], ["at", "step", "event_id"], distinct=True)
+    known = of_known_users(events).select("user", "event_id", "timestamp")
+    # A window overlaps two aligned periods, so nobody reaches the threshold without half of it in one period.
+    suspects = known.groupBy("user", floor_to(time, window)).count().where(2 * F.col("count") >= threshold)
+    size = known.count()
+    theirs = lookup(known, materialize(suspects.select("user").distinct()), "user", "left_semi", size)
+    steps = theirs.select("user", "event_id", F.inline(F.array(rise, fall)))
+    groups = OrderedGroups.of(steps, ["user"], ["at", "step", "event_id"], distinct=True, size=2 * size)
     loads = groups.scan(load=running_sum(F.col("step"))).rows.where(F.col("step") > 0)
     peaks = loads.groupBy("user").agg(
         F.max("load").alias("peak_events"),

@@ -48,5 +48,8 @@ def purchase_attribution(events: DataFrame, within: int = DAY) -> DataFrame:
     purchases = groups.scan(click=latest(click)).rows.where(F.col("is_click") == 0)
     lag = F.col("timestamp") - F.col("click.timestamp")
     return purchases.withColumn("click", F.when(lag <= within, F.col("click"))).select(
-        F.col("event_id").alias("purchase_id"), F.col("click.event_id").alias("click_id"), "click.page", lag.alias("lag_ms")
+        F.col("event_id").alias("purchase_id"),
+        F.col("click.event_id").alias("click_id"),
+        "click.page",
+        lag.alias("lag_ms"),
     )

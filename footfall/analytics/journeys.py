@@ -7,7 +7,7 @@ from footfall.analytics.sessions import is_close, timelines
 from footfall.functions.actions import SESSION_GAP, is_action
 from footfall.operators.ordered import OrderedGroups, following, previous, running_max
 from footfall.operators.skew import lookup
-from footfall.sources.paths import materialize_counted
+from footfall.sources.scratch import materialize_counted
 
 
 def page_views(events: DataFrame) -> OrderedGroups:

@@ -7,7 +7,7 @@ from footfall.analytics.journeys import departures
 from footfall.functions.actions import HOME_PAGE
 from footfall.operators import graphs
 from footfall.operators.skew import lookup
-from footfall.sources.paths import materialize, materialize_counted
+from footfall.sources.scratch import materialize, materialize_counted
 
 
 def page_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,4 +40,4 @@ def identities(profiles: DataFrame) -> DataFrame:
     linked = graphs.components(links).withColumnRenamed("node", "user")
     groups = linked.groupBy("component").agg(F.min("user").alias("identity"), F.count("*").alias("members"))
     users = owned.select("user").distinct().join(lookup(linked, groups, "component", size=size), "user", "left")
-    return users.select("user", F.coalesce("identity", "user").alias("identity"), F.coalesce("members", F.lit(1)).alias("members"))
+    return users.select("user", F.coalesce("identity", "user").alias("identity"), "members").fillna(1, "members")

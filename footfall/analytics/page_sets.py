@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.journeys import page_views
-from footfall.analytics.sessions import with_runs
 from footfall.functions.actions import SESSION_GAP
 from footfall.operators.skew import lookup
-from footfall.sources.paths import materialize, materialize_counted
+from footfall.sources.scratch import materialize, materialize_counted
 
 
 def frequent_page_sets(events: DataFrame, one_in: int = 200, min_visits: int = 2, gap: int = SESSION_GAP) -> DataFrame:
@@ -19,7 +18,7 @@ def frequent_page_sets(events: DataFrame, one_in: int = 200, min_visits: int = 2
     times the pages of an average visit can be frequent, which bounds the work on even the longest visit.
     """
     opens_visit = F.bool_or(F.col("pause_ms").isNull()).alias("opens_visit")
-    seen, size = materialize_counted(with_runs(page_views(events), gap).groupBy("user", "start_ms", "page").agg(opens_visit))
+    seen, size = materialize_counted(page_views(events).runs(gap).groupBy("user", "start_ms", "page").agg(opens_visit))
     visits = seen.where("opens_visit").count()
     is_frequent = F.col("visits") >= max(min_visits, math.ceil(visits / one_in))
 
@@ -33,7 +32,7 @@ def frequent_page_sets(events: DataFrame, one_in: int = 200, min_visits: int = 2
 
     firsts = baskets.select("count", "pages", F.posexplode("pages").alias("index", "page_1"))
     later = F.slice("pages", F.col("index") + 2, F.size("pages"))
-    pairs = materialize(frequent(firsts.select("count", "page_1", F.explode(later).alias("page_2")), "page_1", "page_2"))
+    pairs = materialize(frequent(firsts.withColumn("page_2", F.explode(later)), "page_1", "page_2"))
 
     def extend(candidates: DataFrame, last: str, following: str) -> DataFrame:
         """Keep the basket's pages that form a frequent pair with the last page chosen, and choose each in turn."""

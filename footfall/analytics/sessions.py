@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.analytics.audience import of_known_users
 from footfall.functions.actions import SESSION_GAP, is_click
 from footfall.functions.times import SECOND
-from footfall.operators.ordered import OrderedGroups, previous, running_max
+from footfall.operators.ordered import OrderedGroups
 
 EVENT_ORDER = ("timestamp", "event_id")
 
@@ -22,27 +22,28 @@ def is_close(neighbour: str, gap: int) -> Column:
     return F.coalesce(F.abs(F.col(f"{neighbour}.timestamp") - F.col("timestamp")) <= gap, F.lit(False))
 
 
-def with_runs(groups: OrderedGroups, gap: int) -> DataFrame:
-    """Add ``start_ms``, the time at which the event's run began, and ``pause_ms`` since the run's event before."""
-    continues, time = is_close("before", gap), F.col("timestamp")
-    scanned = groups.scan(before=previous("timestamp")).scan(start_ms=running_max(F.when(~continues, time)))
-    return scanned.rows.withColumn("pause_ms", F.when(continues, time - F.col("before.timestamp"))).drop("before")
-
-
 def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row for each session: its bounds, events, clicks, distinct pages, and the company where it began."""
-    labelled = with_runs(timelines(events, is_click().alias("click"), "page", "company"), gap)
-    return labelled.groupBy("user", "start_ms").agg(
+    labelled = timelines(events, is_click().alias("click"), "page", "company").runs(gap)
+    # An aggregate of text makes Spark sort, so the rows are first reduced with numbers alone.
+    pages = labelled.groupBy("user", "start_ms", "page", "company").agg(
         F.max("timestamp").alias("end_ms"),
         F.count("*").alias("events"),
         F.count_if("click").alias("clicks"),
+        F.bool_or(F.isnull("pause_ms")).alias("opens"),
+    )
+    return pages.groupBy("user", "start_ms").agg(
+        F.max("end_ms").alias("end_ms"),
+        F.sum("events").alias("events"),
+        F.sum("clicks").alias("clicks"),
         F.count_distinct("page").alias("pages"),
-        F.max(F.when(F.col("pause_ms").isNull(), F.col("company"))).alias("company"),
+        F.max(F.when(F.col("opens"), F.col("company"))).alias("company"),
     )
 
 
 def click_bursts(events: DataFrame, gap: int = SECOND, min_clicks: int = 3) -> DataFrame:
     """Runs of rapid clicks by one user on one page, a sign of frustration or of a broken control."""
-    clicks = timelines(events.where(is_click() & F.col("page").isNotNull()), keys=("user", "page"))
-    runs = with_runs(clicks, gap).groupBy("user", "page", "start_ms")
-    return runs.agg(F.max("timestamp").alias("end_ms"), F.count("*").alias("clicks")).where(F.col("clicks") >= min_clicks)
+    clicks = timelines(events.where(is_click() & F.col("page").isNotNull()), keys=("user", "page")).runs(gap)
+    runs = clicks.groupBy("user", "page", "start_ms")
+    sized = runs.agg(F.max("timestamp").alias("end_ms"), F.count("*").alias("clicks"))
+    return sized.where(F.col("clicks") >= min_clicks)

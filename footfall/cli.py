@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any, Literal, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,12 +59,18 @@ JOBS = {
     "silence-alerts": alerts.start_silence_alerts,
 }
 
-PLANS = {
-    name: plan
-    for module in (ingestion, decoding, topics, tables, traffic, behaviour, live, models)
-    for name, plan in inspect.getmembers(module, inspect.isfunction)
-    if plan.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def plans_of(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: plan
+        for module in modules
+        for name, plan in inspect.getmembers(module, inspect.isfunction)
+        if plan.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+PLANS = plans_of(ingestion, decoding, topics, tables, traffic, behaviour, live, models)
 
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 

@@ -138,7 +138,8 @@ def _literal(value: Any, avro: AvroType) -> Column:
     elif avro.kind == "union":
         column = _as_branch(_literal(value, avro.fields[0].type), avro.fields[0], avro)
     elif avro.kind == "record":
-        column = F.struct(*[_literal(value[f.name], f.type) if f.name in value else default_value(f) for f in avro.fields])
+        members = [_literal(value[f.name], f.type) if f.name in value else default_value(f) for f in avro.fields]
+        column = F.struct(*members)
     elif avro.kind == "array":
         column = F.array(*[_literal(item, avro.items) for item in value])
     elif avro.kind == "map":

@@ -1,106 +1,114 @@
-"""The Avro binary encoding as built-in Spark expressions, so publishing never leaves the JVM."""
-
-from functools import reduce
-from operator import add, and_
+"""The Avro binary encoding as built-in Spark SQL expressions, so publishing never leaves the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions.avro_types import AvroType
 
-# The numbers 0 to 63 take one byte each, which covers most lengths and every usual index.
-_ONE_BYTE_NUMBERS = bytes(range(0, 128, 2))
+# Every byte at its own position: a slice of this turns a number into that byte.
+_BYTES = f"X'{bytes(range(256)).hex()}'"
+
+
+def fits(column: str, avro: AvroType) -> Column:
+    """Whether a column of the matching Spark type holds a value that can be written as ``avro``. Never null."""
+    return F.expr(_fits(f"`{column}`", avro))
+
 
+def to_avro(column: str, avro: AvroType) -> Column:
+    """The Avro bytes of a column whose value ``fits``."""
+    return F.expr(_encoded(f"`{column}`", avro))
 
-def fits(value: Column, avro: AvroType) -> Column:
-    """Whether a value of the matching Spark type can be written as ``avro``. Never null."""
+
+def _fits(value: str, avro: AvroType) -> str:
     inner = avro.present
+    members = [_fits(f"{value}.`{f.name}`", f.type) for f in inner.fields]
     match inner.kind:
         case "enum":
-            valid = value.isin(*inner.symbols)
+            valid = f"array_contains({_symbols(inner)}, {value})"
         case "fixed":
-            valid = F.length(value) == inner.size
+            valid = f"length({value}) = {inner.size}"
         case "record":
-            valid = reduce(and_, [fits(value[f.name], f.type) for f in inner.fields])
+            valid = " AND ".join(members)
         case "array" | "map":
-            valid = F.forall(_items(value, inner), lambda item: fits(item, inner.items))
+            valid = f"forall({_items(value, inner)}, item -> {_fits('item', inner.items)})"
         case "union":
-            chosen = reduce(add, [value[name].isNotNull().cast("int") for name in inner.names])
-            valid = (chosen == 1) & F.greatest(*[fits(value[f.name], f.type) for f in inner.fields])
+            chosen = " + ".join(f"int({value}.{name} IS NOT NULL)" for name in inner.names)
+            valid = f"{chosen} = 1 AND ({' OR '.join(members)})"
         case _:
-            return F.lit(True) if avro.nullable else value.isNotNull()
-    return F.when(value.isNull(), avro.nullable).otherwise(valid)
+            return "true" if avro.nullable else f"{value} IS NOT NULL"
+    return f"if({value} IS NULL, {avro.nullable}, {valid})"
 
 
-def to_avro(value: Column, avro: AvroType) -> Column:
-    """The Avro bytes of a value that ``fits``."""
+def _encoded(value: str, avro: AvroType) -> str:
     match avro.kind:
         case "boolean":
-            return F.when(value, F.lit(b"\x01")).otherwise(F.lit(b"\x00"))
+            return f"if({value}, X'01', X'00')"
         case "int" | "long":
-            return _varint(value.cast("bigint"))
+            return _varint(f"bigint({value})")
         case "float":
-            return _little_endian("java.lang.Float", "floatToIntBits", value, 4)
+            return _little_endian(f"java_method('java.lang.Float', 'floatToIntBits', {value})", 4)
         case "double":
-            return _little_endian("java.lang.Double", "doubleToLongBits", value, 8)
+            return _little_endian(f"java_method('java.lang.Double', 'doubleToLongBits', {value})", 8)
         case "string" | "bytes":
-            return F.concat(_count(F.octet_length(value)), value.cast("binary"))
+            return _concat(_count(f"octet_length({value})"), f"binary({value})")
         case "fixed":
             return value
         case "enum":
-            return _count(F.array_position(F.lit(list(avro.symbols)), value).cast("int") - 1)
+            return _count(f"int(array_position({_symbols(avro)}, {value}) - 1)")
         case "record":
-            return F.concat(*[to_avro(value[f.name], f.type) for f in avro.fields])
+            return _concat(*[_encoded(f"{value}.`{f.name}`", f.type) for f in avro.fields])
         case "union":
             return _union(value, avro)
         case _:
             return _block(_items(value, avro), avro.items)
 
 
-def _items(value: Column, avro: AvroType) -> Column:
-    return F.map_entries(value) if avro.kind == "map" else value
+def _symbols(enum: AvroType) -> str:
+    return f"array({', '.join(map(repr, enum.symbols))})"
+
 
+def _items(value: str, avro: AvroType) -> str:
+    return f"map_entries({value})" if avro.kind == "map" else value
 
-def _union(value: Column, avro: AvroType) -> Column:
-    choices = []
+
+def _union(value: str, avro: AvroType) -> str:
+    cases = []
     for index, branch in avro.branches.items():
-        member = value if len(avro.fields) == 1 else value[branch.name]
-        choices.append(F.when(member.isNotNull(), F.concat(_index(index), to_avro(member, branch.type))))
+        member = value if len(avro.fields) == 1 else f"{value}.{branch.name}"
+        cases.append(f"WHEN {member} IS NOT NULL THEN {_concat(_varint(f'{index}L'), _encoded(member, branch.type))}")
     if avro.nullable:
-        choices.append(_index(avro.null_index))
-    return F.coalesce(*choices)
+        cases.append(f"ELSE {_varint(f'{avro.null_index}L')}")
+    return f"CASE {' '.join(cases)} END"
 
 
-def _block(items: Column, avro: AvroType) -> Column:
+def _block(items: str, avro: AvroType) -> str:
     """All items in one block, then the empty block that ends an array or a map."""
-    joined = F.unhex(F.array_join(F.transform(items, lambda item: F.hex(to_avro(item, avro))), ""))
-    end = _index(0)
-    return F.when(F.size(items) == 0, end).otherwise(F.concat(_count(F.size(items)), joined, end))
-
+    joined = f"unhex(array_join(transform({items}, item -> hex({_encoded('item', avro)})), ''))"
+    return f"if(size({items}) = 0, X'00', concat({_count(f'size({items})')}, {joined}, X'00'))"
 
-def _index(index: int) -> Column:
-    return F.lit(_ONE_BYTE_NUMBERS[index : index + 1]) if index < len(_ONE_BYTE_NUMBERS) else _count(F.lit(index))
 
+def _count(count: str) -> str:
+    """A length. Most are below 64, and take the short way to their single byte."""
+    longer = f"transform(array(2L * {count}), bits -> {_seven_bit_groups('bits', 5)})[0]"
+    return f"if({count} < 64, substring({_BYTES}, 2 * {count} + 1, 1), {longer})"
 
-def _count(count: Column) -> Column:
-    one_byte = F.substring(F.lit(_ONE_BYTE_NUMBERS), count + 1, 1)
-    return F.when(count < len(_ONE_BYTE_NUMBERS), one_byte).otherwise(_varint(count.cast("bigint")))
 
+def _varint(number: str) -> str:
+    return _seven_bit_groups(f"(shiftleft({number}, 1) ^ shiftright({number}, 63))", 10)
 
-def _varint(number: Column) -> Column:
-    """Zigzag, then seven bits to a byte, lowest first; the top bit says that more follow."""
 
-    def digits(bits: Column) -> Column:
-        shifts = F.sequence(F.lit(0), F.octet_length(F.bin(bits)) - 1, F.lit(7))
-        rests = F.transform(shifts, lambda shift: F.call_function("shiftrightunsigned", bits, shift))
-        return F.aggregate(rests, F.lit(b""), lambda done, rest: F.concat(done, byte(rest)))
+def _seven_bit_groups(bits: str, most: int) -> str:
+    """Seven bits to a byte, lowest first, while any are left. A byte's top bit says that more follow."""
+    rests = [f"shiftrightunsigned({bits}, {7 * index})" for index in range(most)]
+    places = [f"int({rest} & 127) + if({rest} & -128 = 0, 1, 129)" for rest in rests]
+    lengths = ["1", *[f"int({rest} != 0)" for rest in rests[1:]]]
+    return _concat(*[f"substring({_BYTES}, {place}, {length})" for place, length in zip(places, lengths)])
 
-    def byte(rest: Column) -> Column:
-        return F.unhex(F.hex(F.when(rest.bitwiseAND(-128) == 0, rest).otherwise(rest.bitwiseAND(127) + 128)))
 
-    return F.transform(F.array(F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))), digits)[0]
+def _little_endian(bits: str, width: int) -> str:
+    swapped = _concat(*[f"substring(digits, {15 - 2 * byte}, 2)" for byte in range(width)])
+    return f"unhex(transform(array(lpad(hex(bigint({bits})), 16, '0')), digits -> {swapped})[0])"
 
 
-def _little_endian(java_class: str, to_bits: str, value: Column, width: int) -> Column:
-    digits = F.lpad(F.hex(F.java_method(F.lit(java_class), F.lit(to_bits), value).cast("bigint")), 16, "0")
-    return F.unhex(F.concat(*[F.substring(digits, 15 - 2 * byte, 2) for byte in range(width)]))
+def _concat(*parts: str) -> str:
+    return f"concat({', '.join(parts)})"

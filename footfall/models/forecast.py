@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from footfall.analytics.traffic import hourly_series
 from footfall.functions.times import HOUR, WEEK
-from footfall.sources.paths import materialize
+from footfall.sources.scratch import materialize
 
 # A company's own daily rhythm counts as much as the common one once it rests on this many events.
 _PRIOR_EVENTS = 5_000

@@ -9,7 +9,7 @@ from footfall.functions.times import SECOND
 from footfall.models import logistic
 from footfall.operators.ordered import following, previous
 from footfall.session import constant
-from footfall.sources.paths import materialize
+from footfall.sources.scratch import materialize
 
 # The most common facts of a context get a weight of their own; a rarer one counts as no evidence.
 _VOCABULARY = 256

@@ -7,7 +7,7 @@ from footfall.functions.actions import is_action, is_item_page
 from footfall.operators.ordered import OrderedGroups, row_number
 from footfall.operators.records import require_columns
 from footfall.operators.skew import lookup
-from footfall.sources.paths import materialize, materialize_counted
+from footfall.sources.scratch import materialize, materialize_counted
 
 
 def recommend_pages(events: DataFrame, cutoff_ms: int, count: int = 10, section: Column | None = None) -> DataFrame:
@@ -18,7 +18,8 @@ def recommend_pages(events: DataFrame, cutoff_ms: int, count: int = 10, section:
     ones with the most viewers overall. Users and pages are never paired up, so the work is linear.
     """
     require_columns(events, "user")
-    views = events.where(is_action("view") & is_item_page() & F.col("user").isNotNull() & (F.col("timestamp") < cutoff_ms))
+    known = F.col("user").isNotNull() & (F.col("timestamp") < cutoff_ms)
+    views = events.where(is_action("view") & is_item_page() & known)
     seen, size = materialize_counted(views.select("user", "page").distinct())
     section = F.regexp_extract("page", "(?s)^.*/", 0) if section is None else F.coalesce(section, F.lit(""))
     sections = seen.groupBy("user", section.alias("taste")).count()

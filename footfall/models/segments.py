@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.actions import is_action, is_click
 from footfall.operators.records import require_columns
-from footfall.sources.paths import materialize
+from footfall.sources.scratch import materialize
 
 # Users closer than this many standard deviations train as one weighted point.
 _CELL_WIDTH = 0.02

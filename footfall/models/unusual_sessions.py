@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.analytics.sessions import timelines, with_runs
+from footfall.analytics.sessions import timelines
 from footfall.functions.actions import SESSION_GAP, is_action, is_click
-from footfall.sources.paths import materialize
+from footfall.sources.scratch import materialize
 
 # The traits of a session, each with what to call an unusually low and an unusually high value.
 _TRAITS = {
@@ -44,7 +44,7 @@ def score_sessions(events: DataFrame, flagged_share: float = 0.01, gap: int = SE
 
 def _describe(events: DataFrame, gap: int) -> DataFrame:
     size, log_pause = F.count("*"), F.log1p(F.col("pause_ms") / 100)
-    runs = with_runs(timelines(events, "action", F.xxhash64("page").alias("page")), gap)
+    runs = timelines(events, "action", F.xxhash64("page").alias("page")).runs(gap)
     return runs.groupBy("user", "start_ms").agg(
         F.max("timestamp").alias("end_ms"),
         size.alias("events"),
@@ -60,14 +60,14 @@ def _describe(events: DataFrame, gap: int) -> DataFrame:
 def _fit(sessions: DataFrame) -> tuple[Column, Column]:
     """The distance from these sessions' mean under their covariance, and the name of the farthest trait."""
     means = ", ".join(f"avg({trait})" for trait in _TRAITS)
-    covariances = ", ".join(f"covar_pop({one}, {other})" for one in _TRAITS for other in _TRAITS)
-    moments = sessions.selectExpr(f"array({means})", f"array({covariances})").first()
-    mean, covariance = (np.nan_to_num(np.array(values, float)) for values in moments)
+    products = ", ".join(f"avg({min(one, other)} * {max(one, other)})" for one in _TRAITS for other in _TRAITS)
+    moments = sessions.selectExpr(f"array({means})", f"array({products})").collect()[0]
+    mean, product = (np.nan_to_num(np.array(values, float)) for values in moments)
     # The ridge keeps a trait that never varies from making the matrix singular.
-    covariance = covariance.reshape(len(_TRAITS), -1) + 1e-4 * np.eye(len(_TRAITS))
+    covariance = product.reshape(len(_TRAITS), -1) - np.outer(mean, mean) + 1e-4 * np.eye(len(_TRAITS))
     centred = [f"({trait} - {centre}D)" for trait, centre in zip(_TRAITS, mean)]
     whitening = np.linalg.inv(np.linalg.cholesky(covariance))
-    axes = [" + ".join(f"{weight}D * {term}" for weight, term in zip(row, centred) if weight) for row in np.tril(whitening)]
+    axes = [" + ".join(f"{weight}D * {term}" for weight, term in zip(row, centred)) for row in whitening]
     score = F.sqrt(F.expr(" + ".join(f"pow({axis}, 2)" for axis in axes)))
     named = [
         F.expr(f"struct(abs({term}) / {spread}D AS distance, if({term} < 0, '{low}', '{high}') AS name)")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, WEEK, floor_to
 from footfall.models import logistic
-from footfall.sources.paths import materialize
+from footfall.sources.scratch import materialize
 
 _FEATURES = ["idle_share", "known_share", "log_days", "log_daily_events"]
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from footfall.operators.records import decode
 from footfall.session import constant_rows
-from footfall.sources.positions import OFFSETS_SCHEMA, Positions, end_positions, group_positions, is_unread, of_partition
+from footfall.sources.positions import (
+    OFFSETS_SCHEMA,
+    Positions,
+    end_positions,
+    group_positions,
+    is_unread,
+    of_partition,
+)
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic

@@ -14,8 +14,8 @@ from footfall.functions.times import HOUR, floor_to, instant
 from footfall.operators.clicks import CLICK_COLUMNS, EVENT_FIELDS, shaped_like, topic_clicks, with_day
 from footfall.operators.records import classify
 from footfall.operators.skew import lookup, shuffle_partitions
-from footfall.sources.paths import materialize
 from footfall.sources.registry import Subject
+from footfall.sources.scratch import materialized
 from footfall.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -36,13 +36,13 @@ def merge(table: Table, records: DataFrame, subject: Subject) -> None:
     The column ``origin`` then tells whether the merge inserted, updated or kept a row.
     """
     stored = table.read().drop("origin")
-    changes = materialize(_last_click_changes(records, subject))
-    kept = lookup(stored, changes.select("event_id"), "event_id", "left_anti").withColumn("origin", F.lit("kept"))
     known = stored.select("event_id").distinct().withColumn("origin", F.lit("updated"))
-    upserts = changes.where(F.col("action").isNotNull()).join(known, "event_id", "left").fillna("inserted", "origin")
-    merged = kept.unionByName(shaped_like(upserts, stored), allowMissingColumns=True)
-    table.add_missing_columns(merged.schema)
-    table.replace(merged)
+    with materialized(_last_click_changes(records, subject)) as changes:
+        kept = lookup(stored, changes.select("event_id"), "event_id", "left_anti").withColumn("origin", F.lit("kept"))
+        upserts = changes.dropna(subset="action").join(known, "event_id", "left").fillna("inserted", "origin")
+        merged = kept.unionByName(shaped_like(upserts, stored), allowMissingColumns=True)
+        table.add_missing_columns(merged.schema)
+        table.replace(merged)
 
 
 def reconcile(clicks: DataFrame, records: DataFrame, subject: Subject) -> DataFrame:
@@ -109,14 +109,13 @@ def day_layout(table: Table) -> DataFrame:
 
 def erase(table: Table, users: DataFrame) -> None:
     """Delete every row of the given users, and the files that held them. Each user is listed once."""
-    stored, users = table.read(), materialize(users.select("user"))
-    if table.partition_column() == "day":
-        days = [day for (day,) in lookup(stored, users, "user", "left_semi").select("day").distinct().collect()]
-        if days:
-            remaining = lookup(stored.where(_day_in(days)), users, "user", "left_anti")
+    stored = table.read()
+    with materialized(users.select("user")) as erased:
+        if table.partition_column() != "day":
+            table.overwrite(lookup(stored, erased, "user", "left_anti"))
+        elif days := [day for (day,) in lookup(stored, erased, "user", "left_semi").select("day").distinct().collect()]:
+            remaining = lookup(stored.where(_day_in(days)), erased, "user", "left_anti")
             table.overwrite(remaining.hint("rebalance", "day"), days)
-    else:
-        table.overwrite(lookup(stored, users, "user", "left_anti"))
     if older := table.superseded_folders():
         log.warning("earlier versions of %s may still hold erased rows: %s", table.name, ", ".join(older))
 

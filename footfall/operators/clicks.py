@@ -31,7 +31,9 @@ def filter_action(events: DataFrame, action: str = "click") -> DataFrame:
     return events.where(F.col("action") == action).select(*CLICK_COLUMNS)
 
 
-def topic_clicks(records: DataFrame, subject: Subject, action: str = "click", on_damage: OnDamage = "skip") -> DataFrame:
+def topic_clicks(
+    records: DataFrame, subject: Subject, action: str = "click", on_damage: OnDamage = "skip"
+) -> DataFrame:
     """The rows that these records give the click table, repeats and late events included."""
     return filter_action(with_event_time(decode(records, subject, fields=EVENT_FIELDS, on_damage=on_damage)), action)
 

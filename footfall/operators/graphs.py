@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import cut_points, is_hot, lookup, min_slice_rows, shuffle_partitions
-from footfall.session import configured, constant_rows
-from footfall.sources.paths import materialize, materialize_counted, scratch_folder
+from footfall.session import configured
+from footfall.sources.scratch import materialize, materialize_counted, scratch_folder
 
-_STEPS_PER_JOB = 12
+# Every step has the same shape, so the steps keep one partitioning and share their generated code.
+_STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+_STEPS_PER_CHECK = 16
+_RELAY = 0
 
 # A contracted graph of at most this many edges is finished by one task.
 FINISH_EDGES = 200_000
@@ -31,42 +34,35 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     which spares each step a global sum and changes the fixed point only by a constant factor.
     Iteration ends once a step moves no score by more than ``tolerance`` of its value.
     """
-    count = nodes.count()
-    # Real nodes get a prefix, which leaves the empty name to the relay.
-    relay, node = F.lit(""), F.concat(F.lit("+"), "node")
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, "source").select(
-        F.concat(F.lit("+"), "source").alias("source"),
-        F.concat(F.lit("+"), "target").alias("target"),
-        (F.col("weight") / F.col("total")).alias("share"),
-    )
-    dead_ends = nodes.join(totals, F.col("node") == F.col("source"), "left_anti").select(node, relay, F.lit(1.0))
-    to_all = nodes.select(relay, node, F.lit(1 / max(count, 1)))
-    keeps_relay = constant_rows(nodes.sparkSession, [{"source": "", "target": "", "share": 0}], shares.schema.toDDL())
-    links, size = materialize_counted(shares.union(dead_ends).union(to_all).union(keeps_relay))
-
-    teleport = F.when(F.col("source") != relay, 1 - damping).otherwise(0.0)
-    ranks = links.where(F.col("source") == relay).select(F.col("target").alias("source"), (F.col("share") * count).alias("rank"))
+    seed, count = _numbering(nodes)
+    relay, node, source, target = F.lit(_RELAY), *(F.xxhash64(F.lit(seed), end) for end in ("node", "source", "target"))
+    moves = edges.select(source.alias("source"), target.alias("target"), "weight")
+    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
+    shares = lookup(moves, totals, "source").selectExpr("source", "target", "weight / total AS share")
+    numbers = nodes.select(node.alias("source"))
+    # Every node gets an edge to the relay, if only one without a share, so that no step loses the relay's row.
+    to_relay = numbers.join(totals, "source", "left").select("source", relay, F.isnull("total").cast("double"))
+    from_relay = numbers.select(relay, "source", F.lit(1 / max(count, 1)))
+    links, size = materialize_counted(shares.union(to_relay).union(from_relay))
+
+    flow = F.expr(f"if(target = {_RELAY}, 0, {1 - damping}D) + {damping}D * sum(rank * share) AS rank")
+    moved = F.expr(f"max(if(source = {_RELAY}, 0, abs(1 - before / rank)))")
+    ranks = links.select("source", (F.col("source") != relay).cast("double").alias("rank")).distinct()
     with _along(links, size) as follow:
 
         def step(current: DataFrame) -> DataFrame:
-            arriving = follow(current).groupBy(F.col("target").alias("source")).agg(F.expr("sum(rank * share) AS flow"))
-            return arriving.select("source", (teleport + damping * F.col("flow")).alias("rank"))
+            return follow(current).groupBy("target").agg(flow).withColumnRenamed("target", "source")
 
         change = math.inf if count else 0.0
         while change > tolerance:
-            for _ in range(_STEPS_PER_JOB - 1):
+            for _ in range(_STEPS_PER_CHECK):
                 ranks = step(ranks)
-            before = ranks.checkpoint()
-            observation = Observation()
-            moved = F.max(F.when(F.col("source") != relay, F.abs(1 - F.col("before") / F.col("rank")))).alias("change")
-            compared = step(before).join(before.withColumnRenamed("rank", "before"), "source")
-            ranks = materialize(compared.observe(observation, moved).drop("before"))
-            change = observation.get["change"]
+            ranks = ranks.checkpoint()
+            [(change,)] = step(ranks).join(ranks.withColumnRenamed("rank", "before"), "source").agg(moved).collect()
 
     real = ranks.where(F.col("source") != relay)
     score = F.col("rank") / real.agg(F.sum("rank")).scalar()
-    return real.select(F.substr("source", F.lit(2)).alias("node"), score.alias("score"))
+    return nodes.join(real, node == F.col("source")).select("node", score.alias("score"))
 
 
 def distances(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
@@ -84,7 +80,7 @@ def distances(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
                 break
             level = nodes.sparkSession.read.schema(schema).parquet(path)
             frontier = level.where(F.col("depth").isNotNull()).select(F.col("node").alias("source"))
-            found = follow(frontier).select(F.col("target").alias("node")).distinct().withColumn("depth", F.lit(depth + 1))
+            found = follow(frontier).selectExpr("target AS node", f"{depth + 1} AS depth").distinct()
             level = level.where(F.col("depth").isNull()).drop("depth").join(found, "node", "left")
     levels = nodes.sparkSession.read.schema(f"{schema}, step INT").parquet(str(folder))
     return levels.where(F.col("depth").isNotNull() | (F.col("step") == depth)).drop("step")
@@ -101,7 +97,7 @@ def components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     merges = []
     while not merges or size > finish_edges:
         ends = edges.select(F.explode(F.array(source, target)).alias("node"), source, target)
-        lots = [F.struct(F.xxhash64(F.lit(len(merges)), end).alias("lot"), end.alias("node")) for end in (source, target)]
+        lots = [F.struct(F.xxhash64(F.lit(len(merges)), end), end.alias("node")) for end in (source, target)]
         merge = materialize(ends.groupBy("node").agg(F.min(F.least(*lots))["node"].alias("component")))
         merges.append((merge, 2 * size))
         contracted = _renamed(_renamed(edges, "source", merge, size), "target", merge, size).where(source != target)
@@ -114,6 +110,15 @@ def components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     return labels
 
 
+def _numbering(nodes: DataFrame) -> tuple[int, int]:
+    """A seed under which all nodes and the relay hash to different numbers, and the count of nodes."""
+    for seed in itertools.count():
+        numbers = f"count(DISTINCT nullif(xxhash64({seed}, node), {_RELAY}))"
+        count, distinct = nodes.selectExpr("count(DISTINCT node)", numbers).collect()[0]
+        if count == distinct:
+            return seed, count
+
+
 def _renamed(rows: DataFrame, column: str, merge: DataFrame, size: int) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into, if anything."""
     names = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
@@ -157,12 +162,11 @@ def _along(edges: DataFrame, size: int) -> Iterator[Callable[[DataFrame], DataFr
     def follow(rows: DataFrame) -> DataFrame:
         if points:
             rows = rows.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        return rows.join(edges.hint("merge"), keys)
+        return rows.hint("shuffle_hash").join(edges, keys)
 
-    # Every step has the same shape and size, so it is planned once with a fixed partitioning.
     tasks = max(1, min(shuffle_partitions(spark), math.ceil(size / min_slice_rows(spark))))
-    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}):
-        edges = edges.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    with configured(spark, {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}):
+        edges = edges.repartition(tasks, *keys).persist()
         try:
             yield follow
         finally:

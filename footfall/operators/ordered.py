@@ -10,11 +10,14 @@ plain window, and where no group is hot the plan is the plain window.
 import dataclasses
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from footfall.functions.times import floor_to
 from footfall.operators.skew import cut_points, is_hot
 from footfall.session import constant
 
@@ -32,6 +35,7 @@ class Scan:
     summary: Callable[[Column], Column]
     across: Callable[[Column, WindowSpec], Column]
     merge: Callable[[Column, Column], Column]
+    counts_copies: bool = False
 
 
 def previous(*columns: str) -> Scan:
@@ -48,7 +52,8 @@ def following(*columns: str) -> Scan:
 
 def running_sum(value: Column) -> Scan:
     """The sum up to and including this row of a value that is never null."""
-    return _running(F.sum, value, lambda _: F.sum(value), lambda own, before: own + F.coalesce(before, F.lit(0)))
+    scan = _running(F.sum, value, lambda _: F.sum(value), lambda own, before: own + F.coalesce(before, F.lit(0)))
+    return dataclasses.replace(scan, counts_copies=True)
 
 
 def row_number() -> Scan:
@@ -72,12 +77,16 @@ def latest(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``, with the hot groups cut into slices."""
+    """Rows grouped by ``keys`` and sorted by ``order``, with the hot groups cut into slices at ``points``.
+
+    Until the first scan, ``unsorted`` holds the same rows before any shuffle, copies included.
+    """
 
     frame: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     points: Sequence[tuple]
+    unsorted: DataFrame | None = None
 
     @classmethod
     def of(
@@ -85,17 +94,19 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """Size up the groups, which reads ``rows`` now; rows that are costly should be materialised first.
 
-        The ``order`` columns are numbers or text, never null, and tell apart the rows of a group.
-        With ``distinct``, copies of a row are dropped, usually in the shuffle that the window needs.
+        The ``order`` columns are numbers or text, never null, and tell apart the rows of a group. With
+        ``distinct``, rows that they don't tell apart are copies, and the window's own sort drops them.
         """
         points = cut_points(rows, keys, order, size)
         # Repeated points mean that copies of one row would fill a slice, so they must go before it is formed.
         if distinct and len(set(points)) < len(points):
             rows, distinct = rows.distinct(), False
-        if points:
-            rows = rows.withColumn("_slice", F.when(is_hot(keys, points), _slice_number(rows, keys, order, points)))
-        groups = cls(rows, keys, order, points)
-        return groups.transform(lambda frame: frame.repartition(*groups._units).distinct()) if distinct else groups
+        rows = _with_slice(rows, keys, order, points) if points else rows
+        groups = cls(rows, keys, order, points, rows)
+        if not distinct:
+            return groups
+        is_copy = reduce(and_, [F.lag(name).over(groups._window).eqNullSafe(F.col(name)) for name in order])
+        return dataclasses.replace(groups, frame=rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy"))
 
     @property
     def rows(self) -> DataFrame:
@@ -103,37 +114,74 @@ class OrderedGroups:
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         """Add columns or drop rows between two scans."""
-        return dataclasses.replace(self, frame=step(self.frame))
+        return dataclasses.replace(self, frame=step(self.frame), unsorted=None)
 
     def where(self, condition: Column) -> "OrderedGroups":
         return self.transform(lambda frame: frame.where(condition))
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add a column for each scan. Successive scans share one shuffle and one sort."""
-        window = Window.partitionBy(*self._units).orderBy(*self.order)
+        window = self._window
         frame = self.frame.withColumns({name: scan.within(window) for name, scan in scans.items()})
         if self.points:
-            # One row for each slice of a hot group: the number of cut points bounds the broadcast.
-            taken_in = F.broadcast(self._contributions(scans))
-            same_slice = [F.col(name).eqNullSafe(F.col(f"_other.{name}")) for name in self._units]
+            order = F.struct(*self.order)
+            slices = self._hot_rows(any(scan.counts_copies for scan in scans.values())).groupBy(*self._units)
+            summaries = slices.agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
+            in_order = Window.partitionBy(*self.keys).orderBy("_slice")
+            across = summaries.withColumns({name: scan.across(F.col(name), in_order) for name, scan in scans.items()})
             merged = {name: scan.merge(F.col(name), F.col(f"_other.{name}")) for name, scan in scans.items()}
-            frame = frame.join(taken_in, same_slice, "left").withColumns(merged).drop("_other")
-        return dataclasses.replace(self, frame=frame)
+            frame = self._taking_in(frame, across).withColumns(merged).drop("_other")
+        return self.transform(lambda _: frame)
+
+    def runs(self, gap: int) -> DataFrame:
+        """The rows, cut into runs wherever the first order column, their time, advances by more than ``gap``.
+
+        Adds ``start_ms``, the time at which the row's run began, and ``pause_ms`` since the run's row before.
+        """
+        time, before = F.col(self.order[0]), F.col("_before")
+        frame, start = self.frame.withColumn("_before", F.lag(time).over(self._window)), _run_start(time, gap)
+        if self.points:
+            frame = self._taking_in(frame, self._open_runs(gap))
+            frame = frame.withColumn("_before", F.coalesce(before, "_other._before"))
+            start = F.coalesce(start, "_other.start")
+        so_far = self._window.rowsBetween(Window.unboundedPreceding, 0)
+        labels = {"start_ms": F.max(start).over(so_far), "pause_ms": F.when(time - before <= gap, time - before)}
+        return frame.withColumns(labels).drop("_before", "_other", "_slice")
 
     @property
     def _units(self) -> list[str]:
         return [*self.keys, "_slice"] if self.points else list(self.keys)
 
-    def _contributions(self, scans: dict[str, Scan]) -> DataFrame:
-        order = F.struct(*self.order)
-        summaries = (
-            self.frame.where(is_hot(self.keys, self.points))
-            .groupBy(*self._units)
-            .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._units).orderBy(*self.order)
+
+    def _hot_rows(self, without_copies: bool = False) -> DataFrame:
+        rows = self.frame if without_copies or self.unsorted is None else self.unsorted
+        return rows.where(is_hot(self.keys, self.points))
+
+    def _taking_in(self, frame: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Give each row its slice's row as ``_other``. The number of cut points bounds the broadcast."""
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_other.{name}")) for name in self._units]
+        return frame.join(F.broadcast(per_slice.select(F.struct("*").alias("_other"))), same_slice, "left")
+
+    def _open_runs(self, gap: int) -> DataFrame:
+        """For each slice, the time of the row before it and the start of that row's run.
+
+        No run ends inside a period of ``gap``, so the periods' first and last times stand in for the rows.
+        """
+        time = self.order[0]
+        periods = self._hot_rows().groupBy(*self._units, floor_to(time, gap))
+        periods = periods.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        periods = periods.withColumn("_before", F.lag("last").over(Window.partitionBy(*self._units).orderBy("first")))
+        inner_start = F.when(F.col("_before").isNotNull(), _run_start(F.col("first"), gap))
+        slices = periods.groupBy(*self._units).agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.max(inner_start).alias("start")
         )
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
-        across = summaries.withColumns({name: scan.across(F.col(name), slices) for name, scan in scans.items()})
-        return across.select(F.struct("*").alias("_other"))
+        in_order = Window.partitionBy(*self.keys).orderBy("_slice")
+        last_start = F.max(F.coalesce("start", _run_start(F.col("first"), gap)))
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return slices.withColumn("_before", F.lag("last").over(in_order)).withColumn("start", last_start.over(earlier))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -155,12 +203,22 @@ def _running(aggregate: Callable, value: Column, summary: Callable, merge: Calla
     )
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], points: Sequence[tuple]) -> Column:
-    """How many cut points lie at or before the row, by binary search in a constant array."""
+def _run_start(time: Column, gap: int) -> Column:
+    """The time if it opens a run, going by the time ``_before`` it; else null."""
+    return F.when(F.coalesce(time - F.col("_before") > gap, F.lit(True)), time)
+
+
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], points: Sequence[tuple]) -> DataFrame:
+    """Add ``_slice``: null unless the key is hot, else how many cut points lie at or before the row.
+
+    That is a binary search in a constant array, unrolled so that it compiles with the scan around it.
+    """
     place = F.struct(F.xxhash64(*keys).alias("_key"), *order)
-    point_type = rows.select(place).schema[0].dataType
+    rows = rows.withColumns({"_place": place, "_slice": F.when(is_hot(keys, points), 0)})
+    point_type = rows.schema["_place"].dataType
     cuts = constant([dict(zip(point_type.names, point)) for point in points], T.ArrayType(point_type))
-    steps = F.lit([1 << bit for bit in reversed(range(len(points).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(cuts, found + step - 1) <= place, found + step).otherwise(found)
-    )
+    for bit in reversed(range(len(points).bit_length())):
+        further = F.col("_slice") + (1 << bit)
+        passed = F.try_element_at(cuts, further) <= F.col("_place")
+        rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+    return rows.drop("_place")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.ordered import OrderedGroups, following, latest, previous, running_sum
 from footfall.operators.records import classify
-from footfall.sources.paths import materialize_counted
 from footfall.sources.registry import Subject
+from footfall.sources.scratch import materialize_counted
 
 # A key can stray to another partition, so offsets alone do not order its changes.
 CHANGE_ORDER = ("record_ms", "partition", "offset")

@@ -129,30 +129,31 @@ def decode_as_text(records: DataFrame, schema: Schema, keep: Sequence[Column | s
 
 def validate(events: DataFrame, schema: Schema) -> DataFrame:
     """Add ``refusal``: why the row cannot be written with ``schema``, or null if it can."""
+    typed = {f"_typed{index}": value for index, value in enumerate(_field_values(events, schema))}
     reasons = []
-    for field, value in zip(schema.record.fields, _field_values(events, schema)):
+    for name, field in zip(typed, schema.record.fields):
         if field.name in events.columns:
-            absent = F.col(field.name).isNull()
-            if not field.type.nullable:
-                reasons.append(F.when(absent, f"{field.name} is null"))
-            reasons.append(F.when(~absent & (value.isNull() | ~fits(value, field.type)), f"{field.name} does not fit"))
-    return events.withColumn("refusal", F.coalesce(*reasons, F.lit(None).cast("string")))
+            if_absent = None if field.type.nullable else f"{field.name} is null"
+            misfit = F.isnull(name) | ~fits(name, field.type)
+            reasons.append(F.when(F.isnull(field.name), if_absent).when(misfit, f"{field.name} does not fit"))
+    refusal = F.coalesce(*reasons, F.lit(None).cast("string"))
+    return events.withColumns(typed).select(*events.columns, refusal.alias("refusal"))
 
 
 def encode(events: DataFrame, schema: Schema, key: str, partitions: int) -> DataFrame:
     """Valid rows as messages of ``key``, ``value`` and ``partition``."""
     require_columns(events, key)
-    key_bytes = F.col(key).cast("string").cast("binary")
-    body = F.concat(*[to_avro(value, f.type) for f, value in zip(schema.record.fields, _field_values(events, schema))])
-    messages = events.select(key_bytes.alias("key"), framing.frame(schema.id, body).alias("value"))
+    record = F.struct(*[value.alias(name) for name, value in zip(schema.record.names, _field_values(events, schema))])
+    keyed = events.select(F.col(key).cast("string").cast("binary").alias("key"), record.alias("record"))
+    messages = keyed.select("key", framing.frame(schema.id, to_avro("record", schema.record)).alias("value"))
     return messages.withColumn("partition", framing.key_partition(F.coalesce("key", "value"), partitions))
 
 
 def _field_values(events: DataFrame, schema: Schema) -> list[Column]:
     """Each field's column in the field's type, or its default if there is no such column."""
-    fields = schema.record.fields
+    fields, given = schema.record.fields, events.columns
     require_columns(events, *[field.name for field in fields if field.default is None])
-    return [F.col(f.name).try_cast(spark_type(f.type)) if f.name in events.columns else default_value(f) for f in fields]
+    return [F.col(f.name).try_cast(spark_type(f.type)) if f.name in given else default_value(f) for f in fields]
 
 
 def _origin() -> list[Column | str]:

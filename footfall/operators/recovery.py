@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.records import classify, damaged_records, sound_rows
-from footfall.sources.paths import materialize
 from footfall.sources.registry import Subject
+from footfall.sources.scratch import materialize
 from footfall.sources.tables import Table
 from footfall.sources.topics import RECORD_COLUMNS
 

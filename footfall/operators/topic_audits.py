@@ -67,7 +67,8 @@ def version_adoption(records: DataFrame, subject: Subject) -> DataFrame:
     )
     totals = counts.groupBy("day").agg(F.sum("records").alias("total"))
     version, share = subject.version_of(F.col("schema_id")), F.col("records") / F.col("total")
-    return counts.join(totals, "day").select("day", "schema_id", version.alias("version"), "records", share.alias("share"))
+    shared = counts.join(totals, "day")
+    return shared.select("day", "schema_id", version.alias("version"), "records", share.alias("share"))
 
 
 def readable_extent(records: DataFrame, subject: Subject) -> DataFrame:

@@ -8,9 +8,9 @@ from footfall.functions.avro_write import to_avro
 from footfall.functions.times import HOUR
 from footfall.operators.ordered import OrderedGroups, row_number
 from footfall.operators.records import QUARANTINE_SCHEMA, classify, damaged_records
-from footfall.sources.paths import materialize_counted
 from footfall.sources.positions import is_unread, per_partition
 from footfall.sources.registry import Subject
+from footfall.sources.scratch import materialize_counted
 from footfall.sources.tables import Table
 from footfall.sources.topics import RECORD_COLUMNS, StoredTopic
 
@@ -20,8 +20,9 @@ RETENTION_MS = 168 * HOUR
 def latest_per_key(records: DataFrame) -> DataFrame:
     """Log compaction: each key's highest offset in each partition, unless that is a tombstone."""
     rest = F.struct(*[name for name in RECORD_COLUMNS if name not in ("partition", "key")])
-    winners = records.where(F.col("key").isNotNull()).groupBy("partition", "key").agg(F.max_by(rest, "offset").alias("r"))
-    return winners.select("partition", "key", "r.*").where(F.col("value").isNotNull()).select(*RECORD_COLUMNS)
+    keys = records.where(F.col("key").isNotNull()).groupBy("partition", "key")
+    winners = keys.agg(F.max_by(rest, "offset").alias("last"))
+    return winners.select("partition", "key", "last.*").where(F.col("value").isNotNull()).select(*RECORD_COLUMNS)
 
 
 def expire(records: DataFrame, kept: StoredTopic, retention_ms: int = RETENTION_MS) -> DataFrame:
@@ -55,7 +56,7 @@ def migrate(
     Keys, offsets, record times and tombstones are kept. Damaged values go to ``quarantine``.
     """
     schema = subject.version(version)
-    rewritten = framing.frame(schema.id, to_avro(F.col("record"), schema.record))
+    rewritten = framing.frame(schema.id, to_avro("record", schema.record))
     migrated = classify(records, subject, version=version).withColumn(
         "value", F.when(F.col("sound"), rewritten).otherwise(F.col("value"))
     )

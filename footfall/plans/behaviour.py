@@ -19,7 +19,9 @@ SELECT "user", min("timestamp") AS start_ms, max("timestamp") AS end_ms, count(*
        first(company ORDER BY "timestamp", event_id) AS company
 FROM (
     SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY "user" ORDER BY "timestamp") AS session
-    FROM (SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY "user" ORDER BY "timestamp") AS pause FROM {TIMELINE}))
+    FROM (
+        SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY "user" ORDER BY "timestamp") AS pause
+        FROM {TIMELINE}))
 GROUP BY "user", session"""
 
 
@@ -120,7 +122,8 @@ levels(depth, pages, reached) AS (
     SELECT depth + 1, list(DISTINCT to_page), reached || list(DISTINCT to_page)
     FROM levels JOIN moves ON list_contains(pages, from_page) AND NOT list_contains(reached, to_page)
     GROUP BY depth, reached)
-SELECT page, depth FROM (SELECT DISTINCT page FROM views) LEFT JOIN (SELECT unnest(pages) AS page, depth FROM levels) USING (page)"""
+SELECT page, depth FROM (SELECT DISTINCT page FROM views)
+LEFT JOIN (SELECT unnest(pages) AS page, depth FROM levels) USING (page)"""
 
 
 def action_funnel(spark: SparkSession, folder: str) -> DataFrame:

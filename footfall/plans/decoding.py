@@ -57,7 +57,7 @@ SELECT "partition", "offset", {texts("user")}[1] AS "user", {texts("tier")}[1] A
            WHEN exponent = 2 * bias + 1 THEN if(fraction = 0, 'inf', 'nan')::DOUBLE
            ELSE (fraction / 2 ** width + least(exponent, 1)) * 2 ** (greatest(exponent, 1) - bias) END AS score,
        {texts("devices")} AS devices,
-       [array_to_string(entry, '=') FOR entry IN list_sort([pairs[i:i + 1] FOR i IN range(1, len(pairs), 2)])] AS settings,
+       [array_to_string(one, '=') FOR one IN list_sort([pairs[i:i + 1] FOR i IN range(1, len(pairs), 2)])] AS settings,
        {texts("zone")}[1] AS home_zone, {texts("town")}[1] AS home_town, {texts("badge")}[1] AS badge_hex
 FROM (
     SELECT *, (bits % (1::UBIGINT << width))::BIGINT AS fraction, ((bits >> width) & (2 * bias + 1))::INT AS exponent

@@ -53,7 +53,8 @@ def ingest_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic's clicks into a new table, setting damaged records aside, and return the table."""
     data, work = Dataset(spark, folder), Workspace(spark)
     clicks, quarantine = work.table("clicks"), work.table("quarantine")
-    catch_up(start_click_ingest, data.event_topic(), data.event_subject(), clicks, work.checkpoint, on_damage=quarantine)
+    topic, subject = data.event_topic(), data.event_subject()
+    catch_up(start_click_ingest, topic, subject, clicks, work.checkpoint, on_damage=quarantine)
     return in_epoch_ms(clicks.read())
 
 
@@ -84,7 +85,8 @@ def stream_sql_insert(spark: SparkSession, folder: str, query: str = PURCHASE_FE
 
 
 PURCHASE_FEED_SQL = f"""{WITH_EVENTS}
-SELECT event_id, "user", company, page, event_ms, record_ms - event_ms AS delay_ms FROM sound WHERE action = 'purchase'"""
+SELECT event_id, "user", company, page, event_ms, record_ms - event_ms AS delay_ms
+FROM sound WHERE action = 'purchase'"""
 
 
 def land_raw_events(spark: SparkSession, folder: str, group: str = "raw-lander") -> DataFrame:
@@ -104,7 +106,8 @@ LANDED_RAW_EVENTS_SQL = f"{_LENIENT_ROWS} WHERE {unread_by('raw-lander', 'lenien
 def preview_events(spark: SparkSession, folder: str, group: str = "console") -> DataFrame:
     """Print every record that came after ``group`` joined the topic, and return what was shown."""
     data, shown = Dataset(spark, folder), Workspace(spark).table("shown")
-    catch_up(start_preview, data.event_topic(), data.event_subject(), start=data.event_positions(group), transcript=shown)
+    joined = data.event_positions(group)
+    catch_up(start_preview, data.event_topic(), data.event_subject(), start=joined, transcript=shown)
     return shown.read()
 
 
@@ -153,7 +156,9 @@ FROM (
 GROUP BY ALL"""
 
 
-def consume_batch_from_offsets(spark: SparkSession, folder: str, group: str = "batch-export", runs: int = 2) -> DataFrame:
+def consume_batch_from_offsets(
+    spark: SparkSession, folder: str, group: str = "batch-export", runs: int = 2
+) -> DataFrame:
     """Make ``runs`` scheduled runs of a batch consumer, and return what they appended beside the saved positions."""
     data, work = Dataset(spark, folder), Workspace(spark)
     topic, subject = data.event_topic(), data.event_subject()

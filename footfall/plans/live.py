@@ -78,7 +78,8 @@ def stream_sliding_top_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 SLIDING_TOP_PAGES_SQL = f"""{WITH_EVENTS}
 SELECT {floored("event_ms", 900_000)} - 900000 * back AS window_ms,
-       (row_number() OVER (PARTITION BY window_ms ORDER BY count(*) DESC, page))::INT AS position, page, count(*) AS clicks
+       (row_number() OVER (PARTITION BY window_ms ORDER BY count(*) DESC, page))::INT AS position,
+       page, count(*) AS clicks
 FROM sound, range(4) quarters(back) WHERE action = 'click' AND page IS NOT NULL AND {IN_CALENDAR}
 GROUP BY window_ms, page QUALIFY position <= 5"""
 
@@ -127,7 +128,8 @@ def stream_enrich_clicks(spark: SparkSession, folder: str) -> DataFrame:
     data, work, fields = Dataset(spark, folder), Workspace(spark), ["tier", "opted_in"]
     clicks, profiles = work.table("clicks"), work.table("profiles")
     profiles.create_from(current_profiles(data.profile_topic().read(), data.profile_subject(), fields))
-    catch_up(start_click_enrichment, data.event_topic(), data.event_subject(), clicks, work.checkpoint, profiles=profiles)
+    topic, subject = data.event_topic(), data.event_subject()
+    catch_up(start_click_enrichment, topic, subject, clicks, work.checkpoint, profiles=profiles)
     return clicks.read().select("partition", "offset", "event_id", "user", *fields)
 
 

@@ -13,7 +13,8 @@ def day_of(ms: str) -> str:
 
 def crc32(digits: str) -> str:
     """The CRC-32 of bytes given in hex, a bit at a time."""
-    bits = f"[(('0x' || substr({digits}, 2 * (i // 8) + 1, 2))::BIGINT >> (i % 8)) & 1 FOR i IN range(4 * len({digits}))]"
+    byte = f"('0x' || substr({digits}, 2 * (i // 8) + 1, 2))::BIGINT"
+    bits = f"[({byte} >> (i % 8)) & 1 FOR i IN range(4 * len({digits}))]"
     return f"xor(list_reduce({bits}, lambda c, b: xor(c >> 1, (xor(c, b) & 1) * 3988292384), 4294967295), 4294967295)"
 
 

@@ -130,7 +130,9 @@ SELECT {floored("event_ms", 3_600_000)} AS hour_ms, count(*) FILTER (side = 'top
 FROM sides GROUP BY hour_ms"""
 
 
-def backfill_click_days(spark: SparkSession, folder: str, days: Sequence[str] = ("2025-03-21", "2025-03-22")) -> DataFrame:
+def backfill_click_days(
+    spark: SparkSession, folder: str, days: Sequence[str] = ("2025-03-21", "2025-03-22")
+) -> DataFrame:
     """Store the click table by day, repair the given days from the topic, and return the table."""
     data, clicks = Dataset(spark, folder), Workspace(spark).table("clicks")
     click_table.store_by_day(clicks, data.read("stored_clicks"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_ms
@@ -20,7 +20,7 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the profile topic into a new topic, and return that."""
     compacted = Workspace(spark).topic(PROFILE_TOPIC)
     compacted.store(topic_rewrites.latest_per_key(Dataset(spark, folder).profile_topic().read()))
-    return compacted.read().select("partition", F.hex("key").alias("key_hex"), "offset", F.hex("value").alias("value_hex"))
+    return compacted.read().select("partition", _in_hex("key"), "offset", _in_hex("value"))
 
 
 COMPACTED_TOPIC_SQL = """
@@ -45,7 +45,7 @@ def migrate_topic_schema(spark: SparkSession, folder: str) -> DataFrame:
     data, work = Dataset(spark, folder), Workspace(spark)
     migrated = work.topic(EVENT_TOPIC)
     topic_rewrites.migrate(data.event_topic().read(), data.event_subject(), migrated, work.table("quarantine"))
-    return migrated.read().select("partition", "offset", F.hex("key").alias("key_hex"), F.hex("value").alias("value_hex"))
+    return migrated.read().select("partition", "offset", _in_hex("key"), _in_hex("value"))
 
 
 MIGRATED_TOPIC_SQL = f"""{WITH_EVENTS}
@@ -72,9 +72,10 @@ FROM (SELECT *, ({crc32('hex("user")')} % 12)::INT AS home FROM sound) placed"""
 
 def replay_from_time(spark: SparkSession, folder: str, point: str = "2025-03-27T19:00:00") -> DataFrame:
     """Rewind both topics to a point in time, and deliver everything from there on."""
-    replayed = _of_both_topics(Dataset(spark, folder), lambda one: topic_rewrites.replay_from(one.read(), epoch_ms(point)))
+    point_ms = epoch_ms(point)
+    replayed = _of_both_topics(Dataset(spark, folder), lambda topic: topic_rewrites.replay_from(topic.read(), point_ms))
     record_ms = F.unix_millis("timestamp").alias("record_ms")
-    return replayed.select("source", "partition", "offset", record_ms, F.hex("value").alias("value_hex"))
+    return replayed.select("source", "partition", "offset", record_ms, _in_hex("value"))
 
 
 REPLAYED_RECORDS_SQL = f"""
@@ -106,7 +107,8 @@ GROUP BY ALL"""
 
 def partition_health(spark: SparkSession, folder: str) -> DataFrame:
     """The size, deletions, misplaced keys and sender retries of each partition of both topics."""
-    return _of_both_topics(Dataset(spark, folder), lambda one: topic_audits.partition_health(one.read(), one.partitions))
+    data = Dataset(spark, folder)
+    return _of_both_topics(data, lambda topic: topic_audits.partition_health(topic.read(), topic.partitions))
 
 
 PARTITION_HEALTH_SQL = f"""
@@ -118,6 +120,10 @@ SELECT source, "partition", count(*) AS records, count(*) - count(value) AS tomb
 FROM {_BOTH_TOPICS} GROUP BY ALL"""
 
 
+def _in_hex(name: str) -> Column:
+    return F.hex(name).alias(f"{name}_hex")
+
+
 def _of_both_topics(data: Dataset, report: Callable[[Topic], DataFrame]) -> DataFrame:
     events = report(data.event_topic()).select(F.lit("event_topic").alias("source"), "*")
     return events.union(report(data.profile_topic()).select(F.lit("profile_topic"), "*"))

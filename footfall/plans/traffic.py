@@ -81,7 +81,8 @@ cells AS (
     SELECT company, hour_ms, back, hour_ms - back * 86400000 AS at_ms
     FROM (SELECT DISTINCT company FROM site_events WHERE company IS NOT NULL), range(8) days(back),
          range(epoch_ms(DATE '2025-03-10'), epoch_ms(DATE '2025-03-31'), 3600000) hours(hour_ms))
-SELECT company, hour_ms, max(coalesce(n, 0)) FILTER (back = 0) AS events, avg(coalesce(n, 0)) FILTER (back > 0) AS baseline,
+SELECT company, hour_ms, max(coalesce(n, 0)) FILTER (back = 0) AS events,
+       avg(coalesce(n, 0)) FILTER (back > 0) AS baseline,
        (events - baseline) / greatest(stddev_pop(coalesce(n, 0)) FILTER (back > 0), 1) AS score
 FROM cells LEFT JOIN counts USING (company, at_ms) GROUP BY company, hour_ms"""
 
@@ -127,7 +128,8 @@ def high_rate_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HIGH_RATE_USERS_SQL = f"""
-SELECT "user", max(busy) AS peak_events, first("timestamp" ORDER BY busy DESC, "timestamp") AS peak_ms, count(*) AS events
+SELECT "user", max(busy) AS peak_events, first("timestamp" ORDER BY busy DESC, "timestamp") AS peak_ms,
+       count(*) AS events
 FROM (SELECT *, count(*) OVER (PARTITION BY "user" ORDER BY "timestamp" RANGE 59999 PRECEDING) AS busy FROM {TIMELINE})
 GROUP BY "user" HAVING peak_events >= 60"""
 

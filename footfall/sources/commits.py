@@ -1,6 +1,8 @@
 """Appends to a folder of files that can be repeated after a crash without repeating rows."""
 
 import uuid
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrameWriter
 
@@ -12,31 +14,47 @@ VISIBLE = "/[!_.]*"
 # Where Spark's streaming file sink lists the files it has committed. Readers then see no others.
 SINK_LOG = "_spark_metadata"
 
+_PARALLEL_MOVES = 32
 
-def append_files(writer: DataFrameWriter, folder: SharedPath, receipt: SharedPath | None = None) -> None:
-    """Write beside ``folder``, note that in ``receipt``, and only then move the files in.
+
+def append_files(
+    writer: DataFrameWriter, folder: SharedPath, receipt: SharedPath | None = None, in_order: bool = False
+) -> None:
+    """Append to ``folder``. With a ``receipt``: write beside it, note that down, and only then move the files in.
 
     The receipt is the commit. Before it exists no row is visible; once it exists, a repeated call
-    writes nothing and only moves the files that the first call left behind.
+    writes nothing and only moves the files that the first call left behind. With ``in_order``,
+    the files appear in the order of the tasks that wrote them.
     """
     if (folder / SINK_LOG).exists():
         raise ValueError(f"{folder} is read through a streaming sink's log, which would hide appended files")
-    earlier = receipt.read_text() if receipt else None
-    if earlier:
-        _move_files(SharedPath(folder.spark, earlier), folder)
-        return
-    staged = folder.parent / f"{folder.name}.staged-{uuid.uuid4().hex}"
-    writer.save(str(staged))
-    if receipt:
-        receipt.write_text(str(staged))
-    _move_files(staged, folder)
-    staged.discard()
-
-
-def _move_files(source: SharedPath, target: SharedPath) -> None:
+    if not receipt and not in_order:
+        writer.mode("append").save(str(folder))
+    elif earlier := receipt and receipt.read_text():
+        _move_files(SharedPath(folder.spark, earlier), folder, in_order)
+    else:
+        staged = folder.parent / f"{folder.name}.staged-{uuid.uuid4().hex}"
+        writer.save(str(staged))
+        if receipt:
+            receipt.write_text(str(staged))
+        _move_files(staged, folder, in_order)
+        staged.discard()
+
+
+def _move_files(source: SharedPath, target: SharedPath, in_order: bool) -> None:
+    moves = list(_moves(source, target))
+    if in_order or len(moves) < _PARALLEL_MOVES:
+        for file, destination in moves:
+            file.move_to(destination)
+    else:
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(SharedPath.move_to, *zip(*moves)))
+
+
+def _moves(source: SharedPath, target: SharedPath) -> Iterator[tuple[SharedPath, SharedPath]]:
     target.make_folder()
     for entry in source.glob(VISIBLE):
         if "=" in entry.name:
-            _move_files(entry, target / entry.name)
+            yield from _moves(entry, target / entry.name)
         else:
-            entry.move_to(target / entry.name)
+            yield entry, target / entry.name

@@ -1,15 +1,11 @@
-"""Paths on the file systems that a cluster shares, and scratch space in its checkpoint folder."""
+"""Paths on the file systems that a cluster shares."""
 
-import atexit
 import re
-import shutil
-import tempfile
 import uuid
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -94,48 +90,17 @@ class SharedPath:
         self._fs.delete(self._path, True)
 
     def _matches(self, ending: str):
-        return self._fs.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(self.as_pattern + ending)) or []
+        return self._fs.globStatus(_path_class(self.spark._jvm)(self.as_pattern + ending)) or []
 
     @cached_property
     def _path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return _path_class(self.spark._jvm)(self.uri)
 
     @cached_property
     def _fs(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def shared_folder(spark: SparkSession) -> SharedPath:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="footfall-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return SharedPath(spark, folder)
-
-
-def scratch_folder(spark: SparkSession) -> SharedPath:
-    """An unused path in the shared folder. Its name is also a valid SQL identifier."""
-    return shared_folder(spark) / f"footfall_{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared folder and read them back.
-
-    The result survives lost executors, has no lineage, and has a size that the planner knows.
-    """
-    folder = str(scratch_folder(rows.sparkSession))
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialise rows and count them in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+@cache
+def _path_class(jvm):
+    return jvm.org.apache.hadoop.fs.Path

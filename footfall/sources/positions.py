@@ -45,4 +45,5 @@ def is_unread(positions: Positions) -> Column:
         return F.lit(True)
     if len(positions) > _MAX_PUSHED_PARTITIONS:
         return F.coalesce(F.col("offset") >= of_partition(positions), F.lit(True))
-    return F.expr(" AND ".join(f"(`partition` != {int(one)} OR `offset` >= {int(at)})" for one, at in positions.items()))
+    tests = [f"(`partition` != {int(partition)} OR `offset` >= {int(at)})" for partition, at in positions.items()]
+    return F.expr(" AND ".join(tests))

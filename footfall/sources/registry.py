@@ -49,7 +49,8 @@ class Subject:
         """Read a subject from the REST interface of a schema registry service."""
 
         def get(ending: str):
-            with urlopen(f"{url.rstrip('/')}/subjects/{quote(name, safe='')}/versions{ending}", timeout=timeout) as reply:
+            address = f"{url.rstrip('/')}/subjects/{quote(name, safe='')}/versions{ending}"
+            with urlopen(address, timeout=timeout) as reply:
                 return json.load(reply)
 
         found = [get(f"/{number}") for number in get("")]

@@ -11,13 +11,16 @@ from pyspark.sql.types import StructType
 
 from footfall.session import configured, constant_rows
 from footfall.sources.commits import VISIBLE, append_files
-from footfall.sources.paths import SharedPath, materialize
+from footfall.sources.paths import SharedPath
+from footfall.sources.scratch import materialized
 
 FILE_FORMATS = ("parquet", "orc")
 
 # The file in a table's folder, or the table property, that says which streaming job feeds the table.
 WRITER_MARK = "_writer"
 
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -57,8 +60,7 @@ class Table:
         return SharedPath(self.spark, {line[0]: line[1] for line in described}["Location"])
 
     def partition_column(self) -> str | None:
-        partition = self.folder().first(f"{VISIBLE}=*")
-        return partition and partition.name.partition("=")[0]
+        return _partition_column(self.folder())
 
     def has_data(self) -> bool:
         return bool(self.folder().first(VISIBLE)) if self.plain_files else not self.read().isEmpty()
@@ -73,12 +75,12 @@ class Table:
         if self.plain_files:
             (self.folder() / WRITER_MARK).write_text(mark)
         else:
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{WRITER_MARK}' = {_quoted(mark)})")
+            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{WRITER_MARK}' = {sql_text(mark)})")
 
     def superseded_folders(self) -> list[str]:
         """The versions that the table no longer reads. Their owner can remove them."""
         current = self.folder()
-        return [str(version) for version in _versions(current) if version.name != current.name and version.first(VISIBLE)]
+        return [str(one) for one in _versions(current) if one.name != current.name and one.first(VISIBLE)]
 
     def declare(self, schema: StructType | str) -> "Table":
         """Create the database and the table unless they exist. Rows at the location are kept."""
@@ -123,7 +125,8 @@ class Table:
     def append(self, rows: DataFrame, receipt: SharedPath | None = None) -> None:
         """Add rows. Of all calls with the same ``receipt``, only one adds them."""
         if self.plain_files:
-            append_files(self._writer(rows), self.folder(), receipt)
+            folder = self.folder()
+            append_files(self._writer(rows, folder), folder, receipt)
             self.spark.catalog.refreshTable(self.name)
         elif receipt:
             raise ValueError(f"{self.name}: this job needs a table in one of the formats {FILE_FORMATS}")
@@ -137,14 +140,16 @@ class Table:
             return
         old = self.folder()
         new, size, mark = _next_version(old), old.size(), (old / WRITER_MARK).read_text()
-        self._writer(rows, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).save(new.uri)
+        # A version counts once it has a success marker, which therefore waits for the check below.
+        writer = self._writer(rows, old, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.save(str(new))
         if old.size() != size:
             new.discard()
             raise RuntimeError(f"{self.name} changed while it was being rewritten; stop its writer first")
         if mark:
             (new / WRITER_MARK).write_text(mark)
         (new / "_SUCCESS").write_text("")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_quoted(new)}")
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(new)}")
 
     def overwrite(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """INSERT OVERWRITE the given partitions, or the whole table, so that their old files are gone.
@@ -155,45 +160,57 @@ class Table:
         if partitions is not None and column is None:
             raise ValueError(f"{self.name} has no partitions")
         writer = mark.read_text()
-        rows = materialize(rows.to(self.read().schema))
-        mode = "static" if partitions is None else "dynamic"
-        with configured(self.spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
-            rows.write.insertInto(self.name, overwrite=True)
-        if partitions is not None:
-            self._empty(column, set(partitions) - {value for (value,) in rows.select(column).distinct().collect()})
+        mode = {_OVERWRITE_MODE: "static" if partitions is None else "dynamic"}
+        with materialized(rows.to(self.read().schema)) as staged, configured(self.spark, mode):
+            staged.write.insertInto(self.name, overwrite=True)
+            if partitions is not None:
+                filled = {value for (value,) in staged.select(column).distinct().collect()}
+                self._empty(column, set(partitions) - filled)
         if writer and not mark.exists():
             mark.write_text(writer)
 
     def _empty(self, column: str, partitions: Collection) -> None:
         """A dynamic overwrite leaves alone the partitions that it has no rows for."""
-        with configured(self.spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        with configured(self.spark, {_OVERWRITE_MODE: "static"}):
             for value in partitions:
                 nothing = constant_rows(self.spark, [], self.read().drop(column).schema.toDDL())
-                partition = f"`{column}` = {'NULL' if value is None else _quoted(value)}"
+                partition = f"`{column}` = {'NULL' if value is None else sql_text(value)}"
                 self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) TABLE {{rows}}", rows=nothing)
 
     def _newest_version(self) -> SharedPath | None:
         first = self.location and SharedPath(self.spark, self.location).absolute
         return first and [first, *_versions(first)][-1]
 
-    def _writer(self, rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
-        column = partition_by or self.partition_column()
+    def _writer(self, rows: DataFrame, folder: SharedPath, partition_by: str | None = None) -> DataFrameWriter:
+        column = partition_by or _partition_column(folder)
         writer = rows.write.format(self.provider)
         return writer.partitionBy(column) if column else writer
 
     def _create(self, schema: StructType | str, folder: SharedPath | None) -> None:
         if database := self.name.rpartition(".")[0]:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {_at(folder and folder.parent)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         if folder and not folder.exists():
             folder.make_folder()
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.provider} {_at(folder)}"
+        statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.provider}"
+        if folder:
+            statement += f" LOCATION {sql_text(folder)}"
         if self.properties:
-            pairs = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in self.properties.items())
+            pairs = ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in self.properties.items())
             statement += f" TBLPROPERTIES ({pairs})"
         self.spark.sql(statement)
 
 
+def sql_text(value: object) -> str:
+    """A value as a string literal, for the places in DDL that take no parameter."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partition_column(folder: SharedPath) -> str | None:
+    partition = folder.first(f"{VISIBLE}=*")
+    return partition and partition.name.partition("=")[0]
+
+
 def _first_version(folder: SharedPath) -> SharedPath:
     return folder.parent / folder.name.partition(".version-")[0]
 
@@ -207,11 +224,3 @@ def _versions(folder: SharedPath) -> list[SharedPath]:
     first = _first_version(folder)
     later = [marker.parent for marker in first.glob(".version-*/_SUCCESS")]
     return [first, *later] if first.exists() else later
-
-
-def _at(folder: SharedPath | None) -> str:
-    return f"LOCATION {_quoted(folder)}" if folder else ""
-
-
-def _quoted(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
@@ -19,6 +19,10 @@ RECORD_SCHEMA = (
 )
 RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestamptype")
 
+# How much of a backlog one micro-batch takes on for each core.
+_BYTES_PER_CORE = 256 * 2**20
+_RECORDS_PER_CORE = 2_000_000
+
 Start = Literal["earliest", "latest"] | Positions
 
 
@@ -32,8 +36,12 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Every record that the topic holds now."""
 
-    def stream(self, start: Start = "earliest", progress: SharedPath | None = None) -> DataFrame:
-        """The records from ``start`` on, which counts only when the job at ``progress`` first runs."""
+    def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
+        """The records from ``start`` on, which counts only when the job at ``progress`` first runs.
+
+        A backlog comes in batches that suit the cluster's size. With ``ordered``, no batch holds an
+        offset below one that its partition has delivered before.
+        """
 
     def send(self, messages: DataFrame, receipt: SharedPath | None = None) -> None:
         """Append rows of key, value and partition; the topic gives them offsets and a record time."""
@@ -68,10 +76,14 @@ class StoredTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.location)
 
-    def stream(self, start: Start = "earliest", progress: SharedPath | None = None) -> DataFrame:
+    def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
         # The file stream source takes a folder or a pattern, but not the name of a single file.
         source = f"{self.path.parent.as_pattern}/{{{self.path.name}}}" if self.path.is_file() else self.location
-        records = self.spark.readStream.schema(RECORD_SCHEMA).options(**self.options).parquet(source)
+        reader = self.spark.readStream.schema(RECORD_SCHEMA)
+        # The files of a backlog need not follow the offsets, so an ordered stream takes them all at once.
+        if not ordered and "maxFilesPerTrigger" not in self.options:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        records = reader.options(**self.options).parquet(source)
         positions = self._first_positions(start, progress and progress / "start.json")
         return records.where(is_unread(positions)) if positions else records
 
@@ -80,16 +92,19 @@ class StoredTopic:
         end = max(end_positions(self.read()).values(), default=0) if self.path.exists() else 0
         offset = F.monotonically_increasing_id() + end
         now = F.date_trunc("millisecond", F.current_timestamp())
-        self.store(messages.withColumns({"offset": offset, "timestamp": now, "timestamptype": F.lit(0)}), receipt)
+        records = messages.withColumns({"offset": offset, "timestamp": now, "timestamptype": F.lit(0)})
+        append_files(self._writer(records), self.path, receipt, in_order=True)
 
-    def store(self, records: DataFrame, receipt: SharedPath | None = None) -> None:
+    def store(self, records: DataFrame) -> None:
         """Append records that keep their own partition, offset and record time."""
-        named = records.withColumn("topic", F.lit(self.name)).select(*RECORD_COLUMNS)
-        append_files(named.write.format("parquet"), self.path, receipt)
+        append_files(self._writer(records), self.path)
 
     def backlog(self, source: SourceProgress, consumed: int) -> int:
         return self.read().count() - consumed
 
+    def _writer(self, records: DataFrame) -> DataFrameWriter:
+        return records.withColumn("topic", F.lit(self.name)).select(*RECORD_COLUMNS).write.format("parquet")
+
     def _first_positions(self, start: Start, saved: SharedPath | None) -> Positions:
         """A folder has no notion of "latest", so the end is looked up once and kept with the progress."""
         if text := saved and saved.read_text():
@@ -121,18 +136,20 @@ class KafkaTopic:
         if not isinstance(start, str):
             earliest = -2
             start = json.dumps({self.name: {one: start.get(one, earliest) for one in range(self.partitions)}})
+        cores = self.spark.sparkContext.defaultParallelism
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(_RECORDS_PER_CORE * cores),
             **self.options,
         }
 
     def read(self) -> DataFrame:
         return self.spark.read.format("kafka").options(**self.source_options()).load().select(*RECORD_COLUMNS)
 
-    def stream(self, start: Start = "earliest", progress: SharedPath | None = None) -> DataFrame:
+    def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
         source = self.spark.readStream.format("kafka").options(**self.source_options(start))
         return source.load().select(*RECORD_COLUMNS)
 

@@ -1,9 +1,12 @@
 """A place for the tables, topics and checkpoints of one run."""
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
-from footfall.sources.paths import scratch_folder
-from footfall.sources.tables import Table
+from footfall.sources.scratch import shared_folder
+from footfall.sources.tables import Table, sql_text
 from footfall.sources.topics import StoredTopic
 
 
@@ -12,12 +15,17 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.folder = scratch_folder(spark)
+        self.folder = (shared_folder(spark) / f"footfall_{uuid.uuid4().hex}").absolute
         self.checkpoint = str(self.folder / "checkpoint")
 
+    @cached_property
+    def database(self) -> str:
+        self.spark.sql(f"CREATE DATABASE {self.folder.name} LOCATION {sql_text(self.folder)}")
+        return self.folder.name
+
     def table(self, name: str, location: str | None = None) -> Table:
         """A table in the run's database, stored in the run's folder unless it lies elsewhere."""
-        return Table(self.spark, f"{self.folder.name}.{name}", location or str(self.folder / name))
+        return Table(self.spark, f"{self.database}.{name}", location or str(self.folder / name))
 
     def topic(self, name: str, partitions: int = 3, **options: str) -> StoredTopic:
         return StoredTopic(self.spark, name, str(self.folder / "topics" / name), partitions, options)

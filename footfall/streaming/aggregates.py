@@ -71,7 +71,8 @@ def start_top_pages(
     last_start = floor_to("timestamp", slide)
     windows = F.explode(F.sequence(last_start - (width - slide), last_start, F.lit(slide)))
     counts = clicks.withColumn("window_ms", windows).groupBy("window_ms", "page").agg(F.count("*").alias("clicks"))
-    ranking = UpsertTable(table, "window_ms BIGINT, position INT, page STRING, clicks BIGINT", ["window_ms", "position"])
+    columns = "window_ms BIGINT, position INT, page STRING, clicks BIGINT"
+    ranking = UpsertTable(table, columns, ["window_ms", "position"])
 
     def leaders(pages: DataFrame) -> DataFrame:
         return top_per_group(pages, ["window_ms"], [F.desc("clicks"), "page"], limit)

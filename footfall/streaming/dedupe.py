@@ -20,7 +20,7 @@ def start_deduplication(
     ``dropDuplicates`` would keep any one of the records that share a batch, so the state is an
     aggregate instead. Every batch has a time of its own, and an id is new if it has seen only one.
     """
-    events = decode(topic.stream(), subject, fields=EVENT_FIELDS, on_damage="skip")
+    events = decode(topic.stream(ordered=True), subject, fields=EVENT_FIELDS, on_damage="skip")
     details = [name for name in EVENT_FIELDS if name != "event_id"]
     seen = (
         events.withColumn("batch_time", F.current_timestamp())

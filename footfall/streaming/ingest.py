@@ -2,7 +2,14 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.clicks import CLICK_SCHEMA, EVENT_FIELDS, filter_action, shaped_like, topic_clicks, with_event_time
+from footfall.operators.clicks import (
+    CLICK_SCHEMA,
+    EVENT_FIELDS,
+    filter_action,
+    shaped_like,
+    topic_clicks,
+    with_event_time,
+)
 from footfall.operators.records import QUARANTINE_SCHEMA, OnDamage, classify, sound_rows
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table

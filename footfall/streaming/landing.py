@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.avro_types import spark_type
 from footfall.operators.records import ORIGIN_SCHEMA, OnDamage, decode, decode_as_text
-from footfall.sources.paths import scratch_folder
 from footfall.sources.registry import Schema, Subject
+from footfall.sources.scratch import scratch_folder
 from footfall.sources.tables import Table
 from footfall.sources.topics import Start, Topic
 from footfall.streaming.checkpoints import claim

@@ -32,7 +32,8 @@ def start_view_click_matching(
     arbitrarily late: views and clicks are kept in ``<name>_events``, and each batch appends the pairs
     that it completes to ``<name>_matches``. ``<name>`` shows these, and the views still without one.
     """
-    decoded = decode(topic.stream(), subject, fields=["event_id", "user", "action", "timestamp", "page"], on_damage="skip")
+    fields = ["event_id", "user", "action", "timestamp", "page"]
+    decoded = decode(topic.stream(), subject, fields=fields, on_damage="skip")
     relevant = (is_action("view") | is_click()) & F.col("page").isNotNull() & in_calendar("timestamp")
     events = decoded.where(relevant).drop("record_ms")
     seen = table.companion("events").declare(f"{events.schema.toNullable().toDDL()}, batch_id BIGINT")

@@ -65,9 +65,9 @@ class MonitoredTopic:
     def __getattr__(self, name: str):
         return getattr(self._topic, name)
 
-    def stream(self, start: Start = "earliest", progress: SharedPath | None = None) -> DataFrame:
+    def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
         oldest = F.unix_millis(F.min("timestamp")).alias("oldest_ms")
-        return self._topic.stream(start, progress).observe("arrivals", oldest)
+        return self._topic.stream(start, progress, ordered).observe("arrivals", oldest)
 
     def record(self, batches: Sequence[StreamingQueryProgress]) -> None:
         """Append one line for each batch. The commit delay runs from its oldest record time to its end."""

@@ -44,7 +44,13 @@ def start_profile_mirror(
 
 
 def start_click_enrichment(
-    topic: Topic, subject: Subject, table: Table, checkpoint: str, *, profiles: Table, trigger: Trigger = EVERY_10_SECONDS
+    topic: Topic,
+    subject: Subject,
+    table: Table,
+    checkpoint: str,
+    *,
+    profiles: Table,
+    trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
     """Append every click with its user's row of ``profiles``, or nulls if there is none.
 

@@ -1,5 +1,7 @@
 """Keep the records that cannot be decoded, instead of losing them or stopping at them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,8 @@ from footfall.sources.topics import Topic
 from footfall.streaming.checkpoints import claim
 from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, for_each_batch
 
+log = logging.getLogger(__name__)
+
 
 def start_validation(
     topic: Topic,
@@ -38,6 +42,10 @@ def set_damage_aside(batch: Batch, quarantine: Table) -> DataFrame:
 
     Sound values are emptied, since caching their bytes beside their fields would double the memory.
     """
-    classified = batch.cache(batch.rows.withColumn("value", F.when(F.col("sound"), F.lit(b"")).otherwise(F.col("value"))))
-    batch.append(quarantine, damaged_records(classified))
+    slim_value = F.when(F.col("sound"), F.lit(b"")).otherwise(F.col("value"))
+    classified = batch.cache(batch.rows.withColumn("value", slim_value))
+    damaged = damaged_records(classified)
+    if count := damaged.count():
+        log.warning("batch %d: setting %d damaged records aside in %s", batch.id, count, quarantine.name)
+        batch.append(quarantine, damaged.hint("rebalance"))
     return classified

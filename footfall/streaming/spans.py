@@ -55,5 +55,6 @@ def extend_spans(batch: Batch, spans: UpsertTable, events: DataFrame, time: str,
         F.bool_and("stored").alias("untouched"),
         F.collect_list(F.when(F.col("stored") & (start > F.col("span")), start)).alias("absorbed"),
     )
-    changes = merged.where(~F.col("untouched")).withColumn("start_ms", F.explode(F.array_append("absorbed", F.col("span"))))
+    own_and_absorbed = F.explode(F.array_append("absorbed", F.col("span")))
+    changes = merged.where(~F.col("untouched")).withColumn("start_ms", own_and_absorbed)
     spans.apply(batch, changes.withColumn("deleted", start != F.col("span")).sortWithinPartitions("end_ms"))

@@ -51,7 +51,8 @@ class UpsertTable:
     def synchronise(self, batch: Batch, wanted: DataFrame) -> None:
         """Make the table equal to ``wanted`` by writing only the differences."""
         values = F.struct(*[name for name in self.columns if name not in self.keys])
-        old, new = self.current().select(*self.keys, values.alias("old")), wanted.select(*self.keys, values.alias("new"))
+        old = self.current().select(*self.keys, values.alias("old"))
+        new = wanted.select(*self.keys, values.alias("new"))
         different = old.join(new, self.keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
         self.apply(batch, different.select(*self.keys, "new.*", F.col("new").isNull().alias("deleted")))
 

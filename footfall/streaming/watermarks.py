@@ -43,7 +43,7 @@ def start_late_routing(
     Each partition has its own watermark, which wrongly dated events never move. ``route`` tells
     which kind an event is, and ``behind_ms`` how far a late one trails the watermark.
     """
-    events = decode(topic.stream(), subject, on_damage="skip")
+    events = decode(topic.stream(ordered=True), subject, on_damage="skip")
     for destination in (table, side_table):
         destination.declare(f"{events.schema.toNullable().toDDL()}, route STRING, behind_ms BIGINT")
 
@@ -53,9 +53,10 @@ def start_late_routing(
         scanned = OrderedGroups.of(arrived, ["partition"], ["offset"]).scan(peak=running_max(time)).rows
         behind = F.greatest("peak", of_partition(peaks)) - delay - time
         label = F.when(time.isNull(), "bad_time").when(behind > 0, "late").otherwise("on_time")
-        routed = batch.cache(scanned.withColumns({"route": label, "behind_ms": F.when(behind > 0, behind)}).drop("peak"))
+        verdict = {"route": label, "behind_ms": F.when(behind > 0, behind)}
+        routed = batch.cache(scanned.withColumns(verdict).drop("peak"))
         batch.append(table, routed.where(F.col("route") == "on_time"))
-        batch.append(side_table, routed.where(F.col("route") != "on_time"))
+        batch.append(side_table, routed.where(F.col("route") != "on_time").hint("rebalance"))
         risen = arrived.where(_is_plausible()).groupBy("partition").agg(F.max(F.greatest(time, of_partition(peaks))))
         batch.carry(list((peaks | per_partition(risen)).items()))
 
@@ -77,7 +78,7 @@ def start_closed_windows(
     Events that arrive for a closed window are dropped. Only the windows within ``delay`` of the
     greatest timestamp are open, so the state is a couple of rows at any volume.
     """
-    decoded = decode(topic.stream(), subject, fields=["action", "timestamp"], on_damage="skip")
+    decoded = decode(topic.stream(ordered=True), subject, fields=["action", "timestamp"], on_damage="skip")
     events = decoded.where(_is_plausible()).select(
         F.lit(topic.name).alias("topic"), "offset", "partition", "timestamp", is_click().alias("click")
     )

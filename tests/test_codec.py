@@ -28,7 +28,9 @@ from tests.records import (
     varint,
 )
 
-few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+few_examples = settings(
+    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+)
 
 texts = st.text(max_size=8) | st.text(min_size=60, max_size=70) | st.sampled_from(["it's", '"\'\\', "é" * 9_000])
 longs = st.integers(-(2**63), 2**63 - 1) | st.sampled_from([0, -1, 63, 64, -64, -65, 2**63 - 1, -(2**63)])
@@ -78,7 +80,7 @@ def reasons(spark, subject, values) -> list[str | None]:
     ],
 )
 def test_known_bytes(spark, version, page, value_hex):
-    event = {"event_id": "e1", "user": "ann", "action": "click", "timestamp": 1704067200123, "company": "é", "page": page}
+    event = dict(event_id="e1", user="ann", action="click", timestamp=1704067200123, company="é", page=page)
     events = spark.createDataFrame([event], spark_type(EVENTS.version().record))
     assert rows_of(encode(events, EVENTS.version(version), "event_id", 3)) == [(b"e1", bytes.fromhex(value_hex), 2)]
     assert decoded(spark, EVENTS, [bytes.fromhex(value_hex)]) == [event | ({"company": ""} if version == 1 else {})]
@@ -110,7 +112,8 @@ def test_nested_types_and_wide_unions_agree_with_java(spark):
     ]
     subject, values = subject_of(schema), [framed(1, written_by_java(spark, schema, datum)) for datum in data]
     rows = decoded(spark, subject, values)
-    assert [row["either"] for row in rows] == [{"member0": 5, "member1": None}, None, {"member0": None, "member1": "five"}]
+    members = [{"member0": 5, "member1": None}, None, {"member0": None, "member1": "five"}]
+    assert [row["either"] for row in rows] == members
     assert rows[0]["points"] == {"k": [{"x": -1.5, "tags": [7, None]}] * 2} and rows[0]["raw"] == b"\x00\xff"
     again = encode(decode(records_of(spark, values), subject), subject.version(), "offset", 1)
     assert [row.value for row in again.collect()] == values
@@ -200,7 +203,8 @@ def test_a_reader_renames_widens_and_fills_in_defaults(spark):
 
 
 @pytest.mark.parametrize(
-    "reader_field", [field("other", "long"), field("n", "long"), field("n", ["null", "int"]), field("n", ["null", "string"])]
+    "reader_field",
+    [field("other", "long"), field("n", "long"), field("n", ["null", "int"]), field("n", ["null", "string"])],
 )
 def test_an_incompatible_reader_is_refused_before_any_record_is_read(spark, reader_field):
     subject = subject_of(record_schema(field("n", ["null", "long"])), record_schema(reader_field))
@@ -233,7 +237,7 @@ def test_strict_decoding_names_the_damage_even_if_a_filter_would_drop_it(spark):
 
 def test_lenient_decoding_ignores_the_header(spark):
     sound = event_value(version=2)
-    values = [b"\x07" * 5 + sound[5:], event_value(version=3), event_value(version=4), event_value(version=1), b"", None]
+    values = [b"\x07" * 5 + sound[5:], *[event_value(version=version) for version in (3, 4, 1)], b"", None]
     rows = decode_as_text(records_of(spark, values), EVENTS.version(2)).select("user", "action")
     assert rows_of(rows) == [("ann", "click"), ("ann", "click"), ("click", "ann")] + [(None, None)] * 3
 
@@ -248,9 +252,10 @@ def test_the_schema_id_is_unsigned(spark):
 
 
 def test_validation_names_the_first_field_that_does_not_fit(spark):
-    usual = {"user": "ann", "tier": "PRO", "opted_in": True, "logins": "1", "score": 0.5, "devices": ["d"], "badge": None}
+    usual = dict(user="ann", tier="PRO", opted_in=True, logins="1", score=0.5, devices=["d"], badge=None)
     changes = [{}, {"user": None}, {"tier": "GOLD"}, {"logins": "many"}, {"devices": [None]}, {"badge": b"123"}]
-    columns = "user STRING, tier STRING, opted_in BOOLEAN, logins STRING, score DOUBLE, devices ARRAY<STRING>, badge BINARY"
+    columns = "user STRING, tier STRING, opted_in BOOLEAN, logins STRING, score DOUBLE, "
+    columns += "devices ARRAY<STRING>, badge BINARY"
     checked = validate(spark.createDataFrame([usual | change for change in changes], columns), PROFILES.version())
     misfits = [f"{name} does not fit" for name in ("tier", "logins", "devices", "badge")]
     assert [row.refusal for row in checked.collect()] == [None, "user is null", *misfits]

@@ -25,7 +25,8 @@ def assert_close_counts(estimated: list[tuple], exact: list[tuple], keys: int) -
 def test_users_by_page(spark, folder):
     exact = """SELECT page, count(*), count(DISTINCT "user") FROM site_events
                WHERE "user" IS NOT NULL AND page IS NOT NULL GROUP BY page"""
-    assert_close_counts(rows_of(traffic.approx_users_by_page(spark, folder)), duck(folder).sql(exact).fetchall(), keys=2)
+    estimated = rows_of(traffic.approx_users_by_page(spark, folder))
+    assert_close_counts(estimated, duck(folder).sql(exact).fetchall(), keys=2)
 
 
 def test_an_estimate_depends_on_neither_repeats_nor_partitioning(spark):
@@ -60,7 +61,8 @@ def test_delivery_delay(spark, folder):
 
 
 def test_a_sample_holds_all_events_of_about_a_tenth_of_the_users(spark, folder):
-    counts = duck(folder).sql('SELECT "user", count(*) FROM site_events WHERE "user" IS NOT NULL GROUP BY ALL').fetchall()
+    exact = 'SELECT "user", count(*) FROM site_events WHERE "user" IS NOT NULL GROUP BY ALL'
+    counts = duck(folder).sql(exact).fetchall()
     chosen = rows_of(traffic.sample_users(spark, folder))
     assert set(chosen) <= set(counts)
     assert abs(len(chosen) - len(counts) / 10) <= 1.5 * math.sqrt(len(counts)) + 1
@@ -68,4 +70,5 @@ def test_a_sample_holds_all_events_of_about_a_tenth_of_the_users(spark, folder):
 
 def test_a_user_is_sampled_whatever_the_other_rows_are(spark, site):
     events, is_click = Dataset(spark, site).site_events(), "action = 'click'"
-    assert_same_rows(audience.sample_users(events.where(is_click).repartition(3)), audience.sample_users(events).where(is_click))
+    from_clicks = audience.sample_users(events.where(is_click).repartition(3))
+    assert_same_rows(from_clicks, audience.sample_users(events).where(is_click))

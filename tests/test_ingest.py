@@ -1,4 +1,4 @@
-"""From sender to topic to table: starts, stops, failures and schema changes."""
+"""From sender to topic to table: starts, stops, failures and schema changes. All damage is made up."""
 
 import io
 import json
@@ -30,7 +30,11 @@ from footfall.streaming.sql import start_sql_insert
 from tests.compare import assert_same_rows, rows_of
 from tests.records import EVENTS, NOON, arrive, event_value, record
 
-SENT = [("a", "ann", "click", -1, "", "/"), ("b", "", "view", 2**63 - 1, "acme", None), ("c", None, "click", 0, "acme", "/")]
+SENT = [
+    ("a", "ann", "click", -1, "", "/"),
+    ("b", "", "view", 2**63 - 1, "acme", None),
+    ("c", None, "click", 0, "acme", "/"),
+]
 
 
 @pytest.fixture
@@ -47,7 +51,11 @@ def table(work) -> Table:
 def ingest(request, work, topic, table):
     """Catch the click table up. A quarantine makes the ingest commit through another sink."""
     on_damage = "skip" if request.param == "one table" else work.table("quarantine")
-    return lambda checkpoint=work.checkpoint: catch_up(start_click_ingest, topic, EVENTS, table, checkpoint, on_damage=on_damage)
+
+    def run(checkpoint: str = work.checkpoint) -> None:
+        catch_up(start_click_ingest, topic, EVENTS, table, checkpoint, on_damage=on_damage)
+
+    return run
 
 
 def send(topic: StoredTopic, event_ids: str, **fields) -> None:
@@ -134,8 +142,9 @@ def test_a_checkpoint_and_a_table_that_do_not_belong_together_are_refused(work,
         ingest(f"{work.checkpoint}-new")
     with pytest.raises(CheckpointMismatch):
         catch_up(start_click_ingest, topic, EVENTS, work.table("new"), work.checkpoint)
+    filled = work.table("filled").create_from(table.read())
     with pytest.raises(CheckpointMismatch):
-        catch_up(start_click_ingest, topic, EVENTS, work.table("filled").create_from(table.read()), f"{work.checkpoint}-new")
+        catch_up(start_click_ingest, topic, EVENTS, filled, f"{work.checkpoint}-new")
 
 
 def test_the_ingest_resumes_when_the_catalog_has_forgotten_the_table(spark, topic, table, ingest):
@@ -158,7 +167,8 @@ def test_the_ingest_resumes_after_erasure_and_compaction(spark, topic, table, in
     send(topic, "d", timestamp=0)
     ingest()
     assert_same_rows(
-        table.read().selectExpr("event_id", "string(day)"), [("a", "2025-03-21"), ("c", "2025-03-21"), ("d", "1970-01-01")]
+        table.read().selectExpr("event_id", "string(day)"),
+        [("a", "2025-03-21"), ("c", "2025-03-21"), ("d", "1970-01-01")],
     )
 
 
@@ -224,7 +234,8 @@ def test_the_preview_shows_new_records_in_full_and_remembers_nothing(topic):
 
 
 def test_continuous_sql_can_close_windows_by_the_watermark(work, topic, table):
-    query = "SELECT unix_millis(window.start) AS ms, count(*) AS n FROM event_stream GROUP BY window(event_time, '1 minute')"
+    query = """SELECT unix_millis(window.start) AS ms, count(*) AS n
+               FROM event_stream GROUP BY window(event_time, '1 minute')"""
     send(topic, "ab", timestamp=NOON)
     send(topic, "c", timestamp=NOON + 2 * MINUTE)
     catch_up(start_sql_insert, topic, EVENTS, table, work.checkpoint, query=query)
@@ -245,7 +256,8 @@ def test_a_batch_consumer_that_failed_before_saving_appends_nothing_twice(work,
 
 def test_a_redrive_recovers_each_record_once_even_if_it_fails_halfway(work, topic, table, monkeypatch):
     quarantine = work.table("quarantine")
-    arrive(topic, record(0, event_value("a")), record(1, event_value("b", version=5)), record(2, b"cut"), record(3, None))
+    values = [event_value("a"), event_value("b", version=5), b"cut", None]
+    arrive(topic, *[record(offset, value) for offset, value in enumerate(values)])
     catch_up(start_validation, topic, EVENTS.without(5), table, work.checkpoint, quarantine=quarantine)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Table, "replace", lambda *_: 1 / 0)
@@ -266,4 +278,5 @@ def test_the_progress_report_counts_down_the_backlog(work, table):
         monitored = MonitoredTopic(topic, report)
         follow(start_click_ingest(monitored, EVENTS, table, work.checkpoint, trigger=UNTIL_CAUGHT_UP), monitored.record)
     assert_same_rows(report.read().select("batch_id", "records", "backlog_records"), [(0, 3, 2), (1, 2, 0), (2, 1, 0)])
-    assert report.read().where("duration_ms >= write_ms AND records_per_second > 0 AND commit_delay_ms > 0").count() == 3
+    plausible = "duration_ms >= write_ms AND records_per_second > 0 AND commit_delay_ms > 0"
+    assert report.read().where(plausible).count() == 3

@@ -60,7 +60,8 @@ def test_return_chances_rank_users_better_than_recency(spark, site):
     events = events_in(site)
     last_seen = events[events.timestamp.between(CUTOFF - 2 * WEEK, CUTOFF - 1)].groupby("user").timestamp.max()
     assert list(users.index) == list(last_seen.index)
-    assert list(users.returned) == list(users.index.isin(events[events.timestamp.between(CUTOFF, CUTOFF + WEEK - 1)].user))
+    came_back = events[events.timestamp.between(CUTOFF, CUTOFF + WEEK - 1)].user
+    assert list(users.returned) == list(users.index.isin(came_back))
     assert area_under_curve(users.probability, users.returned) > area_under_curve(last_seen, users.returned)
     assert ((users.probability - users.returned) ** 2).mean() < 0.23
 

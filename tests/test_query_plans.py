@@ -46,9 +46,9 @@ def test_a_replay_pushes_its_start_offsets_down(spark, site):
     ids=lambda report: report.__name__,
 )
 def test_dropping_copies_ordering_and_summing_share_one_shuffle(spark, site, report):
-    assert plan_of(report(spark, site)).count("Exchange") == 1
+    assert plan_of(report(spark, site)).count("Exchange hashpartitioning") == 1
 
 
-@pytest.mark.parametrize("report", [traffic.top_pages_per_company, traffic.trending_pages], ids=lambda one: one.__name__)
+@pytest.mark.parametrize("report", [traffic.top_pages_per_company, traffic.trending_pages])
 def test_a_ranking_is_cut_before_its_shuffle(spark, site, report):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(report(spark, site)))

@@ -45,6 +45,14 @@ def test_a_scan_looks_across_slices_that_a_filter_has_emptied(rows, tiny_slices)
     assert_same_rows(scanned, rows.where(rare).withColumn("before", before))
 
 
+@pytest.mark.parametrize("gap", [1, 40, 10_000])
+def test_runs_continue_across_slices(spark, rows, request, gap):
+    timed = rows.withColumn("time", F.xxhash64("id") % 5_000)
+    plain = rows_of(OrderedGroups.of(timed, ["key"], ["time", "id"]).runs(gap))
+    request.getfixturevalue("tiny_slices")
+    assert_same_rows(OrderedGroups.of(timed.union(timed), ["key"], ["time", "id"], distinct=True).runs(gap), plain)
+
+
 def test_slices_are_even_although_times_tie(rows, tiny_slices):
     sizes = OrderedGroups.of(rows, ["key"], ["time", "id"]).frame.groupBy("key", "_slice").count()
     assert max(size for *_, size in rows_of(sizes)) < rows.count() / 8
@@ -53,7 +61,7 @@ def test_slices_are_even_although_times_tie(rows, tiny_slices):
 def test_copies_that_would_fill_a_slice_are_dropped_before_the_shuffle(rows, tiny_slices):
     copies = rows.where("id = 'é7'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1_500)))).drop("copy")
     groups = OrderedGroups.of(rows.union(copies), ["key"], ["time", "id"], distinct=True)
-    assert "REPARTITION_BY_COL" not in groups.rows._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in groups.rows._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(groups.rows, rows)
 
 

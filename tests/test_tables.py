@@ -18,8 +18,8 @@ from footfall.operators.clicks import CLICK_COLUMNS, CLICK_SCHEMA
 from footfall.operators.sql import run_sql
 from footfall.session import configured
 from footfall.sources.dataset import Dataset
-from footfall.sources.paths import shared_folder
 from footfall.sources.registry import Subject
+from footfall.sources.scratch import shared_folder
 from footfall.sources.tables import Table
 from footfall.sources.topics import RECORD_COLUMNS, KafkaTopic
 from tests.compare import assert_same_rows, rows_of
@@ -28,8 +28,9 @@ from tests.records import EVENT_VERSIONS, EVENTS, NOON, at, entries, event_value
 
 @pytest.fixture
 def clicks(spark):
-    rows = [("a", "ann", NOON - DAY), ("b", "ann", NOON), ("c", "bob", NOON), ("d", "bob", NOON + DAY), ("e", "bob", None)]
-    return spark.createDataFrame([(one, user, "click", at(ms), "acme") for one, user, ms in rows], CLICK_SCHEMA).coalesce(2)
+    rows = zip("abcde", ["ann", "ann", "bob", "bob", "bob"], [NOON - DAY, NOON, NOON, NOON + DAY, None])
+    stored = [(one, user, "click", at(ms), "acme") for one, user, ms in rows]
+    return spark.createDataFrame(stored, CLICK_SCHEMA).coalesce(2)
 
 
 @pytest.fixture(params=["flat", "by day"])
@@ -112,9 +113,10 @@ def test_every_landed_row_is_typed_or_rejected_with_a_reason(spark, work, awkwar
 @pytest.mark.parametrize("job", ["compact", "migrate", "expire"])
 def test_rewriting_a_rewritten_topic_changes_nothing(spark, work, site, job):
     data = Dataset(spark, site)
+    subject = data.event_subject()
     rewrite = {
         "compact": lambda records, target: target.store(topic_rewrites.latest_per_key(records)),
-        "migrate": lambda records, target: topic_rewrites.migrate(records, data.event_subject(), target, work.table("bad")),
+        "migrate": lambda records, target: topic_rewrites.migrate(records, subject, target, work.table("quarantine")),
         "expire": topic_rewrites.expire,
     }[job]
     once, twice = work.topic("once"), work.topic("twice")
