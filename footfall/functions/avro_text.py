@@ -1,7 +1,7 @@
 """Decoded fields as text, spelled the way Python prints them: None, True, 1e+16, ['a', 'b']."""
 
 import sys
-from typing import Any
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,7 +23,7 @@ def as_text(value: Column, avro: AvroType) -> Column:
     """
 
     def python_text(values: pa.Array) -> pa.Array:
-        return pa.array([str(_plain(item, avro)) for item in values.to_pylist()], pa.string())
+        return pa.array(list(map(str, _objects(values, avro))), pa.string())
 
     match avro.present.kind:
         case "string" | "enum" | "int" | "long":
@@ -33,18 +33,20 @@ def as_text(value: Column, avro: AvroType) -> Column:
     return F.arrow_udf(python_text, T.StringType())(value)
 
 
-def _plain(value: Any, avro: AvroType) -> Any:
-    """Turn lists of entries into dicts, and structs of union members into the chosen member."""
+def _objects(values: pa.Array, avro: AvroType) -> list:
+    """Python objects, with records and maps as dicts and a union as its chosen member."""
+    if values.null_count:
+        present = iter(_objects(values.drop_null(), avro))
+        return [next(present) if valid else None for valid in values.is_valid().to_numpy(zero_copy_only=False)]
     avro = avro.present
-    if value is None:
-        return None
-    match avro.kind:
-        case "record":
-            return {f.name: _plain(value[f.name], f.type) for f in avro.fields}
-        case "union":
-            return next((_plain(value[f.name], f.type) for f in avro.fields if value[f.name] is not None), None)
-        case "array":
-            return [_plain(item, avro.items) for item in value]
-        case "map":
-            return {entry["key"]: _plain(entry["value"], avro.items.fields[1].type) for entry in value}
-    return value
+    if avro.fields:
+        members = zip(*[_objects(values.field(field.name), field.type) for field in avro.fields])
+        if avro.kind == "union":
+            return [next(member for member in row if member is not None) for row in members]
+        names = avro.names
+        return [dict(zip(names, row)) for row in members]
+    if avro.items:
+        items, bounds = _objects(values.flatten(), avro.items), values.offsets.to_numpy()
+        lists = [items[start:stop] for start, stop in pairwise((bounds - bounds[:1]).tolist())]
+        return lists if avro.kind == "array" else [{one["key"]: one["value"] for one in entries} for entries in lists]
+    return values.to_numpy(zero_copy_only=False).tolist()

@@ -1,7 +1,7 @@
 """Iterative graph algorithms over DataFrames of ``source`` and ``target`` node names.
 
 Every iteration is a join and an aggregation that no hub can skew. Lineage is cut in the cluster's
-shared folder, so a lost executor costs one step and not the whole run.
+shared folder, so a lost executor costs a few steps and not the whole run.
 """
 
 import itertools
@@ -9,9 +9,10 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import cut_points, is_hot, lookup, min_slice_rows, shuffle_partitions
@@ -30,28 +31,21 @@ FINISH_EDGES = 200_000
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank ``score`` of each ``node``, along edges with a ``weight``. Scores add up to 1.
 
-    A node without edges spreads its score over all nodes. It does so through one added relay node,
-    which spares each step a global sum and changes the fixed point only by a constant factor.
-    Iteration ends once a step moves no score by more than ``tolerance`` of its value.
+    A node without edges spreads its score over all nodes. Iteration ends once a step moves no score
+    by more than ``tolerance`` of its value.
     """
-    seed, count = _numbering(nodes)
-    relay, node, source, target = F.lit(_RELAY), *(F.xxhash64(F.lit(seed), end) for end in ("node", "source", "target"))
-    moves = edges.select(source.alias("source"), target.alias("target"), "weight")
-    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(moves, totals, "source").selectExpr("source", "target", "weight / total AS share")
-    numbers = nodes.select(node.alias("source"))
-    # Every node gets an edge to the relay, if only one without a share, so that no step loses the relay's row.
-    to_relay = numbers.join(totals, "source", "left").select("source", relay, F.isnull("total").cast("double"))
-    from_relay = numbers.select(relay, "source", F.lit(1 / max(count, 1)))
-    links, size = materialize_counted(shares.union(to_relay).union(from_relay))
-
-    flow = F.expr(f"if(target = {_RELAY}, 0, {1 - damping}D) + {damping}D * sum(rank * share) AS rank")
-    moved = F.expr(f"max(if(source = {_RELAY}, 0, abs(1 - before / rank)))")
-    ranks = links.select("source", (F.col("source") != relay).cast("double").alias("rank")).distinct()
+    number, count = _numbering(nodes)
+    moves = edges.select(number("source").alias("source"), number("target").alias("target"), "weight")
+    links, size = materialize_counted(_shares(nodes.select(number("node").alias("source")), moves, count))
+
+    is_real = F.col("source") != _RELAY
+    inflow = F.expr(f"if(target = {_RELAY}, 0, {1 - damping}D) + {damping}D * sum(rank * share) AS rank")
+    moved = F.max(F.when(is_real, F.abs(1 - F.col("before") / F.col("rank"))))
+    ranks = links.select("source", is_real.cast("double").alias("rank")).distinct()
     with _along(links, size) as follow:
 
         def step(current: DataFrame) -> DataFrame:
-            return follow(current).groupBy("target").agg(flow).withColumnRenamed("target", "source")
+            return follow(current).groupBy("target").agg(inflow).withColumnRenamed("target", "source")
 
         change = math.inf if count else 0.0
         while change > tolerance:
@@ -60,9 +54,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             ranks = ranks.checkpoint()
             [(change,)] = step(ranks).join(ranks.withColumnRenamed("rank", "before"), "source").agg(moved).collect()
 
-    real = ranks.where(F.col("source") != relay)
-    score = F.col("rank") / real.agg(F.sum("rank")).scalar()
-    return nodes.join(real, node == F.col("source")).select("node", score.alias("score"))
+    score = F.col("rank") / ranks.where(is_real).agg(F.sum("rank")).scalar()
+    return nodes.join(ranks, number("node") == F.col("source")).select("node", score.alias("score"))
 
 
 def distances(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
@@ -110,13 +103,28 @@ def components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     return labels
 
 
-def _numbering(nodes: DataFrame) -> tuple[int, int]:
-    """A seed under which all nodes and the relay hash to different numbers, and the count of nodes."""
+def _numbering(nodes: DataFrame) -> tuple[Callable[[str], Column], int]:
+    """A hash that is checked to give every node, and the relay, a number of its own; and the count of nodes."""
     for seed in itertools.count():
-        numbers = f"count(DISTINCT nullif(xxhash64({seed}, node), {_RELAY}))"
-        count, distinct = nodes.selectExpr("count(DISTINCT node)", numbers).collect()[0]
+        number = partial(F.xxhash64, F.lit(seed))
+        numbers = F.count_distinct(F.nullif(number("node"), F.lit(_RELAY)))
+        [(count, distinct)] = nodes.agg(F.count_distinct("node"), numbers).collect()
         if count == distinct:
-            return seed, count
+            return number, count
+
+
+def _shares(nodes: DataFrame, moves: DataFrame, count: int) -> DataFrame:
+    """The ``share`` of its rank that each ``source`` passes to each ``target``.
+
+    A node without moves passes all to one added relay node, which passes it evenly to every node.
+    That spares each step a global sum, and changes the fixed point only by a constant factor.
+    """
+    totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
+    direct = lookup(moves, totals, "source").selectExpr("source", "target", "weight / total AS share")
+    # The other nodes pass it a share of zero, so that no step loses the relay's row.
+    to_relay = nodes.join(totals, "source", "left").select("source", F.lit(_RELAY), F.isnull("total").cast("double"))
+    from_relay = nodes.select(F.lit(_RELAY), "source", F.lit(1 / max(count, 1)))
+    return direct.union(to_relay).union(from_relay)
 
 
 def _renamed(rows: DataFrame, column: str, merge: DataFrame, size: int) -> DataFrame:

@@ -211,14 +211,14 @@ def _run_start(time: Column, gap: int) -> Column:
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], points: Sequence[tuple]) -> DataFrame:
     """Add ``_slice``: null unless the key is hot, else how many cut points lie at or before the row.
 
-    That is a binary search in a constant array, unrolled so that it compiles with the scan around it.
+    That is a binary search, unrolled so that it compiles with the scan around it. Each of its steps
+    holds just the points that it can probe, so the plan holds every point once.
     """
     place = F.struct(F.xxhash64(*keys).alias("_key"), *order)
     rows = rows.withColumns({"_place": place, "_slice": F.when(is_hot(keys, points), 0)})
-    point_type = rows.schema["_place"].dataType
-    cuts = constant([dict(zip(point_type.names, point)) for point in points], T.ArrayType(point_type))
-    for bit in reversed(range(len(points).bit_length())):
-        further = F.col("_slice") + (1 << bit)
-        passed = F.try_element_at(cuts, further) <= F.col("_place")
-        rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
+    point_type, found = rows.schema["_place"].dataType, F.col("_slice")
+    for level in reversed(range(len(points).bit_length())):
+        probes = [dict(zip(point_type.names, point)) for point in points[2**level - 1 :: 2 ** (level + 1)]]
+        passed = F.get(constant(probes, T.ArrayType(point_type)), found) <= F.col("_place")
+        rows = rows.withColumn("_slice", 2 * found + F.when(passed, 1).otherwise(0))
     return rows.drop("_place")

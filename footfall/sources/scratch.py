@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """An unused path in the shared folder, for data that is removed when the application exits."""
-    return _own_folder(shared_folder(spark), spark) / uuid.uuid4().hex
+    return _own_folder(spark, str(shared_folder(spark))) / f"footfall_{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,8 +69,8 @@ def _through(folder: SharedPath, rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _own_folder(shared: SharedPath, spark: SparkSession) -> SharedPath:
-    folder = SharedPath(spark, str(shared)) / f"footfall-scratch-{uuid.uuid4().hex}"
+def _own_folder(spark: SparkSession, shared: str) -> SharedPath:
+    folder = SharedPath(spark, shared) / f"footfall-scratch-{uuid.uuid4().hex}"
     folder.make_folder()
     atexit.register(_discard_if_reachable, folder)
     return folder

@@ -1,6 +1,7 @@
 """Catalog tables: declare them, add columns, append to them and replace their rows."""
 
 import dataclasses
+import json
 import time
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
@@ -19,6 +20,9 @@ FILE_FORMATS = ("parquet", "orc")
 # The file in a table's folder, or the table property, that says which streaming job feeds the table.
 WRITER_MARK = "_writer"
 
+# The file without which a version of a table's folder does not count.
+_COMPLETE = "_complete"
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -55,9 +59,11 @@ class Table:
         return self.spark.table(self.name)
 
     def folder(self) -> SharedPath:
-        """Where the catalog says that the rows are."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        return SharedPath(self.spark, {line[0]: line[1] for line in described}["Location"])
+        """Where the catalog says that the files are."""
+        details = self._details()
+        if details.get("partition_columns"):
+            raise ValueError(f"{self.name} lists its partitions in the catalog, which would not follow its files")
+        return SharedPath(self.spark, details["location"])
 
     def partition_column(self) -> str | None:
         return _partition_column(self.folder())
@@ -106,11 +112,13 @@ class Table:
         return self
 
     def recreate(self, schema: StructType | str) -> None:
-        """Drop the table and create it empty."""
+        """Drop the table and create it empty. Unless the catalog places it, it gets a new version of its folder."""
+        details = self._details() if self.plain_files and not self.location and self.exists() else {}
+        home = details["location"] if details.get("type") == "EXTERNAL" else self.location
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        folder = self.location and _next_version(SharedPath(self.spark, self.location))
+        folder = _next_version(SharedPath(self.spark, home)) if home else None
         if folder:
-            (folder / "_SUCCESS").write_text("")
+            (folder / _COMPLETE).write_text("")
         self._create(schema, folder)
 
     def add_missing_columns(self, schema: StructType | str) -> list[str]:
@@ -140,15 +148,13 @@ class Table:
             return
         old = self.folder()
         new, size, mark = _next_version(old), old.size(), (old / WRITER_MARK).read_text()
-        # A version counts once it has a success marker, which therefore waits for the check below.
-        writer = self._writer(rows, old, partition_by).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.save(str(new))
+        self._writer(rows, old, partition_by).save(str(new))
         if old.size() != size:
             new.discard()
             raise RuntimeError(f"{self.name} changed while it was being rewritten; stop its writer first")
         if mark:
             (new / WRITER_MARK).write_text(mark)
-        (new / "_SUCCESS").write_text("")
+        (new / _COMPLETE).write_text("")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(new)}")
 
     def overwrite(self, rows: DataFrame, partitions: Collection | None = None) -> None:
@@ -177,9 +183,15 @@ class Table:
                 partition = f"`{column}` = {'NULL' if value is None else sql_text(value)}"
                 self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) TABLE {{rows}}", rows=nothing)
 
+    def _details(self) -> dict:
+        [(details,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
+        return json.loads(details)
+
     def _newest_version(self) -> SharedPath | None:
-        first = self.location and SharedPath(self.spark, self.location).absolute
-        return first and [first, *_versions(first)][-1]
+        if not self.location:
+            return None
+        first = SharedPath(self.spark, self.location).absolute
+        return [first, *_versions(first)][-1]
 
     def _writer(self, rows: DataFrame, folder: SharedPath, partition_by: str | None = None) -> DataFrameWriter:
         column = partition_by or _partition_column(folder)
@@ -222,5 +234,5 @@ def _next_version(folder: SharedPath) -> SharedPath:
 def _versions(folder: SharedPath) -> list[SharedPath]:
     """The complete versions of a table's folder, oldest first."""
     first = _first_version(folder)
-    later = [marker.parent for marker in first.glob(".version-*/_SUCCESS")]
+    later = [marker.parent for marker in first.glob(f".version-*/{_COMPLETE}")]
     return [first, *later] if first.exists() else later

@@ -1,26 +1,28 @@
 """A place for the tables, topics and checkpoints of one run."""
 
-import uuid
+import atexit
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from footfall.sources.scratch import shared_folder
+from footfall.sources.scratch import scratch_folder
 from footfall.sources.tables import Table, sql_text
 from footfall.sources.topics import StoredTopic
 
 
 class Workspace:
-    """A new database and folder in the cluster's shared folder, so that runs never collide."""
+    """A new database and folder in the cluster's shared folder, which last until the application exits."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.folder = (shared_folder(spark) / f"footfall_{uuid.uuid4().hex}").absolute
+        self.folder = scratch_folder(spark).absolute
         self.checkpoint = str(self.folder / "checkpoint")
 
     @cached_property
     def database(self) -> str:
         self.spark.sql(f"CREATE DATABASE {self.folder.name} LOCATION {sql_text(self.folder)}")
+        if self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._drop_database)
         return self.folder.name
 
     def table(self, name: str, location: str | None = None) -> Table:
@@ -29,3 +31,7 @@ class Workspace:
 
     def topic(self, name: str, partitions: int = 3, **options: str) -> StoredTopic:
         return StoredTopic(self.spark, name, str(self.folder / "topics" / name), partitions, options)
+
+    def _drop_database(self) -> None:
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP DATABASE {self.database} CASCADE")

@@ -29,13 +29,25 @@ def claim(checkpoint: str, *tables: Table, start_over: bool = False) -> SharedPa
     progress = root / next(iter(known), uuid.uuid4().hex)
     if known and not progress.exists():
         raise CheckpointMismatch(f"{tables[0].name} was written with a checkpoint other than {checkpoint}")
+    in_use = (progress / "offsets").exists() if known or start_over else bool(root.first("{,/*}/offsets"))
     for table in unmarked:
         if table.has_data():
             raise CheckpointMismatch(f"{table.name} holds rows that {checkpoint} knows nothing of")
-        if (progress / "offsets").exists() if known or start_over else root.first("{,/*}/offsets"):
+        if in_use:
             raise CheckpointMismatch(f"{checkpoint} holds progress that does not belong to {table.name}")
     if not known:
         progress.make_folder()
     for table in unmarked:
         table.mark_writer(progress.name)
     return progress
+
+
+def require_clean_stop(progress: SharedPath, table: Table) -> None:
+    """Refuse to go on after an unfinished batch when the sink's log, which told if it had landed, is gone."""
+    begun = _last_batch(progress / "offsets")
+    if begun != _last_batch(progress / "commits"):
+        raise CheckpointMismatch(f"{table.name} was rewritten while batch {begun} was unfinished; rebuild it")
+
+
+def _last_batch(log: SharedPath) -> int:
+    return max((int(entry.name) for entry in log.glob("/[0-9]*")), default=-1)

@@ -10,7 +10,7 @@ from footfall.operators.clicks import (
     topic_clicks,
     with_event_time,
 )
-from footfall.operators.records import QUARANTINE_SCHEMA, OnDamage, classify, sound_rows
+from footfall.operators.records import QUARANTINE_SCHEMA, OnDamage, classify
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
@@ -44,19 +44,30 @@ def start_click_ingest(
     quarantine = on_damage.declare(QUARANTINE_SCHEMA)
 
     def land(batch: Batch) -> None:
-        events = sound_rows(set_damage_aside(batch, quarantine))
-        batch.append(table, shaped_like(filter_action(with_event_time(events), action), stored))
+        events = set_damage_aside(batch, quarantine).select("record.*", "event_time")
+        batch.append(table, shaped_like(filter_action(events, action), stored))
 
-    classified = classify(topic.stream(), subject, fields=EVENT_FIELDS)
+    classified = with_event_time(classify(topic.stream(), subject, fields=EVENT_FIELDS), "record.timestamp")
     wanted = classified.where((classified["record.action"] == action) | classified["reason"].isNotNull())
     return for_each_batch(wanted, land, claim(checkpoint, table, quarantine), trigger)
 
 
-def rebuild_clicks(topic: Topic, subject: Subject, table: Table, checkpoint: str, *, action: str = "click") -> None:
+def rebuild_clicks(
+    topic: Topic,
+    subject: Subject,
+    table: Table,
+    checkpoint: str,
+    *,
+    on_damage: OnDamage | Table = "skip",
+    action: str = "click",
+) -> None:
     """Drop the click table and its progress, and refill it from the whole topic in a run that ends.
 
-    Damaged values are skipped. An ingest with the same checkpoint can go on from where this ended.
+    A quarantine given as ``on_damage`` is rebuilt with it. An ingest with the same arguments can go
+    on from where this run ended.
     """
-    table.recreate(CLICK_SCHEMA)
-    claim(checkpoint, table, start_over=True)
-    catch_up(start_click_ingest, topic, subject, table, checkpoint, on_damage="skip", action=action)
+    schemas = {table: CLICK_SCHEMA} | ({on_damage: QUARANTINE_SCHEMA} if isinstance(on_damage, Table) else {})
+    for rebuilt, schema in schemas.items():
+        rebuilt.recreate(schema)
+    claim(checkpoint, *schemas, start_over=True)
+    catch_up(start_click_ingest, topic, subject, table, checkpoint, on_damage=on_damage, action=action)

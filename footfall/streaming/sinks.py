@@ -14,6 +14,7 @@ from footfall.session import configured
 from footfall.sources.commits import SINK_LOG
 from footfall.sources.paths import SharedPath
 from footfall.sources.tables import Table
+from footfall.streaming.checkpoints import require_clean_stop
 
 Trigger = Mapping[str, Any]
 
@@ -69,6 +70,9 @@ def append_stream(rows: DataFrame, table: Table, progress: SharedPath, trigger:
     because its log is gone. Such a table is continued batch by batch from the same checkpoint.
     """
     if table.plain_files and (progress / "offsets").exists() and not (table.folder() / SINK_LOG).exists():
+        if not (progress / "batches").exists():
+            require_clean_stop(progress, table)
+            (progress / "batches").make_folder()
         return for_each_batch(rows, lambda batch: batch.append(table, batch.rows), progress, trigger)
     return _writer(rows, progress, trigger).format(table.provider).outputMode("append").toTable(table.name)
 

@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.sql.maxMetadataStringLength": "1000",
+        # Without its native library Hadoop starts a process for most local file operations.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -1,5 +1,6 @@
 """Schemas and topic records for the tests, encoded without the library. All of them are made up."""
 
+import io
 import json
 import struct
 from datetime import UTC, datetime, timedelta
@@ -110,6 +111,51 @@ def avro(value, schema) -> bytes:
     return (varint(len(items)) + b"".join(items) if items else b"") + b"\x00"
 
 
+def read_avro(source: io.BytesIO, schema):
+    """The inverse of ``avro``. Raises ValueError if the bytes are no whole value."""
+
+    def take(count: int) -> bytes:
+        if not 0 <= count <= len(source.getvalue()) - source.tell():
+            raise ValueError("cut short")
+        return source.read(count)
+
+    def number() -> int:
+        bits = 0
+        for shift in range(0, 70, 7):
+            [byte] = take(1)
+            bits |= (byte & 0x7F) << shift
+            if byte < 0x80:
+                return (bits >> 1) ^ -(bits & 1)
+        raise ValueError("endless number")
+
+    def one_of(choices: list):
+        if not 0 <= (index := number()) < len(choices):
+            raise ValueError("no such choice")
+        return choices[index]
+
+    def items():
+        while count := number():
+            if count < 0:
+                number()
+            yield from range(abs(count))
+
+    if isinstance(schema, list):
+        return read_avro(source, one_of(schema))
+    readers = {
+        "null": lambda: None,
+        "boolean": lambda: take(1) != b"\x00",
+        "long": number,
+        "double": lambda: struct.unpack("<d", take(8))[0],
+        "string": lambda: take(number()).decode(),
+        "fixed": lambda: take(schema["size"]),
+        "enum": lambda: one_of(schema["symbols"]),
+        "record": lambda: {one["name"]: read_avro(source, one["type"]) for one in schema["fields"]},
+        "array": lambda: [read_avro(source, schema["items"]) for _ in items()],
+        "map": lambda: {read_avro(source, "string"): read_avro(source, schema["values"]) for _ in items()},
+    }
+    return readers[schema if isinstance(schema, str) else schema["type"]]()
+
+
 def framed(schema_id: int, body: bytes) -> bytes:
     return b"\x00" + schema_id.to_bytes(4, "big") + body
 

@@ -1,6 +1,8 @@
 """Encoding and decoding, against fixed bytes and against the Avro library that ships with Spark."""
 
+import io
 import json
+import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.avro_types import SchemaError, parse_record, spark_type
 from footfall.operators.records import classify, decode, decode_as_text, encode, unframe, validate
-from tests.compare import rows_of
+from footfall.plans import decoding
+from footfall.sources.dataset import Dataset
+from tests.compare import assert_same_rows, rows_of
 from tests.records import (
     EVENT_VERSIONS,
     EVENTS,
@@ -22,6 +26,7 @@ from tests.records import (
     field,
     framed,
     profile_value,
+    read_avro,
     record_schema,
     records_of,
     subject_of,
@@ -242,6 +247,35 @@ def test_lenient_decoding_ignores_the_header(spark):
     assert rows_of(rows) == [("ann", "click"), ("ann", "click"), ("click", "ann")] + [(None, None)] * 3
 
 
+def printed_one_by_one(value: bytes | None) -> tuple:
+    schema = PROFILE_VERSIONS[2][1]
+    try:
+        return tuple(map(str, read_avro(io.BytesIO((value or b"")[5:]), schema).values()))
+    except ValueError:
+        return (None,) * len(schema["fields"])
+
+
+@pytest.mark.parametrize("dataset", ["site", "awkward", "empty"])
+def test_a_profile_topic_as_text_equals_printing_each_record(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    records = Dataset(spark, folder).profile_topic().read().select("partition", "offset", "value")
+    expected = [(partition, offset, *printed_one_by_one(value)) for partition, offset, value in rows_of(records)]
+    assert_same_rows(decoding.decode_any_schema_as_text(spark, folder), expected)
+
+
+def test_randomly_corrupted_values_read_as_they_do_one_by_one(spark):
+    # The corruption is made up for the test.
+    chance = random.Random(3)
+    whole = profile_value(devices=["a", "é"], settings={"k": "v"}, home={"zone": "z", "town": "t"}, badge=b"abcd")
+    values = []
+    for _ in range(20_000):
+        at = chance.randrange(5, len(whole))
+        noise = bytes(chance.choices([0, 1, 2, 3, 4, 0x80, 0xFF, chance.randrange(256)], k=chance.randrange(4)))
+        values.append(whole[:at] + noise + whole[at + chance.randrange(3) :])
+    printed = decode_as_text(records_of(spark, values), PROFILES.version())
+    assert rows_of(printed) == list(map(printed_one_by_one, values))
+
+
 def test_a_batch_of_nothing_but_tombstones_decodes(spark):
     assert decoded(spark, PROFILES, [None, None], fields=["user"]) == [{"user": None}] * 2
 

@@ -30,6 +30,8 @@ from footfall.streaming.sql import start_sql_insert
 from tests.compare import assert_same_rows, rows_of
 from tests.records import EVENTS, NOON, arrive, event_value, record
 
+AT_ONCE = {"processingTime": "0 seconds"}
+
 SENT = [
     ("a", "ann", "click", -1, "", "/"),
     ("b", "", "view", 2**63 - 1, "acme", None),
@@ -48,12 +50,15 @@ def table(work) -> Table:
 
 
 @pytest.fixture(params=["one table", "with quarantine"])
-def ingest(request, work, topic, table):
-    """Catch the click table up. A quarantine makes the ingest commit through another sink."""
-    on_damage = "skip" if request.param == "one table" else work.table("quarantine")
+def on_damage(request, work) -> str | Table:
+    """A quarantine makes the ingest commit through another sink, so both ways are tested."""
+    return "skip" if request.param == "one table" else work.table("quarantine")
+
 
-    def run(checkpoint: str = work.checkpoint) -> None:
-        catch_up(start_click_ingest, topic, EVENTS, table, checkpoint, on_damage=on_damage)
+@pytest.fixture
+def ingest(work, topic, table, on_damage):
+    def run(checkpoint: str = work.checkpoint, **options) -> None:
+        catch_up(start_click_ingest, topic, EVENTS, table, checkpoint, on_damage=on_damage, **options)
 
     return run
 
@@ -98,8 +103,8 @@ def test_late_and_repeated_events_land_but_no_record_lands_twice(topic, table, i
     assert table.read().columns == ["event_id", "user", "action", "event_time", "company"]
 
 
-def test_a_running_ingest_takes_in_new_records_and_tracks_its_watermark(work, topic, table):
-    query = start_click_ingest(topic, EVENTS, table, work.checkpoint, trigger={"processingTime": "0 seconds"})
+def test_a_running_ingest_takes_in_new_records_and_tracks_its_watermark(work, topic, table, on_damage):
+    query = start_click_ingest(topic, EVENTS, table, work.checkpoint, on_damage=on_damage, trigger=AT_ONCE)
     try:
         for letter in "ab":
             send(topic, letter)
@@ -172,15 +177,26 @@ def test_the_ingest_resumes_after_erasure_and_compaction(spark, topic, table, in
     )
 
 
-def test_a_rebuild_forgets_rows_and_progress_and_the_ingest_goes_on(spark, work, topic, table):
+def test_a_table_rewritten_during_an_unfinished_batch_is_refused(work, topic, table):
+    send(topic, "a")
+    catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint)
+    arrive(topic, record(300, b"cut"))
+    with pytest.raises(StreamingQueryException):
+        catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint)
+    click_table.compact(table)
+    with pytest.raises(CheckpointMismatch, match="batch 1 was unfinished"):
+        catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint, on_damage="skip")
+
+
+def test_a_rebuild_forgets_rows_and_progress_and_the_ingest_goes_on(spark, work, topic, table, ingest, on_damage):
     send(topic, "ab")
     send(topic, "c", action="view")
-    catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint, action="view")
-    for _ in range(2):
-        rebuild_clicks(topic, EVENTS, table, work.checkpoint)
+    ingest(action="view")
+    for same_table in (table, Table(spark, table.name)):
+        rebuild_clicks(topic, EVENTS, same_table, work.checkpoint, on_damage=on_damage)
         assert ids(table) == "ab" and not spark.streams.active
     send(topic, "d")
-    catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint)
+    ingest()
     assert ids(table) == "abd"
 
 
@@ -225,7 +241,7 @@ def test_the_preview_shows_new_records_in_full_and_remembers_nothing(topic):
     console, page = io.StringIO(), "/long" * 4_000
     for backlog, arriving in ("ab", "cd"):
         send(topic, backlog)
-        query = start_preview(topic, EVENTS, console=console, trigger={"processingTime": "0 seconds"})
+        query = start_preview(topic, EVENTS, console=console, trigger=AT_ONCE)
         send(topic, arriving, page=page)
         query.processAllAvailable()
         query.stop()

@@ -69,6 +69,21 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, table):
     assert ids(table.attach().read()) == "abcde"
 
 
+def test_an_append_of_many_files_happens_once_for_one_receipt(spark, work):
+    rows = spark.range(40, numPartitions=40)
+    table = work.table("numbers").declare(rows.schema)
+    for _ in range(2):
+        table.append(rows, work.folder / "receipt")
+    assert_same_rows(table.read(), rows)
+
+
+def test_a_table_whose_partitions_the_catalog_lists_is_refused(spark, work, clicks):
+    table = work.table("listed")
+    clicks.write.partitionBy("company").saveAsTable(table.name)
+    with pytest.raises(ValueError, match="lists its partitions"):
+        click_table.compact(table)
+
+
 def test_a_backfill_replaces_the_chosen_days_even_with_nothing(spark, table):
     records = records_of(spark, [event_value("x", timestamp=NOON), event_value("y", timestamp=NOON - DAY)])
     before, by_day = files_by_id(table), table.partition_column()
