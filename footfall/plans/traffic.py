@@ -153,7 +153,7 @@ def approx_weekly_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of the delay between an event and its sending, to judge whether the watermark is long enough."""
+    """Percentiles of the delay between an event and its sending, to tell whether the watermark is long enough."""
     data = Dataset(spark, folder)
     events = decode(data.event_topic().read(), data.event_subject(), fields=["timestamp", "company"], on_damage="skip")
     return estimates.delivery_delay(events)

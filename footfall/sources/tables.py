@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.session import configured, constant_rows
 from footfall.sources.commits import VISIBLE, append_files
 from footfall.sources.paths import SharedPath
 from footfall.sources.scratch import materialized
@@ -66,7 +65,7 @@ class Table:
         return SharedPath(self.spark, details["location"])
 
     def partition_column(self) -> str | None:
-        return _partition_column(self.folder())
+        return _partition_column(self.folder()) if self.plain_files else None
 
     def has_data(self) -> bool:
         return bool(self.folder().first(VISIBLE)) if self.plain_files else not self.read().isEmpty()
@@ -162,26 +161,23 @@ class Table:
 
         The rows must belong to those partitions, and may be computed from them.
         """
-        column, mark = self.partition_column(), self.folder() / WRITER_MARK
+        column, mark = self.partition_column(), self.writer_mark()
         if partitions is not None and column is None:
             raise ValueError(f"{self.name} has no partitions")
-        writer = mark.read_text()
-        mode = {_OVERWRITE_MODE: "static" if partitions is None else "dynamic"}
-        with materialized(rows.to(self.read().schema)) as staged, configured(self.spark, mode):
-            staged.write.insertInto(self.name, overwrite=True)
-            if partitions is not None:
-                filled = {value for (value,) in staged.select(column).distinct().collect()}
-                self._empty(column, set(partitions) - filled)
-        if writer and not mark.exists():
-            mark.write_text(writer)
-
-    def _empty(self, column: str, partitions: Collection) -> None:
-        """A dynamic overwrite leaves alone the partitions that it has no rows for."""
-        with configured(self.spark, {_OVERWRITE_MODE: "static"}):
-            for value in partitions:
-                nothing = constant_rows(self.spark, [], self.read().drop(column).schema.toDDL())
-                partition = f"`{column}` = {'NULL' if value is None else sql_text(value)}"
-                self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) TABLE {{rows}}", rows=nothing)
+        with materialized(rows.to(self.read().schema)) as staged:
+            if partitions is None:
+                self._insert_overwrite(staged, "WITH (partitionOverwriteMode = 'static')")
+            else:
+                self._insert_overwrite(staged, "WITH (partitionOverwriteMode = 'dynamic')")
+                # A dynamic overwrite leaves alone the partitions that it has no rows for.
+                for value in set(partitions) - {filled for (filled,) in staged.select(column).distinct().collect()}:
+                    partition = f"`{column}` = {'NULL' if value is None else sql_text(value)}"
+                    self._insert_overwrite(staged.drop(column).limit(0), f"PARTITION ({partition})")
+        if mark and not self.writer_mark():
+            self.mark_writer(mark)
+
+    def _insert_overwrite(self, rows: DataFrame, clause: str) -> None:
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} TABLE {{rows}}", rows=rows)
 
     def _details(self) -> dict:
         [(details,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()

@@ -1,21 +1,35 @@
 """Every plan against its DuckDB statement: on realistic data, on awkward data cut into slices, and on none."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrame
 
+from footfall.operators.skew import MIN_SLICE_ROWS
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
 
-pytestmark = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-
 
-def test_a_site(spark, site, plan):
-    assert_matches_sql(plan(spark, site), STATEMENTS[plan], site)
+@pytest.fixture(scope="module")
+def results(request, spark, site, awkward, empty) -> Iterator[dict[tuple, Future]]:
+    """Start the selected cases side by side, since a plan on small data keeps barely one core busy."""
+    folders = {"site": site, "awkward": awkward, "empty": empty}
 
+    def run(plan: Callable, dataset: str) -> DataFrame:
+        session = spark.newSession()
+        if dataset == "awkward":
+            session.conf.set(MIN_SLICE_ROWS, "2")
+        return plan(session, folders[dataset])
 
-def test_awkward_rows_and_hot_keys(spark, awkward, tiny_slices, plan):
-    result = plan(spark, awkward)
-    assert assert_matches_sql(result, STATEMENTS[plan], awkward) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["plan"], case["dataset"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty, plan):
-    assert_matches_sql(plan(spark, empty), STATEMENTS[plan], empty)
+@pytest.mark.parametrize("dataset", ["site", "awkward", "empty"])
+@pytest.mark.parametrize("plan", STATEMENTS)
+def test_a_plan_matches_its_statement(request, results, plan, dataset):
+    rows = assert_matches_sql(results[plan, dataset].result(), STATEMENTS[plan], request.getfixturevalue(dataset))
+    assert rows > 0 or dataset == "empty"

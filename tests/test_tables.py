@@ -103,6 +103,8 @@ def test_no_file_holds_an_erased_row(spark, work, table):
     assert {user for file in files for user in pq.ParquetFile(file).read()["user"].to_pylist()} == {"ann"}
     if by_day:
         assert files_by_id(table)["a"] == before["a"]
+    click_table.erase(table, spark.sql("SELECT 'ann' AS user"))
+    assert table.read().isEmpty()
 
 
 def test_compaction_gives_a_small_day_one_file_and_splits_a_large_one(spark, work, clicks):
