@@ -6,7 +6,6 @@ shared folder, so a lost executor costs a few steps and not the whole run.
 
 import itertools
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -15,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import cut_points, is_hot, lookup, min_slice_rows, shuffle_partitions
+from footfall.operators import skew
 from footfall.session import configured
 from footfall.sources.scratch import materialize, materialize_counted, scratch_folder
 
@@ -120,7 +119,7 @@ def _shares(nodes: DataFrame, moves: DataFrame, count: int) -> DataFrame:
     That spares each step a global sum, and changes the fixed point only by a constant factor.
     """
     totals = moves.groupBy("source").agg(F.sum("weight").alias("total"))
-    direct = lookup(moves, totals, "source").selectExpr("source", "target", "weight / total AS share")
+    direct = skew.lookup(moves, totals, "source").selectExpr("source", "target", "weight / total AS share")
     # The other nodes pass it a share of zero, so that no step loses the relay's row.
     to_relay = nodes.join(totals, "source", "left").select("source", F.lit(_RELAY), F.isnull("total").cast("double"))
     from_relay = nodes.select(F.lit(_RELAY), "source", F.lit(1 / max(count, 1)))
@@ -130,7 +129,7 @@ def _shares(nodes: DataFrame, moves: DataFrame, count: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, merge: DataFrame, size: int) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into, if anything."""
     names = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    return lookup(rows, names, column, size=size).withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return skew.lookup(rows, names, column, size=size).withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
 def _finish(edges: DataFrame) -> DataFrame:
@@ -160,19 +159,18 @@ def _along(edges: DataFrame, size: int) -> Iterator[Callable[[DataFrame], DataFr
     A hub's edges are spread over several shards, and the hub's row is sent to each of these.
     """
     spark = edges.sparkSession
-    points = cut_points(edges, ["source"], size=size)
+    points = skew.cut_points(edges, ["source"], size=size)
     keys = ["source", "shard"] if points else ["source"]
     if points:
-        pairs = ", ".join(f"{key_hash}L, {cuts + 1}" for (key_hash,), cuts in Counter(points).items())
-        shards = F.when(is_hot(["source"], points), F.expr(f"map({pairs})[xxhash64(source)]")).otherwise(1)
-        edges = edges.withColumn("shard", F.pmod(F.xxhash64("target"), shards).cast("int"))
+        shards = skew.shard_count(["source"], points)
+        edges = edges.withColumn("shard", skew.own_shard(shards, "target"))
 
     def follow(rows: DataFrame) -> DataFrame:
         if points:
-            rows = rows.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+            rows = rows.withColumn("shard", skew.every_shard(shards))
         return rows.hint("shuffle_hash").join(edges, keys)
 
-    tasks = max(1, min(shuffle_partitions(spark), math.ceil(size / min_slice_rows(spark))))
+    tasks = max(1, min(skew.shuffle_partitions(spark), math.ceil(size / skew.min_slice_rows(spark))))
     with configured(spark, {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}):
         edges = edges.repartition(tasks, *keys).persist()
         try:

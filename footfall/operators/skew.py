@@ -1,12 +1,15 @@
 """Find the keys that are too large for one task, and join around them."""
 
 import math
+from collections import Counter
 from collections.abc import Collection, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import constant
+
 # The session setting for the fewest rows that are worth a task of their own.
 MIN_SLICE_ROWS = "spark.footfall.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
@@ -69,3 +72,34 @@ def lookup(
     hot = is_hot(keys, points)
     in_place = facts.where(hot).join(F.broadcast(dimension.where(hot)), keys, how)
     return facts.where(~hot).join(dimension, keys, how).unionByName(in_place)
+
+
+def sharded_join(left: DataFrame, right: DataFrame, keys: list[str], size: int | None = None) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    A side's hot rows are dealt over shards by their hash, so they must not all be equal, and the other
+    side's rows of that key go to each of the shards. ``size`` bounds the rows of each side.
+    """
+    sides, shard_names = [left, right], []
+    for index, points in enumerate([cut_points(side, keys, size=size) for side in sides]):
+        if points:
+            name, shards = f"_shard{index}", shard_count(keys, points)
+            sides[index] = sides[index].withColumn(name, own_shard(shards, *sides[index].columns))
+            sides[1 - index] = sides[1 - index].withColumn(name, every_shard(shards))
+            shard_names.append(name)
+    return sides[0].join(sides[1], keys + shard_names).drop(*shard_names)
+
+
+def shard_count(keys: Sequence[str], points: Collection[tuple]) -> Column:
+    """How many slices the points cut a row's key into: 1 unless it is hot."""
+    cuts = Counter(point[0] for point in points)
+    by_hash = F.map_from_arrays(constant(list(cuts), "ARRAY<BIGINT>"), constant(list(cuts.values()), "ARRAY<INT>"))
+    return F.when(is_hot(keys, points), by_hash[F.xxhash64(*keys)] + 1).otherwise(1)
+
+
+def own_shard(shards: Column, *columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), shards).cast("int")
+
+
+def every_shard(shards: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), shards - 1))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.actions import is_action, is_click
 from footfall.functions.times import MINUTE, floor_to, in_calendar
 from footfall.operators.records import decode
+from footfall.operators.skew import sharded_join
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
@@ -45,19 +46,20 @@ def start_view_click_matching(
     )
 
     def match(batch: Batch) -> None:
-        new = batch.cache(batch.rows)
-        pairs = _pairs(new, new, within)
+        new, size = batch.rows, batch.cache(batch.rows).count()
+        pairs = _pairs(new, new, within, size)
         if batch.id:
             close = near(new.select("timestamp"), within, "timestamp", "timestamp")
             old = seen.read().where(close & (F.col("batch_id") < batch.id))
-            pairs = pairs.union(_pairs(new, old, within)).union(_pairs(old, new, within))
+            size = max(size, old.count())
+            pairs = pairs.union(_pairs(new, old, within, size)).union(_pairs(old, new, within, size))
         batch.append(matches, pairs)
         batch.append(seen, new.withColumn("batch_id", F.lit(batch.id).cast("bigint")).sortWithinPartitions("timestamp"))
 
     return for_each_batch(events, match, claim(checkpoint, seen, matches), trigger)
 
 
-def _pairs(with_views: DataFrame, with_clicks: DataFrame, within: int) -> DataFrame:
+def _pairs(with_views: DataFrame, with_clicks: DataFrame, within: int, size: int) -> DataFrame:
     """Time is part of the join key, so a view meets only the clicks of its own period and the next."""
     period = floor_to("timestamp", within)
     views = with_views.where(is_action("view")).withColumn("period", period)
@@ -67,7 +69,8 @@ def _pairs(with_views: DataFrame, with_clicks: DataFrame, within: int) -> DataFr
         F.explode(F.array(period, period - within)).alias("period"),
         F.col("event_id").alias("click_id"),
         F.col("timestamp").alias("click_ms"),
+        F.struct("partition", "offset").alias("click_record"),
     )
     wait = F.col("click_ms") - F.col("timestamp")
-    pairs = views.join(clicks, ["user", "page", "period"]).where(wait.between(0, within))
+    pairs = sharded_join(views, clicks, ["user", "page", "period"], 2 * size).where(wait.between(0, within))
     return pairs.select("partition", "offset", F.col("event_id").alias("view_id"), "click_id", wait.alias("wait_ms"))

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.operators.ordered import OrderedGroups, following, latest, previous, row_number, running_max, running_sum
-from footfall.operators.skew import cut_points, lookup
+from footfall.operators.skew import cut_points, lookup, sharded_join
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -73,3 +73,10 @@ def test_small_data_is_not_cut(rows):
 def test_lookup_equals_a_join(spark, rows, tiny_slices, how):
     dimension = spark.createDataFrame([("hot", 1), ("a", 2), (None, 3), ("unused", 4)], "key STRING, label INT")
     assert_same_rows(lookup(rows, dimension, "key", how), rows.join(dimension, "key", how))
+
+
+def test_a_sharded_join_equals_a_join_when_both_sides_are_hot(rows, tiny_slices):
+    left = rows.where("time = 0").select("key", "id")
+    right = rows.where("value IS NOT NULL").select("key", F.col("id").alias("other"))
+    assert cut_points(left, ["key"]) and cut_points(right, ["key"])
+    assert_same_rows(sharded_join(left, right, ["key"]), left.join(right, "key"))
