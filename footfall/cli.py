@@ -10,19 +10,21 @@ import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
 from types import ModuleType
-from typing import Any, Literal, get_args, get_origin
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.avro_types import SchemaError
 from footfall.operators import batch_consumer, click_table, profiles, publishing, recovery
 from footfall.operators.sql import run_sql
 from footfall.plans import behaviour, decoding, ingestion, live, models, tables, topics, traffic
 from footfall.session import build_session
 from footfall.sources.registry import Subject
-from footfall.sources.tables import Table
+from footfall.sources.tables import ColumnTypeChanged, Table
 from footfall.sources.topics import KafkaTopic, StoredTopic, Topic
 from footfall.streaming import aggregates, alerts, dedupe, ingest, landing, matching, quarantine, watermarks
+from footfall.streaming.checkpoints import CheckpointMismatch
 from footfall.streaming.monitoring import follow
 from footfall.streaming.profiles import start_click_enrichment, start_profile_mirror
 from footfall.streaming.publishing import start_publishing
@@ -108,8 +110,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"footfall {options.command}")
     parameters = inspect.signature(options.function).parameters.values()
-    values = {parameter.name: _value(spark, options, parameter) for parameter in parameters}
-    result = options.function(**{name: value for name, value in values.items() if value is not None})
+    try:
+        values = {parameter.name: _value(spark, options, parameter) for parameter in parameters}
+        result = options.function(**{name: value for name, value in values.items() if value is not None})
+    except (CheckpointMismatch, ColumnTypeChanged, SchemaError) as error:
+        raise SystemExit(f"footfall: {error}") from error
     if isinstance(result, StreamingQuery):
         follow(result)
     elif isinstance(result, DataFrame) and options.output:
@@ -147,12 +152,15 @@ def _add_command(commands, name: str, function: Callable) -> None:
 
 
 def _plain_option(parameter: inspect.Parameter) -> dict[str, dict]:
-    kinds = set(_kinds(parameter.annotation))
+    kinds, required = list(_kinds(parameter.annotation)), parameter.default is parameter.empty
+    words = [kind for kind in kinds if isinstance(kind, str)]
     settings = {
-        "required": parameter.default is parameter.empty,
-        "type": next((_PARSERS[kind] for kind in _PARSERS if kind in kinds and Literal not in kinds), str),
-        "nargs": "+" if kinds & {Sequence, Collection} else None,
-        "metavar": "NAME[=LOCATION]" if Table in kinds else None,
+        "required": required,
+        "type": str if words else next((_PARSERS[kind] for kind in kinds if kind in _PARSERS), str),
+        "nargs": "+" if Sequence in kinds or Collection in kinds else None,
+        "choices": words if words and Table not in kinds else None,
+        "metavar": "|".join([*words, "NAME[=LOCATION]"]) if Table in kinds else None,
+        "help": None if required or parameter.default is None else f"by default {parameter.default}",
     }
     return {"--" + parameter.name.replace("_", "-"): settings}
 

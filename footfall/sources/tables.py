@@ -22,7 +22,9 @@ WRITER_MARK = "_writer"
 # The file without which a version of a table's folder does not count.
 _COMPLETE = "_complete"
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+class ColumnTypeChanged(ValueError):
+    """A job would write a column in another type than its table has."""
 
 
 @dataclass(frozen=True)
@@ -88,21 +90,35 @@ class Table:
         return [str(one) for one in _versions(current) if one.name != current.name and one.first(VISIBLE)]
 
     def declare(self, schema: StructType | str) -> "Table":
-        """Create the database and the table unless they exist. Rows at the location are kept."""
-        if not self.exists():
+        """Create the database and the table, or add the columns that it lacks. Rows at the location are kept."""
+        if self.exists():
+            self.add_missing_columns(schema)
+        else:
             self._create(schema, self._newest_version())
         return self
 
-    def attach(self) -> "Table":
-        """Enter the files at the location, if there are any, in a catalog that does not outlive its session."""
-        folder = self.plain_files and not self.exists() and self._newest_version()
-        if folder and folder.first(VISIBLE):
-            self._create(self.spark.read.load(folder.uri, self.provider, mergeSchema=True).schema, folder)
-        return self
+    def declare_view(self, query: str, **companions: str) -> list["Table"]:
+        """Declare and return companion tables, given as suffix and schema, and let the name stand for a query on them.
+
+        The query names a companion by its suffix in braces. It is also noted at the location, for ``attach``.
+        """
+        tables = {suffix: self.companion(suffix).declare(schema) for suffix, schema in companions.items()}
+        names = {suffix: table.name for suffix, table in tables.items()}
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {query.format(**names)}")
+        definition = {"query": query, **companions}
+        if self.location and definition != self._noted_view():
+            (SharedPath(self.spark, self.location) / f"_view-{time.time_ns()}").write_text(json.dumps(definition))
+        return list(tables.values())
 
-    def declare_view(self, query: str) -> "Table":
-        """Let the name stand for a query over other tables."""
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {query}")
+    def attach(self) -> "Table":
+        """Enter what lies at the location, if anything, in a catalog that does not outlive its session."""
+        if not self.location or not self.plain_files or self.exists():
+            return self
+        folder = self._newest_version()
+        if definition := self._noted_view():
+            self.declare_view(**definition)
+        elif folder.is_file() or folder.first(VISIBLE):
+            self._create(self.spark.read.load(str(folder), self.provider, mergeSchema=True).schema, folder)
         return self
 
     def create_from(self, rows: DataFrame, partition_by: str | None = None) -> "Table":
@@ -121,10 +137,15 @@ class Table:
         self._create(schema, folder)
 
     def add_missing_columns(self, schema: StructType | str) -> list[str]:
-        """Add the columns that the table lacks and name them. No file changes; old rows read null."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        present = {name.lower() for name in self.read().columns}
-        missing = StructType([column for column in schema.toNullable() if column.name.lower() not in present])
+        """Add the columns that the table lacks and name them. No file changes; old rows read null.
+
+        A column whose type has changed is refused, since the table could not read the files written with it.
+        """
+        schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        types = {column.name.lower(): column.dataType for column in self.read().schema.toNullable()}
+        if changed := [one.name for one in schema if types.get(one.name.lower(), one.dataType) != one.dataType]:
+            raise ColumnTypeChanged(f"{self.name} has other types for the columns {changed}; declare it anew")
+        missing = StructType([column for column in schema if column.name.lower() not in types])
         if missing:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
         return missing.names
@@ -183,6 +204,10 @@ class Table:
         [(details,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").collect()
         return json.loads(details)
 
+    def _noted_view(self) -> dict | None:
+        notes = SharedPath(self.spark, self.location).glob("/_view-*")
+        return json.loads(notes[-1].read_text()) if notes else None
+
     def _newest_version(self) -> SharedPath | None:
         if not self.location:
             return None

@@ -33,7 +33,7 @@ def start_raw_landing(
     progress. After a new version is registered, a restart adds its new fields to the table.
     """
     schema = subject.version()
-    table.declare(_text_columns(schema)).add_missing_columns(_text_columns(schema))
+    table.declare(_text_columns(schema))
     progress = claim(checkpoint, table)
     return append_stream(_lenient_rows(topic.stream(start, progress), schema), table, progress, trigger)
 
@@ -54,8 +54,7 @@ def start_typed_landing(
     A restart with a wider version adds the missing columns and goes on from the same checkpoint.
     The rows that landed before read null in them.
     """
-    columns = f"{ORIGIN_SCHEMA}, {spark_type(subject.version(version).record).toDDL()}"
-    table.declare(columns).add_missing_columns(columns)
+    table.declare(f"{ORIGIN_SCHEMA}, {spark_type(subject.version(version).record).toDDL()}")
     progress = claim(checkpoint, table)
     events = decode(topic.stream(start, progress), subject, version=version, on_damage=on_damage)
     return append_stream(events, table, progress, trigger)

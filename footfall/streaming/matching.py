@@ -16,6 +16,11 @@ from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, for_each_
 from footfall.streaming.spans import near
 
 _MATCH_SCHEMA = "`partition` INT, `offset` BIGINT, view_id STRING, click_id STRING, wait_ms BIGINT"
+_MATCHED_AND_UNMATCHED = """
+SELECT view_id, click_id, wait_ms FROM {matches}
+UNION ALL
+SELECT event_id, NULL, NULL FROM {events} LEFT ANTI JOIN {matches} USING (`partition`, `offset`)
+WHERE action = 'view'"""
 
 
 def start_view_click_matching(
@@ -37,13 +42,8 @@ def start_view_click_matching(
     decoded = decode(topic.stream(), subject, fields=fields, on_damage="skip")
     relevant = (is_action("view") | is_click()) & F.col("page").isNotNull() & in_calendar("timestamp")
     events = decoded.where(relevant).drop("record_ms")
-    seen = table.companion("events").declare(f"{events.schema.toNullable().toDDL()}, batch_id BIGINT")
-    matches = table.companion("matches").declare(_MATCH_SCHEMA)
-    table.declare_view(
-        f"SELECT view_id, click_id, wait_ms FROM {matches.name} UNION ALL "
-        f"SELECT event_id, NULL, NULL FROM {seen.name} LEFT ANTI JOIN {matches.name} USING (`partition`, `offset`) "
-        "WHERE action = 'view'"
-    )
+    seen_schema = f"{events.schema.toNullable().toDDL()}, batch_id BIGINT"
+    seen, matches = table.declare_view(_MATCHED_AND_UNMATCHED, events=seen_schema, matches=_MATCH_SCHEMA)
 
     def match(batch: Batch) -> None:
         new, size = batch.rows, batch.cache(batch.rows).count()

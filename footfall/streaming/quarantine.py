@@ -27,8 +27,7 @@ def start_validation(
 ) -> StreamingQuery:
     """Land every sound value in ``table`` and every damaged record, intact and with its reason, in ``quarantine``."""
     classified = classify(topic.stream(), subject)
-    columns = sound_rows(classified).schema
-    table.declare(columns).add_missing_columns(columns)
+    table.declare(sound_rows(classified).schema)
     quarantine.declare(QUARANTINE_SCHEMA)
 
     def land(batch: Batch) -> None:

@@ -29,5 +29,5 @@ def start_sql_insert(
     """
     with_event_time(decode(topic.stream(), subject, on_damage=on_damage)).createOrReplaceTempView(view)
     rows = topic.spark.sql(query)
-    table.declare(rows.schema).add_missing_columns(rows.schema)
+    table.declare(rows.schema)
     return append_stream(rows.to(table.read().schema), table, claim(checkpoint, table), trigger)

@@ -24,14 +24,13 @@ class UpsertTable:
     def __init__(self, table: Table, schema: StructType | str, keys: Sequence[str], version: Sequence[str] = ()):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys, self.columns, self.version = list(keys), schema.names, version
-        self.changes = table.companion("changes")
-        self.changes.declare(f"{schema.toNullable().toDDL()}, deleted BOOLEAN, batch_id BIGINT")
         newest_first = ", ".join(f"`{name}` DESC" for name in version or ["batch_id"])
         self._age = f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY {newest_first}) AS _age"
         self._own_folders = []
-        table.declare_view(
-            f"SELECT {_listed(self.columns)} FROM (SELECT *, {self._age} FROM {self.changes.name}) "
-            "WHERE _age = 1 AND NOT deleted"
+        [self.changes] = table.declare_view(
+            f"SELECT {_listed(self.columns)} FROM (SELECT *, {self._age} FROM {{changes}}) "
+            "WHERE _age = 1 AND NOT deleted",
+            changes=f"{schema.toNullable().toDDL()}, deleted BOOLEAN, batch_id BIGINT",
         )
 
     def current(self, where: Column | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's own watermark moves only between micro-batches. Here it is a running max
 order: computed in parallel slices within a batch, and carried from one batch to the next.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,17 +48,14 @@ def start_late_routing(
         destination.declare(f"{events.schema.toNullable().toDDL()}, route STRING, behind_ms BIGINT")
 
     def route(batch: Batch) -> None:
-        arrived, peaks = batch.cache(batch.rows), dict(batch.carried([]))
-        time = F.when(_is_plausible(), F.col("timestamp"))
-        scanned = OrderedGroups.of(arrived, ["partition"], ["offset"]).scan(peak=running_max(time)).rows
-        behind = F.greatest("peak", of_partition(peaks)) - delay - time
-        label = F.when(time.isNull(), "bad_time").when(behind > 0, "late").otherwise("on_time")
-        verdict = {"route": label, "behind_ms": F.when(behind > 0, behind)}
-        routed = batch.cache(scanned.withColumns(verdict).drop("peak"))
+        peaks = dict(batch.carried([]))
+        arrived = batch.cache(batch.rows)
+        routed = batch.cache(_routed(arrived, peaks, delay))
         batch.append(table, routed.where(F.col("route") == "on_time"))
         batch.append(side_table, routed.where(F.col("route") != "on_time").hint("rebalance"))
-        risen = arrived.where(_is_plausible()).groupBy("partition").agg(F.max(F.greatest(time, of_partition(peaks))))
-        batch.carry(list((peaks | per_partition(risen)).items()))
+        peak = F.max(F.greatest("timestamp", of_partition(peaks)))
+        peaks |= per_partition(arrived.where(_is_plausible()).groupBy("partition").agg(peak))
+        batch.carry(list(peaks.items()))
 
     return for_each_batch(events, route, claim(checkpoint, table, side_table), trigger)
 
@@ -84,27 +81,43 @@ def start_closed_windows(
     )
 
     def close(batch: Batch) -> None:
-        still_open = batch.carried([])
-        groups = OrderedGroups.of(batch.cache(batch.rows), ["topic"], ["offset", "partition"])
-        scanned = groups.scan(peak=running_max(F.col("timestamp"))).rows
-        watermark = F.greatest("peak", F.lit(max((window["last_ms"] for window in still_open), default=0))) - delay
-        counted = scanned.where(floor_to("timestamp", width) + width > watermark).select(
-            floor_to("timestamp", width).alias("window_ms"),
-            F.lit(1).alias("events"),
-            F.col("click").cast("int").alias("clicks"),
-            F.col("timestamp").alias("last_ms"),
-        )
-        earlier = constant_rows(topic.spark, still_open, f"{_WINDOW_SCHEMA}, last_ms BIGINT")
-        windows = counted.unionByName(earlier).groupBy("window_ms").agg(
-            F.sum("events").alias("events"), F.sum("clicks").alias("clicks"), F.max("last_ms").alias("last_ms")
-        )
-        newest = batch.cache(windows).orderBy(F.desc("window_ms")).take(delay // width + 2)
-        last_closed = newest[0]["last_ms"] - delay - width if newest else 0
-        batch.append(table, windows.where(F.col("window_ms") <= last_closed).drop("last_ms").hint("rebalance"))
-        batch.carry([window.asDict() for window in newest if window["window_ms"] > last_closed])
+        windows = batch.cache(_counted_windows(batch.cache(batch.rows), batch.carried([]), width, delay))
+        newest = windows.orderBy(F.desc("window_ms")).take(delay // width + 2)
+        watermark = newest[0]["last_ms"] - delay if newest else 0
+        closed = windows.where(F.col("window_ms") + width <= watermark)
+        batch.append(table, closed.drop("last_ms").hint("rebalance"))
+        batch.carry([window.asDict() for window in newest if window["window_ms"] + width > watermark])
 
     return for_each_batch(events, close, claim(checkpoint, table.declare(_WINDOW_SCHEMA)), trigger)
 
 
 def _is_plausible() -> Column:
     return F.col("timestamp").between(0, F.col("record_ms") + CLOCK_TOLERANCE)
+
+
+def _routed(events: DataFrame, peaks: dict[int, int], delay: int) -> DataFrame:
+    """Add ``route`` and ``behind_ms``, given each partition's greatest timestamp before these events."""
+    time = F.when(_is_plausible(), F.col("timestamp"))
+    scanned = OrderedGroups.of(events, ["partition"], ["offset"]).scan(peak=running_max(time)).rows
+    behind = F.greatest("peak", of_partition(peaks)) - delay - time
+    route = F.when(time.isNull(), "bad_time").when(behind > 0, "late").otherwise("on_time")
+    return scanned.withColumns({"route": route, "behind_ms": F.when(behind > 0, behind)}).drop("peak")
+
+
+def _counted_windows(events: DataFrame, still_open: list[dict], width: int, delay: int) -> DataFrame:
+    """The open windows, together with the events that arrive before their own window closes.
+
+    The greatest timestamp so far always lies in an open window, as its ``last_ms``.
+    """
+    scanned = OrderedGroups.of(events, ["topic"], ["offset", "partition"]).scan(peak=running_max(F.col("timestamp")))
+    earlier_peak = max((window["last_ms"] for window in still_open), default=0)
+    start, watermark = floor_to("timestamp", width), F.greatest("peak", F.lit(earlier_peak)) - delay
+    in_time = scanned.rows.where(start + width > watermark).select(
+        start.alias("window_ms"),
+        F.lit(1).alias("events"),
+        F.col("click").cast("int").alias("clicks"),
+        F.col("timestamp").alias("last_ms"),
+    )
+    earlier = constant_rows(events.sparkSession, still_open, f"{_WINDOW_SCHEMA}, last_ms BIGINT")
+    totals = [F.sum("events").alias("events"), F.sum("clicks").alias("clicks"), F.max("last_ms").alias("last_ms")]
+    return in_time.unionByName(earlier).groupBy("window_ms").agg(*totals)

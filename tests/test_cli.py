@@ -2,6 +2,7 @@ import pytest
 
 from footfall.cli import JOBS, PLANS, main
 from footfall.plans.ingestion import CLICKS_BY_COMPANY_SQL
+from footfall.plans.live import USER_TOTALS_SQL
 from tests.compare import assert_matches_sql
 from tests.statements import STATEMENTS
 
@@ -33,3 +34,15 @@ def test_publish_ingest_compact_and_ask_without_a_lasting_catalog(spark, site, t
 def test_a_plan_takes_its_parameters_as_options(spark, site, capsys):
     main(["run", "views_by_page", "--folder", site, "--dimension", "action", "--action", "scroll"])
     assert "|scroll|" in capsys.readouterr().out
+
+
+def test_a_live_table_is_found_again_and_keeps_to_its_checkpoint(spark, awkward, tmp_path):
+    source = ["--topic", f"web-events={awkward}/event_topic.parquet"]
+    source += ["--registry", f"{awkward}/schema_registry.parquet"]
+    table = ["--table", f"live.totals={tmp_path}/totals"]
+    main(["user-totals", *source, *table, "--checkpoint", f"{tmp_path}/checkpoint", "--once"])
+    spark.sql("DROP DATABASE live CASCADE")
+    main(["sql", *table, "--text", "SELECT * FROM totals", "--output", f"{tmp_path}/answer"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/answer"), USER_TOTALS_SQL, awkward)
+    with pytest.raises(SystemExit, match="written with a checkpoint other than"):
+        main(["user-totals", *source, *table, "--checkpoint", f"{tmp_path}/other", "--once"])

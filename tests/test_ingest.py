@@ -209,6 +209,22 @@ def test_a_table_that_the_catalog_places_can_be_fed_and_rebuilt(spark, work, top
     assert ("owner.team", "web's") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {table.name}"))
 
 
+def test_an_orc_table_can_be_fed_compacted_and_fed_again(spark, work, topic, table):
+    table = Table(spark, table.name, table.location, provider="orc")
+    for letters in ("ab", "c"):
+        send(topic, letters)
+        catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint)
+        click_table.compact(table)
+    assert ids(table) == "abc"
+    assert [file.rpartition(".")[2] for file in table.read().inputFiles()] == ["orc"]
+
+
+def test_a_tail_starts_at_its_positions_in_a_topic_of_many_partitions(work, topic, table):
+    arrive(topic, *[record(offset, event_value(), partition=one) for one in range(100) for offset in (4, 5)])
+    catch_up(start_typed_landing, topic, EVENTS, table, work.checkpoint, start=dict.fromkeys(range(99), 5))
+    assert_same_rows(table.read().select("partition", "offset"), [(99, 4), *[(one, 5) for one in range(100)]])
+
+
 @pytest.mark.parametrize("job", [start_raw_landing, start_typed_landing])
 def test_a_tail_skips_the_backlog_on_its_first_start_only(work, topic, table, job):
     for letters in ("ab", "c", "d"):

@@ -8,6 +8,7 @@ from footfall.functions.times import HOUR, MINUTE
 from footfall.plans import ingestion, live
 from footfall.session import configured
 from footfall.sources.paths import SharedPath
+from footfall.sources.tables import ColumnTypeChanged
 from footfall.streaming.aggregates import start_sessions, start_user_totals
 from footfall.streaming.alerts import start_silence_alerts
 from footfall.streaming.monitoring import catch_up
@@ -104,3 +105,16 @@ def test_clicks_are_enriched_from_the_live_mirror_of_the_profiles(work):
         arrive(events, record(offset, event_value()))
         catch_up(start_click_enrichment, events, EVENTS, clicks, work.checkpoint, profiles=profiles)
     assert_same_rows(clicks.read().select("offset", "tier"), [(0, "PRO"), (1, None)])
+
+
+def test_the_mirror_takes_wider_types_only_once_its_table_is_declared_anew(spark, work):
+    topic, profiles, quarantine = work.topic("profiles"), work.table("profiles"), work.table("quarantine")
+    arrive(topic, record(0, profile_value(version=1, logins=7), b"ann"))
+    catch_up(start_profile_mirror, topic, PROFILES.without(2), profiles, work.checkpoint, quarantine=quarantine)
+    arrive(topic, record(1, profile_value("bob", logins=2**40, badge=b"gold"), b"bob"))
+    with pytest.raises(ColumnTypeChanged, match="logins"):
+        catch_up(start_profile_mirror, topic, PROFILES, profiles, work.checkpoint, quarantine=quarantine)
+    assert_same_rows(profiles.read().select("user", "logins"), [("ann", 7)])
+    spark.sql(f"DROP TABLE {profiles.companion('changes').name}")
+    catch_up(start_profile_mirror, topic, PROFILES, profiles, work.checkpoint, quarantine=quarantine)
+    assert_same_rows(profiles.read().select("user", "logins", "badge"), [("ann", 7, None), ("bob", 2**40, b"gold")])
