@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.avro_split import Slot
 from footfall.functions.avro_types import AvroType, Field, SchemaError, spark_type
+from footfall.functions.times import DAY, FIRST_MS, LAST_MS
 
 # The promotions of the Avro specification, from a writer's type to the reader types that accept it.
 _PROMOTIONS = {
@@ -68,6 +69,10 @@ def _convert(value: Column, writer: AvroType, reader: AvroType) -> Column:
     if writer.nullable and not reader.nullable:
         raise SchemaError(f"a nullable {writer.present.kind} cannot be read as a required {reader.kind}")
     writer, reader = writer.present, reader.present
+    if reader.is_temporal and writer.kind in ("int", reader.kind):
+        if writer.is_temporal and spark_type(writer) != spark_type(reader):
+            raise SchemaError(f"{writer.logical} cannot be read as {reader.logical}")
+        return _temporal(value, writer.logical if writer.is_temporal else reader.logical)
     if reader.kind in _PROMOTIONS.get(writer.kind, ()):
         return value.cast(spark_type(reader))
     if writer.kind == "union":
@@ -91,6 +96,17 @@ def _convert(value: Column, writer: AvroType, reader: AvroType) -> Column:
     return value
 
 
+def _temporal(number: Column, logical: str) -> Column:
+    """Days, milliseconds or microseconds since the epoch as a date or a timestamp; null outside the calendar."""
+    if logical == "date":
+        return F.date_from_unix_date(F.when(number.between(FIRST_MS // DAY, LAST_MS // DAY), number).cast("int"))
+    per_ms = 1_000 if logical.endswith("micros") else 1
+    micros = F.when(number.between(FIRST_MS * per_ms, (LAST_MS + 1) * per_ms - 1), number) * (1_000 // per_ms)
+    if logical.startswith("local"):
+        return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return F.timestamp_micros(micros)
+
+
 def _member(record: Column, writer: AvroType, target: Field) -> Column:
     position = _position(writer, target)
     if position is None:
@@ -135,6 +151,8 @@ def _literal(value: Any, avro: AvroType) -> Column:
     avro = avro.present
     if value is None:
         column = F.lit(None)
+    elif avro.is_temporal:
+        column = _temporal(F.lit(value).cast("bigint"), avro.logical)
     elif avro.kind == "union":
         column = _as_branch(_literal(value, avro.fields[0].type), avro.fields[0], avro)
     elif avro.kind == "record":

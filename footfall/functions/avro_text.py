@@ -1,6 +1,8 @@
 """Decoded fields as text, spelled the way Python prints them: None, True, 1e+16, ['a', 'b']."""
 
 import sys
+from datetime import UTC, datetime, timedelta
+from decimal import MAX_PREC, Context, Decimal
 from itertools import pairwise
 
 import pyarrow as pa
@@ -14,18 +16,20 @@ from footfall.functions.avro_types import AvroType
 # This module travels with the tasks, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_UNITS = {"date": timedelta(days=1), "millis": timedelta(milliseconds=1), "micros": timedelta(microseconds=1)}
+
 
 def as_text(value: Column, avro: AvroType) -> Column:
     """The text of a field as ``split_fields`` returns it.
 
-    Spark spells text, integers and booleans. Only floats, bytes and nested values, whose spelling
-    is Python's own, are passed to Python.
+    Spark spells text, integers and booleans. Only floats, bytes, dates and nested values, whose
+    spelling is Python's own, are passed to Python.
     """
 
     def python_text(values: pa.Array) -> pa.Array:
         return pa.array(list(map(str, _objects(values, avro))), pa.string())
 
-    match avro.present.kind:
+    match avro.present.logical or avro.present.kind:
         case "string" | "enum" | "int" | "long":
             return F.coalesce(value.cast("string"), F.lit("None"))
         case "boolean":
@@ -49,4 +53,19 @@ def _objects(values: pa.Array, avro: AvroType) -> list:
         items, bounds = _objects(values.flatten(), avro.items), values.offsets.to_numpy()
         lists = [items[start:stop] for start, stop in pairwise((bounds - bounds[:1]).tolist())]
         return lists if avro.kind == "array" else [{one["key"]: one["value"] for one in entries} for entries in lists]
-    return values.to_numpy(zero_copy_only=False).tolist()
+    plain = values.to_numpy(zero_copy_only=False).tolist()
+    return [_logical(value, avro) for value in plain] if avro.logical else plain
+
+
+def _logical(value: int | bytes, avro: AvroType) -> object:
+    """A decimal, date, time or datetime. A number beyond the calendar stays a number."""
+    if avro.logical == "decimal":
+        return Decimal(int.from_bytes(value, "big", signed=True)).scaleb(-avro.scale, Context(MAX_PREC))
+    name, _, unit = avro.logical.rpartition("-")
+    try:
+        moment = datetime(1970, 1, 1) + value * _UNITS[unit]
+    except OverflowError:
+        return value
+    if name == "timestamp":
+        return moment.replace(tzinfo=UTC)
+    return moment.date() if unit == "date" else moment.time() if name == "time" else moment

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import types as T
 
-# Spark's type for each Avro type without parts. A logical type reads as its underlying type.
+# Spark's type for each Avro type without parts.
 _SCALARS = {
     "boolean": T.BooleanType(),
     "int": T.IntegerType(),
@@ -21,6 +21,20 @@ _SCALARS = {
     "fixed": T.BinaryType(),
 }
 
+# The logical types that are told from their underlying type, by name and that type.
+# Those without a Spark type here keep the underlying one in a typed column.
+_LOGICAL = {
+    ("date", "int"): T.DateType(),
+    ("timestamp-millis", "long"): T.TimestampType(),
+    ("timestamp-micros", "long"): T.TimestampType(),
+    ("local-timestamp-millis", "long"): T.TimestampNTZType(),
+    ("local-timestamp-micros", "long"): T.TimestampNTZType(),
+    ("time-millis", "int"): None,
+    ("time-micros", "long"): None,
+    ("decimal", "bytes"): None,
+    ("decimal", "fixed"): None,
+}
+
 
 class SchemaError(ValueError):
     """A schema is missing, has no table form, or cannot be read as another one."""
@@ -51,6 +65,8 @@ class AvroType:
     symbols: tuple[str, ...] = ()
     default_symbol: str | None = None
     size: int = 0
+    logical: str | None = None
+    scale: int = 0
 
     @property
     def names(self) -> list[str]:
@@ -60,6 +76,11 @@ class AvroType:
     def nullable(self) -> bool:
         return self.null_index is not None
 
+    @property
+    def is_temporal(self) -> bool:
+        """Whether a typed column shows this number as a date or a timestamp."""
+        return _LOGICAL.get((self.logical, self.kind)) is not None
+
     @property
     def present(self) -> AvroType:
         """The type of the non-null values: a union's only other branch, else the type itself."""
@@ -84,11 +105,13 @@ def parse_record(text: str) -> AvroType:
 
 
 def spark_type(avro: AvroType, *, wire: bool = False) -> T.DataType:
-    """The column type of an Avro type, chosen as Spark's own Avro connector chooses it.
+    """The column type of an Avro type. A union of several types is a struct of ``member0``, ``member1``, ...
 
     With ``wire`` it is the type as encoded: every integer is a long and a map is its entries.
     """
     avro = avro.present
+    if avro.is_temporal and not wire:
+        return _LOGICAL[avro.logical, avro.kind]
     if avro.kind in _SCALARS:
         return T.LongType() if wire and avro.kind == "int" else _SCALARS[avro.kind]
     if avro.fields:
@@ -119,7 +142,7 @@ def _parse(node: Any, namespace: str, named: dict[str, AvroType]) -> AvroType:
         entry = (Field("key", AvroType("string")), Field("value", _parse(node["values"], namespace, named)))
         return AvroType(kind, items=AvroType("record", entry))
     if kind in _SCALARS:
-        return AvroType(kind)
+        return AvroType(kind, **_annotation(node))
     for name in (kind, f"{namespace}.{kind}", f".{kind}"):
         if name in named:
             return named[name]
@@ -142,5 +165,13 @@ def _define(node: dict, namespace: str, named: dict[str, AvroType]) -> AvroType:
     if not (fields or symbols or size > 0):
         raise SchemaError(f"unsupported type {node['name']!r}: it is empty")
     default_symbol = node.get("default") if symbols else None
-    named[name] = AvroType(node["type"], fields, symbols=symbols, default_symbol=default_symbol, size=size)
+    named[name] = AvroType(
+        node["type"], fields, symbols=symbols, default_symbol=default_symbol, size=size, **_annotation(node)
+    )
     return named[name]
+
+
+def _annotation(node: dict) -> dict:
+    """The node's logical type. An unknown one is ignored, as the Avro specification asks."""
+    known = (node.get("logicalType"), node["type"]) in _LOGICAL
+    return {"logical": node["logicalType"], "scale": node.get("scale", 0)} if known else {}

@@ -8,6 +8,15 @@ from footfall.functions.avro_types import AvroType
 # Every byte at its own position: a slice of this turns a number into that byte.
 _BYTES = f"X'{bytes(range(256)).hex()}'"
 
+# The number that stands for a date or a timestamp, for each logical type.
+_SINCE_EPOCH = {
+    "date": "unix_date({})",
+    "timestamp-millis": "unix_millis({})",
+    "timestamp-micros": "unix_micros({})",
+    "local-timestamp-millis": "floor(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {}) / 1000.0)",
+    "local-timestamp-micros": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {})",
+}
+
 
 def fits(column: str, avro: AvroType) -> Column:
     """Whether a column of the matching Spark type holds a value that can be written as ``avro``. Never null."""
@@ -44,7 +53,7 @@ def _encoded(value: str, avro: AvroType) -> str:
         case "boolean":
             return f"if({value}, X'01', X'00')"
         case "int" | "long":
-            return _varint(f"bigint({value})")
+            return _varint(f"bigint({_SINCE_EPOCH.get(avro.logical, '{}').format(value)})")
         case "float":
             return _little_endian(f"java_method('java.lang.Float', 'floatToIntBits', {value})", 4)
         case "double":

@@ -136,6 +136,37 @@ def test_profiles_survive_decoding_encoding_and_printing(spark, data):
     assert rows_of(decode_as_text(records, latest)) == printed
 
 
+def test_logical_types_are_typed_printed_and_written_back(spark):
+    cases = [
+        ("int", "date", -1, "date", "1969-12-31"),
+        ("long", "timestamp-millis", 1704067200123, "timestamp", "2024-01-01 00:00:00.123000+00:00"),
+        ("long", "timestamp-micros", -1, "timestamp", "1969-12-31 23:59:59.999999+00:00"),
+        ("long", "local-timestamp-millis", -1, "timestamp_ntz", "1969-12-31 23:59:59.999000"),
+        ("long", "local-timestamp-micros", 1704067200000000, "timestamp_ntz", "2024-01-01 00:00:00"),
+        ("int", "time-millis", 3_600_500, "int", "01:00:00.500000"),
+        ("bytes", "decimal", b"\xfb\x1e", "binary", "-12.50"),
+        ("long", "furlongs", 8, "bigint", "8"),
+    ]
+    kinds, logicals, values, types, printed = zip(*cases)
+    names = [logical.replace("-", "_") for logical in logicals]
+    annotated = [{"type": kind, "logicalType": logical, "scale": 2} for kind, logical in zip(kinds, logicals)]
+    schema = record_schema(*map(field, names, annotated))
+    subject, value = subject_of(schema), framed(1, avro(dict(zip(names, values)), schema))
+    typed = decode(records_of(spark, [value]), subject)
+    assert typed.select(*names).dtypes == list(zip(names, types))
+    assert rows_of(typed.selectExpr("string(date)", "string(local_timestamp_micros)")) == [(printed[0], printed[4])]
+    assert encode(typed, subject.version(), "offset", 1).first().value == value
+    assert rows_of(decode_as_text(records_of(spark, [value]), subject.version())) == [printed]
+
+
+def test_a_timestamp_keeps_its_instant_when_its_unit_changes(spark):
+    millis, micros = ({"type": "long", "logicalType": f"timestamp-{unit}"} for unit in ("millis", "micros"))
+    reader = record_schema(field("seen", micros), field("since", millis, default=1_000_000_000))
+    records = records_of(spark, [framed(1, varint(5)), framed(1, varint(2**63 - 1))])
+    typed = decode(records, subject_of(record_schema(field("seen", millis)), reader))
+    assert rows_of(typed.selectExpr("unix_micros(seen)", "unix_millis(since)")) == [(5_000, 10**9), (None, 10**9)]
+
+
 def test_a_value_cut_at_any_byte_is_damaged(spark):
     whole = profile_value(devices=["a", "b"], settings={"k": "v"}, home={"zone": "z", "town": "t"}, badge=b"abcd")
     cuts = [whole[:length] for length in range(len(whole) + 1)]
