@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, floor_to, in_calendar, utc_day
-from footfall.operators.ordered import OrderedGroups, running_sum
 from footfall.operators.records import require_columns
-from footfall.operators.skew import lookup
+from footfall.operators.skew import lookup, min_slice_rows
 from footfall.sources.scratch import materialize
 
 
@@ -50,23 +49,23 @@ def high_rate_users(events: DataFrame, threshold: int = 60, window: int = MINUTE
     """The users who reach ``threshold`` events within ``window``, with their peak and its first moment.
 
     An event raises its user's load at its own time and lowers it one window later, so the load is a
-    running sum. That stays linear where a sliding frame would be quadratic in a robot's rate.
+    running sum. That stays linear where a sliding frame would be quadratic in a robot's rate. The sum
+    restarts in each aligned period of ``window``, from the events that will drop out during it. A
+    period has at most two rows for each millisecond, so no user is too busy for one task.
     """
-    time = F.col("timestamp")
-    rise = F.struct(time.alias("at"), F.lit(1).alias("step"))
-    fall = F.struct((time + window).alias("at"), F.lit(-1).alias("step"))
-    known = of_known_users(events).select("user", "event_id", "timestamp")
-    # A window overlaps two aligned periods, so nobody reaches the threshold without half of it in one period.
-    suspects = known.groupBy("user", floor_to(time, window)).count().where(2 * F.col("count") >= threshold)
-    size = known.count()
-    theirs = lookup(known, materialize(suspects.select("user").distinct()), "user", "left_semi", size)
-    steps = theirs.select("user", "event_id", F.inline(F.array(rise, fall)))
-    groups = OrderedGroups.of(steps, ["user"], ["at", "step", "event_id"], distinct=True, size=2 * size)
-    loads = groups.scan(load=running_sum(F.col("step"))).rows.where(F.col("step") > 0)
-    peaks = loads.groupBy("user").agg(
-        F.max("load").alias("peak_events"),
-        F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_ms"),
-        F.count("*").alias("events"),
+    time, count, step = F.col("timestamp"), F.col("count"), F.col("step")
+    moments = _of_busy_users(events, threshold, window).distinct().groupBy("user", time).count()
+    rise = F.struct(time.alias("at"), count.alias("step"))
+    fall = F.struct((time + window).alias("at"), (-count).alias("step"))
+    steps = moments.select("user", F.inline(F.array(rise, fall))).withColumn("period", floor_to("at", window))
+    period = Window.partitionBy("period", "user").orderBy("at", "step")
+    so_far = period.rowsBetween(Window.unboundedPreceding, 0)
+    throughout = period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    load = F.sum(F.greatest(-step, F.lit(0))).over(throughout) + F.sum(step).over(so_far)
+    loads = steps.withColumn("load", load).where(step > 0)
+    levels = loads.groupBy("user", "load").agg(F.min("at").alias("at"), F.sum(step).alias("events"))
+    peaks = levels.groupBy("user").agg(
+        F.max("load").alias("peak_events"), F.max_by("at", "load").alias("peak_ms"), F.sum("events").alias("events")
     )
     return peaks.where(F.col("peak_events") >= threshold)
 
@@ -79,6 +78,21 @@ def sample_users(events: DataFrame, fraction: float = 0.1, seed: int = 0) -> Dat
     return events.where(F.col("user").isNotNull() & (bucket < fraction * buckets))
 
 
+def _of_busy_users(events: DataFrame, threshold: int, window: int) -> DataFrame:
+    """All events of the users who might reach the threshold.
+
+    A window overlaps two aligned periods, so nobody reaches it without half of it in one period.
+    If each of these users is known to fit one task, one shuffle by user serves every later step.
+    """
+    known = of_known_users(events).select("user", "event_id", "timestamp")
+    periods = known.groupBy("user", floor_to("timestamp", window)).count()
+    users = periods.groupBy("user").agg(F.max("count").alias("busiest"), F.sum("count").alias("rows"))
+    busy = materialize(users.where(2 * F.col("busiest") >= threshold))
+    theirs = lookup(known, busy.select("user"), "user", "left_semi")
+    all_fit = busy.where(F.col("rows") > min_slice_rows(events.sparkSession)).isEmpty()
+    return theirs.repartition("user") if all_fit else theirs
+
+
 def _user_days(events: DataFrame) -> DataFrame:
     """One row for each user and active day, so that no user's window is longer than the calendar."""
     return of_known_users(events).select("user", utc_day("timestamp").alias("day")).distinct()

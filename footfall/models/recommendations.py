@@ -1,6 +1,6 @@
 """Recommend item pages from what users of the same taste have viewed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.actions import is_action, is_item_page
@@ -9,23 +9,24 @@ from footfall.operators.records import require_columns
 from footfall.operators.skew import lookup
 from footfall.sources.scratch import materialize, materialize_counted
 
+# A page that more of the users have viewed tells nothing about taste, and would pull everyone into one.
+_MAX_TELLING_SHARE = 1 / 3
 
-def recommend_pages(events: DataFrame, cutoff_ms: int, count: int = 10, section: Column | None = None) -> DataFrame:
+
+def recommend_pages(events: DataFrame, cutoff_ms: int, count: int = 10, passes: int = 2) -> DataFrame:
     """For each user who viewed an item before the cut-off, ``count`` items that they have not, best first.
 
-    A user's taste is the ``section`` in which they viewed the most items, by default the folder of the
-    page. They get the unseen pages with the most viewers of that taste, and, if those run out, the
-    ones with the most viewers overall. Users and pages are never paired up, so the work is linear.
+    Users are grouped into tastes by the pages that they have in common (see ``learn_tastes``). Each gets
+    the unseen pages with the most viewers of their taste, and, if those run out, the ones with the most
+    viewers overall. No user is ever paired with other users or with all pages, so the work is linear.
     """
     require_columns(events, "user")
     known = F.col("user").isNotNull() & (F.col("timestamp") < cutoff_ms)
-    views = events.where(is_action("view") & is_item_page() & known)
-    seen, size = materialize_counted(views.select("user", "page").distinct())
-    section = F.regexp_extract("page", "(?s)^.*/", 0) if section is None else F.coalesce(section, F.lit(""))
-    sections = seen.groupBy("user", section.alias("taste")).count()
-    tastes = sections.groupBy("user").agg(F.max(F.struct("count", "taste"))["taste"].alias("taste"))
+    item_views = events.where(is_action("view") & is_item_page() & known)
+    views, size = materialize_counted(item_views.groupBy("user", "page").agg(F.count("*").alias("views")))
+    seen = views.drop("views")
 
-    by_taste = materialize(lookup(seen, tastes, "user", size=size))
+    by_taste = materialize(lookup(seen, learn_tastes(views, passes, size), "user", size=size))
     picks = materialize(_first_unseen(by_taste, _charts(by_taste, size), count, size))
     filled, gaps = picks.where(F.col("page").isNotNull()), picks.where(F.col("page").isNull())
     if gaps.isEmpty():
@@ -40,6 +41,32 @@ def recommend_pages(events: DataFrame, cutoff_ms: int, count: int = 10, section:
     return filled.unionByName(extra.where(F.col("page").isNotNull() & (F.col("position") <= count)))
 
 
+def learn_tastes(views: DataFrame, passes: int, size: int | None = None) -> DataFrame:
+    """Each user's ``taste``, by label propagation over the numbers of ``views`` of each ``user`` and ``page``.
+
+    A taste is named after a page. Users start with the page where their own interest and its popularity
+    multiply highest. In each pass a page takes the commonest taste of its viewers, and a user then takes
+    the taste of most of their views. Page names mean nothing here; only who viewed what does.
+    """
+    users = views.select("user").distinct().count()
+    audiences = views.groupBy("page").agg(F.count("*").alias("viewers"))
+    telling = F.col("viewers") <= _MAX_TELLING_SHARE * users
+    interest = F.when(telling, F.col("views")).otherwise(0).alias("interest")
+    edges = materialize(lookup(views, audiences, "page", size=size).select("user", "page", "viewers", interest))
+
+    starts = edges.select("user", F.col("page").alias("taste"), (F.col("interest") * F.col("viewers")).alias("votes"))
+    tastes = _most_voted(starts, "user")
+    for _ in range(passes):
+        viewers = lookup(edges, tastes, "user", size=size).groupBy("page", "taste").agg(F.count("*").alias("votes"))
+        viewed = lookup(edges, materialize(_most_voted(viewers, "page")), "page", size=size)
+        tastes = _most_voted(viewed.groupBy("user", "taste").agg(F.sum("interest").alias("votes")), "user")
+    return tastes
+
+
+def _most_voted(tally: DataFrame, voter: str) -> DataFrame:
+    return tally.groupBy(voter).agg(F.max(F.struct("votes", "taste"))["taste"].alias("taste"))
+
+
 def _charts(seen: DataFrame, size: int) -> DataFrame:
     """Every page that a taste has viewed, with its ``rank`` by number of viewers."""
     viewers = seen.groupBy("taste", "page").agg((-F.count("*")).alias("fewest"))

@@ -32,10 +32,15 @@ def filter_action(events: DataFrame, action: str = "click") -> DataFrame:
 
 
 def topic_clicks(
-    records: DataFrame, subject: Subject, action: str = "click", on_damage: OnDamage = "skip"
+    records: DataFrame,
+    subject: Subject,
+    action: str = "click",
+    on_damage: OnDamage = "skip",
+    version: int | None = None,
 ) -> DataFrame:
     """The rows that these records give the click table, repeats and late events included."""
-    return filter_action(with_event_time(decode(records, subject, fields=EVENT_FIELDS, on_damage=on_damage)), action)
+    events = decode(records, subject, version=version, fields=EVENT_FIELDS, on_damage=on_damage)
+    return filter_action(with_event_time(events), action)
 
 
 def with_day(clicks: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.times import floor_to
-from footfall.operators.skew import cut_points, is_hot
+from footfall.operators.skew import cut_points, is_hot, shuffle_partitions
 from footfall.session import constant
 
 
@@ -102,15 +102,16 @@ class OrderedGroups:
         if distinct and len(set(points)) < len(points):
             rows, distinct = rows.distinct(), False
         rows = _with_slice(rows, keys, order, points) if points else rows
-        groups = cls(rows, keys, order, points, rows)
+        groups = cls(_dealt(rows, keys) if points else rows, keys, order, points, rows)
         if not distinct:
             return groups
         is_copy = reduce(and_, [F.lag(name).over(groups._window).eqNullSafe(F.col(name)) for name in order])
-        return dataclasses.replace(groups, frame=rows.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy"))
+        originals = groups.frame.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
+        return dataclasses.replace(groups, frame=originals)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop("_slice")
+        return self.frame.drop("_slice", "_lane")
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
         """Add columns or drop rows between two scans."""
@@ -146,7 +147,7 @@ class OrderedGroups:
             start = F.coalesce(start, "_other.start")
         so_far = self._window.rowsBetween(Window.unboundedPreceding, 0)
         labels = {"start_ms": F.max(start).over(so_far), "pause_ms": F.when(time - before <= gap, time - before)}
-        return frame.withColumns(labels).drop("_before", "_other", "_slice")
+        return frame.withColumns(labels).drop("_before", "_other", "_slice", "_lane")
 
     @property
     def _units(self) -> list[str]:
@@ -154,7 +155,7 @@ class OrderedGroups:
 
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._units).orderBy(*self.order)
+        return Window.partitionBy(["_lane", *self._units] if self.points else self._units).orderBy(*self.order)
 
     def _hot_rows(self, without_copies: bool = False) -> DataFrame:
         rows = self.frame if without_copies or self.unsorted is None else self.unsorted
@@ -222,3 +223,9 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], poin
         passed = F.get(constant(probes, T.ArrayType(point_type)), found) <= F.col("_place")
         rows = rows.withColumn("_slice", 2 * found + F.when(passed, 1).otherwise(0))
     return rows.drop("_place")
+
+
+def _dealt(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by an added ``_lane``: slices are dealt to the tasks in turn, where hashing would pile some up."""
+    lanes = rows.withColumn("_lane", F.coalesce("_slice", F.hash(*keys)))
+    return lanes.repartitionById(shuffle_partitions(rows.sparkSession), "_lane")

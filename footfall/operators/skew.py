@@ -61,12 +61,13 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has at most one row per key, however skewed the facts are.
 
-    Facts of hot keys stay where they are and meet their few dimension rows by broadcast: at most
-    one for each cut point. The rest join as the planner sees fit. Both sides may be read twice, and
+    A dimension under the session's broadcast threshold moves no fact, so skew cannot matter. Beyond it,
+    facts of hot keys stay where they are and meet their few dimension rows by broadcast: at most one
+    for each cut point. The rest join as the planner sees fit. Both sides may then be read twice, and
     the keys must have the same types in both. ``how`` is inner, left, left_semi or left_anti.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    points = cut_points(facts, keys, size=size)
+    points = [] if _will_be_broadcast(dimension) else cut_points(facts, keys, size=size)
     if not points:
         return facts.join(dimension, keys, how)
     hot = is_hot(keys, points)
@@ -103,3 +104,9 @@ def own_shard(shards: Column, *columns: str) -> Column:
 
 def every_shard(shards: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), shards - 1))
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of these rows lies within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

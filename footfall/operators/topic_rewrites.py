@@ -1,6 +1,6 @@
 """Jobs that derive one topic from another: compaction, retention, migration, rekeying and rewinding."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.functions import framing
@@ -53,19 +53,16 @@ def migrate(
 ) -> None:
     """Copy a topic with every sound value rewritten in one version, by default the latest.
 
-    Keys, offsets, record times and tombstones are kept. Damaged values go to ``quarantine``.
+    Keys, offsets, record times and tombstones are kept. Damaged values go to ``quarantine``. If there
+    are any, a second pass that only checks values finds them, so the topic is never cached.
     """
-    schema = subject.version(version)
-    rewritten = framing.frame(schema.id, to_avro("record", schema.record))
-    migrated = classify(records, subject, version=version).withColumn(
-        "value", F.when(F.col("sound"), rewritten).otherwise(F.col("value"))
-    )
-    migrated = migrated.drop("record").persist()
-    try:
-        target.store(migrated.where(F.col("reason").isNull()))
-        quarantine.declare(QUARANTINE_SCHEMA).append(damaged_records(migrated))
-    finally:
-        migrated.unpersist()
+    schema, observation = subject.version(version), Observation()
+    classified = classify(records, subject, version=version).observe(observation, F.count("reason").alias("damaged"))
+    rewritten = F.when(F.col("sound"), framing.frame(schema.id, to_avro("record", schema.record)))
+    target.store(classified.where(F.col("reason").isNull()).withColumn("value", rewritten))
+    quarantine.declare(QUARANTINE_SCHEMA)
+    if observation.get["damaged"]:
+        quarantine.append(damaged_records(classify(records, subject, fields=[])).hint("rebalance"))
 
 
 def rekey(records: DataFrame, subject: Subject, field: str, target: StoredTopic) -> DataFrame:

@@ -54,7 +54,7 @@ def ingest_clicks(spark: SparkSession, folder: str) -> DataFrame:
     data, work = Dataset(spark, folder), Workspace(spark)
     clicks, quarantine = work.table("clicks"), work.table("quarantine")
     topic, subject = data.event_topic(), data.event_subject()
-    catch_up(start_click_ingest, topic, subject, clicks, work.checkpoint, on_damage=quarantine)
+    catch_up(start_click_ingest, topic, subject, clicks, work.checkpoint, on_damage=quarantine, version=SENDER_VERSION)
     return in_epoch_ms(clicks.read())
 
 

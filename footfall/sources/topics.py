@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
@@ -63,6 +63,7 @@ class StoredTopic:
     location: str
     partitions: int = 3
     options: Mapping[str, str] = field(default_factory=dict, compare=False)
+    _end_by_size: dict[int, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def path(self) -> SharedPath:
@@ -80,20 +81,24 @@ class StoredTopic:
         # The file stream source takes a folder or a pattern, but not the name of a single file.
         source = f"{self.path.parent.as_pattern}/{{{self.path.name}}}" if self.path.is_file() else self.location
         reader = self.spark.readStream.schema(RECORD_SCHEMA)
-        # The files of a backlog need not follow the offsets, so an ordered stream takes them all at once.
-        if not ordered and "maxFilesPerTrigger" not in self.options:
-            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        batch_bytes = _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        if "maxFilesPerTrigger" not in self.options and (not ordered or self._can_cut_in_order(batch_bytes)):
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         records = reader.options(**self.options).parquet(source)
         positions = self._first_positions(start, progress and progress / "start.json")
         return records.where(is_unread(positions)) if positions else records
 
     def send(self, messages: DataFrame, receipt: SharedPath | None = None) -> None:
         # Every task numbers its own range of offsets, which leaves gaps and needs no shuffle.
-        end = max(end_positions(self.read()).values(), default=0) if self.path.exists() else 0
+        end, observation = self._end(), Observation()
         offset = F.monotonically_increasing_id() + end
         now = F.date_trunc("millisecond", F.current_timestamp())
         records = messages.withColumns({"offset": offset, "timestamp": now, "timestamptype": F.lit(0)})
+        records = records.observe(observation, (F.max("offset") + 1).alias("end"))
+        repeated = receipt and receipt.exists()
         append_files(self._writer(records), self.path, receipt, in_order=True)
+        if not repeated:
+            self._end_by_size[self.path.size()] = observation.get["end"] or end
 
     def store(self, records: DataFrame) -> None:
         """Append records that keep their own partition, offset and record time."""
@@ -102,6 +107,27 @@ class StoredTopic:
     def backlog(self, source: SourceProgress, consumed: int) -> int:
         return self.read().count() - consumed
 
+    def _end(self) -> int:
+        """An offset above all in the topic. It is looked up only if the topic has changed since the last ``send``."""
+        if not self.path.exists():
+            return 0
+        return self._end_by_size.pop(self.path.size(), 0) or max(end_positions(self.read()).values(), default=0)
+
+    def _can_cut_in_order(self, batch_bytes: int) -> bool:
+        """Whether the topic exceeds one batch, and its files, taken oldest first, have ever higher offsets.
+
+        Files that overlap must share a batch, which then sorts them out as any large Spark job would.
+        """
+        if self.path.size() <= batch_bytes:
+            return False
+        # One row for each file: no more than the file source itself keeps in memory.
+        files = self.read().groupBy("_metadata.file_modification_time", "_metadata.file_path")
+        files = files.agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest"))
+        modified, oldest_first = F.col("file_modification_time"), Window.orderBy("file_modification_time")
+        same_age = F.lag(modified).over(oldest_first) == modified
+        overlaps = F.lag("highest").over(oldest_first) >= F.col("lowest")
+        return files.withColumn("unordered", same_age | overlaps).where("unordered").isEmpty()
+
     def _writer(self, records: DataFrame) -> DataFrameWriter:
         return records.withColumn("topic", F.lit(self.name)).select(*RECORD_COLUMNS).write.format("parquet")
 

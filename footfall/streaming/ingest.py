@@ -28,17 +28,19 @@ def start_click_ingest(
     *,
     on_damage: OnDamage | Table = "fail",
     action: str = "click",
+    version: int | None = None,
     trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
     """Replay the topic from its start and append its clicks to ``table``, each record exactly once.
 
     The database and the table are created if they are missing. Late events land, and so do events
     that their sender sent twice. A damaged value fails its batch, is skipped, or is set aside in
-    the table given as ``on_damage``.
+    the table given as ``on_damage``. Records are read as ``version`` of their schema; pin it, and
+    a later version that drops a field or changes a default cannot change the table.
     """
     stored = table.declare(CLICK_SCHEMA).read()
     if not isinstance(on_damage, Table):
-        clicks = topic_clicks(topic.stream(), subject, action, on_damage)
+        clicks = topic_clicks(topic.stream(), subject, action, on_damage, version)
         return append_stream(shaped_like(clicks, stored), table, claim(checkpoint, table), trigger)
 
     quarantine = on_damage.declare(QUARANTINE_SCHEMA)
@@ -47,8 +49,9 @@ def start_click_ingest(
         events = set_damage_aside(batch, quarantine).select("record.*", "event_time")
         batch.append(table, shaped_like(filter_action(events, action), stored))
 
-    classified = with_event_time(classify(topic.stream(), subject, fields=EVENT_FIELDS), "record.timestamp")
-    wanted = classified.where((classified["record.action"] == action) | classified["reason"].isNotNull())
+    classified = classify(topic.stream(), subject, version=version, fields=EVENT_FIELDS)
+    timed = with_event_time(classified, "record.timestamp")
+    wanted = timed.where((timed["record.action"] == action) | timed["reason"].isNotNull())
     return for_each_batch(wanted, land, claim(checkpoint, table, quarantine), trigger)
 
 
@@ -60,6 +63,7 @@ def rebuild_clicks(
     *,
     on_damage: OnDamage | Table = "skip",
     action: str = "click",
+    version: int | None = None,
 ) -> None:
     """Drop the click table and its progress, and refill it from the whole topic in a run that ends.
 
@@ -70,4 +74,4 @@ def rebuild_clicks(
     for rebuilt, schema in schemas.items():
         rebuilt.recreate(schema)
     claim(checkpoint, *schemas, start_over=True)
-    catch_up(start_click_ingest, topic, subject, table, checkpoint, on_damage=on_damage, action=action)
+    catch_up(start_click_ingest, topic, subject, table, checkpoint, on_damage=on_damage, action=action, version=version)

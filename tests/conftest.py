@@ -11,6 +11,9 @@ from footfall.session import build_session, configured
 from footfall.sources.workspace import Workspace
 from tests.datasets import write_awkward_dataset, write_dataset
 
+# A key of a few dozen rows is hot and no table is small enough to broadcast, so small data takes the paths for skew.
+AS_IF_LARGE = {MIN_SLICE_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -38,8 +41,7 @@ def work(spark) -> Workspace:
 
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
-    """Treat a key of a few dozen rows as hot, so that small data takes the paths meant for skew."""
-    with configured(spark, {MIN_SLICE_ROWS: "2"}):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 

@@ -15,8 +15,9 @@ from footfall.operators.batch_consumer import consume
 from footfall.operators.publishing import publish
 from footfall.operators.records import decode
 from footfall.operators.recovery import redrive
+from footfall.sources import topics
 from footfall.sources.dataset import SCHEMAS
-from footfall.sources.positions import OFFSETS_SCHEMA
+from footfall.sources.positions import OFFSETS_SCHEMA, end_positions
 from footfall.sources.tables import Table
 from footfall.sources.topics import StoredTopic
 from footfall.streaming.checkpoints import CheckpointMismatch
@@ -25,10 +26,10 @@ from footfall.streaming.landing import start_preview, start_raw_landing, start_t
 from footfall.streaming.monitoring import MonitoredTopic, catch_up, follow
 from footfall.streaming.publishing import start_publishing
 from footfall.streaming.quarantine import start_validation
-from footfall.streaming.sinks import UNTIL_CAUGHT_UP
+from footfall.streaming.sinks import UNTIL_CAUGHT_UP, Batch, for_each_batch
 from footfall.streaming.sql import start_sql_insert
 from tests.compare import assert_same_rows, rows_of
-from tests.records import EVENTS, NOON, arrive, event_value, record
+from tests.records import EVENT_VERSIONS, EVENTS, NOON, arrive, event_value, field, record, record_schema, subject_of
 
 AT_ONCE = {"processingTime": "0 seconds"}
 
@@ -83,6 +84,41 @@ def test_published_events_come_back_and_refused_ones_are_kept(spark, work, topic
     assert len({one.offset for one in records}) == 4
 
 
+def test_a_publisher_reads_the_topic_again_only_after_another_writer(spark, topic, monkeypatch):
+    events, scans = spark.createDataFrame(SENT[:2], SCHEMAS["site_events"]), []
+    monkeypatch.setattr(topics, "end_positions", lambda records: scans.append(records) or end_positions(records))
+    for batch in (events, events.where("event_id = 'none'"), events):
+        publish(batch, EVENTS.version(), topic)
+    assert len(scans) == 1
+    arrive(topic, record(2**50, None))
+    publish(events, EVENTS.version(), topic)
+    assert len(scans) == 2
+    assert rows_of(topic.read().orderBy("offset").select("key")) == [(b"a",), (b"b",)] * 2 + [(None,), (b"a",), (b"b",)]
+    assert topic.read().select("offset").distinct().count() == 7
+
+
+@pytest.mark.parametrize(("files", "batches"), [(["ab", "c", "de"], ["ab", "c", "de"]), (["ac", "b", "d"], ["abcd"])])
+def test_an_ordered_backlog_is_cut_only_if_its_files_are_in_order(work, topic, monkeypatch, files, batches):
+    for letters in files:
+        send(topic, letters)
+    monkeypatch.setattr(topics, "_BYTES_PER_CORE", 1)
+    seen = []
+
+    def note(batch: Batch) -> None:
+        seen.append("".join(sorted(chr(one.offset) for one in batch.rows.collect())))
+
+    follow(for_each_batch(topic.stream(ordered=True), note, work.folder / "progress", UNTIL_CAUGHT_UP))
+    assert seen == batches
+
+
+def test_a_pinned_reader_version_shields_the_ingest_from_a_later_default(work, topic, table, on_damage):
+    first, second = EVENT_VERSIONS[1][1], EVENT_VERSIONS[2][1]
+    subject = subject_of(first, second, record_schema(*first["fields"], field("company", "string", default="unknown")))
+    send(topic, "a", version=1)
+    catch_up(start_click_ingest, topic, subject, table, work.checkpoint, on_damage=on_damage, version=2)
+    assert rows_of(table.read().select("company")) == [("",)]
+
+
 def test_a_stream_is_published_once_across_restarts(spark, work, topic):
     inbox, refused = str(work.folder / "inbox"), work.table("refused")
     for rows in (SENT[:1], SENT[1:]):

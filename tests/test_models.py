@@ -1,5 +1,6 @@
 """Each model against a simple baseline on held-out data, and on data with little or nothing to learn from."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -79,29 +80,49 @@ def test_click_chances_beat_the_rate_of_each_action(spark, site):
     assert log_loss(predicted.probability, held_out.clicks) < 0.97 * baseline
 
 
-def item_views(folder: str) -> tuple[dict[str, set], dict[str, set]]:
-    """The item pages that each user viewed before the cut-off, and from it on."""
-    before, after = defaultdict(set), defaultdict(set)
+def item_views(folder: str) -> tuple[dict[str, Counter], dict[str, set]]:
+    """How often each user viewed each item page before the cut-off, and which they viewed from it on."""
+    before, after = defaultdict(Counter), defaultdict(set)
     for event in events_in(folder).dropna(subset=["user", "page"]).itertuples():
         if event.action == "view" and event.page.startswith("/item/"):
-            (before if event.timestamp < CUTOFF else after)[event.user].add(event.page)
+            (before if event.timestamp < CUTOFF else after)[event.user].update([event.page])
     return before, after
 
 
+def tastes_of(seen: dict[str, Counter]) -> dict[str, str]:
+    """Two passes of label propagation, one user and one page at a time."""
+
+    def winner(votes) -> str:
+        tally = Counter()
+        for taste, weight in votes:
+            tally[taste] += weight
+        return max(tally, key=lambda taste: (tally[taste], taste))
+
+    viewers = {page: [user for user in seen if page in seen[user]] for page in set().union(*seen.values())}
+    interests = {
+        user: {page: views * (3 * len(viewers[page]) <= len(seen)) for page, views in pages.items()}
+        for user, pages in seen.items()
+    }
+    tastes = {user: winner((page, n * len(viewers[page])) for page, n in interests[user].items()) for user in seen}
+    for _ in range(2):
+        of_page = {page: winner((tastes[user], 1) for user in users) for page, users in viewers.items()}
+        tastes = {user: winner((of_page[page], n) for page, n in interests[user].items()) for user in seen}
+    return tastes
+
+
 @pytest.mark.parametrize("dataset", ["site", "awkward"])
 def test_recommendations_equal_a_ranking_of_all_unseen_pages(spark, request, dataset):
     folder = request.getfixturevalue(dataset)
     if dataset == "awkward":
         request.getfixturevalue("tiny_slices")
     seen, _ = item_views(folder)
-    sections = {user: Counter(page[: page.rindex("/") + 1] for page in pages) for user, pages in seen.items()}
-    tastes = {user: max(counts, key=lambda name: (counts[name], name)) for user, counts in sections.items()}
+    tastes = tastes_of(seen)
     overall = Counter(page for pages in seen.values() for page in pages)
     alike = Counter((tastes[user], page) for user, pages in seen.items() for page in pages)
     expected = []
     for user, taste in tastes.items():
         order = {page: (-alike[taste, page], 0 if alike[taste, page] else -overall[page], page) for page in overall}
-        best = sorted(set(overall) - seen[user], key=order.get)[:10]
+        best = sorted(set(overall) - set(seen[user]), key=order.get)[:10]
         expected += [(user, position, page) for position, page in enumerate(best, 1)]
     assert expected and sorted(rows_of(models.recommend_pages(spark, folder))) == sorted(expected)
 
@@ -115,6 +136,20 @@ def test_recommendations_are_viewed_more_often_than_popular_pages(spark, site):
     assert len(hits) >= 1.5 * baseline
 
 
+def test_tastes_come_from_shared_views_alone_and_survive_a_page_that_everyone_views(spark):
+    chance, circles = random.Random(3), 6
+    views = Counter({(f"u{user}", "/item/bestseller"): 20 for user in range(300)})
+    for user in range(300):
+        for rank in chance.choices(range(12), [1 / (1 + rank) for rank in range(12)], k=10):
+            circle = user % circles if chance.random() < 0.85 else chance.randrange(circles)
+            views[f"u{user}", f"/item/{rank * circles + circle}"] += 1
+    rows = spark.createDataFrame([(*pair, n) for pair, n in views.items()], "`user` STRING, page STRING, views BIGINT")
+    found = Counter((int(user[1:]) % circles, taste) for user, taste in rows_of(recommendations.learn_tastes(rows, 2)))
+    largest = dict(found.most_common(circles))
+    assert len({circle for circle, _ in largest}) == len({taste for _, taste in largest}) == circles
+    assert sum(largest.values()) >= 0.95 * 300
+
+
 def test_the_forecast_beats_the_mean_of_three_weeks(spark, site):
     hours = models.forecast_hourly_traffic(spark, site).toPandas()
     events = events_in(site).dropna(subset="company")

@@ -6,8 +6,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame
 
-from footfall.operators.skew import MIN_SLICE_ROWS
 from tests.compare import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 from tests.statements import STATEMENTS
 
 
@@ -19,7 +19,8 @@ def results(request, spark, site, awkward, empty) -> Iterator[dict[tuple, Future
     def run(plan: Callable, dataset: str) -> DataFrame:
         session = spark.newSession()
         if dataset == "awkward":
-            session.conf.set(MIN_SLICE_ROWS, "2")
+            for key, value in AS_IF_LARGE.items():
+                session.conf.set(key, value)
         return plan(session, folders[dataset])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.operators.ordered import OrderedGroups, following, latest, previous, row_number, running_max, running_sum
-from footfall.operators.skew import cut_points, lookup, sharded_join
+from footfall.operators.skew import cut_points, lookup, sharded_join, shuffle_partitions
+from footfall.session import configured
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -58,6 +59,12 @@ def test_slices_are_even_although_times_tie(rows, tiny_slices):
     assert max(size for *_, size in rows_of(sizes)) < rows.count() / 8
 
 
+def test_the_slices_of_a_hot_key_are_dealt_evenly_to_the_tasks(spark, rows, tiny_slices):
+    hot = OrderedGroups.of(rows.where("key = 'hot'"), ["key"], ["time", "id"]).frame
+    slices = [count for _, count in rows_of(hot.groupBy(F.spark_partition_id()).agg(F.count_distinct("_slice")))]
+    assert len(slices) == shuffle_partitions(spark) and max(slices) - min(slices) <= 1
+
+
 def test_copies_that_would_fill_a_slice_are_dropped_before_the_shuffle(rows, tiny_slices):
     copies = rows.where("id = 'é7'").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1_500)))).drop("copy")
     groups = OrderedGroups.of(rows.union(copies), ["key"], ["time", "id"], distinct=True)
@@ -75,6 +82,16 @@ def test_lookup_equals_a_join(spark, rows, tiny_slices, how):
     assert_same_rows(lookup(rows, dimension, "key", how), rows.join(dimension, "key", how))
 
 
+def test_lookup_splits_off_hot_keys_only_where_the_dimension_is_too_large_to_broadcast(spark, rows, tiny_slices):
+    def plan(threshold: str) -> str:
+        dimension = spark.range(1_000).selectExpr("string(id) AS key")
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            return lookup(rows, dimension, "key", "left_anti")._jdf.queryExecution().executedPlan().toString()
+
+    assert "Union" not in plan("1m") and "Exchange hashpartitioning" not in plan("1m")
+    assert "Union" in plan("1k")
+
+
 def test_a_sharded_join_equals_a_join_when_both_sides_are_hot(rows, tiny_slices):
     left = rows.where("time = 0").select("key", "id")
     right = rows.where("value IS NOT NULL").select("key", F.col("id").alias("other"))
