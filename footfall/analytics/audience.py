@@ -45,6 +45,29 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     return sized.withColumn("retention", F.col("users") / F.col("cohort_size"))
 
 
+def weekly_user_flows(events: DataFrame) -> DataFrame:
+    """For each company and week with any users: where they came from, and how many of last week's stayed away.
+
+    Weeks begin on Monday. A user is new in their first week, retained if they were active the week
+    before, and otherwise returning. The audience grows by the new and returning less the lapsed.
+    """
+    day, week = utc_day("timestamp"), F.col("week")
+    known = of_known_users(events).where(F.col("company").isNotNull())
+    weeks = known.select("company", "user", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    in_time = Window.partitionBy("company", "user").orderBy(week)
+    since, until = F.datediff(week, F.lag(week).over(in_time)), F.datediff(F.lead(week).over(in_time), week)
+    flow = F.when(since.isNull(), "new").when(since == 7, "retained").otherwise("returning")
+    visits = weeks.select("company", week, flow.alias("flow"), until.eqNullSafe(7).alias("stays"))
+    next_week = F.struct(F.date_add(week, 7).alias("week"), F.when(~F.col("stays"), "lapsed").alias("flow"))
+    flows = visits.select("company", F.inline(F.array(F.struct(week, "flow"), next_week)))
+    active = ["new", "retained", "returning"]
+    counts = flows.groupBy("company", week).agg(
+        F.count_if(F.col("flow").isin(active)).alias("users"),
+        *[F.count_if(F.col("flow") == name).alias(f"{name}_users") for name in [*active, "lapsed"]],
+    )
+    return counts.where("users > 0")
+
+
 def high_rate_users(events: DataFrame, threshold: int = 60, window: int = MINUTE) -> DataFrame:
     """The users who reach ``threshold`` events within ``window``, with their peak and its first moment.
 

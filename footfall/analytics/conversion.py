@@ -1,12 +1,15 @@
-"""From views and clicks to purchases. Both reports sort events once and never pair them."""
+"""From views and clicks to purchases. These reports sort events at most once and never pair them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.analytics.audience import of_known_users
-from footfall.functions.actions import is_action, is_click, is_item_page
-from footfall.functions.times import DAY, HOUR, in_calendar
+from footfall.analytics.sessions import session_spans
+from footfall.functions.actions import CART_PAGE, CHECKOUT_PAGE, SESSION_GAP, is_action, is_click, is_item_page
+from footfall.functions.times import DAY, HOUR, in_calendar, utc_day
 from footfall.operators.ordered import OrderedGroups, latest, running_max
+from footfall.operators.skew import lookup
+from footfall.sources.scratch import materialize_counted
 
 
 def action_funnel(events: DataFrame, within: int = HOUR) -> DataFrame:
@@ -37,12 +40,8 @@ def action_funnel(events: DataFrame, within: int = HOUR) -> DataFrame:
 
 def purchase_attribution(events: DataFrame, within: int = DAY) -> DataFrame:
     """Credit each purchase to the user's last click on one of the company's item pages ``within`` a time before."""
-    purchase = is_action("purchase")
-    candidate = is_click() & is_item_page() & F.col("user").isNotNull() & F.col("company").isNotNull()
     # At equal times a purchase sorts first, and so does not see the click.
-    rows = events.where(in_calendar("timestamp") & (purchase | candidate)).select(
-        "user", "company", "timestamp", is_click().cast("int").alias("is_click"), "event_id", "page"
-    )
+    rows = _purchases_and_item_clicks(events)
     groups = OrderedGroups.of(rows, ["user", "company"], ["timestamp", "is_click", "event_id"], distinct=True)
     click = F.when(F.col("is_click") == 1, F.struct("event_id", "page", "timestamp"))
     purchases = groups.scan(click=latest(click)).rows.where(F.col("is_click") == 0)
@@ -53,3 +52,60 @@ def purchase_attribution(events: DataFrame, within: int = DAY) -> DataFrame:
         "click.page",
         lag.alias("lag_ms"),
     )
+
+
+def multi_touch_attribution(events: DataFrame, within: int = DAY) -> DataFrame:
+    """For each company and item page, the purchases that it earns under three rules of credit.
+
+    A click touches the user's next purchase at the company, if that comes ``within`` a time. A purchase
+    then goes whole to its first touch, whole to its last, or in equal parts to all. Pages that open
+    journeys rank high by the first rule and are overlooked by the second.
+    """
+    # Time runs backwards here. At equal times a click sorts first, and so does not see the purchase.
+    rows = _purchases_and_item_clicks(events).withColumns({"ago": -F.col("timestamp"), "turn": -F.col("is_click")})
+    groups = OrderedGroups.of(rows, ["user", "company"], ["ago", "turn", "event_id"], distinct=True)
+    purchase = F.when(F.col("is_click") == 0, F.struct("event_id", "timestamp"))
+    clicks = groups.scan(purchase=latest(purchase)).rows.where(F.col("is_click") == 1)
+    touches = clicks.where(F.col("purchase.timestamp") - F.col("timestamp") <= within)
+
+    moment = F.struct("timestamp", "event_id")
+    by_page = touches.groupBy(F.col("purchase.event_id").alias("purchase_id"), "company", "page").agg(
+        F.count("*").alias("touches"), F.min(moment).alias("first"), F.max(moment).alias("last")
+    )
+    by_page, size = materialize_counted(by_page)
+    journeys = by_page.groupBy("purchase_id").agg(
+        F.sum("touches").alias("length"), F.min("first").alias("opening"), F.max("last").alias("closing")
+    )
+    return lookup(by_page, journeys, "purchase_id", size=size).groupBy("company", "page").agg(
+        F.sum("touches").alias("touches"),
+        F.count_if(F.col("first") == F.col("opening")).alias("first_touch"),
+        F.count_if(F.col("last") == F.col("closing")).alias("last_touch"),
+        F.sum(F.col("touches") / F.col("length")).alias("linear"),
+    )
+
+
+def cart_abandonment(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """For each company and day, the sessions that viewed the cart, and where those without a later purchase ended.
+
+    A session counts on the day of its first cart view. It ends at the checkout if it viewed that page afterwards.
+    """
+    view, page = is_action("view"), F.col("page")
+    marks = {"cart": view & (page == CART_PAGE), "checkout": view & (page == CHECKOUT_PAGE)}
+    at_company = events.where(F.col("company").isNotNull())
+    spans = session_spans(at_company, ["company", "user"], gap, purchase=is_action("purchase"), **marks)
+    outcome = (
+        F.when(F.col("last_purchase") > F.col("first_cart"), "purchased")
+        .when(F.col("last_checkout") > F.col("first_cart"), "left_at_checkout")
+        .otherwise("left_at_cart")
+    )
+    counts = [F.count_if(outcome == name).alias(name) for name in ("left_at_cart", "left_at_checkout", "purchased")]
+    days = spans.where(F.col("first_cart").isNotNull()).groupBy("company", utc_day("first_cart").alias("day"))
+    abandoned = F.col("left_at_cart") + F.col("left_at_checkout")
+    return days.agg(F.count("*").alias("carts"), *counts).withColumn("abandonment", abandoned / F.col("carts"))
+
+
+def _purchases_and_item_clicks(events: DataFrame) -> DataFrame:
+    candidate = is_click() & is_item_page() & F.col("user").isNotNull() & F.col("company").isNotNull()
+    return events.where(in_calendar("timestamp") & (is_action("purchase") | candidate)).select(
+        "user", "company", "timestamp", is_click().cast("int").alias("is_click"), "event_id", "page"
+    )

@@ -37,8 +37,9 @@ def frequent_page_sets(events: DataFrame, one_in: int = 200, min_visits: int = 2
     def extend(candidates: DataFrame, last: str, following: str) -> DataFrame:
         """Keep the basket's pages that form a frequent pair with the last page chosen, and choose each in turn."""
         partners = pairs.groupBy(F.col("page_1").alias(last)).agg(F.collect_list("page_2").alias("partners"))
-        narrowed = candidates.join(partners, last).withColumn("pages", F.array_intersect("pages", "partners"))
-        return narrowed.drop("partners").withColumn(following, F.explode("pages"))
+        paired = lookup(candidates, partners, last, "inner")
+        narrowed = paired.withColumn("pages", F.array_intersect("pages", "partners")).drop("partners")
+        return narrowed.withColumn(following, F.explode("pages"))
 
     triples = frequent(extend(extend(firsts, "page_1", "page_2"), "page_2", "page_3"), "page_1", "page_2", "page_3")
     sets = triples.unionByName(pairs, allowMissingColumns=True)

@@ -1,11 +1,13 @@
 """Runs of a user's events without a long pause: sessions, and bursts of clicks."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.analytics.audience import of_known_users
 from footfall.functions.actions import SESSION_GAP, is_click
-from footfall.functions.times import SECOND
+from footfall.functions.times import HOUR, SECOND, floor_to
 from footfall.operators.ordered import OrderedGroups
 
 EVENT_ORDER = ("timestamp", "event_id")
@@ -41,6 +43,48 @@ def user_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def session_spans(events: DataFrame, keys: Sequence[str], gap: int = SESSION_GAP, **marks: Column) -> DataFrame:
+    """The ``start_ms`` and ``end_ms`` of each session of ``keys``, and when each of ``marks`` held first and last.
+
+    The latter are the columns ``first_<mark>`` and ``last_<mark>``. Bounds need no sorting of events, and
+    copies cannot change them: no session ends inside a period of ``gap``, so each task reduces its events
+    to one row for each key and period, and even the busiest user has only a few dozen of those a day.
+    """
+    time, firsts, lasts = F.col("timestamp"), {"start_ms": F.lit(True)}, {"end_ms": F.lit(True)}
+    for name, holds in marks.items():
+        firsts[f"first_{name}"] = lasts[f"last_{name}"] = holds
+    periods = of_known_users(events).groupBy(*keys, floor_to(time, gap)).agg(
+        *[F.min(F.when(holds, time)).alias(name) for name, holds in firsts.items()],
+        *[F.max(F.when(holds, time)).alias(name) for name, holds in lasts.items()],
+    )
+    in_time = Window.partitionBy(*keys).orderBy("start_ms")
+    paused = periods.withColumn("paused", F.col("start_ms") - F.lag("end_ms").over(in_time) > gap)
+    numbered = paused.withColumn("session", F.count_if("paused").over(in_time))
+    bounds = [F.min(name).alias(name) for name in firsts] + [F.max(name).alias(name) for name in lasts]
+    return numbered.groupBy(*keys, "session").agg(*bounds).drop("session")
+
+
+def concurrent_sessions(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """For each company and hour: the sessions open in it, the most that were open at once, and when that began.
+
+    A session is open from its first event on the company's site to its last. It is cut at the hours, and
+    each part adds one at its start and takes one away after its end, so every hour is summed by itself.
+    """
+    spans = session_spans(events.where(F.col("company").isNotNull()), ["company", "user"], gap)
+    hour, step = F.col("hour_ms"), F.col("step")
+    hours = F.explode(F.sequence(floor_to("start_ms", HOUR), floor_to("end_ms", HOUR), F.lit(HOUR)))
+    opens = F.struct(F.greatest("start_ms", hour).alias("at"), F.lit(1).alias("step"))
+    closes = F.struct(F.least(F.col("end_ms") + 1, hour + HOUR).alias("at"), F.lit(-1).alias("step"))
+    steps = spans.withColumn("hour_ms", hours).select("company", hour, F.inline(F.array(opens, closes)))
+    moments = steps.groupBy("company", hour, "at").agg(F.sum(step).alias("net"), F.count_if(step > 0).alias("opened"))
+    open_now = F.sum("net").over(Window.partitionBy("company", hour).orderBy("at"))
+    return moments.withColumn("open", open_now).groupBy("company", hour).agg(
+        F.sum("opened").alias("sessions"),
+        F.max("open").alias("peak_sessions"),
+        F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_ms"),
+    )
+
+
 def click_bursts(events: DataFrame, gap: int = SECOND, min_clicks: int = 3) -> DataFrame:
     """Runs of rapid clicks by one user on one page, a sign of frustration or of a broken control."""
     clicks = timelines(events.where(is_click() & F.col("page").isNotNull()), keys=("user", "page")).runs(gap)

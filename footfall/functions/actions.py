@@ -9,6 +9,8 @@ from footfall.functions.times import MINUTE
 SESSION_GAP = 30 * MINUTE
 
 HOME_PAGE = "/"
+CART_PAGE = "/cart"
+CHECKOUT_PAGE = "/checkout"
 ITEM_PREFIX = "/item/"
 
 

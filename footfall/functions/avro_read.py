@@ -53,6 +53,15 @@ def resolve(
     return [Slot(names.get(place), place[1], sharing[place]) for place in in_order], columns
 
 
+def can_read(reader: AvroType, writers: Mapping[int, AvroType]) -> bool:
+    """Whether every record of these writers, given by schema id, resolves to the reader's fields."""
+    try:
+        resolve(writers, reader.fields, F.lit(0))
+    except SchemaError:
+        return False
+    return True
+
+
 def default_value(target: Field) -> Column:
     """The constant that a field takes where the data has no value for it."""
     if target.default is None:

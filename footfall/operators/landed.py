@@ -1,8 +1,9 @@
 """Jobs on the all-string table that the lenient consumer lands."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.aggregates import sum_if
 from footfall.functions.times import in_calendar, instant
 from footfall.session import constant_rows
 from footfall.sources.tables import Table
@@ -27,11 +28,7 @@ def retype(landed: DataFrame, typed: Table, rejected: Table) -> None:
 
 def column_quality(rows: DataFrame) -> DataFrame:
     """One row for each text column: its nulls, empties, "None"s, padded and distinct values, and longest length."""
-    value = F.col("value")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
+    value, copies = F.col("value"), F.col("copies")
     # A weightless row of nulls gives every column its line, even in an empty table.
     blank = constant_rows(rows.sparkSession, [{"_weight": 0}], "_weight INT")
     weighted = rows.withColumn("_weight", F.lit(1)).unionByName(blank, allowMissingColumns=True)
@@ -39,10 +36,10 @@ def column_quality(rows: DataFrame) -> DataFrame:
     values = cells.groupBy("column_name", "value").agg(F.sum("_weight").alias("copies"))
     return values.groupBy("column_name").agg(
         F.sum("copies").alias("total_rows"),
-        rows_where(value.isNull()).alias("nulls"),
-        rows_where(value == "").alias("empties"),
-        rows_where(value == "None").alias("none_texts"),
-        rows_where(value.startswith(" ") | value.endswith(" ")).alias("padded"),
+        sum_if(value.isNull(), copies).alias("nulls"),
+        sum_if(value == "", copies).alias("empties"),
+        sum_if(value == "None", copies).alias("none_texts"),
+        sum_if(value.startswith(" ") | value.endswith(" "), copies).alias("padded"),
         F.count(value).alias("distinct_values"),
         F.max(F.length(value)).alias("max_length"),
     )

@@ -68,8 +68,7 @@ def classify(
         .otherwise("unknown_schema")
     )
     record = F.struct(*[F.when(sound, column).alias(name) for name, column in columns.items()])
-    tagged = records.withColumn("schema_id", F.when(framing.is_framed(value), framing.schema_id(value)))
-    return _split(tagged, schema_id, slots).select(
+    return _split(_with_schema_id(records), schema_id, slots).select(
         *records.columns, "schema_id", sound.alias("sound"), reason.alias("reason"), record.alias("record")
     )
 
@@ -111,6 +110,23 @@ def damaged_records(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason", "schema_id")
 
 
+def filled_fields(records: DataFrame, subject: Subject) -> DataFrame:
+    """Each sound value's ``schema_id``, and as ``filled`` the names of its fields that are not null.
+
+    No reader version is involved, so this also works for versions that cannot be read as each other.
+    """
+    schema_id, slots, by_schema = F.col("schema_id"), [], []
+    for schema in subject.schemas:
+        names = []
+        for field in schema.record.fields:
+            slot = f"_slot{len(slots)}" if field.type.nullable else None
+            slots.append(Slot(slot, field.type, [schema.id]))
+            names.append(F.when(F.isnotnull(slot), field.name) if slot else F.lit(field.name))
+        by_schema.append(F.when(schema_id == schema.id, F.array_compact(F.array(*names))))
+    sound = _split(_with_schema_id(records), schema_id, slots).where("whole")
+    return sound.select(schema_id, F.coalesce(*by_schema).alias("filled"))
+
+
 def decode_as_text(records: DataFrame, schema: Schema, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Lenient decoding: the columns in ``keep``, then one string column for each field of ``schema``.
 
@@ -160,6 +176,11 @@ def _origin() -> list[Column | str]:
     return ["partition", "offset", F.unix_millis("timestamp").alias("record_ms")]
 
 
+def _with_schema_id(records: DataFrame) -> DataFrame:
+    value = F.col("value")
+    return records.withColumn("schema_id", F.when(framing.is_framed(value), framing.schema_id(value)))
+
+
 def _split(records: DataFrame, schema_id: Column, slots: Sequence[Slot]) -> DataFrame:
     """Add the slots as columns. Without the generator, each later filter would get its own copy of the UDF."""
     return records.select("*", F.inline(F.array(split_fields(schema_id, framing.body(F.col("value")), slots))))

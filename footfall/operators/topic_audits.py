@@ -1,11 +1,14 @@
-"""Reports on the state of topics: their partitions, consumers, schema versions and damage."""
+"""Reports on the state of topics: their partitions, consumers, damage and conflicting events."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import framing
-from footfall.functions.times import utc_day
+from footfall.functions.aggregates import sum_if, varies
 from footfall.operators.records import classify
+from footfall.operators.skew import lookup
 from footfall.sources.positions import of_partition, per_partition
 from footfall.sources.registry import Subject
 
@@ -16,17 +19,17 @@ def partition_health(records: DataFrame, partitions: int) -> DataFrame:
     messages = records.groupBy("partition", "key", "value").count()
     keys = messages.groupBy("partition", "key").agg(
         F.sum(copies).alias("records"),
-        _sum_if(value.isNull(), copies).alias("tombstones"),
-        _sum_if(key.isNotNull() & value.isNotNull(), copies - 1).alias("resent"),
-        _sum_if(value.isNotNull(), copies * F.length(value)).alias("value_bytes"),
+        sum_if(value.isNull(), copies).alias("tombstones"),
+        sum_if(key.isNotNull() & value.isNotNull(), copies - 1).alias("resent"),
+        sum_if(value.isNotNull(), copies * F.length(value)).alias("value_bytes"),
     )
     misplaced = framing.key_partition(key, partitions) != F.col("partition")
     return keys.groupBy("partition").agg(
         F.sum("records").alias("records"),
         F.sum("tombstones").alias("tombstones"),
-        _sum_if(key.isNull(), F.col("records")).alias("null_keys"),
+        sum_if(key.isNull(), F.col("records")).alias("null_keys"),
         F.count(key).alias("distinct_keys"),
-        _sum_if(misplaced, F.col("records")).alias("misplaced"),
+        sum_if(misplaced, F.col("records")).alias("misplaced"),
         F.sum("resent").alias("resent"),
         F.sum("value_bytes").alias("value_bytes"),
     )
@@ -41,7 +44,7 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     marks = offsets.groupBy("topic", "partition").agg(F.collect_set("next_offset").alias("marks"))
     stretch = F.array_max(F.filter("marks", lambda mark: mark <= F.col("offset")))
     stretches = (
-        records.join(marks, ["topic", "partition"], "left")
+        lookup(records, marks, ["topic", "partition"])
         .groupBy("topic", "partition", stretch.alias("stretch"))
         .agg(F.count("*").alias("records"), F.min("timestamp").alias("oldest"), F.max("timestamp").alias("newest"))
     )
@@ -52,23 +55,8 @@ def consumer_lag(records: DataFrame, offsets: DataFrame) -> DataFrame:
     return (
         subscribed.join(offsets, slot, "full")
         .groupBy(*slot)
-        .agg(_sum_if(unread, F.col("records")).alias("unread"), F.coalesce(lag, F.lit(0)).alias("lag_ms"))
-    )
-
-
-def version_adoption(records: DataFrame, subject: Subject) -> DataFrame:
-    """Each schema id's records and share for each day of record time. Only headers are looked at."""
-    value = F.col("value")
-    day = utc_day(F.unix_millis("timestamp"))
-    counts = (
-        records.where(framing.is_framed(value))
-        .groupBy(day.alias("day"), framing.schema_id(value).alias("schema_id"))
-        .agg(F.count("*").alias("records"))
+        .agg(sum_if(unread, F.col("records")).alias("unread"), F.coalesce(lag, F.lit(0)).alias("lag_ms"))
     )
-    totals = counts.groupBy("day").agg(F.sum("records").alias("total"))
-    version, share = subject.version_of(F.col("schema_id")), F.col("records") / F.col("total")
-    shared = counts.join(totals, "day")
-    return shared.select("day", "schema_id", version.alias("version"), "records", share.alias("share"))
 
 
 def readable_extent(records: DataFrame, subject: Subject) -> DataFrame:
@@ -84,33 +72,16 @@ def readable_extent(records: DataFrame, subject: Subject) -> DataFrame:
     )
 
 
-def lenient_audit(records: DataFrame, subject: Subject) -> DataFrame:
-    """For each schema id, how reading every value as the latest version compares with reading it properly."""
-    value, latest = F.col("value"), subject.version()
-    proper = classify(records.where(framing.has_header(value)).select("value"), subject)
-    # To read leniently is to read properly after swapping in the latest version's header.
-    relabelled = proper.select(
-        framing.schema_id(value).alias("written_id"),
-        F.col("sound").alias("proper"),
-        F.col("record").alias("expected"),
-        framing.frame(latest.id, framing.body(value)).alias("value"),
-    )
-    both = classify(relabelled, Subject(subject.name, (latest,)))
-    proper, lenient = F.col("proper"), F.col("sound")
-    same = _comparable(both, "expected") == _comparable(both, "record")
-    return both.groupBy(F.col("written_id").alias("schema_id")).agg(
-        F.count_if(proper & lenient & same).alias("agree"),
-        F.count_if(proper & lenient & ~same).alias("misread"),
-        F.count_if(proper & ~lenient).alias("lost"),
-        F.count_if(~proper & lenient).alias("let_through"),
-        F.count_if(~proper & ~lenient).alias("unreadable"),
-    )
+def conflicting_events(events: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The event ids whose records disagree, with the ``fields`` in which they do, joined by commas.
 
-
-def _comparable(rows: DataFrame, name: str) -> Column:
-    """Spark cannot compare maps, so a record that holds one is compared as JSON."""
-    return F.to_json(name) if "map<" in rows.schema[name].dataType.simpleString() else F.col(name)
-
-
-def _sum_if(condition: Column, amount: Column) -> Column:
-    return F.sum(F.when(condition, amount).otherwise(0))
+    A retry repeats an event unchanged and is harmless. These are corrections or reused ids, for which
+    keeping the first record, as deduplication does, and keeping the last, as a merge does, differ.
+    """
+    ids = events.groupBy("event_id").agg(
+        F.count("*").alias("records"),
+        F.concat_ws(",", *[F.when(varies(name), name) for name in fields]).alias("fields"),
+        F.min("record_ms").alias("first_ms"),
+        F.max("record_ms").alias("last_ms"),
+    )
+    return ids.where(F.col("fields") != "")

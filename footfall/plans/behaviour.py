@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.analytics import conversion, journeys, networks, page_sets, sessions
 from footfall.operators.records import decode
-from footfall.plans.sql_parts import IN_CALENDAR, TIMELINE, WITH_PROFILES, WITH_VIEWS, texts
+from footfall.plans.sql_parts import IN_CALENDAR, TIMELINE, WITH_PROFILES, WITH_VIEWS, day_of, floored, texts
 from footfall.sources.dataset import Dataset
 
+_WITH_SITE_SESSIONS = f"""WITH numbered AS (
+    SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY company, "user" ORDER BY "timestamp") AS session
+    FROM (
+        SELECT *, "timestamp" - lag("timestamp") OVER (PARTITION BY company, "user" ORDER BY "timestamp") AS pause
+        FROM {TIMELINE} WHERE company IS NOT NULL))"""
+
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's sessions, cut at thirty minutes of inactivity."""
@@ -25,6 +31,27 @@ FROM (
 GROUP BY "user", session"""
 
 
+def concurrent_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The most sessions that each company's site had open at once in each hour, for sizing its servers.
+
+    Sessions are cut at thirty minutes of a user's inactivity on that site, and are open from their first
+    event to their last. Hours without an open session have no row.
+    """
+    return sessions.concurrent_sessions(Dataset(spark, folder).site_events())
+
+
+CONCURRENT_SESSIONS_SQL = f"""{_WITH_SITE_SESSIONS},
+spans AS (SELECT company, min("timestamp") AS start_ms, max("timestamp") AS end_ms FROM numbered
+          GROUP BY company, "user", session),
+parts AS (SELECT *, unnest(generate_series({floored("start_ms", 3_600_000)}, end_ms, 3600000)) AS hour_ms FROM spans),
+moments AS (
+    SELECT company, hour_ms, at_ms, count(*) AS sessions, count(*) FILTER (at_ms BETWEEN start_ms AND end_ms) AS open
+    FROM (SELECT DISTINCT company, hour_ms, greatest(start_ms, hour_ms) AS at_ms FROM parts)
+    JOIN parts USING (company, hour_ms) GROUP BY ALL)
+SELECT company, hour_ms, sessions, max(open) AS peak_sessions, first(at_ms ORDER BY open DESC, at_ms) AS peak_ms
+FROM moments GROUP BY ALL"""
+
+
 def rapid_click_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Bursts of three or more clicks on one page, each within a second of the last."""
     return sessions.click_bursts(Dataset(spark, folder).site_events())
@@ -156,6 +183,54 @@ LEFT JOIN (FROM {TIMELINE} WHERE action = 'click' AND starts_with(page, '/item/'
 QUALIFY row_number() OVER (PARTITION BY p.event_id ORDER BY c."timestamp" DESC, c.event_id DESC) = 1"""
 
 
+def multi_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchases that each item page earns by first-touch, last-touch and evenly shared credit.
+
+    A click on an item page counts toward the user's next purchase at that company, if it comes within a
+    day. Under each rule, the credits add up to the purchases that have such a click.
+    """
+    return conversion.multi_touch_attribution(Dataset(spark, folder).site_events())
+
+
+TOUCH_CREDITS_SQL = f"""
+WITH touches AS (
+    SELECT c.*, p.event_id AS purchase_id
+    FROM (FROM {TIMELINE} WHERE action = 'click' AND starts_with(page, '/item/')) c
+    JOIN (FROM {TIMELINE} WHERE action = 'purchase') p
+        ON p."user" = c."user" AND p.company = c.company AND p."timestamp" - c."timestamp" BETWEEN 1 AND 86400000
+    QUALIFY row_number() OVER (PARTITION BY c.event_id ORDER BY p."timestamp", p.event_id DESC) = 1)
+SELECT company, page, count(*) AS touches, count(*) FILTER (place = 1) AS first_touch,
+       count(*) FILTER (place = places) AS last_touch, sum(1 / places) AS linear
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY "timestamp", event_id) AS place,
+           count(*) OVER (PARTITION BY purchase_id) AS places
+    FROM touches)
+GROUP BY ALL"""
+
+
+def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each company's daily carts end in a purchase, and whether the rest stop at cart or checkout.
+
+    A cart is a session on the company's site that viewed the cart page. Only what follows its first
+    view of that page counts toward its outcome.
+    """
+    return conversion.cart_abandonment(Dataset(spark, folder).site_events())
+
+
+CART_OUTCOMES_SQL = f"""{_WITH_SITE_SESSIONS},
+carts AS (SELECT company, "user", session, min("timestamp") AS cart_ms FROM numbered
+          WHERE action = 'view' AND page = '/cart' GROUP BY ALL),
+outcomes AS (
+    SELECT company, cart_ms, count(*) FILTER ("timestamp" > cart_ms AND action = 'purchase') > 0 AS bought,
+           count(*) FILTER ("timestamp" > cart_ms AND action = 'view' AND page = '/checkout') > 0 AS went_on
+    FROM carts JOIN numbered USING (company, "user", session) GROUP BY company, "user", cart_ms)
+SELECT company, {day_of("cart_ms")} AS day, count(*) AS carts,
+       count(*) FILTER (NOT bought AND NOT went_on) AS left_at_cart,
+       count(*) FILTER (NOT bought AND went_on) AS left_at_checkout, count(*) FILTER (bought) AS purchased,
+       count(*) FILTER (NOT bought) / count(*) AS abandonment
+FROM outcomes GROUP BY company, day"""
+
+
 def link_users_by_device(spark: SparkSession, folder: str) -> DataFrame:
     """The users of the profile topic, grouped into identities by the devices that they have shared."""
     data = Dataset(spark, folder)

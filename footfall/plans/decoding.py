@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import topic_audits
+from footfall.operators import schema_audits
 from footfall.operators.records import classify, decode, decode_as_text, unframe
 from footfall.plans.sql_parts import AND_LENIENT, HEADER_ID, WITH_EVENTS, WITH_PROFILES, day_of, texts
 from footfall.sources.dataset import Dataset
@@ -76,7 +76,7 @@ def decode_any_schema_as_text(spark: SparkSession, folder: str) -> DataFrame:
 def lenient_decode_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each schema id of the event topic, the records that the lenient consumer loses or misreads."""
     data = Dataset(spark, folder)
-    return topic_audits.lenient_audit(data.event_topic().read(), data.event_subject())
+    return schema_audits.lenient_audit(data.event_topic().read(), data.event_subject())
 
 
 LENIENT_AUDIT_SQL = f"""{WITH_EVENTS} {AND_LENIENT}
@@ -95,7 +95,7 @@ GROUP BY schema_id"""
 def schema_version_adoption(spark: SparkSession, folder: str) -> DataFrame:
     """The daily share of each schema id in the event topic, to see when an old version can be retired."""
     data = Dataset(spark, folder)
-    return topic_audits.version_adoption(data.event_topic().read(), data.event_subject())
+    return schema_audits.version_adoption(data.event_topic().read(), data.event_subject())
 
 
 VERSION_ADOPTION_SQL = f"""
@@ -104,3 +104,30 @@ FROM (
     SELECT {day_of('epoch_ms("timestamp")')} AS day, {HEADER_ID} AS schema_id, count(*) AS records
     FROM event_topic WHERE octet_length(value) >= 5 AND starts_with(hex(value), '00') GROUP BY ALL)
 LEFT JOIN (SELECT * FROM schema_registry WHERE subject = 'web-events-value') USING (schema_id)"""
+
+
+def reader_version_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each version of the event schema would make of the topic, to choose the one that consumers read with.
+
+    One row for each version. Of the sound values, it counts those that the version could not read, those
+    that it would complete with a default, and those of which it would drop a field that holds a value.
+    """
+    data = Dataset(spark, folder)
+    return schema_audits.reader_impact(data.event_topic().read(), data.event_subject())
+
+
+READER_IMPACT_SQL = f"""{WITH_EVENTS},
+versions AS (
+    SELECT version, [f->>'name' FOR f IN fields] AS names,
+           [f->>'name' FOR f IN fields IF NOT json_exists(f, 'default')] AS required
+    FROM (SELECT version, (schema_text::JSON->'fields')::JSON[] AS fields FROM schema_registry
+          WHERE subject = 'web-events-value')),
+readings AS (
+    SELECT reader.version, list_has_all(writer.names, reader.required) AS readable,
+           NOT list_has_all(writer.names, reader.names) AS takes_default,
+           NOT list_has_all(reader.names, [name FOR name IN writer.names IF
+               CASE name WHEN 'page' THEN page WHEN 'referrer' THEN referrer ELSE '' END IS NOT NULL]) AS loses
+    FROM sound JOIN versions writer USING (version), versions reader)
+SELECT version AS reader_version, count(*) AS records, count(*) FILTER (NOT readable) AS unreadable,
+       count(*) FILTER (readable AND takes_default) AS defaulted, count(*) FILTER (readable AND loses) AS losing
+FROM readings GROUP BY version"""

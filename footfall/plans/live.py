@@ -5,11 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.analytics.estimates import weekly_reach
 from footfall.operators.profiles import current_profiles
-from footfall.plans.sql_parts import AND_PROFILES, IN_CALENDAR, WITH_EVENTS, WITH_PROFILES, floored
+from footfall.plans.sql_parts import AND_PROFILES, IN_CALENDAR, PLAUSIBLE, WITH_EVENTS, WITH_PROFILES, floored
 from footfall.sources.dataset import Dataset
 from footfall.sources.workspace import Workspace
-from footfall.streaming.aggregates import start_sessions, start_top_pages, start_user_totals, start_window_counts
+from footfall.streaming import aggregates
 from footfall.streaming.alerts import start_silence_alerts
 from footfall.streaming.dedupe import start_deduplication
 from footfall.streaming.matching import start_view_click_matching
@@ -17,13 +18,12 @@ from footfall.streaming.monitoring import catch_up
 from footfall.streaming.profiles import start_click_enrichment, start_profile_mirror
 from footfall.streaming.watermarks import start_closed_windows, start_late_routing
 
-_PLAUSIBLE = '"timestamp" BETWEEN 0 AND record_ms + 60000'
 _COUNTS = "count(*) AS events, count(*) FILTER (action = 'click') AS clicks"
 
 
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events and clicks for each company and five minutes, revised as late events come."""
-    return _table_kept_by(start_window_counts, spark, folder)
+    return _table_kept_by(aggregates.start_window_counts, spark, folder)
 
 
 WINDOW_COUNTS_SQL = f"""{WITH_EVENTS}
@@ -40,7 +40,7 @@ SELECT window_ms, {_COUNTS}
 FROM (
     SELECT *, "timestamp" // 60000 * 60000 AS window_ms, max("timestamp") OVER () - 5000 AS last_watermark,
            max("timestamp") OVER (ORDER BY "offset", "partition") - 5000 AS watermark
-    FROM sound WHERE {_PLAUSIBLE})
+    FROM sound WHERE {PLAUSIBLE})
 WHERE watermark < window_ms + 60000 AND window_ms + 60000 <= last_watermark GROUP BY window_ms"""
 
 
@@ -57,7 +57,7 @@ SELECT "partition", "offset", event_id,
        CASE WHEN ms IS NULL THEN 'bad_time' WHEN ms < watermark THEN 'late' ELSE 'on_time' END AS route,
        if(route = 'late', watermark - ms, NULL) AS behind_ms
 FROM (
-    SELECT *, if({_PLAUSIBLE}, "timestamp", NULL) AS ms, max(ms) OVER earlier - 5000 AS watermark FROM sound
+    SELECT *, if({PLAUSIBLE}, "timestamp", NULL) AS ms, max(ms) OVER earlier - 5000 AS watermark FROM sound
     WINDOW earlier AS (PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
 
 
@@ -73,7 +73,7 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY "offset", "partition")
 
 def stream_sliding_top_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The five most clicked pages of the hour, for every quarter of an hour."""
-    return _table_kept_by(start_top_pages, spark, folder)
+    return _table_kept_by(aggregates.start_top_pages, spark, folder)
 
 
 SLIDING_TOP_PAGES_SQL = f"""{WITH_EVENTS}
@@ -86,7 +86,7 @@ GROUP BY window_ms, page QUALIFY position <= 5"""
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's sessions, extended and joined as late events come."""
-    return _table_kept_by(start_sessions, spark, folder)
+    return _table_kept_by(aggregates.start_sessions, spark, folder)
 
 
 LIVE_SESSIONS_SQL = f"""{WITH_EVENTS}
@@ -101,7 +101,7 @@ GROUP BY "user", session"""
 
 def stream_user_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's totals and most recent action."""
-    return _table_kept_by(start_user_totals, spark, folder)
+    return _table_kept_by(aggregates.start_user_totals, spark, folder)
 
 
 USER_TOTALS_SQL = f"""{WITH_EVENTS}
@@ -110,6 +110,15 @@ SELECT "user", {_COUNTS}, min("timestamp") AS first_ms, max("timestamp") AS last
 FROM sound GROUP BY ALL"""
 
 
+def stream_weekly_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Live estimates of each company's daily and weekly users, without keeping state for each user.
+
+    The stream keeps one sketch for each company and day of event time, which a late event still joins.
+    The week is the day and the six before it. Estimates are typically within one percent.
+    """
+    return weekly_reach(_table_kept_by(aggregates.start_daily_audiences, spark, folder))
+
+
 def stream_upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The profile topic mirrored as a table of current rows."""
     data, work = Dataset(spark, folder), Workspace(spark)

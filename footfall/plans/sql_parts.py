@@ -1,6 +1,7 @@
 """Shared parts of the DuckDB statements that state, independently of Spark, what the plans return."""
 
 IN_CALENDAR = '"timestamp" BETWEEN -62135596800000 AND 253402300799999'
+PLAUSIBLE = '"timestamp" BETWEEN 0 AND record_ms + 60000'
 
 
 def floored(ms: str, width: int) -> str:

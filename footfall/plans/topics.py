@@ -1,13 +1,15 @@
-"""Operating the topics: compaction, retention, migration, rekeying, rewinding and health."""
+"""Operating the topics: compaction, retention, migration, rekeying, rewinding, health and clocks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_ms
-from footfall.operators import topic_audits, topic_rewrites
-from footfall.plans.sql_parts import WITH_EVENTS, crc32, long_hex, string_hex
+from footfall.operators import clocks, topic_audits, topic_rewrites
+from footfall.operators.clicks import EVENT_FIELDS, in_epoch_ms
+from footfall.operators.records import decode
+from footfall.plans.sql_parts import PLAUSIBLE, WITH_EVENTS, crc32, long_hex, string_hex
 from footfall.sources.dataset import EVENT_TOPIC, PROFILE_TOPIC, Dataset
 from footfall.sources.topics import Topic
 from footfall.sources.workspace import Workspace
@@ -120,6 +122,72 @@ SELECT source, "partition", count(*) AS records, count(*) - count(value) AS tomb
 FROM {_BOTH_TOPICS} GROUP BY ALL"""
 
 
+def conflicting_event_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that were sent more than once with different content, to tell corrections from mere retries.
+
+    One row for each such id, with its sound records, the fields in which they differ, and the first and
+    last record time. Values are compared as the latest version reads them.
+    """
+    data = Dataset(spark, folder)
+    subject = data.event_subject()
+    fields = [name for name in subject.version().record.names if name != "event_id"]
+    return topic_audits.conflicting_events(decode(data.event_topic().read(), subject, on_damage="skip"), fields)
+
+
+_DIFFERING_FIELDS = ", ".join(
+    f"""if(count(DISTINCT ["{name}"]) > 1, '{name}', NULL)"""
+    for name in ("user", "action", "timestamp", "company", "page")
+)
+CONFLICTING_EVENTS_SQL = f"""{WITH_EVENTS}
+SELECT event_id, count(*) AS records, concat_ws(',', {_DIFFERING_FIELDS}) AS fields,
+       min(record_ms) AS first_ms, max(record_ms) AS last_ms
+FROM sound GROUP BY event_id HAVING fields <> ''"""
+
+
+def watermark_delay_tradeoff(
+    spark: SparkSession, folder: str, delays: Sequence[int] = clocks.CANDIDATE_DELAYS
+) -> DataFrame:
+    """How many events each watermark delay would count as late, to weigh waiting longer against losing them.
+
+    One row for each delay in milliseconds. The topic is replayed in offset order with a watermark for
+    each partition. Events dated before 1970 or over a minute after their sending are left out.
+    """
+    data = Dataset(spark, folder)
+    events = decode(data.event_topic().read(), data.event_subject(), fields=["timestamp"], on_damage="skip")
+    return clocks.late_by_delay(events, delays)
+
+
+LATE_BY_DELAY_SQL = f"""{WITH_EVENTS},
+arrivals AS (
+    SELECT max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset") - "timestamp" AS behind
+    FROM sound WHERE {PLAUSIBLE})
+SELECT delay_ms, count(behind) AS events, count(*) FILTER (behind > delay_ms) AS late,
+       late / nullif(events, 0) AS late_share
+FROM unnest({list(clocks.CANDIDATE_DELAYS)}::BIGINT[]) delays(delay_ms) LEFT JOIN arrivals ON true GROUP BY delay_ms"""
+
+
+def repair_event_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the topic's events with a usable time each, so that a broken clock costs a report no event.
+
+    One row for each sound value. Readings in seconds or microseconds are converted; one that lies over
+    a week before its sending, or over a minute after, gives way to the record time. ``clock`` says which.
+    """
+    data = Dataset(spark, folder)
+    events = decode(data.event_topic().read(), data.event_subject(), fields=EVENT_FIELDS, on_damage="skip")
+    repaired = Workspace(spark).table("repaired_events").create_from(clocks.repair_times(events))
+    return in_epoch_ms(repaired.read()).drop("record_ms")
+
+
+REPAIRED_EVENTS_SQL = f"""{WITH_EVENTS}
+SELECT "partition", "offset", event_id, "user", action, "timestamp", company,
+       CASE WHEN reading BETWEEN low AND high THEN 'sound' WHEN reading * 1000 BETWEEN low AND high THEN 'seconds'
+            WHEN reading // 1000 BETWEEN low AND high THEN 'microseconds'
+            WHEN reading > high THEN 'ahead' ELSE 'behind' END AS clock,
+       (CASE clock WHEN 'sound' THEN reading WHEN 'seconds' THEN reading * 1000
+                   WHEN 'microseconds' THEN reading // 1000 ELSE record_ms END)::BIGINT AS event_ms
+FROM (SELECT *, "timestamp"::HUGEINT AS reading, record_ms - 604800000 AS low, record_ms + 60000 AS high FROM sound)"""
+
+
 def _in_hex(name: str) -> Column:
     return F.hex(name).alias(f"{name}_hex")
 

@@ -122,6 +122,29 @@ FROM days JOIN (SELECT first_day, count(DISTINCT "user") AS cohort_size FROM day
 GROUP BY first_day, day, cohort_size"""
 
 
+def weekly_user_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each company's weekly audience grows or shrinks: its new, retained, returning and lapsed users.
+
+    One row for each company and week, from Monday, in which it had a user. Lapsed users were active
+    the week before but not in this one.
+    """
+    return audience.weekly_user_flows(Dataset(spark, folder).site_events())
+
+
+WEEKLY_USER_FLOWS_SQL = f"""
+WITH weeks AS (
+    SELECT *, min(week) OVER (PARTITION BY company, "user") AS first_week
+    FROM (SELECT DISTINCT company, "user", date_trunc('week', {_DAY})::DATE AS week FROM {TIMELINE}
+          WHERE company IS NOT NULL))
+SELECT now.company, now.week, count(*) AS users, count(*) FILTER (now.week = now.first_week) AS new_users,
+       count(before.week) AS retained_users, users - new_users - retained_users AS returning_users,
+       (SELECT count(*) FROM weeks WHERE company = now.company AND week = now.week - 7) - count(before.week)
+           AS lapsed_users
+FROM weeks now
+LEFT JOIN weeks before ON before.company = now.company AND before."user" = now."user" AND before.week = now.week - 7
+GROUP BY now.company, now.week"""
+
+
 def high_rate_users(spark: SparkSession, folder: str) -> DataFrame:
     """The users with sixty or more events in a minute, who are likely robots."""
     return audience.high_rate_users(Dataset(spark, folder).site_events())

@@ -1,9 +1,10 @@
-"""Live tables of counts, rankings and sessions that stay exact however late an event comes."""
+"""Live tables of counts, audiences, rankings and sessions that take in an event however late it comes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.analytics.estimates import daily_audiences
 from footfall.functions.actions import SESSION_GAP, is_click
 from footfall.functions.times import HOUR, MINUTE, floor_to, in_calendar
 from footfall.operators.ordered import top_per_group
@@ -49,6 +50,17 @@ def start_user_totals(
     return _upsert_stream(totals, table, ["user"], checkpoint, trigger)
 
 
+def start_daily_audiences(
+    topic: Topic, subject: Subject, table: Table, checkpoint: str, *, trigger: Trigger = EVERY_10_SECONDS
+) -> StreamingQuery:
+    """Keep a sketch of each company's users for each day of event time, from which ``weekly_reach`` answers.
+
+    The state is at most 16 KB for each company and day, however many users there are.
+    """
+    sketches = daily_audiences(_dated_events(topic, subject, "user", "company"))
+    return _upsert_stream(sketches, table, ["company", "day"], checkpoint, trigger)
+
+
 def start_top_pages(
     topic: Topic,
     subject: Subject,
@@ -109,8 +121,8 @@ def start_sessions(
     return for_each_batch(_dated_events(topic, subject, "user"), extend, claim(checkpoint, sessions.changes), trigger)
 
 
-def _dated_events(topic: Topic, subject: Subject, field: str) -> DataFrame:
-    events = decode(topic.stream(), subject, fields=["action", "timestamp", field], on_damage="skip")
+def _dated_events(topic: Topic, subject: Subject, *fields: str) -> DataFrame:
+    events = decode(topic.stream(), subject, fields=["action", "timestamp", *fields], on_damage="skip")
     return events.where(in_calendar("timestamp"))
 
 

@@ -4,12 +4,13 @@ Spark's own watermark moves only between micro-batches. Here it is a running max
 order: computed in parallel slices within a batch, and carried from one batch to the next.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.actions import is_click
 from footfall.functions.times import MINUTE, SECOND, floor_to
+from footfall.operators.clocks import is_plausible
 from footfall.operators.ordered import OrderedGroups, running_max
 from footfall.operators.records import decode
 from footfall.session import constant_rows
@@ -22,9 +23,6 @@ from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, for_each_
 
 DELAY = 5 * SECOND
 
-# A client's clock may run this far ahead of the record time before the event counts as wrongly dated.
-CLOCK_TOLERANCE = 60 * SECOND
-
 _WINDOW_SCHEMA = "window_ms BIGINT, events BIGINT, clicks BIGINT"
 
 
@@ -54,7 +52,7 @@ def start_late_routing(
         batch.append(table, routed.where(F.col("route") == "on_time"))
         batch.append(side_table, routed.where(F.col("route") != "on_time").hint("rebalance"))
         peak = F.max(F.greatest("timestamp", of_partition(peaks)))
-        peaks |= per_partition(arrived.where(_is_plausible()).groupBy("partition").agg(peak))
+        peaks |= per_partition(arrived.where(is_plausible()).groupBy("partition").agg(peak))
         batch.carry(list(peaks.items()))
 
     return for_each_batch(events, route, claim(checkpoint, table, side_table), trigger)
@@ -76,7 +74,7 @@ def start_closed_windows(
     greatest timestamp are open, so the state is a couple of rows at any volume.
     """
     decoded = decode(topic.stream(ordered=True), subject, fields=["action", "timestamp"], on_damage="skip")
-    events = decoded.where(_is_plausible()).select(
+    events = decoded.where(is_plausible()).select(
         F.lit(topic.name).alias("topic"), "offset", "partition", "timestamp", is_click().alias("click")
     )
 
@@ -91,13 +89,9 @@ def start_closed_windows(
     return for_each_batch(events, close, claim(checkpoint, table.declare(_WINDOW_SCHEMA)), trigger)
 
 
-def _is_plausible() -> Column:
-    return F.col("timestamp").between(0, F.col("record_ms") + CLOCK_TOLERANCE)
-
-
 def _routed(events: DataFrame, peaks: dict[int, int], delay: int) -> DataFrame:
     """Add ``route`` and ``behind_ms``, given each partition's greatest timestamp before these events."""
-    time = F.when(_is_plausible(), F.col("timestamp"))
+    time = F.when(is_plausible(), F.col("timestamp"))
     scanned = OrderedGroups.of(events, ["partition"], ["offset"]).scan(peak=running_max(time)).rows
     behind = F.greatest("peak", of_partition(peaks)) - delay - time
     route = F.when(time.isNull(), "bad_time").when(behind > 0, "late").otherwise("on_time")

@@ -46,7 +46,8 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
     """Tables full of ties, pauses of exactly a limit, wrong clocks, copies, nulls, damage and one dominant user."""
     chance = random.Random(seed)
     sent = _events(chance, 600)
-    event_topic = _topic(chance, "web-events", [_event_message(chance, event) for event in sent])
+    corrections = [_corrected(chance, event) for event in chance.sample(sent, 30)]
+    event_topic = _topic(chance, "web-events", [_event_message(chance, event) for event in sent + corrections])
     profile_topic = _topic(chance, "user-profiles", [_profile_message(chance, event) for event in sent[::2]])
     offsets = sorted(row[4] for row in event_topic)
     groups = ["raw-lander", "notebook", "click-loader", "batch-export", "console"]
@@ -79,6 +80,11 @@ def _events(chance: random.Random, count: int) -> list[dict]:
     return events
 
 
+def _corrected(chance: random.Random, event: dict) -> dict:
+    """The event under the same id, with one thing changed."""
+    return event | chance.choice([{"company": "other"}, {"timestamp": event["now"] - 1}, {"page": None}])
+
+
 def _with_copies(chance: random.Random, rows: list) -> list:
     """Repeat a tenth of the rows, and one of them so often that it makes a third of the table."""
     usual = next(row for row in rows[len(rows) // 2 :] if row[2] in ("view", "click") and None not in row)

@@ -17,6 +17,7 @@ STATEMENTS = {
     decoding.decode_nested_records: decoding.NESTED_PROFILES_SQL,
     decoding.lenient_decode_audit: decoding.LENIENT_AUDIT_SQL,
     decoding.schema_version_adoption: decoding.VERSION_ADOPTION_SQL,
+    decoding.reader_version_impact: decoding.READER_IMPACT_SQL,
     topics.latest_per_key: topics.COMPACTED_TOPIC_SQL,
     topics.expire_old_records: topics.RETENTION_REPORT_SQL,
     topics.migrate_topic_schema: topics.MIGRATED_TOPIC_SQL,
@@ -24,6 +25,9 @@ STATEMENTS = {
     topics.replay_from_time: topics.REPLAYED_RECORDS_SQL,
     topics.consumer_lag: topics.CONSUMER_LAG_SQL,
     topics.partition_health: topics.PARTITION_HEALTH_SQL,
+    topics.conflicting_event_ids: topics.CONFLICTING_EVENTS_SQL,
+    topics.watermark_delay_tradeoff: topics.LATE_BY_DELAY_SQL,
+    topics.repair_event_times: topics.REPAIRED_EVENTS_SQL,
     tables.views_by_page: tables.VIEWS_BY_PAGE_SQL,
     tables.landed_sql_metrics: tables.LANDED_METRICS_SQL,
     tables.run_user_sql: tables.CLICKS_BY_TABLE_SQL,
@@ -44,8 +48,10 @@ STATEMENTS = {
     traffic.heavy_hitters: traffic.HEAVY_HITTERS_SQL,
     traffic.active_users: traffic.ACTIVE_USERS_SQL,
     traffic.retention_cohorts: traffic.RETENTION_COHORTS_SQL,
+    traffic.weekly_user_flows: traffic.WEEKLY_USER_FLOWS_SQL,
     traffic.high_rate_users: traffic.HIGH_RATE_USERS_SQL,
     behaviour.user_sessions: behaviour.USER_SESSIONS_SQL,
+    behaviour.concurrent_sessions: behaviour.CONCURRENT_SESSIONS_SQL,
     behaviour.rapid_click_bursts: behaviour.CLICK_BURSTS_SQL,
     behaviour.entry_exit_bounce_pages: behaviour.ENTRY_EXIT_PAGES_SQL,
     behaviour.page_transitions: behaviour.PAGE_TRANSITIONS_SQL,
@@ -55,6 +61,8 @@ STATEMENTS = {
     behaviour.click_depth: behaviour.CLICK_DEPTH_SQL,
     behaviour.action_funnel: behaviour.ACTION_FUNNEL_SQL,
     behaviour.purchase_attribution: behaviour.PURCHASE_ATTRIBUTION_SQL,
+    behaviour.multi_touch_attribution: behaviour.TOUCH_CREDITS_SQL,
+    behaviour.cart_abandonment: behaviour.CART_OUTCOMES_SQL,
     behaviour.link_users_by_device: behaviour.LINKED_USERS_SQL,
     live.stream_window_counts: live.WINDOW_COUNTS_SQL,
     live.stream_closed_windows: live.CLOSED_WINDOWS_SQL,

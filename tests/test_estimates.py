@@ -5,9 +5,11 @@ import math
 import pytest
 
 from footfall.analytics import audience, estimates
-from footfall.plans import traffic
+from footfall.plans import live, traffic
 from footfall.plans.sql_parts import TIMELINE, WITH_EVENTS, day_of
 from footfall.sources.dataset import Dataset
+from footfall.streaming.aggregates import start_daily_audiences
+from footfall.streaming.monitoring import catch_up
 from tests.compare import assert_same_rows, duck, rows_of
 
 
@@ -45,6 +47,23 @@ def test_weekly_reach(spark, folder):
     assert_close_counts(rows_of(traffic.approx_weekly_reach(spark, folder)), duck(folder).sql(exact).fetchall(), keys=2)
 
 
+def test_live_reach_is_close_to_exact(spark, folder):
+    exact = f"""{WITH_EVENTS},
+        days AS (SELECT DISTINCT company, "user", {day_of("event_ms")} AS day FROM sound)
+        SELECT company, today, count(*) FILTER (day = today), count(DISTINCT "user")
+        FROM (SELECT DISTINCT company, day AS today FROM days) JOIN days USING (company)
+        WHERE today - day BETWEEN 0 AND 6 GROUP BY ALL"""
+    assert_close_counts(rows_of(live.stream_weekly_reach(spark, folder)), duck(folder).sql(exact).fetchall(), keys=2)
+
+
+def test_live_reach_does_not_depend_on_batches_or_restarts(spark, work, site):
+    data, topic, sketches = Dataset(spark, site), work.topic("events"), work.table("sketches")
+    for part in range(3):
+        topic.store(data.event_topic().read().where(f"pmod(hash(`offset`), 3) = {part}"))
+        catch_up(start_daily_audiences, topic, data.event_subject(), sketches, work.checkpoint)
+    assert_same_rows(estimates.weekly_reach(sketches.read()), live.stream_weekly_reach(spark, site))
+
+
 def test_delivery_delay(spark, folder):
     exact = f"""{WITH_EVENTS} SELECT company, list_sort(list(record_ms - event_ms)) FROM sound
                 WHERE event_ms IS NOT NULL GROUP BY company"""
