@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.avro_types import SchemaError
-from footfall.operators import batch_consumer, click_table, profiles, publishing, recovery
+from footfall.operators import batch_consumer, click_table, landed, profiles, publishing, recovery, topic_rewrites
 from footfall.operators.sql import run_sql
 from footfall.plans import behaviour, decoding, ingestion, live, models, tables, topics, traffic
 from footfall.session import build_session
 from footfall.sources.registry import Subject
 from footfall.sources.tables import ColumnTypeChanged, Table
-from footfall.sources.topics import KafkaTopic, StoredTopic, Topic
+from footfall.sources.topics import KafkaTopic, StoredTopic, Topic, TopicNotEmpty
 from footfall.streaming import aggregates, alerts, dedupe, ingest, landing, matching, quarantine, watermarks
 from footfall.streaming.checkpoints import CheckpointMismatch
-from footfall.streaming.monitoring import follow
+from footfall.streaming.monitoring import MonitoredTopic, follow
 from footfall.streaming.profiles import start_click_enrichment, start_profile_mirror
 from footfall.streaming.publishing import start_publishing
 from footfall.streaming.sinks import UNTIL_CAUGHT_UP
@@ -48,11 +48,17 @@ JOBS = {
     "backfill": click_table.backfill,
     "compact": click_table.compact,
     "erase": click_table.erase,
+    "retype": landed.retype,
+    "compact-topic": topic_rewrites.compact,
+    "expire-topic": topic_rewrites.expire,
+    "migrate-topic": topic_rewrites.migrate,
+    "rekey-topic": topic_rewrites.rekey,
     "dedupe": dedupe.start_deduplication,
     "route-late": watermarks.start_late_routing,
     "closed-windows": watermarks.start_closed_windows,
     "window-counts": aggregates.start_window_counts,
     "user-totals": aggregates.start_user_totals,
+    "daily-audiences": aggregates.start_daily_audiences,
     "top-pages": aggregates.start_top_pages,
     "sessions": aggregates.start_sessions,
     "mirror-profiles": start_profile_mirror,
@@ -92,6 +98,10 @@ _OPTIONS = {
     "topic": _TOPIC_OPTIONS,
     "records": _TOPIC_OPTIONS,
     "users": {**_TOPIC_OPTIONS, "--topic": {**_TOPIC_OPTIONS["--topic"], "help": "profiles, deleted or not"}},
+    "target": {
+        "--target": {"required": True, "metavar": "NAME=FOLDER", "help": "the new topic"},
+        "--target-partitions": {"type": int, "default": 3, "help": "how many partitions the new topic has"},
+    },
     "subject": _SUBJECT_OPTIONS,
     "schema": {**_SUBJECT_OPTIONS, "--version": {"type": int, "help": "by default the latest"}},
     "trigger": {
@@ -113,10 +123,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         values = {parameter.name: _value(spark, options, parameter) for parameter in parameters}
         result = options.function(**{name: value for name, value in values.items() if value is not None})
-    except (CheckpointMismatch, ColumnTypeChanged, SchemaError) as error:
+    except (CheckpointMismatch, ColumnTypeChanged, SchemaError, TopicNotEmpty) as error:
         raise SystemExit(f"footfall: {error}") from error
     if isinstance(result, StreamingQuery):
-        follow(result)
+        topic = values.get("topic")
+        follow(result, topic.record if isinstance(topic, MonitoredTopic) else None)
     elif isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
@@ -146,6 +157,9 @@ def _add_command(commands, name: str, function: Callable) -> None:
             command.add_argument(flag, **settings)
     if "Table" in str(signature):
         command.add_argument("--provider", default="parquet", help="the format of the tables")
+        command.add_argument("--property", action="append", default=[], metavar="KEY=VALUE", help="for new tables")
+    if signature.return_annotation is StreamingQuery and {"topic", "table"} <= set(signature.parameters):
+        command.add_argument("--report", metavar="NAME[=LOCATION]", help="a table for each batch's speed and backlog")
     if signature.return_annotation is DataFrame:
         command.add_argument("--output", help="write the whole result to this new folder as Parquet")
         command.add_argument("--rows", type=int, default=20, help="without --output, show this many rows")
@@ -176,8 +190,12 @@ def _value(spark: SparkSession, options: argparse.Namespace, parameter: inspect.
     match parameter.name:
         case "spark":
             return spark
+        case "topic" if getattr(options, "report", None):
+            return MonitoredTopic(_topic(spark, options), _table(spark, options, options.report))
         case "topic":
             return _topic(spark, options)
+        case "target":
+            return _target(spark, options)
         case "records":
             return _topic(spark, options).read()
         case "users":
@@ -210,6 +228,13 @@ def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
     return kind(spark, name, place.removeprefix("kafka://"), options.partitions, _pairs(options.topic_option))
 
 
+def _target(spark: SparkSession, options: argparse.Namespace) -> StoredTopic:
+    name, _, place = options.target.partition("=")
+    if not place or place.startswith("kafka://"):
+        raise SystemExit("--target must be NAME=FOLDER, since Kafka would assign offsets of its own")
+    return StoredTopic(spark, name, place, options.target_partitions)
+
+
 def _subject(spark: SparkSession, options: argparse.Namespace) -> Subject:
     if not options.subject and "topic" not in options:
         raise SystemExit("--subject is needed where there is no --topic")
@@ -221,7 +246,7 @@ def _subject(spark: SparkSession, options: argparse.Namespace) -> Subject:
 
 def _table(spark: SparkSession, options: argparse.Namespace, text: str) -> Table:
     name, _, location = text.partition("=")
-    return Table(spark, name, location or None, options.provider).attach()
+    return Table(spark, name, location or None, options.provider, _pairs(options.property)).attach()
 
 
 def _pairs(texts: Sequence[str]) -> dict[str, str]:

@@ -1,4 +1,7 @@
-"""Jobs that derive one topic from another: compaction, retention, migration, rekeying and rewinding."""
+"""Jobs that derive one topic from another: compaction, retention, migration, rekeying and rewinding.
+
+A ``target`` must be new. The source is left as it is, for its owner to retire once consumers have moved.
+"""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -25,15 +28,20 @@ def latest_per_key(records: DataFrame) -> DataFrame:
     return winners.select("partition", "key", "last.*").where(F.col("value").isNotNull()).select(*RECORD_COLUMNS)
 
 
-def expire(records: DataFrame, kept: StoredTopic, retention_ms: int = RETENTION_MS) -> DataFrame:
-    """Store in ``kept`` the records within the retention of the newest one.
+def compact(records: DataFrame, target: StoredTopic) -> None:
+    """Store each key's last record, with its own offset, in ``target``. Deleted keys are left out."""
+    target.fill(latest_per_key(records))
+
+
+def expire(records: DataFrame, target: StoredTopic, retention_ms: int = RETENTION_MS) -> DataFrame:
+    """Store in ``target`` the records within the retention of the newest one.
 
     Returns, for each partition, how many were removed and kept, and the range of the kept offsets.
     """
     newest = records.agg(F.unix_micros(F.max("timestamp"))).first()[0] or 0
-    kept.store(records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(newest - 1_000 * retention_ms))))
+    target.fill(records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(newest - 1_000 * retention_ms))))
     before = records.groupBy("partition").agg(F.count("*").alias("records"))
-    after = kept.read().groupBy("partition").agg(
+    after = target.read().groupBy("partition").agg(
         F.count("*").alias("kept"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
     )
     both = before.join(after, "partition", "left").fillna(0, "kept")
@@ -59,7 +67,7 @@ def migrate(
     schema, observation = subject.version(version), Observation()
     classified = classify(records, subject, version=version).observe(observation, F.count("reason").alias("damaged"))
     rewritten = F.when(F.col("sound"), framing.frame(schema.id, to_avro("record", schema.record)))
-    target.store(classified.where(F.col("reason").isNull()).withColumn("value", rewritten))
+    target.fill(classified.where(F.col("reason").isNull()).withColumn("value", rewritten))
     quarantine.declare(QUARANTINE_SCHEMA)
     if observation.get["damaged"]:
         quarantine.append(damaged_records(classify(records, subject, fields=[])).hint("rebalance"))
@@ -86,5 +94,5 @@ def rekey(records: DataFrame, subject: Subject, field: str, target: StoredTopic)
     groups = OrderedGroups.of(keyed, ["partition"], ["record_us", "source_partition", "source_offset"], size=size)
     numbered = groups.scan(number=row_number()).rows
     placed = numbered.withColumns({"offset": F.col("number") - 1, "timestamp": F.timestamp_micros("record_us")})
-    target.store(placed)
+    target.fill(placed)
     return placed.drop("number", "record_us")

@@ -21,7 +21,7 @@ _BOTH_TOPICS = """(SELECT 'event_topic' AS source, * FROM event_topic
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the profile topic into a new topic, and return that."""
     compacted = Workspace(spark).topic(PROFILE_TOPIC)
-    compacted.store(topic_rewrites.latest_per_key(Dataset(spark, folder).profile_topic().read()))
+    topic_rewrites.compact(Dataset(spark, folder).profile_topic().read(), compacted)
     return compacted.read().select("partition", _in_hex("key"), "offset", _in_hex("value"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, W
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
-from footfall.sources.commits import append_files
+from footfall.sources.commits import VISIBLE, append_files
 from footfall.sources.paths import SharedPath
 from footfall.sources.positions import Positions, end_positions, is_unread
 
@@ -26,6 +26,10 @@ _RECORDS_PER_CORE = 2_000_000
 Start = Literal["earliest", "latest"] | Positions
 
 
+class TopicNotEmpty(ValueError):
+    """A job that writes a whole topic was pointed at one that already has records."""
+
+
 class Topic(Protocol):
     """What the jobs need of a topic."""
 
@@ -104,6 +108,12 @@ class StoredTopic:
         """Append records that keep their own partition, offset and record time."""
         append_files(self._writer(records), self.path)
 
+    def fill(self, records: DataFrame) -> None:
+        """Store the whole content of a new topic. A rerun is refused, since it would repeat every offset."""
+        if self.path.is_file() or self.path.first(VISIBLE):
+            raise TopicNotEmpty(f"{self.location} already holds records; name a new folder")
+        self.store(records)
+
     def backlog(self, source: SourceProgress, consumed: int) -> int:
         return self.read().count() - consumed
 

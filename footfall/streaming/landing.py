@@ -65,6 +65,7 @@ def start_preview(
     subject: Subject,
     *,
     start: Start = "latest",
+    limit: int | None = None,
     console: TextIO | None = None,
     transcript: Table | None = None,
     trigger: Trigger = EVERY_10_SECONDS,
@@ -72,7 +73,8 @@ def start_preview(
     """Print each arriving record in full as a line of JSON, read leniently. No position is remembered.
 
     Spark's console sink would hold a whole batch in memory to show twenty rows of it. This shows
-    every row, and fetches one task's rows at a time. ``transcript`` keeps what was shown.
+    every row, and fetches one task's rows at a time. On a topic too busy to read along, ``limit``
+    prints only so many rows of each batch. ``transcript`` keeps every row, written by the executors.
     """
     schema, progress = subject.version(), scratch_folder(topic.spark)
     if transcript:
@@ -82,8 +84,9 @@ def start_preview(
         if transcript:
             batch.append(transcript, batch.cache(batch.rows))
         lines = batch.rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        shown = lines.toLocalIterator(prefetchPartitions=True) if limit is None else lines.take(limit)
         out = console or sys.stdout
-        out.writelines(f"{line}\n" for (line,) in lines.toLocalIterator(prefetchPartitions=True))
+        out.writelines(f"{line}\n" for (line,) in shown)
         out.flush()
 
     return for_each_batch(_lenient_rows(topic.stream(start), schema), show, progress, trigger)

@@ -3,7 +3,8 @@ import pytest
 from footfall.cli import JOBS, PLANS, main
 from footfall.plans.ingestion import CLICKS_BY_COMPANY_SQL
 from footfall.plans.live import USER_TOTALS_SQL
-from tests.compare import assert_matches_sql
+from footfall.plans.sql_parts import WITH_EVENTS
+from tests.compare import assert_matches_sql, rows_of
 from tests.statements import STATEMENTS
 
 
@@ -46,3 +47,35 @@ def test_a_live_table_is_found_again_and_keeps_to_its_checkpoint(spark, awkward,
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/answer"), USER_TOTALS_SQL, awkward)
     with pytest.raises(SystemExit, match="written with a checkpoint other than"):
         main(["user-totals", *source, *table, "--checkpoint", f"{tmp_path}/other", "--once"])
+
+
+def test_a_topic_is_migrated_expired_rekeyed_and_compacted_but_never_into_a_used_folder(spark, site, tmp_path):
+    registry = ["--registry", f"{site}/schema_registry.parquet"]
+    steps = {
+        "migrate-topic": [*registry, "--quarantine", f"upkeep.damaged={tmp_path}/damaged"],
+        "expire-topic": ["--retention-ms", str(10**12)],
+        "rekey-topic": [*registry, "--field", "user", "--target-partitions", "5"],
+        "compact-topic": [],
+    }
+    source = f"{site}/event_topic.parquet"
+    for name, options in steps.items():
+        command = [name, "--topic", f"web-events={source}", "--target", f"web-events={tmp_path}/{name}", *options]
+        main(command)
+        with pytest.raises(SystemExit, match="already holds records"):
+            main(command)
+        source = f"{tmp_path}/{name}"
+    users = spark.read.parquet(source).selectExpr("string(key) AS user")
+    assert_matches_sql(users, f'{WITH_EVENTS} SELECT DISTINCT "user" FROM sound', site)
+
+
+def test_a_landing_reports_its_progress_and_its_table_can_be_retyped(spark, site, tmp_path):
+    source = ["--topic", f"web-events={site}/event_topic.parquet", "--registry", f"{site}/schema_registry.parquet"]
+    tables = ["--table", f"raw.events={tmp_path}/events", "--report", f"raw.progress={tmp_path}/progress"]
+    run = ["--checkpoint", f"{tmp_path}/checkpoint", "--start", "earliest", "--once"]
+    main(["land-raw", *source, *tables, *run, "--property", "team=web"])
+    outputs = ["--typed", f"raw.typed={tmp_path}/typed", "--rejected", f"raw.rejected={tmp_path}/rejected"]
+    main(["retype", "--landed", f"{tmp_path}/events", *outputs])
+    records = spark.read.parquet(f"{site}/event_topic.parquet").count()
+    assert rows_of(spark.table("raw.progress").select("records", "backlog_records")) == [(records, 0)]
+    assert spark.table("raw.typed").count() + spark.table("raw.rejected").count() == records
+    assert ("team", "web") in rows_of(spark.sql("SHOW TBLPROPERTIES raw.events"))

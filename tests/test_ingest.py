@@ -301,6 +301,13 @@ def test_the_preview_shows_new_records_in_full_and_remembers_nothing(topic):
     assert [(row["event_id"], row["page"]) for row in shown] == [("b", page), ("d", page)]
 
 
+def test_a_limited_preview_still_keeps_every_row(topic, table):
+    console = io.StringIO()
+    send(topic, "abc")
+    catch_up(start_preview, topic, EVENTS, start="earliest", limit=2, console=console, transcript=table)
+    assert len(console.getvalue().splitlines()) == 2 and ids(table) == "abc"
+
+
 def test_continuous_sql_can_close_windows_by_the_watermark(work, topic, table):
     query = """SELECT unix_millis(window.start) AS ms, count(*) AS n
                FROM event_stream GROUP BY window(event_time, '1 minute')"""
