@@ -1,4 +1,9 @@
-"""What visitors do: sessions, journeys through the pages, conversion, and shared devices."""
+"""What visitors do: sessions, journeys through the pages, conversion, and shared devices.
+
+These reports follow each user through time, so they leave out events without a user or with a time
+outside the calendar, and count the copies of an event once. Events at the same time go by their id.
+A session is a user's events without a pause of over thirty minutes; a visit is the same for page views.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +20,11 @@ _WITH_SITE_SESSIONS = f"""WITH numbered AS (
 
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's sessions, cut at thirty minutes of inactivity."""
+    """Each user's sessions, cut at thirty minutes of inactivity.
+
+    Neither midnight nor a move to another company ends a session; it belongs to the company of its first
+    event. ``pages`` counts distinct pages.
+    """
     return sessions.user_sessions(Dataset(spark, folder).site_events())
 
 
@@ -53,7 +62,10 @@ FROM moments GROUP BY ALL"""
 
 
 def rapid_click_bursts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bursts of three or more clicks on one page, each within a second of the last."""
+    """Bursts of three or more clicks on one page, each within a second of the last.
+
+    They point to frustration or a broken control. The user's other events in between do not end a burst.
+    """
     return sessions.click_bursts(Dataset(spark, folder).site_events())
 
 
@@ -68,7 +80,10 @@ GROUP BY "user", page, run HAVING clicks >= 3"""
 
 
 def entry_exit_bounce_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """On which pages visits begin and end, and where visitors leave at once."""
+    """On which pages visits begin and end, and where visitors leave at once.
+
+    A bounce is a visit of a single view. ``bounce_rate`` is null for a page on which no visit began.
+    """
     return journeys.entry_exit_pages(Dataset(spark, folder).site_events())
 
 
@@ -79,7 +94,11 @@ FROM views GROUP BY page"""
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """The flow from page to page, with the chance of each next page."""
+    """The flow from page to page, with the chance of each next page.
+
+    A move is two views in a row within a visit, unless the second only reloads the page. The chances of
+    leaving a page for each other page add up to 1.
+    """
     return journeys.page_transitions(Dataset(spark, folder).site_events())
 
 
@@ -90,7 +109,11 @@ FROM moves GROUP BY from_page, to_page"""
 
 
 def top_page_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The hundred most travelled paths of three pages."""
+    """The hundred most travelled paths of three pages.
+
+    Reloads are collapsed first, and paths may overlap. ``visits`` counts a visit once however often it took
+    the path.
+    """
     return journeys.top_paths(Dataset(spark, folder).site_events())
 
 
@@ -105,7 +128,11 @@ WHERE page_3 IS NOT NULL GROUP BY page_1, page_2, page_3 QUALIFY position <= 100
 
 
 def page_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
-    """How long visitors stay on each page."""
+    """How long visitors stay on each page.
+
+    A stay lasts until the visit's next view, so the last view of a visit has none. The median and the 90th
+    percentile are exact, and are stays that occurred.
+    """
     return journeys.dwell_times(Dataset(spark, folder).site_events())
 
 
@@ -116,7 +143,11 @@ FROM views WHERE dwell IS NOT NULL GROUP BY page"""
 
 
 def frequent_page_sets(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs and triples of pages that one in two hundred visits contains."""
+    """The pairs and triples of pages that one in two hundred visits contains.
+
+    Order and repeats within a visit do not matter, and a set needs at least two visits. Its pages are listed
+    in sorted order; ``page_3`` is null for a pair.
+    """
     return page_sets.frequent_page_sets(Dataset(spark, folder).site_events())
 
 
@@ -133,12 +164,20 @@ GROUP BY page_1, page_2, page_3, total HAVING visits >= 2 AND 200 * visits >= to
 
 
 def page_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages' importance in the flow of visitors."""
+    """The pages' importance in the flow of visitors.
+
+    This is PageRank with a damping of 0.85, where links are the moves that visitors made, weighted by their
+    number. The scores of all viewed pages add up to 1.
+    """
     return networks.page_rank(Dataset(spark, folder).site_events())
 
 
 def click_depth(spark: SparkSession, folder: str) -> DataFrame:
-    """How many steps each page lies from the home page, along routes that visitors really take."""
+    """How many steps each page lies from the home page, along routes that visitors really take.
+
+    Moves of different visitors may be chained. The depth is null for a page that no chain reaches, which
+    visitors find only from outside.
+    """
     return networks.click_depth(Dataset(spark, folder).site_events())
 
 
@@ -154,7 +193,11 @@ LEFT JOIN (SELECT unnest(pages) AS page, depth FROM levels) USING (page)"""
 
 
 def action_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """For each company, the users who view, then click, then purchase within an hour."""
+    """For each company, the users who view, then click, then purchase within an hour.
+
+    The hour runs from the view, and any of a user's views may start it. Each step must be strictly later than
+    the one before, on any page of the same company.
+    """
     return conversion.action_funnel(Dataset(spark, folder).site_events())
 
 
@@ -170,7 +213,11 @@ WHERE v.action = 'view' AND v.company IS NOT NULL GROUP BY v.company"""
 
 
 def purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Each purchase with the item page that its user last clicked on in the day before."""
+    """Each purchase with the item page that its user last clicked on in the day before.
+
+    The click must be at the same company and strictly earlier. A purchase without such a click keeps its row,
+    with nulls, and one click can earn several purchases.
+    """
     return conversion.purchase_attribution(Dataset(spark, folder).site_events())
 
 
@@ -232,7 +279,11 @@ FROM outcomes GROUP BY company, day"""
 
 
 def link_users_by_device(spark: SparkSession, folder: str) -> DataFrame:
-    """The users of the profile topic, grouped into identities by the devices that they have shared."""
+    """The users of the profile topic, grouped into identities by the devices that they have shared.
+
+    Every version of a profile counts, and links chain: two users who each shared a device with a third are
+    one identity. It is named after its first user in sort order.
+    """
     data = Dataset(spark, folder)
     profiles = decode(data.profile_topic().read(), data.profile_subject(), fields=["user", "devices"], on_damage="skip")
     return networks.identities(profiles)

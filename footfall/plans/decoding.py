@@ -10,7 +10,11 @@ from footfall.sources.dataset import Dataset
 
 
 def unframe_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each value of the event topic as its magic byte, schema id and body."""
+    """Each value of the event topic as its magic byte, schema id and body.
+
+    Nothing is checked, which suits a first look at a topic that will not decode. All three are null for a
+    tombstone and for a value too short to have a header.
+    """
     parts = unframe(Dataset(spark, folder).event_topic().read())
     return parts.select("partition", "offset", "magic", "schema_id", F.hex("body").alias("body_hex"))
 
@@ -22,7 +26,11 @@ FROM (SELECT "partition", "offset", if(octet_length(value) >= 5, value, NULL) AS
 
 
 def decode_mixed_versions(spark: SparkSession, folder: str, version: int = 5, name: str = "web_events") -> DataFrame:
-    """The sound values of the event topic in one reader version, also reachable from SQL as ``name``."""
+    """The sound values of the event topic in one reader version, also reachable from SQL as ``name``.
+
+    Each is read with the schema that wrote it and matched to the reader by field name, so field order does
+    not matter. A field that the writer lacks takes the reader's default.
+    """
     data = Dataset(spark, folder)
     subject = data.event_subject()
     sound = classify(data.event_topic().read(), subject, version=version).where("sound")
@@ -37,7 +45,11 @@ FROM sound"""
 
 
 def decode_nested_records(spark: SparkSession, folder: str, version: int = 2) -> DataFrame:
-    """The sound values of the profile topic, with their map, record and bytes laid out flat."""
+    """The sound values of the profile topic, with their map, record and bytes laid out flat.
+
+    Older versions are widened to the reader's number types and completed with its defaults. Settings are
+    listed as key=value in key order, and devices keep their order and repeats.
+    """
     data = Dataset(spark, folder)
     profiles = decode(data.profile_topic().read(), data.profile_subject(), version=version, on_damage="skip")
     entries = F.sort_array(F.map_entries("settings"))
@@ -68,13 +80,21 @@ FROM (
 
 
 def decode_any_schema_as_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lenient consumer on the profile topic: every field of the latest version as a string."""
+    """The lenient consumer on the profile topic: every field of the latest version as a string.
+
+    Values are spelled as Python prints them, nested ones included, so a new subject can be landed before
+    anyone has designed its table. A record that cannot be read keeps its row, with null fields.
+    """
     data = Dataset(spark, folder)
     return decode_as_text(data.profile_topic().read(), data.profile_subject().version(), keep=["partition", "offset"])
 
 
 def lenient_decode_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """For each schema id of the event topic, the records that the lenient consumer loses or misreads."""
+    """For each schema id of the event topic, the records that the lenient consumer loses or misreads.
+
+    Every value with a header is read both properly and leniently, and counted under one of five outcomes.
+    Many that are ``misread`` or ``lost`` mean that the topic should be migrated or read typed.
+    """
     data = Dataset(spark, folder)
     return schema_audits.lenient_audit(data.event_topic().read(), data.event_subject())
 
@@ -93,7 +113,11 @@ GROUP BY schema_id"""
 
 
 def schema_version_adoption(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily share of each schema id in the event topic, to see when an old version can be retired."""
+    """The daily share of each schema id in the event topic, to see when an old version can be retired.
+
+    Days are those of the record time. Only headers are read; an id that the subject does not know has a null
+    ``version``.
+    """
     data = Dataset(spark, folder)
     return schema_audits.version_adoption(data.event_topic().read(), data.event_subject())
 

@@ -33,7 +33,11 @@ FROM event_stream e WHERE action = 'purchase'"""
 
 
 def publish_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the site's events to a new topic, keeping the refused ones in a table, and read the topic back."""
+    """Publish the site's events to a new topic, keeping the refused ones in a table, and read the topic back.
+
+    Each event is keyed by its id and placed by the key's CRC-32, as senders place it. An event without a
+    user, action or company does not fit the schema and is refused. Repeated events are sent again.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     topic = work.topic(EVENT_TOPIC)
     publish(data.site_events(), data.event_subject().version(SENDER_VERSION), topic, refused=work.table("refused"))
@@ -50,7 +54,11 @@ WHERE "user" IS NOT NULL AND action IS NOT NULL AND company IS NOT NULL"""
 
 
 def ingest_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic's clicks into a new table, setting damaged records aside, and return the table."""
+    """Stream the topic's clicks into a new table, setting damaged records aside, and return the table.
+
+    This is the main job. Every sound value whose action is exactly "click" lands once, however late it is, so
+    an event that was sent twice has two rows. ``event_ms`` is null for a time outside the calendar.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     clicks, quarantine = work.table("clicks"), work.table("quarantine")
     topic, subject = data.event_topic(), data.event_subject()
@@ -63,7 +71,11 @@ SELECT event_id, "user", action, event_ms, company FROM sound WHERE action = 'cl
 
 
 def clicks_by_company_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole chain: publish the site's events, ingest the clicks from that topic, and count them by company."""
+    """The whole chain: publish the site's events, ingest the clicks from that topic, and count them by company.
+
+    The counts equal those taken straight from the publishable events, which makes this the smoke test of a
+    new deployment: encoding, topic, checkpoint, table and query must all work for it to hold.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     subject, topic, clicks = data.event_subject(), work.topic(EVENT_TOPIC), work.table("clicks")
     publish(data.site_events(), subject.version(SENDER_VERSION), topic)
@@ -77,7 +89,11 @@ WHERE action = 'click' AND "user" IS NOT NULL AND company IS NOT NULL GROUP BY c
 
 
 def stream_sql_insert(spark: SparkSession, folder: str, query: str = PURCHASE_FEED) -> DataFrame:
-    """Stream what a SQL query selects from the typed events into a new table: by default, the purchases."""
+    """Stream what a SQL query selects from the typed events into a new table: by default, the purchases.
+
+    The query reads the view ``event_stream``, which has the latest version's fields, ``event_time`` and the
+    record's partition, offset and ``record_ms``. Tombstones and damaged values are skipped.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     topic, subject, table = data.event_topic(), data.event_subject(), work.table("selected")
     catch_up(start_sql_insert, topic, subject, table, work.checkpoint, query=query, on_damage="skip")
@@ -90,7 +106,11 @@ FROM sound WHERE action = 'purchase'"""
 
 
 def land_raw_events(spark: SparkSession, folder: str, group: str = "raw-lander") -> DataFrame:
-    """Land every record that came after ``group`` joined the topic as strings, and return the table."""
+    """Land every record that came after ``group`` joined the topic as strings, and return the table.
+
+    This is the consumer that nothing stops. It reads every value as the latest version, whatever its header
+    says, so an older layout may land misread. A tombstone or an unreadable value lands as nulls.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     landed, joined = work.table("landed_events"), data.event_positions(group)
     catch_up(start_raw_landing, data.event_topic(), data.event_subject(), landed, work.checkpoint, start=joined)
@@ -104,7 +124,11 @@ LANDED_RAW_EVENTS_SQL = f"{_LENIENT_ROWS} WHERE {unread_by('raw-lander', 'lenien
 
 
 def preview_events(spark: SparkSession, folder: str, group: str = "console") -> DataFrame:
-    """Print every record that came after ``group`` joined the topic, and return what was shown."""
+    """Print every record that came after ``group`` joined the topic, and return what was shown.
+
+    Values are read as the raw landing reads them and are never shortened, so a developer sees exactly what
+    would land. No position is saved.
+    """
     data, shown = Dataset(spark, folder), Workspace(spark).table("shown")
     joined = data.event_positions(group)
     catch_up(start_preview, data.event_topic(), data.event_subject(), start=joined, transcript=shown)
@@ -115,7 +139,11 @@ PREVIEWED_EVENTS_SQL = f"{_LENIENT_ROWS} WHERE {unread_by('console', 'lenient')}
 
 
 def quarantine_damaged_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic into an event table and a quarantine, and return the quarantine."""
+    """Stream the topic into an event table and a quarantine, and return the quarantine.
+
+    Each damaged value is kept intact with the first check that it failed: too_short, bad_magic,
+    unknown_schema or bad_body. A tombstone is no damage and goes to neither table.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     events, quarantine = work.table("events"), work.table("quarantine")
     catch_up(start_validation, data.event_topic(), data.event_subject(), events, work.checkpoint, quarantine=quarantine)
@@ -134,7 +162,11 @@ FROM records WHERE value IS NOT NULL AND NOT is_sound"""
 
 
 def halt_on_damaged_record(spark: SparkSession, folder: str) -> DataFrame:
-    """Try the strict ingest, which stops at damage, and tell how far each partition can be read."""
+    """Try the strict ingest, which stops at damage, and tell how far each partition can be read.
+
+    ``stop_offset`` is the partition's first damaged value, or null. ``readable`` counts the sound values
+    before it and ``blocked`` all records from it on, which is what waits until somebody steps in.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     topic, subject = data.event_topic(), data.event_subject()
     try:
@@ -159,7 +191,11 @@ GROUP BY ALL"""
 def consume_batch_from_offsets(
     spark: SparkSession, folder: str, group: str = "batch-export", runs: int = 2
 ) -> DataFrame:
-    """Make ``runs`` scheduled runs of a batch consumer, and return what they appended beside the saved positions."""
+    """Make ``runs`` scheduled runs of a batch consumer, and return what they appended beside the saved positions.
+
+    A run appends the sound values past the group's positions and moves these to the topic's end, so every run
+    after the first finds nothing. The positions are saved in a copy of the dataset's.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     topic, subject = data.event_topic(), data.event_subject()
     events, offsets = work.table("events"), work.table("consumer_offsets").create_from(data.read("consumer_offsets"))

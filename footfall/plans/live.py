@@ -1,4 +1,8 @@
-"""The jobs that keep live tables, each run from the start of its topic until it has caught up."""
+"""The jobs that keep live tables, each run from the start of its topic until it has caught up.
+
+Each ends with the same table however the topic is cut into batches, and whenever the job is stopped
+and restarted. The jobs on the event topic skip tombstones and damaged values.
+"""
 
 from collections.abc import Callable
 
@@ -22,7 +26,10 @@ _COUNTS = "count(*) AS events, count(*) FILTER (action = 'click') AS clicks"
 
 
 def stream_window_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Events and clicks for each company and five minutes, revised as late events come."""
+    """Events and clicks for each company and five minutes, revised as late events come.
+
+    Windows are of event time and never close, so the table always equals a count over all that has arrived.
+    """
     return _table_kept_by(aggregates.start_window_counts, spark, folder)
 
 
@@ -31,7 +38,11 @@ SELECT {floored("event_ms", 300_000)} AS window_ms, company, {_COUNTS} FROM soun
 
 
 def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each minute's events and clicks, as they stood when the five-second watermark passed it."""
+    """Each minute's events and clicks, as they stood when the five-second watermark passed it.
+
+    A row is written once and never revised, which suits a consumer that cannot take corrections. The price is
+    that later events of that minute are dropped, and the last minutes stay open.
+    """
     return _table_kept_by(start_closed_windows, spark, folder)
 
 
@@ -45,7 +56,11 @@ WHERE watermark < window_ms + 60000 AND window_ms + 60000 <= last_watermark GROU
 
 
 def stream_route_late_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event as on time, late or wrongly dated: the main table and the side table together."""
+    """Every event as on time, late or wrongly dated: the main table and the side table together.
+
+    An event is wrongly dated if it lies before 1970 or over a minute after its sending. Otherwise it is late
+    if it trails the greatest time before it in its partition by more than five seconds.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     main, side = work.table("on_time"), work.table("set_aside")
     catch_up(start_late_routing, data.event_topic(), data.event_subject(), main, work.checkpoint, side_table=side)
@@ -62,7 +77,11 @@ FROM (
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The first record of each event."""
+    """The first record of each event.
+
+    First means by offset, then partition. An id is remembered for good, so a later record with it is dropped
+    however late it comes, and even if its fields differ.
+    """
     return _table_kept_by(start_deduplication, spark, folder)
 
 
@@ -72,7 +91,11 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY "offset", "partition")
 
 
 def stream_sliding_top_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The five most clicked pages of the hour, for every quarter of an hour."""
+    """The five most clicked pages of the hour, for every quarter of an hour.
+
+    Windows are of event time, and a late click revises the four that it falls in. Ties go to the page that
+    sorts first.
+    """
     return _table_kept_by(aggregates.start_top_pages, spark, folder)
 
 
@@ -85,7 +108,11 @@ GROUP BY window_ms, page QUALIFY position <= 5"""
 
 
 def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's sessions, extended and joined as late events come."""
+    """Each user's sessions, extended and joined as late events come.
+
+    A session ends at a pause of over thirty minutes. Open sessions are included, and an event that was sent
+    twice counts twice.
+    """
     return _table_kept_by(aggregates.start_sessions, spark, folder)
 
 
@@ -100,7 +127,11 @@ GROUP BY "user", session"""
 
 
 def stream_user_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's totals and most recent action."""
+    """Each user's totals and most recent action.
+
+    Most recent means by the event's own time, taken as a plain number, and then by partition and offset, so
+    the order of arrival does not matter.
+    """
     return _table_kept_by(aggregates.start_user_totals, spark, folder)
 
 
@@ -120,7 +151,11 @@ def stream_weekly_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The profile topic mirrored as a table of current rows."""
+    """The profile topic mirrored as a table of current rows.
+
+    A user's last change by record time decides, and a tombstone removes the row. A change that arrives after
+    a newer one has no effect. Damaged values go to a quarantine.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     topic, subject, fields = data.profile_topic(), data.profile_subject(), ["tier", "opted_in", "logins"]
     table, quarantine = work.table("profiles"), work.table("quarantine")
@@ -133,7 +168,10 @@ SELECT "user", tier, opted_in, logins, record_ms AS updated_ms FROM changes WHER
 
 
 def stream_enrich_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every click with its user's current tier and consent."""
+    """Every click with its user's current tier and consent.
+
+    Both are null for a user without a profile, or with a deleted one. No click is dropped or repeated.
+    """
     data, work, fields = Dataset(spark, folder), Workspace(spark), ["tier", "opted_in"]
     clicks, profiles = work.table("clicks"), work.table("profiles")
     profiles.create_from(current_profiles(data.profile_topic().read(), data.profile_subject(), fields))
@@ -148,7 +186,11 @@ FROM sound LEFT JOIN (FROM changes WHERE is_last) USING ("user") WHERE action =
 
 
 def stream_view_click_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page view with each click that followed within a minute, or with none."""
+    """Every page view with each click that followed within a minute, or with none.
+
+    The click must be the same user's on the same page. Either may arrive first and however late; a view shows
+    with nulls only for as long as it has no click.
+    """
     return _table_kept_by(start_view_click_matching, spark, folder)
 
 
@@ -160,7 +202,11 @@ WHERE v.action = 'view' AND v.page IS NOT NULL AND v.event_ms IS NOT NULL"""
 
 
 def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """The times at which a company's site sent nothing for over an hour."""
+    """The times at which a company's site sent nothing for over an hour.
+
+    Silence is measured in record time, which clients' clocks cannot falsify. ``to_ms`` is null for a company
+    that is still silent when the topic ends.
+    """
     return _table_kept_by(start_silence_alerts, spark, folder)
 
 

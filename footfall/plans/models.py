@@ -10,30 +10,54 @@ CUTOFF = "2025-03-24"
 
 
 def segment_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The users in four segments, by how much and how they act."""
+    """The users in four segments, by how much and how they act.
+
+    This is k-means on the logarithm of a user's events and their shares of clicks and of scrolls, each
+    standardised. Segments are numbered from the least active.
+    """
     return segments.segment_users(Dataset(spark, folder).site_events())
 
 
 def predict_user_return(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
-    """The chance that each recently active user comes back in the next week."""
+    """The chance that each recently active user comes back in the next week.
+
+    Recently means in the two weeks before the cut-off. A logistic regression weighs how lately, how long, on
+    how many days and how much they came. ``returned`` is what happened.
+    """
     return user_return.predict_return(Dataset(spark, folder).site_events(), epoch_ms(cutoff))
 
 
 def predict_next_click(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
-    """The chance, at each event, that the user's next event is a click."""
+    """The chance, at each event, that the user's next event is a click.
+
+    The click must come within thirty minutes. Events from the cut-off on are scored from themselves and the
+    event before, never from a later one. ``next_click`` is what happened.
+    """
     return next_click.predict_next_click(Dataset(spark, folder).site_events(), epoch_ms(cutoff))
 
 
 def recommend_pages(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Ten item pages for each user that they have not seen yet."""
+    """Ten item pages for each user that they have not seen yet.
+
+    They are the favourites of the users who viewed the same items, best first. Only views before the cut-off
+    are used.
+    """
     return recommendations.recommend_pages(Dataset(spark, folder).site_events(), epoch_ms(cutoff))
 
 
 def forecast_hourly_traffic(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Each company's expected events for every hour of the next week."""
+    """Each company's expected events for every hour of the next week.
+
+    The forecast rests on the three weeks before the cut-off: a company's level, times factors for the weekday
+    and the hour. ``actual`` is what came.
+    """
     return forecast.forecast_traffic(Dataset(spark, folder).site_events(), epoch_ms(cutoff))
 
 
 def detect_unusual_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every session with a score of how unusual it is and why, to find scrapers and click fraud."""
+    """Every session with a score of how unusual it is and why, to find scrapers and click fraud.
+
+    Sessions are compared by size, pace, rhythm, mix of actions and variety of pages. The hundredth that lies
+    farthest from the norm is marked ``unusual`` for review.
+    """
     return unusual_sessions.score_sessions(Dataset(spark, folder).site_events())

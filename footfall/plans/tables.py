@@ -31,18 +31,29 @@ FROM clicks GROUP BY company"""
 
 
 def landed_sql_metrics(spark: SparkSession, folder: str, text: str = LANDED_METRICS_SQL) -> DataFrame:
-    """Answer a dashboard's SQL over ``landed_events``: by default, events, users and pages by company and action."""
+    """Answer a dashboard's SQL over ``landed_events``: by default, events, users and pages by company and action.
+
+    The table is taken as it was landed: rows that could not be read form a group of nulls, and the default
+    question does not count the text "None" as a page.
+    """
     return run_sql(spark, text, {"landed_events": Dataset(spark, folder).table("landed_events")})
 
 
 def run_user_sql(spark: SparkSession, folder: str, text: str = CLICKS_BY_TABLE_SQL) -> DataFrame:
-    """Answer any SQL over ``landed_events`` and ``stored_clicks``: by default, each company's clicks in both."""
+    """Answer any SQL over ``landed_events`` and ``stored_clicks``: by default, each company's clicks in both.
+
+    The text is one query in Spark's SQL. It sees committed rows only, and cannot change a table.
+    """
     data = Dataset(spark, folder)
     return run_sql(spark, text, {name: data.table(name) for name in ("landed_events", "stored_clicks")})
 
 
 def views_by_page(spark: SparkSession, folder: str, dimension: str = "page", action: str = "click") -> DataFrame:
-    """Count the landed events of one action by one dimension."""
+    """Count the landed events of one action by one dimension.
+
+    By default this is the first question put to a landed table: clicks for each page. Repeated rows count,
+    and the rows without a page form one group.
+    """
     return count_views(Dataset(spark, folder).table("landed_events").read(), [dimension], action)
 
 
@@ -50,7 +61,11 @@ VIEWS_BY_PAGE_SQL = "SELECT page, count(*) AS views FROM landed_events WHERE act
 
 
 def retype_landed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the landed strings into a typed table and a table of rejected rows, and return the typed one."""
+    """Split the landed strings into a typed table and a table of rejected rows, and return the typed one.
+
+    A row needs an id, and a time that is a plain integer within the calendar. The text "None" becomes a null
+    page again. Each rejected row is kept with its reason.
+    """
     work = Workspace(spark)
     typed = work.table("events")
     landed.retype(Dataset(spark, folder).read("landed_events"), typed, work.table("rejected"))
@@ -66,7 +81,10 @@ WHERE event_id IS NOT NULL AND {IN_CALENDAR}"""
 
 
 def landed_column_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile each column of the landed table, to spot failed decodes, spelled-out nulls and stray spaces."""
+    """Profile each column of the landed table, to spot failed decodes, spelled-out nulls and stray spaces.
+
+    One row for each column. All counts are exact, and lengths are in code points.
+    """
     return landed.column_quality(Dataset(spark, folder).read("landed_events"))
 
 
@@ -82,7 +100,11 @@ FROM (SELECT "{name}" AS value FROM landed_events)"""
 
 
 def dedupe_stored_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the click table with one row for each event, and return it."""
+    """Write the click table with one row for each event, and return it.
+
+    Sender retries and double loads repeat an id. The row with the earliest time stays, ties going by its
+    other columns, and ``copies`` tells how many rows it stands for.
+    """
     cleaned = click_table.dedupe(Dataset(spark, folder).read("stored_clicks"))
     return in_epoch_ms(Workspace(spark).table("clicks").create_from(cleaned).read())
 
@@ -93,7 +115,11 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_ms NULLS LAST, "
 
 
 def merge_topic_into_clicks(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the topic's clicks, corrections and deletions to the click table, and return it."""
+    """Apply the topic's clicks, corrections and deletions to the click table, and return it.
+
+    An event's last click or tombstone by record time decides: a click replaces all rows with its id, and a
+    tombstone removes them. ``origin`` is inserted, updated or kept.
+    """
     data = Dataset(spark, folder)
     clicks = Workspace(spark).table("clicks").create_from(data.read("stored_clicks"))
     click_table.merge(clicks, data.event_topic().read(), data.event_subject())
@@ -112,7 +138,11 @@ FROM last_changes WHERE is_sound"""
 
 
 def reconcile_topic_and_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The hours in which the click table lacks clicks of the topic, or holds too many."""
+    """The hours in which the click table lacks clicks of the topic, or holds too many.
+
+    This audits the exactly-once promise. Whole rows are compared, copy for copy. Every hour of either side
+    has a row; one with ``missing`` or ``surplus`` rows calls for a backfill of its day.
+    """
     data = Dataset(spark, folder)
     return click_table.reconcile(data.read("stored_clicks"), data.event_topic().read(), data.event_subject())
 
@@ -133,7 +163,11 @@ FROM sides GROUP BY hour_ms"""
 def backfill_click_days(
     spark: SparkSession, folder: str, days: Sequence[str] = ("2025-03-21", "2025-03-22")
 ) -> DataFrame:
-    """Store the click table by day, repair the given days from the topic, and return the table."""
+    """Store the click table by day, repair the given days from the topic, and return the table.
+
+    Those days then hold exactly the topic's clicks that are dated on them, however late they were sent. The
+    files of all other days are not touched, and a rerun changes nothing.
+    """
     data, clicks = Dataset(spark, folder), Workspace(spark).table("clicks")
     click_table.store_by_day(clicks, data.read("stored_clicks"))
     click_table.backfill(clicks, data.event_topic().read(), data.event_subject(), list(map(date.fromisoformat, days)))
@@ -148,7 +182,11 @@ WHERE action = 'click' AND day IN ('2025-03-21', '2025-03-22')"""
 
 
 def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete from the click table the rows of the users whose profile was deleted, and return what remains."""
+    """Delete from the click table the rows of the users whose profile was deleted, and return what remains.
+
+    A profile is deleted if its key's last record, by record time, is a tombstone. The files that held the
+    user's rows are replaced, so the rows are gone and not merely hidden.
+    """
     data = Dataset(spark, folder)
     clicks = Workspace(spark).table("clicks").create_from(data.read("stored_clicks"))
     click_table.erase(clicks, profiles.deleted_users(data.profile_topic().read()))
@@ -164,7 +202,11 @@ SELECT * FROM {_STORED} ANTI JOIN (
 
 
 def profile_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the history of each user's tier as a table of validity periods, and return it."""
+    """Write the history of each user's tier as a table of validity periods, and return it.
+
+    A period opens when a profile appears or changes tier, and closes at the next such change or at a
+    deletion. ``to_ms`` is null while it lasts. Damaged values change nothing.
+    """
     data = Dataset(spark, folder)
     history = profiles.tier_history(data.profile_topic().read(), data.profile_subject())
     return Workspace(spark).table("tier_history").create_from(history).read()
@@ -181,7 +223,11 @@ FROM (
 
 
 def clicks_by_tier_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the stored clicks by company and by the tier that the user had at the moment of the click."""
+    """Count the stored clicks by company and by the tier that the user had at the moment of the click.
+
+    Using today's tier would credit an upgrade with the clicks before it. The tier is null where the user had
+    no profile at that moment, or the click has no time.
+    """
     data = Dataset(spark, folder)
     return profiles.clicks_by_tier(data.read("stored_clicks"), data.profile_topic().read(), data.profile_subject())
 

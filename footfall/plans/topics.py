@@ -19,7 +19,11 @@ _BOTH_TOPICS = """(SELECT 'event_topic' AS source, * FROM event_topic
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact the profile topic into a new topic, and return that."""
+    """Compact the profile topic into a new topic, and return that.
+
+    In each partition a key keeps only its highest offset, and vanishes if that is a tombstone. Records
+    without a key are dropped. Values are not decoded, so a damaged one can be the survivor.
+    """
     compacted = Workspace(spark).topic(PROFILE_TOPIC)
     topic_rewrites.compact(Dataset(spark, folder).profile_topic().read(), compacted)
     return compacted.read().select("partition", _in_hex("key"), "offset", _in_hex("value"))
@@ -31,7 +35,11 @@ QUALIFY "offset" = max("offset") OVER (PARTITION BY "partition", key) AND value
 
 
 def expire_old_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a copy of the event topic without the records past its retention, and report on each partition."""
+    """Store a copy of the event topic without the records past its retention, and report on each partition.
+
+    The retention is a week of record time back from the newest record, not from the wall clock, so a rerun
+    removes nothing more.
+    """
     return topic_rewrites.expire(Dataset(spark, folder).event_topic().read(), Workspace(spark).topic(EVENT_TOPIC))
 
 
@@ -43,7 +51,11 @@ GROUP BY ALL"""
 
 
 def migrate_topic_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy the event topic with every value in the latest version, and return the new topic."""
+    """Copy the event topic with every value in the latest version, and return the new topic.
+
+    Afterwards even a lenient consumer reads every record rightly. Keys, offsets and tombstones are kept, so
+    saved positions stay valid. Damaged values go to a quarantine.
+    """
     data, work = Dataset(spark, folder), Workspace(spark)
     migrated = work.topic(EVENT_TOPIC)
     topic_rewrites.migrate(data.event_topic().read(), data.event_subject(), migrated, work.table("quarantine"))
@@ -59,7 +71,11 @@ FROM records WHERE is_sound OR value IS NULL"""
 
 
 def rekey_topic_by_user(spark: SparkSession, folder: str, partitions: int = 12) -> DataFrame:
-    """Republish the event topic keyed by user, and return where each record went."""
+    """Republish the event topic keyed by user, and return where each record went.
+
+    A consumer of the new topic meets all of a user's events in one partition, in order of record time, at
+    offsets that count from 0. Only sound values move, with their bytes unchanged.
+    """
     data, rekeyed = Dataset(spark, folder), Workspace(spark).topic(f"{EVENT_TOPIC}-by-user", partitions)
     traced = topic_rewrites.rekey(data.event_topic().read(), data.event_subject(), "user", rekeyed)
     user = F.col("key").cast("string").alias("user")
@@ -73,7 +89,11 @@ FROM (SELECT *, ({crc32('hex("user")')} % 12)::INT AS home FROM sound) placed"""
 
 
 def replay_from_time(spark: SparkSession, folder: str, point: str = "2025-03-27T19:00:00") -> DataFrame:
-    """Rewind both topics to a point in time, and deliver everything from there on."""
+    """Rewind both topics to a point in time, and deliver everything from there on.
+
+    A partition restarts at its first offset that was sent at or after the point. Older records behind that
+    offset come too, just as they would to a consumer that is rewound after an incident.
+    """
     point_ms = epoch_ms(point)
     replayed = _of_both_topics(Dataset(spark, folder), lambda topic: topic_rewrites.replay_from(topic.read(), point_ms))
     record_ms = F.unix_millis("timestamp").alias("record_ms")
@@ -87,7 +107,11 @@ QUALIFY "offset" >= min("offset") FILTER (record_ms >= epoch_ms(TIMESTAMP '2025-
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each consumer group is behind in each partition, in records and in time."""
+    """How far each consumer group is behind in each partition, in records and in time.
+
+    Offsets have gaps, so unread records are counted, not subtracted. ``lag_ms`` runs from the oldest of them
+    to the partition's newest record. A group without a position has everything ahead of it.
+    """
     data = Dataset(spark, folder)
     records = data.event_topic().read().unionByName(data.profile_topic().read())
     return topic_audits.consumer_lag(records, data.read("consumer_offsets"))
@@ -108,7 +132,11 @@ GROUP BY ALL"""
 
 
 def partition_health(spark: SparkSession, folder: str) -> DataFrame:
-    """The size, deletions, misplaced keys and sender retries of each partition of both topics."""
+    """The size, deletions, misplaced keys and sender retries of each partition of both topics.
+
+    A key is misplaced if its CRC-32 points to another partition, which breaks the order of its records. A
+    record is resent if an earlier one in the partition has the same key and value.
+    """
     data = Dataset(spark, folder)
     return _of_both_topics(data, lambda topic: topic_audits.partition_health(topic.read(), topic.partitions))
 

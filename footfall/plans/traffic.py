@@ -1,4 +1,7 @@
-"""Dashboards on traffic and audience."""
+"""Dashboards on traffic and audience.
+
+Days and hours are UTC. A report by time leaves out the events whose time lies outside the calendar.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,11 @@ _USER_DAYS = f"""WITH days AS (
 
 
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Events, clicks and users for each company and hour."""
+    """Events, clicks and users for each company and hour.
+
+    Repeated rows count as events. Events without a company form a series of their own, and an hour without
+    events has no row.
+    """
     return traffic.hourly_traffic(Dataset(spark, folder).site_events())
 
 
@@ -28,7 +35,11 @@ FROM site_events WHERE {IN_CALENDAR} GROUP BY hour_ms, company"""
 
 
 def company_action_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """Write events and users by day, company and action, with all subtotals, as a summary table, and return it."""
+    """Write events and users by day, company and action, with all subtotals, as a summary table, and return it.
+
+    Distinct users do not add up, so a dashboard cannot derive subtotals itself. ``level`` has a bit for each
+    column that a row sums over: 4 for day, 2 for company and 1 for action.
+    """
     cube = traffic.action_cube(Dataset(spark, folder).site_events())
     return Workspace(spark).table("action_cube").create_from(cube).read()
 
@@ -41,7 +52,10 @@ GROUP BY CUBE (day, company, action) HAVING events > 0"""
 
 
 def top_pages_per_company(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company's ten most clicked pages."""
+    """Each company's ten most clicked pages.
+
+    Ties go to the page that sorts first. ``share`` is of all the company's clicks on any page.
+    """
     return traffic.top_pages(Dataset(spark, folder).site_events())
 
 
@@ -53,7 +67,11 @@ GROUP BY company, page QUALIFY position <= 10"""
 
 
 def trending_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's ten pages that gained the most clicks."""
+    """Each day's ten pages that gained the most clicks.
+
+    The gain is over the calendar day before, when a new page had 0. Pages that did not gain are left out, and
+    ties go to the page that sorts first.
+    """
     return traffic.trending_pages(Dataset(spark, folder).site_events())
 
 
@@ -71,7 +89,11 @@ WHERE gain > 0 QUALIFY position <= 10"""
 def traffic_anomaly_scores(
     spark: SparkSession, folder: str, first_day: str = "2025-03-10", last_day: str = "2025-03-30"
 ) -> DataFrame:
-    """Score each company's hours in a period against the same hour of the week before."""
+    """Score each company's hours in a period against the same hour of the week before.
+
+    The score is in standard deviations of that hour's seven preceding days. Hours without events are scored
+    too, since an outage is what a strongly negative score is there to show.
+    """
     return traffic.anomaly_scores(Dataset(spark, folder).site_events(), epoch_ms(first_day), epoch_ms(last_day) + DAY)
 
 
@@ -88,7 +110,11 @@ FROM cells LEFT JOIN counts USING (company, at_ms) GROUP BY company, hour_ms"""
 
 
 def heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
-    """The users, pages and companies with at least half a percent of the traffic."""
+    """The users, pages and companies with at least half a percent of the traffic.
+
+    These are the keys that skew joins and windows. Each column is judged by itself, on its non-null rows. The
+    counts are exact.
+    """
     found = traffic.heavy_hitters(Dataset(spark, folder).site_events(), ["user", "page", "company"])
     return found.withColumnRenamed("events", "events_estimate")
 
@@ -100,7 +126,11 @@ GROUP BY dimension, value QUALIFY 200 * count(*) >= sum(count(*)) OVER (PARTITIO
 
 
 def active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact daily, weekly and new active users."""
+    """Exact daily, weekly and new active users.
+
+    A day's week is that day and the six before it. ``stickiness`` is the share of the week's users who came
+    on the day. Any action makes a user active.
+    """
     return audience.active_users(Dataset(spark, folder).site_events())
 
 
@@ -111,7 +141,11 @@ FROM (SELECT DISTINCT day AS today FROM days) JOIN days ON today - days.day BETW
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each day's new users come back on each later day."""
+    """How many of each day's new users come back on each later day.
+
+    A user's cohort is the first day on which they did anything. A later day on which nobody of the cohort
+    came has no row.
+    """
     return audience.retention_cohorts(Dataset(spark, folder).site_events())
 
 
@@ -146,7 +180,11 @@ GROUP BY now.company, now.week"""
 
 
 def high_rate_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The users with sixty or more events in a minute, who are likely robots."""
+    """The users with sixty or more events in a minute, who are likely robots.
+
+    The minute slides: it is any sixty seconds, not a minute of the clock. Copies of an event count once, so a
+    retrying sender does not make a robot.
+    """
     return audience.high_rate_users(Dataset(spark, folder).site_events())
 
 
@@ -158,25 +196,40 @@ GROUP BY "user" HAVING peak_events >= 60"""
 
 
 def sample_users(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
-    """Write all events of a repeatable share of the users as a table, and return each chosen user's count."""
+    """Write all events of a repeatable share of the users as a table, and return each chosen user's count.
+
+    Sampling users instead of rows keeps journeys whole. The choice is a hash of the name, so the same users
+    are drawn from any table on any day.
+    """
     sample = audience.sample_users(Dataset(spark, folder).site_events(), fraction)
     stored = Workspace(spark).table("sampled_events").create_from(sample)
     return stored.read().groupBy("user").agg(F.count("*").alias("events"))
 
 
 def approx_users_by_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated distinct users of every page."""
+    """The estimated distinct users of every page.
+
+    ``events`` is exact. The estimate is typically within one percent, and repeated rows do not change it.
+    """
     return estimates.users_by_page(Dataset(spark, folder).site_events())
 
 
 def approx_weekly_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a sketch of each company's daily audience, and estimate daily and weekly users from the sketches."""
+    """Store a sketch of each company's daily audience, and estimate daily and weekly users from the sketches.
+
+    The week is the day and the six before it, and a user who returns in it counts once. Estimates are
+    typically within one percent.
+    """
     sketches = estimates.daily_audiences(Dataset(spark, folder).site_events())
     return estimates.weekly_reach(Workspace(spark).table("daily_audiences").create_from(sketches).read())
 
 
 def approx_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of the delay between an event and its sending, to tell whether the watermark is long enough."""
+    """Percentiles of the delay between an event and its sending, to tell whether the watermark is long enough.
+
+    One row for each company. Each percentile is a delay that occurred, at most a ten-thousandth of the events
+    away from its true rank. ``over_5s`` is exact.
+    """
     data = Dataset(spark, folder)
     events = decode(data.event_topic().read(), data.event_subject(), fields=["timestamp", "company"], on_damage="skip")
     return estimates.delivery_delay(events)
