@@ -123,7 +123,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         values = {parameter.name: _value(spark, options, parameter) for parameter in parameters}
         result = options.function(**{name: value for name, value in values.items() if value is not None})
-    except (CheckpointMismatch, ColumnTypeChanged, SchemaError, TopicNotEmpty) as error:
+    except (CheckpointMismatch, ColumnTypeChanged, FileNotFoundError, SchemaError, TopicNotEmpty) as error:
         raise SystemExit(f"footfall: {error}") from error
     if isinstance(result, StreamingQuery):
         topic = values.get("topic")

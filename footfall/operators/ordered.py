@@ -213,7 +213,8 @@ def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], poin
     """Add ``_slice``: null unless the key is hot, else how many cut points lie at or before the row.
 
     That is a binary search, unrolled so that it compiles with the scan around it. Each of its steps
-    holds just the points that it can probe, so the plan holds every point once.
+    holds just the points that it can probe, so the plan holds every point once. Filter by ``is_hot``,
+    never by ``_slice``: pushing such a filter down would write out the search, doubling it at each step.
     """
     place = F.struct(F.xxhash64(*keys).alias("_key"), *order)
     rows = rows.withColumns({"_place": place, "_slice": F.when(is_hot(keys, points), 0)})

@@ -14,7 +14,8 @@ from footfall.session import constant
 MIN_SLICE_ROWS = "spark.footfall.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 100_000
 
-MAX_SLICES = 8_192
+# Four slices for each core of a cluster with eight thousand.
+MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.sources.paths import SharedPath
 from footfall.sources.positions import OFFSETS_SCHEMA, Positions, group_positions
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
@@ -37,6 +38,8 @@ class Dataset:
 
     def table(self, name: str) -> Table:
         """One of the tables, entered in the catalog so that it can be addressed by name."""
+        if not SharedPath(self.spark, self.location(name)).exists():
+            raise FileNotFoundError(f"the dataset has no {self.location(name)}")
         return Workspace(self.spark).table(name, self.location(name)).declare(SCHEMAS[name])
 
     def site_events(self) -> DataFrame:

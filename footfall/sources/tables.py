@@ -161,11 +161,14 @@ class Table:
         else:
             rows.writeTo(self.name).append()
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Swap in new rows, which may be computed from the old. Readers see either, never a mix."""
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> SharedPath | None:
+        """Swap in new rows, which may be computed from the old. Readers see either, never a mix.
+
+        Returns the folder that was made for them, unless the provider keeps its own versions.
+        """
         if not self.plain_files:
             rows.writeTo(self.name).overwrite(F.lit(True))
-            return
+            return None
         old = self.folder()
         new, size, mark = _next_version(old), old.size(), (old / WRITER_MARK).read_text()
         self._writer(rows, old, partition_by).save(str(new))
@@ -176,6 +179,7 @@ class Table:
             (new / WRITER_MARK).write_text(mark)
         (new / _COMPLETE).write_text("")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(new)}")
+        return new
 
     def overwrite(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """INSERT OVERWRITE the given partitions, or the whole table, so that their old files are gone.

@@ -1,7 +1,7 @@
 """Topics of keyed records, held by Kafka or stored as Parquet with the columns of Kafka's source."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
@@ -50,9 +50,6 @@ class Topic(Protocol):
     def send(self, messages: DataFrame, receipt: SharedPath | None = None) -> None:
         """Append rows of key, value and partition; the topic gives them offsets and a record time."""
 
-    def backlog(self, source: SourceProgress, consumed: int) -> int:
-        """How many records await a stream that has read ``consumed`` of them from the start."""
-
 
 @dataclass(frozen=True)
 class StoredTopic:
@@ -114,8 +111,10 @@ class StoredTopic:
             raise TopicNotEmpty(f"{self.location} already holds records; name a new folder")
         self.store(records)
 
-    def backlog(self, source: SourceProgress, consumed: int) -> int:
-        return self.read().count() - consumed
+    def records_since(self, modified_ms: int, but_files: Collection[str]) -> int:
+        """How many records lie in the files modified from that time on, but for some. No older file is opened."""
+        is_recent = F.unix_millis("_metadata.file_modification_time") >= modified_ms
+        return self.read().where(is_recent & ~F.col("_metadata.file_name").isin(list(but_files))).count()
 
     def _end(self) -> int:
         """An offset above all in the topic. It is looked up only if the topic has changed since the last ``send``."""
@@ -193,6 +192,7 @@ class KafkaTopic:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         messages.select("key", "value", "partition").write.format("kafka").options(**options).save()
 
-    def backlog(self, source: SourceProgress, consumed: int) -> int:
+    def backlog(self, source: SourceProgress) -> int:
+        """How many offsets still awaited the stream when this batch began."""
         newest, reached = (json.loads(text)[self.name] for text in (source.latestOffset, source.endOffset))
         return sum(newest.values()) - sum(reached.values())

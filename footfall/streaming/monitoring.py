@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -12,7 +14,7 @@ from footfall.functions.times import epoch_ms
 from footfall.session import constant_rows
 from footfall.sources.paths import SharedPath
 from footfall.sources.tables import Table
-from footfall.sources.topics import Start, Topic
+from footfall.sources.topics import Start, StoredTopic, Topic
 from footfall.streaming.sinks import UNTIL_CAUGHT_UP
 
 log = logging.getLogger(__name__)
@@ -25,24 +27,28 @@ PROGRESS_SCHEMA = (
     "write_ms BIGINT, checkpoint_ms BIGINT, backlog_records BIGINT, commit_delay_ms BIGINT"
 )
 
-_POLL_SECONDS = 30
+_POLL_SECONDS = 10
 
 
 def follow(query: StreamingQuery, record: Callable[[Sequence[StreamingQueryProgress]], None] | None = None) -> None:
     """Wait until a job ends, log each batch, and pass the finished batches to ``record``.
 
-    The job's failure is raised here. However the wait ends, the job is not left running.
+    The job's failure is raised here, once the batches before it are reported. However the wait ends,
+    the job is not left running.
     """
     last_batch, ended = -1, False
     try:
         while not ended:
-            ended = query.awaitTermination(_POLL_SECONDS)
+            with suppress(StreamingQueryException):
+                query.awaitTermination(_POLL_SECONDS)
+            ended = not query.isActive
             batches = [one for one in query.recentProgress if one.batchId > last_batch and "addBatch" in one.durationMs]
             for progress in batches:
                 _log_batch(progress)
                 last_batch = progress.batchId
             if record and batches:
                 record(batches)
+        query.awaitTermination()
     finally:
         query.stop()
 
@@ -60,20 +66,22 @@ class MonitoredTopic:
 
     def __init__(self, topic: Topic, report: Table):
         self._topic, self._report = topic, report.declare(PROGRESS_SCHEMA)
-        self._consumed = (report.read().agg(F.sum("records")).first()[0] or 0) if report.has_data() else 0
+        self._newest_files: set[tuple[int, str]] = set()
 
     def __getattr__(self, name: str):
         return getattr(self._topic, name)
 
     def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
-        oldest = F.unix_millis(F.min("timestamp")).alias("oldest_ms")
-        return self._topic.stream(start, progress, ordered).observe("arrivals", oldest)
+        metrics = [F.unix_millis(F.min("timestamp")).alias("oldest_ms")]
+        if isinstance(self._topic, StoredTopic):
+            modified = F.unix_millis("_metadata.file_modification_time").alias("modified_ms")
+            metrics.append(F.collect_set(F.struct(modified, "_metadata.file_name")).alias("files"))
+        return self._topic.stream(start, progress, ordered).observe("arrivals", *metrics)
 
     def record(self, batches: Sequence[StreamingQueryProgress]) -> None:
         """Append one line for each batch. The commit delay runs from its oldest record time to its end."""
         lines = []
         for progress in batches:
-            self._consumed += progress.numInputRows
             started, took = epoch_ms(progress.timestamp), progress.durationMs
             arrivals = progress.observedMetrics.get("arrivals")
             oldest = arrivals and arrivals["oldest_ms"]
@@ -86,12 +94,27 @@ class MonitoredTopic:
                     "duration_ms": took["triggerExecution"],
                     "write_ms": took["addBatch"],
                     "checkpoint_ms": took.get("walCommit", 0) + took.get("commitOffsets", 0),
-                    "backlog_records": self._topic.backlog(progress.sources[0], self._consumed),
+                    "backlog_records": self._backlog(progress, arrivals),
                     "commit_delay_ms": None if oldest is None else started + took["triggerExecution"] - oldest,
                 }
             )
         self._report.append(constant_rows(self._report.spark, lines, PROGRESS_SCHEMA))
 
+    def _backlog(self, progress: StreamingQueryProgress, arrivals: Row | None) -> int | None:
+        """The records that wait behind this batch. It owes nothing to earlier lines, which a crash can lose.
+
+        Files are taken oldest first, so the newest ones seen tell how far a stored topic has been read.
+        """
+        if not isinstance(self._topic, StoredTopic):
+            return self._topic.backlog(progress.sources[0])
+        files = arrivals["files"] if arrivals else []
+        seen = self._newest_files | {(file["modified_ms"], file["file_name"]) for file in files}
+        if not seen:
+            return None
+        reached_ms, _ = max(seen)
+        self._newest_files = {(ms, name) for ms, name in seen if ms == reached_ms}
+        return self._topic.records_since(reached_ms, [name for _, name in self._newest_files])
+
 
 def _log_batch(progress: StreamingQueryProgress) -> None:
     log.info("batch %d: %d records in %d ms", progress.batchId, progress.numInputRows, progress.batchDuration)

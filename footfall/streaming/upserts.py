@@ -60,9 +60,8 @@ class UpsertTable:
 
     def _fold(self) -> None:
         last = self._last(self.changes.read())
-        self.changes.replace(last if self.version else last.where(~F.col("deleted")))
+        self._own_folders.append(self.changes.replace(last if self.version else last.where(~F.col("deleted"))))
         # The version before this one stays for the queries that are still reading it.
-        self._own_folders.append(self.changes.folder())
         if len(self._own_folders) > 2:
             self._own_folders.pop(0).discard()
 

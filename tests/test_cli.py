@@ -37,6 +37,12 @@ def test_a_plan_takes_its_parameters_as_options(spark, site, capsys):
     assert "|scroll|" in capsys.readouterr().out
 
 
+def test_a_mistyped_dataset_folder_is_refused_and_not_created(spark, tmp_path):
+    with pytest.raises(SystemExit, match="has no .*landed_events.parquet"):
+        main(["run", "views_by_page", "--folder", f"{tmp_path}/typo"])
+    assert not (tmp_path / "typo").exists()
+
+
 def test_a_live_table_is_found_again_and_keeps_to_its_checkpoint(spark, awkward, tmp_path):
     source = ["--topic", f"web-events={awkward}/event_topic.parquet"]
     source += ["--registry", f"{awkward}/schema_registry.parquet"]

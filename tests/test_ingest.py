@@ -355,3 +355,15 @@ def test_the_progress_report_counts_down_the_backlog(work, table):
     assert_same_rows(report.read().select("batch_id", "records", "backlog_records"), [(0, 3, 2), (1, 2, 0), (2, 1, 0)])
     plausible = "duration_ms >= write_ms AND records_per_second > 0 AND commit_delay_ms > 0"
     assert report.read().where(plausible).count() == 3
+
+
+def test_the_progress_report_is_right_after_unreported_batches_and_up_to_a_failure(work, table):
+    topic, report = work.topic("events", maxFilesPerTrigger="1"), work.table("progress")
+    send(topic, "abc")
+    catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint)
+    send(topic, "de")
+    arrive(topic, record(300, b"cut"))
+    monitored = MonitoredTopic(topic, report)
+    with pytest.raises(StreamingQueryException, match="offset 300"):
+        follow(start_click_ingest(monitored, EVENTS, table, work.checkpoint, trigger=UNTIL_CAUGHT_UP), monitored.record)
+    assert_same_rows(report.read().select("batch_id", "records", "backlog_records"), [(1, 2, 1)])

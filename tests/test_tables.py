@@ -170,7 +170,7 @@ def test_kafka_gets_start_positions_and_tells_its_backlog(spark):
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("events", "9")
     assert topic.source_options("latest")["startingOffsets"] == "latest"
     source = SimpleNamespace(latestOffset='{"events": {"0": 9, "1": 50}}', endOffset='{"events": {"0": 7, "1": 45}}')
-    assert topic.backlog(source, consumed=0) == 7
+    assert topic.backlog(source) == 7
 
 
 def test_a_subject_is_downloaded_version_by_version(monkeypatch):
