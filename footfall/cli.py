@@ -20,7 +20,7 @@ from footfall.operators import batch_consumer, click_table, landed, profiles, pu
 from footfall.operators.sql import run_sql
 from footfall.plans import behaviour, decoding, ingestion, live, models, tables, topics, traffic
 from footfall.session import build_session
-from footfall.sources.registry import Subject
+from footfall.sources.registry import Subject, register
 from footfall.sources.tables import ColumnTypeChanged, Table
 from footfall.sources.topics import KafkaTopic, StoredTopic, Topic, TopicNotEmpty
 from footfall.streaming import aggregates, alerts, dedupe, ingest, landing, matching, quarantine, watermarks
@@ -32,6 +32,7 @@ from footfall.streaming.sinks import UNTIL_CAUGHT_UP
 from footfall.streaming.sql import start_sql_insert
 
 JOBS = {
+    "register": register,
     "publish": publishing.publish,
     "publish-stream": start_publishing,
     "ingest": ingest.start_click_ingest,

@@ -69,7 +69,7 @@ def backfill(table: Table, records: DataFrame, subject: Subject, days: Collectio
         table.overwrite(repaired.hint("rebalance", "day"), days)
     else:
         others = with_day(table.read()).where(~chosen)
-        table.overwrite(others.unionByName(repaired, allowMissingColumns=True))
+        table.replace(others.unionByName(repaired, allowMissingColumns=True).to(table.read().schema))
 
 
 def store_by_day(table: Table, clicks: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:

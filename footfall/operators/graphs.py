@@ -8,10 +8,9 @@ import itertools
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.operators import skew
@@ -21,6 +20,8 @@ from footfall.sources.scratch import materialize, materialize_counted, scratch_f
 # Every step has the same shape, so the steps keep one partitioning and share their generated code.
 _STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 _STEPS_PER_CHECK = 16
+
+# The number of the node that is added to pass on the rank of dead ends. Real nodes count from 1.
 _RELAY = 0
 
 # A contracted graph of at most this many edges is finished by one task.
@@ -33,9 +34,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     A node without edges spreads its score over all nodes. Iteration ends once a step moves no score
     by more than ``tolerance`` of its value.
     """
-    number, count = _numbering(nodes)
-    moves = edges.select(number("source").alias("source"), number("target").alias("target"), "weight")
-    links, size = materialize_counted(_shares(nodes.select(number("node").alias("source")), moves, count))
+    # The steps shuffle numbers instead of names. Storing the numbers fixes them, whichever tasks run again.
+    numbered, count = materialize_counted(nodes.select("node", (F.monotonically_increasing_id() + 1).alias("number")))
+    moves = materialize(_in_numbers(_in_numbers(edges, "source", numbered), "target", numbered))
+    links, size = materialize_counted(_shares(numbered.select(F.col("number").alias("source")), moves, count))
 
     is_real = F.col("source") != _RELAY
     inflow = F.expr(f"if(target = {_RELAY}, 0, {1 - damping}D) + {damping}D * sum(rank * share) AS rank")
@@ -54,7 +56,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             [(change,)] = step(ranks).join(ranks.withColumnRenamed("rank", "before"), "source").agg(moved).collect()
 
     score = F.col("rank") / ranks.where(is_real).agg(F.sum("rank")).scalar()
-    return nodes.join(ranks, number("node") == F.col("source")).select("node", score.alias("score"))
+    return numbered.join(ranks, F.col("number") == F.col("source")).select("node", score.alias("score"))
 
 
 def distances(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
@@ -102,14 +104,10 @@ def components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     return labels
 
 
-def _numbering(nodes: DataFrame) -> tuple[Callable[[str], Column], int]:
-    """A hash that is checked to give every node, and the relay, a number of its own; and the count of nodes."""
-    for seed in itertools.count():
-        number = partial(F.xxhash64, F.lit(seed))
-        numbers = F.count_distinct(F.nullif(number("node"), F.lit(_RELAY)))
-        [(count, distinct)] = nodes.agg(F.count_distinct("node"), numbers).collect()
-        if count == distinct:
-            return number, count
+def _in_numbers(edges: DataFrame, end: str, numbered: DataFrame) -> DataFrame:
+    """Replace the node at one end of each edge by its number."""
+    found = skew.lookup(edges, numbered.withColumnRenamed("node", end), end, "inner")
+    return found.drop(end).withColumnRenamed("number", end)
 
 
 def _shares(nodes: DataFrame, moves: DataFrame, count: int) -> DataFrame:

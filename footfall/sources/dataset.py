@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.paths import SharedPath
 from footfall.sources.positions import OFFSETS_SCHEMA, Positions, group_positions
-from footfall.sources.registry import Subject
+from footfall.sources.registry import REGISTRY_SCHEMA, Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import StoredTopic
 from footfall.sources.workspace import Workspace
@@ -18,7 +18,7 @@ SCHEMAS = {
     "site_events": "event_id STRING, `user` STRING, action STRING, `timestamp` BIGINT, company STRING, page STRING",
     "landed_events": "event_id STRING, `user` STRING, action STRING, `timestamp` STRING, company STRING, page STRING",
     "stored_clicks": "event_id STRING, `user` STRING, action STRING, event_time TIMESTAMP, company STRING",
-    "schema_registry": "schema_id BIGINT, subject STRING, version INT, schema_text STRING",
+    "schema_registry": REGISTRY_SCHEMA,
     "consumer_offsets": OFFSETS_SCHEMA,
 }
 

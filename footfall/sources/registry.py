@@ -9,8 +9,12 @@ from urllib.request import urlopen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.avro_read import can_read
 from footfall.functions.avro_types import AvroType, SchemaError, parse_record
+from footfall.session import constant_rows
+from footfall.sources.tables import Table
 
+REGISTRY_SCHEMA = "schema_id BIGINT, subject STRING, version INT, schema_text STRING"
 MAX_VERSIONS = 1_000
 
 
@@ -41,8 +45,7 @@ class Subject:
     @classmethod
     def fetch(cls, registry: DataFrame, name: str) -> "Subject":
         """Read a subject from a table of schema_id, subject, version and schema_text."""
-        entries = registry.where(F.col("subject") == name).select("schema_id", "version", "schema_text")
-        return cls.of(name, entries.take(MAX_VERSIONS + 1))
+        return cls.of(name, _entries(registry, name))
 
     @classmethod
     def download(cls, url: str, name: str, timeout: float = 30) -> "Subject":
@@ -70,3 +73,30 @@ class Subject:
     def version_of(self, schema_id: Column) -> Column:
         """The version registered for an id; null if the id is not this subject's."""
         return F.coalesce(*[F.when(schema_id == schema.id, schema.version) for schema in self.schemas])
+
+
+def register(table: Table, name: str, text: str) -> int:
+    """Enter a sender's Avro schema as the next version of subject ``name`` in a registry table, and return its id.
+
+    A schema that the subject already has keeps its id, so a sender can do this at every start. A new one
+    is refused unless it can read every earlier version, since consumers read with the latest.
+    """
+    record, registry = parse_record(text), table.declare(REGISTRY_SCHEMA).read()
+    earlier = _entries(registry, name)
+    if same := [schema_id for schema_id, _, known in earlier if json.loads(known) == json.loads(text)]:
+        return same[0]
+    if earlier and not can_read(record, {schema.id: schema.record for schema in Subject.of(name, earlier).schemas}):
+        raise SchemaError(f"the schema cannot read every earlier version of {name!r}; a new field needs a default")
+    entry = {
+        "schema_id": (registry.agg(F.max("schema_id")).first()[0] or 0) + 1,
+        "subject": name,
+        "version": max((version for _, version, _ in earlier), default=0) + 1,
+        "schema_text": text,
+    }
+    table.append(constant_rows(table.spark, [entry], REGISTRY_SCHEMA))
+    return entry["schema_id"]
+
+
+def _entries(registry: DataFrame, name: str) -> list[tuple[int, int, str]]:
+    own = registry.where(F.col("subject") == name)
+    return own.select("schema_id", "version", "schema_text").take(MAX_VERSIONS + 1)

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from footfall.analytics import audience, estimates
+from footfall.analytics.traffic import heavy_hitters
 from footfall.plans import live, traffic
 from footfall.plans.sql_parts import TIMELINE, WITH_EVENTS, day_of
 from footfall.sources.dataset import Dataset
@@ -91,3 +92,9 @@ def test_a_user_is_sampled_whatever_the_other_rows_are(spark, site):
     events, is_click = Dataset(spark, site).site_events(), "action = 'click'"
     from_clicks = audience.sample_users(events.where(is_click).repartition(3))
     assert_same_rows(from_clicks, audience.sample_users(events).where(is_click))
+
+
+def test_a_heavy_hitter_exactly_at_its_share_is_found_in_a_long_tail(spark):
+    user = "CASE WHEN id % 200 = 0 THEN 'at' WHEN id % 200 = 1 AND id > 1 THEN 'below' ELSE string(id) END"
+    users = spark.range(400_000, numPartitions=7).selectExpr(f"if(id < 100000, {user}, NULL) AS user")
+    assert_same_rows(heavy_hitters(users, ["user"]), [("user", "at", 500)])

@@ -12,18 +12,19 @@ import pytest
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import functions as F
 
+from footfall.functions.avro_types import SchemaError
 from footfall.functions.times import DAY
 from footfall.operators import click_table, landed, topic_rewrites
 from footfall.operators.clicks import CLICK_COLUMNS, CLICK_SCHEMA
 from footfall.operators.sql import run_sql
 from footfall.session import configured
 from footfall.sources.dataset import Dataset
-from footfall.sources.registry import Subject
+from footfall.sources.registry import Subject, register
 from footfall.sources.scratch import shared_folder
 from footfall.sources.tables import Table
 from footfall.sources.topics import RECORD_COLUMNS, KafkaTopic
 from tests.compare import assert_same_rows, rows_of
-from tests.records import EVENT_VERSIONS, EVENTS, NOON, at, entries, event_value, records_of
+from tests.records import EVENT_VERSIONS, EVENTS, NOON, at, entries, event_value, field, record_schema, records_of
 
 
 @pytest.fixture
@@ -173,6 +174,16 @@ def test_kafka_gets_start_positions_and_tells_its_backlog(spark):
     assert topic.backlog(source) == 7
 
 
+def test_a_schema_is_registered_once_and_only_if_it_reads_the_earlier_ones(work):
+    registry = work.table("registry")
+    first, second = (EVENT_VERSIONS[version][1] for version in (1, 2))
+    sent = [("events", first), ("other", first), ("events", second), ("events", first)]
+    assert [register(registry, name, json.dumps(one, indent=n)) for n, (name, one) in enumerate(sent)] == [1, 2, 3, 1]
+    with pytest.raises(SchemaError, match="needs a default"):
+        register(registry, "events", json.dumps(record_schema(*second["fields"], field("page", "string"))))
+    assert [(one.id, one.version) for one in Subject.fetch(registry.read(), "events").schemas] == [(1, 1), (3, 2)]
+
+
 def test_a_subject_is_downloaded_version_by_version(monkeypatch):
     # The registry's address and replies are made up; nothing connects to it.
     base = "https://registry.example/subjects/web-events-value/versions"
