@@ -16,7 +16,8 @@ EVENT_ORDER = ("timestamp", "event_id")
 def timelines(events: DataFrame, *columns: str | Column, keys: tuple[str, ...] = ("user",)) -> OrderedGroups:
     """Each user's events in order of time, without copies, carrying only the given columns."""
     rows = of_known_users(events).select(*keys, *EVENT_ORDER, *columns)
-    return OrderedGroups.of(rows, keys, EVENT_ORDER, distinct=True)
+    # Counting before the filter reads fewer columns, and of a whole table only the files' footers.
+    return OrderedGroups.of(rows, keys, EVENT_ORDER, distinct=True, size=events.count())
 
 
 def is_close(neighbour: str, gap: int) -> Column:

@@ -1,12 +1,20 @@
 """Run an analyst's or a dashboard's SQL text over landed tables."""
 
+import threading
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import configured
 from footfall.sources.tables import Table
 
+# Dashboards quote names as standard SQL does. By default Spark would take "user" for a text, and raise no error.
+_STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
+# Settings belong to the whole session, so queries take turns at being parsed. They still run side by side.
+_PARSING = threading.Lock()
+
 
 def run_sql(
     spark: SparkSession, text: str, tables: Mapping[str, Table], parameters: Mapping[str, Any] | None = None
@@ -15,9 +23,11 @@ def run_sql(
 
     The names hold for this query alone, so users who share a session cannot disturb each other.
     Statements that would change a table do not parse. ``parameters`` fill markers like ``:day``.
+    Names may stand in double quotes or backticks; text stands in single quotes.
     """
     for table in tables.values():
         spark.catalog.refreshTable(table.name)
     names = ", ".join(f"`{name}` AS (TABLE {table.name})" for name, table in tables.items())
     query = f"(\n{text.strip().rstrip(';')}\n)"
-    return spark.sql(f"WITH {names} {query}" if names else query, args=dict(parameters or {}))
+    with _PARSING, configured(spark, _STANDARD_QUOTING):
+        return spark.sql(f"WITH {names} {query}" if names else query, args=dict(parameters or {}))

@@ -31,7 +31,7 @@ def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
 USER_SESSIONS_SQL = f"""
 SELECT "user", min("timestamp") AS start_ms, max("timestamp") AS end_ms, count(*) AS events,
        count(*) FILTER (action = 'click') AS clicks, count(DISTINCT page) AS pages,
-       first(company ORDER BY "timestamp", event_id) AS company
+       min(struct_pack("timestamp", event_id, company))['company'] AS company
 FROM (
     SELECT *, count(*) FILTER (pause > 1800000) OVER (PARTITION BY "user" ORDER BY "timestamp") AS session
     FROM (

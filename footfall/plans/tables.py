@@ -17,7 +17,7 @@ _STORED = '(SELECT event_id, "user", action, epoch_ms(event_time) AS event_ms, c
 
 # These two are the questions that the SQL plans ask by default. Both Spark and DuckDB accept them.
 LANDED_METRICS_SQL = """
-SELECT company, action, count(*) AS events, count(DISTINCT landed_events.user) AS users,
+SELECT company, action, count(*) AS events, count(DISTINCT "user") AS users,
        count(DISTINCT nullif(page, 'None')) AS pages
 FROM landed_events GROUP BY company, action"""
 

@@ -156,6 +156,14 @@ def test_sql_sees_new_rows_keeps_its_order_and_cannot_write(spark, work, clicks)
             run_sql(spark, statement, tables)
 
 
+def test_sql_takes_double_quotes_for_names_and_leaves_the_session_as_it_was(spark, work, clicks):
+    table = work.table("clicks").create_from(clicks)
+    for name in ('"clicks"', table.name):
+        text = f'SELECT "user", count(*) AS "n" FROM {name} WHERE `action` = \'click\' GROUP BY "user"'
+        assert_same_rows(run_sql(spark, text, {"clicks": table}), [("ann", 2), ("bob", 3)])
+    assert rows_of(spark.sql('SELECT "user"')) == [("user",)]
+
+
 def test_a_cluster_must_name_a_shared_folder(spark):
     assert str(shared_folder(spark)) == spark.conf.get("spark.checkpoint.dir")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
