@@ -25,6 +25,7 @@ from footfall.sources.tables import ColumnTypeChanged, Table
 from footfall.sources.topics import KafkaTopic, StoredTopic, Topic, TopicNotEmpty
 from footfall.streaming import aggregates, alerts, dedupe, ingest, landing, matching, quarantine, watermarks
 from footfall.streaming.checkpoints import CheckpointMismatch
+from footfall.streaming.evolution import follow_registry
 from footfall.streaming.monitoring import MonitoredTopic, follow
 from footfall.streaming.profiles import start_click_enrichment, start_profile_mirror
 from footfall.streaming.publishing import start_publishing
@@ -123,13 +124,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(options.function).parameters.values()
     try:
         values = {parameter.name: _value(spark, options, parameter) for parameter in parameters}
-        result = options.function(**{name: value for name, value in values.items() if value is not None})
+        result = _run(options, {name: value for name, value in values.items() if value is not None})
     except (CheckpointMismatch, ColumnTypeChanged, FileNotFoundError, SchemaError, TopicNotEmpty) as error:
         raise SystemExit(f"footfall: {error}") from error
-    if isinstance(result, StreamingQuery):
-        topic = values.get("topic")
-        follow(result, topic.record if isinstance(topic, MonitoredTopic) else None)
-    elif isinstance(result, DataFrame) and options.output:
+    if isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
         result.show(options.rows, truncate=False)
@@ -149,6 +147,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(options: argparse.Namespace, values: dict[str, Any]) -> Any:
+    """Call the command's function. If it starts a stream, wait for that to end."""
+    if "trigger" not in values:
+        return options.function(**values)
+    record = values["topic"].record if isinstance(values["topic"], MonitoredTopic) else None
+    if not getattr(options, "follow_registry", False):
+        return follow(options.function(**values), record)
+
+    def start(subject: Subject) -> StreamingQuery:
+        return options.function(**{**values, "subject": subject})
+
+    return follow_registry(start, lambda: _subject(values["topic"].spark, options), record)
+
+
 def _add_command(commands, name: str, function: Callable) -> None:
     description, signature = inspect.getdoc(function).replace("``", ""), inspect.signature(function)
     command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
@@ -161,12 +173,16 @@ def _add_command(commands, name: str, function: Callable) -> None:
         command.add_argument("--property", action="append", default=[], metavar="KEY=VALUE", help="for new tables")
     if signature.return_annotation is StreamingQuery and {"topic", "table"} <= set(signature.parameters):
         command.add_argument("--report", metavar="NAME[=LOCATION]", help="a table for each batch's speed and backlog")
+        command.add_argument("--follow-registry", action="store_true", help="restart when a new version is registered")
     if signature.return_annotation is DataFrame:
         command.add_argument("--output", help="write the whole result to this new folder as Parquet")
         command.add_argument("--rows", type=int, default=20, help="without --output, show this many rows")
 
 
 def _plain_option(parameter: inspect.Parameter) -> dict[str, dict]:
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.annotation is bool:
+        return {flag: {"action": "store_true"}}
     kinds, required = list(_kinds(parameter.annotation)), parameter.default is parameter.empty
     words = [kind for kind in kinds if isinstance(kind, str)]
     settings = {
@@ -177,7 +193,7 @@ def _plain_option(parameter: inspect.Parameter) -> dict[str, dict]:
         "metavar": "|".join([*words, "NAME[=LOCATION]"]) if Table in kinds else None,
         "help": None if required or parameter.default is None else f"by default {parameter.default}",
     }
-    return {"--" + parameter.name.replace("_", "-"): settings}
+    return {flag: settings}
 
 
 def _kinds(annotation: Any) -> Iterator[Any]:

@@ -46,7 +46,8 @@ def repair_times(events: DataFrame, max_age: int = WEEK) -> DataFrame:
 
     A reading is believed ("sound") if it lies at most ``max_age`` before the record time and not after
     it. One that does so when taken as "seconds" or "microseconds" is converted. Any other clock is
-    "ahead" or "behind", and the record time stands in for it. ``timestamp`` itself is left as it was.
+    "ahead" or "behind", and the record time stands in for it. ``timestamp`` itself is left as it was,
+    and a row without one, such as a tombstone's, gets no time.
     """
     reading, sent = F.col("timestamp"), F.col("record_ms")
     in_ms = {
@@ -55,7 +56,8 @@ def repair_times(events: DataFrame, max_age: int = WEEK) -> DataFrame:
         "microseconds": F.expr("`timestamp` DIV 1000"),
     }
     believed = {name: ms.between(sent - max_age, sent + CLOCK_TOLERANCE) for name, ms in in_ms.items()}
-    wrong = F.when(reading > sent, "ahead").otherwise("behind")
+    wrong = F.when(reading > sent, "ahead").when(reading < sent, "behind")
     clock = F.coalesce(*[F.when(believed[name], name) for name in in_ms], wrong)
-    event_ms = F.coalesce(*[F.when(believed[name], ms) for name, ms in in_ms.items()], sent)
+    stand_in = F.when(reading.isNotNull(), sent)
+    event_ms = F.coalesce(*[F.when(believed[name], ms) for name, ms in in_ms.items()], stand_in)
     return events.withColumns({"clock": clock, "event_time": F.timestamp_millis(event_ms)})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.records import classify, damaged_records, sound_rows
+from footfall.operators.records import classify, damaged_records, require_columns, sound_rows
 from footfall.sources.registry import Subject
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Table
@@ -14,8 +14,10 @@ def redrive(quarantine: Table, events: Table, subject: Subject) -> DataFrame:
     """Move the quarantined records that now decode into the event table, without reading the topic.
 
     Returns every record tried, with ``recovered`` and its fields. A run that failed halfway can be
-    repeated: a record that the event table already holds is not appended again.
+    repeated: a record that the event table already holds is not appended again. That needs a table with
+    each record's partition and offset. The click table has neither, and is repaired by a backfill instead.
     """
+    require_columns(events.read(), "partition", "offset")
     retried = materialize(classify(quarantine.read().select(*RECORD_COLUMNS), subject))
     recovered = sound_rows(retried)
     lowest, highest = recovered.agg(F.min("offset"), F.max("offset")).first()

@@ -27,11 +27,13 @@ PROGRESS_SCHEMA = (
     "write_ms BIGINT, checkpoint_ms BIGINT, backlog_records BIGINT, commit_delay_ms BIGINT"
 )
 
+Recorder = Callable[[Sequence[StreamingQueryProgress]], None]
+
 _POLL_SECONDS = 10
 
 
-def follow(query: StreamingQuery, record: Callable[[Sequence[StreamingQueryProgress]], None] | None = None) -> None:
-    """Wait until a job ends, log each batch, and pass the finished batches to ``record``.
+def follow(query: StreamingQuery, record: Recorder | None = None, until: Callable[[], bool] = lambda: False) -> None:
+    """Wait until a job ends or ``until`` comes true, log each batch, and pass the finished batches to ``record``.
 
     The job's failure is raised here, once the batches before it are reported. However the wait ends,
     the job is not left running.
@@ -41,14 +43,16 @@ def follow(query: StreamingQuery, record: Callable[[Sequence[StreamingQueryProgr
         while not ended:
             with suppress(StreamingQueryException):
                 query.awaitTermination(_POLL_SECONDS)
-            ended = not query.isActive
+            ended = not query.isActive or until()
             batches = [one for one in query.recentProgress if one.batchId > last_batch and "addBatch" in one.durationMs]
             for progress in batches:
                 _log_batch(progress)
                 last_batch = progress.batchId
             if record and batches:
                 record(batches)
-        query.awaitTermination()
+        if not query.isActive:
+            # This returns at once, or raises the job's failure.
+            query.awaitTermination()
     finally:
         query.stop()
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.clicks import with_event_time
+from footfall.operators.clicks import WATERMARK_DELAY, with_event_time
+from footfall.operators.clocks import repair_times
 from footfall.operators.records import OnDamage, decode
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
@@ -20,14 +21,23 @@ def start_sql_insert(
     query: str,
     view: str = "event_stream",
     on_damage: OnDamage = "fail",
+    repair_clocks: bool = False,
     trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
     """Replay the topic as a streaming view, and append what a SQL query selects from it, exactly once.
 
     ``view`` has the latest version's fields and ``event_time`` with its watermark, so the query can
     also group by time windows. A missing table is created with the query's columns.
+
+    Give such a query ``repair_clocks``: otherwise one client whose clock is a year ahead moves the
+    watermark, and every later event is dropped as late.
     """
-    with_event_time(decode(topic.stream(), subject, on_damage=on_damage)).createOrReplaceTempView(view)
+    events = decode(topic.stream(), subject, on_damage=on_damage)
+    if repair_clocks:
+        timed = repair_times(events).withWatermark("event_time", WATERMARK_DELAY)
+    else:
+        timed = with_event_time(events)
+    timed.createOrReplaceTempView(view)
     rows = topic.spark.sql(query)
     table.declare(rows.schema)
     return append_stream(rows.to(table.read().schema), table, claim(checkpoint, table), trigger)

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.cli import JOBS, PLANS, main
-from footfall.plans.ingestion import CLICKS_BY_COMPANY_SQL
+from footfall.plans.ingestion import CLICKS_BY_COMPANY_SQL, DAMAGED_RECORDS_SQL
 from footfall.plans.live import USER_TOTALS_SQL
 from footfall.plans.sql_parts import WITH_EVENTS
 from tests.compare import assert_matches_sql, rows_of
@@ -72,6 +73,8 @@ def test_a_topic_is_migrated_expired_rekeyed_and_compacted_but_never_into_a_used
         source = f"{tmp_path}/{name}"
     users = spark.read.parquet(source).selectExpr("string(key) AS user")
     assert_matches_sql(users, f'{WITH_EVENTS} SELECT DISTINCT "user" FROM sound', site)
+    damaged = spark.table("upkeep.damaged").withColumn("value_hex", F.hex("value"))
+    assert_matches_sql(damaged["partition", "offset", "reason", "schema_id", "value_hex"], DAMAGED_RECORDS_SQL, site)
 
 
 def test_a_landing_reports_its_progress_and_its_table_can_be_retyped(spark, site, tmp_path):

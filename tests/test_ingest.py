@@ -317,6 +317,23 @@ def test_continuous_sql_can_close_windows_by_the_watermark(work, topic, table):
     assert_same_rows(table.read(), [(NOON, 2)])
 
 
+def test_with_repaired_clocks_a_client_far_ahead_closes_no_window_early(work, topic, table):
+    query = "SELECT count(*) AS n FROM event_stream GROUP BY window(event_time, '10 seconds')"
+    for letter, ms in zip("abc", [NOON + 500_000 * MINUTE, NOON, NOON + MINUTE]):
+        send(topic, letter, timestamp=ms)
+        catch_up(start_sql_insert, topic, EVENTS, table, work.checkpoint, query=query, repair_clocks=True)
+    assert_same_rows(table.read(), [(2,)])
+
+
+def test_a_redrive_refuses_the_click_table_and_leaves_it_as_it_was(work, topic, table):
+    quarantine = work.table("quarantine")
+    send(topic, "a", version=5)
+    catch_up(start_click_ingest, topic, EVENTS.without(5), table, work.checkpoint, on_damage=quarantine)
+    with pytest.raises(ValueError, match="partition"):
+        redrive(quarantine, table, EVENTS)
+    assert len(table.read().columns) == 5 and quarantine.read().count() == 1
+
+
 def test_a_batch_consumer_that_failed_before_saving_appends_nothing_twice(work, topic, table, monkeypatch):
     offsets = work.table("offsets").declare(OFFSETS_SCHEMA)
     send(topic, "ab")

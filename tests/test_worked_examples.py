@@ -100,6 +100,11 @@ def test_clocks_in_other_units_are_converted_and_wrong_ones_replaced(decoded):
     assert_same_rows(in_epoch_ms(repaired).select("timestamp", "clock", "event_ms"), expected)
 
 
+def test_a_tombstone_is_given_no_time(spark):
+    repaired = clocks.repair_times(decode(records_of(spark, [None]), EVENTS))
+    assert_same_rows(repaired.select("clock", "event_time"), [(None, None)])
+
+
 def test_an_event_exactly_at_the_watermark_is_not_late_and_a_wrong_clock_does_not_move_it(decoded):
     rows = decoded(*[{"timestamp": NOON + ms} for ms in (0, DAY, -5_000, -5_001, 1)])
     assert_same_rows(clocks.late_by_delay(rows, [0, 5_000]), [(0, 4, 2, 0.5), (5_000, 4, 1, 0.25)])
