@@ -9,7 +9,6 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,9 +23,6 @@ _STEPS_PER_CHECK = 16
 # The number of the node that is added to pass on the rank of dead ends. Real nodes count from 1.
 _RELAY = 0
 
-# A contracted graph of at most this many edges is finished by one task.
-FINISH_EDGES = 200_000
-
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The PageRank ``score`` of each ``node``, along edges with a ``weight``. Scores add up to 1.
@@ -80,7 +76,7 @@ def distances(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
     return levels.where(F.col("depth").isNotNull() | (F.col("step") == depth)).drop("step")
 
 
-def components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge to another, a ``component``: one node that stands for all it is connected to.
 
     Random contraction: every node merges into its neighbour of least hash. Each pass shrinks the
@@ -89,7 +85,7 @@ def components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     source, target = F.col("source"), F.col("target")
     edges, size = materialize_counted(edges.select(source, target).where(source != target))
     merges = []
-    while not merges or size > finish_edges:
+    while not merges or size:
         ends = edges.select(F.explode(F.array(source, target)).alias("node"), source, target)
         lots = [F.struct(F.xxhash64(F.lit(len(merges)), end), end.alias("node")) for end in (source, target)]
         merge = materialize(ends.groupBy("node").agg(F.min(F.least(*lots))["node"].alias("component")))
@@ -98,7 +94,7 @@ def components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
         ordered = contracted.select(F.least(source, target).alias("source"), F.greatest(source, target).alias("target"))
         edges, size = materialize_counted(ordered.distinct())
 
-    labels = materialize(_finish(edges))
+    labels, _ = merges.pop()
     for merge, size in reversed(merges):
         labels = materialize(_renamed(merge, "component", labels, size))
     return labels
@@ -130,26 +126,6 @@ def _renamed(rows: DataFrame, column: str, merge: DataFrame, size: int) -> DataF
     return skew.lookup(rows, names, column, size=size).withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over the few edges left, which saves a long tail of nearly empty passes."""
-
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for one, other in zip(batch["source"], batch["target"]):
-                parents[root(one)] = root(other)
-        yield pd.DataFrame([(node, root(node)) for node in parents], columns=["node", "component"])
-
-    return edges.coalesce(1).mapInPandas(union_find, "node STRING, component STRING")
-
-
 @contextmanager
 def _along(edges: DataFrame, size: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Shuffle and cache the edges once, and give a function that joins rows with a ``source`` to them.

@@ -8,9 +8,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from functools import cache
+from typing import Any
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources.paths import SharedPath
@@ -45,9 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialise rows and count them in the same pass."""
+    return materialize_observed(rows, F.count("*"))
+
+
+def materialize_observed(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialise rows and compute one aggregate of them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
 
 
 @contextmanager

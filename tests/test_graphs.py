@@ -55,12 +55,11 @@ def test_distances_follow_a_long_chain_in_one_direction(spark):
     assert dict(rows_of(graphs.distances(nodes, edges, "absent"))) == dict.fromkeys(chain)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 20])
-def test_components_of_a_chain_a_star_and_a_pair(spark, tiny_slices, finish_edges):
+def test_components_of_a_chain_a_star_and_a_pair(spark, tiny_slices):
     chain, star = [f"c{n}" for n in range(60)], [f"s{n}" for n in range(60)]
     random.Random(2).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *[(node, "") for node in star], ("x", "y"), ("y", "x"), ("loop", "loop")]
-    found = graphs.components(spark.createDataFrame(edges, "source STRING, target STRING"), finish_edges)
+    found = graphs.components(spark.createDataFrame(edges, "source STRING, target STRING"))
     groups = {}
     for node, component in rows_of(found.select("node", "component")):
         groups.setdefault(component, []).append(node)
