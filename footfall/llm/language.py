@@ -33,7 +33,7 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """The rows with ``lang_nearest``, its cosine ``lang_score``, and ``lang_accepted``, all from ``text`` alone.
 
-        ``lang_accepted`` is the nearest language, or ``und`` if the text lies further from that centroid than
+        ``lang_accepted`` is the nearest language, or ``und`` if the text lies further from it than
         its own texts do, as an unknown language would. A text that is null or has no letter, and any text
         under a model without languages, is ``und`` with a score of 0. A tie goes to the first language by
         name. Every row is judged by itself, and input columns named like the three results are replaced.
@@ -66,21 +66,19 @@ def train_language_model(
     """Learn from the rows with a non-null ``lang`` and a letter in their ``text``; none give an empty model.
 
     Document frequencies are counted over all those rows. Centroids come from spherical k-means on at most
-    ``examples_per_language`` of them for each language, drawn by a hash of ``doc_id`` and ``text``. A
-    centroid's floor is the cosine that all but ``rejected_share`` of its own examples reach, less a tenth.
+    ``examples_per_language`` of them for each language, drawn by a hash of ``doc_id`` and ``text``, with
+    copies counted once. A language's floor is the cosine that all but ``rejected_share`` of its examples
+    reach, less a tenth.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("doc_id", "text", F.col("lang").alias("label"))
     idf = _inverse_frequencies(labelled.select("text"))
 
     def cluster(examples: pa.Table) -> pa.Table:
-        vectors = [_unit_vector(text.as_py(), idf) for text in examples.sort_by("text")["text"]]
+        vectors = [_unit_vector(text.as_py(), idf) for text in examples["text"].unique().sort()]
         centroids, cosines = _spherical_k_means([vector for vector in vectors if vector[0].size], clusters)
-        nearest, label = cosines.argmax(axis=1), examples["label"][0].as_py()
-        rows = [
-            (label, index, 0.9 * np.quantile(cosines[nearest == index, index], rejected_share), centroids[index].tobytes())
-            for index in np.unique(nearest)
-        ]
+        label, floor = examples["label"][0].as_py(), 0.9 * np.quantile(cosines, rejected_share)
+        rows = [(label, index, floor, centroid.tobytes()) for index, centroid in enumerate(centroids)]
         return pa.table(list(zip(*rows)), schema=_CENTROIDS)
 
     sample = sample_per_label(labelled, examples_per_language, F.xxhash64("doc_id", "text"))
@@ -115,16 +113,21 @@ def _unit_vector(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _spherical_k_means(vectors: list[tuple[np.ndarray, np.ndarray]], clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centroids, and each vector's cosine with each. It starts from bands of vectors with similar sizes."""
+    """Unit centroids, and each vector's cosine with the nearest one as it would be without that vector.
+
+    It starts from bands of vectors with similar sizes.
+    """
     by_size = np.argsort([features.size for features, _ in vectors], kind="stable").argsort()
-    assigned = by_size * clusters // len(vectors)
+    nearest = by_size * clusters // len(vectors)
     for _ in range(_MAX_ITERATIONS):
-        centroids = np.zeros((clusters, 2**FEATURE_BITS), np.float32)
+        assigned, sums = nearest, np.zeros((clusters, 2**FEATURE_BITS), np.float32)
         for index, (features, values) in zip(assigned, vectors):
-            centroids[index, features] += values
-        centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
-        cosines = np.array([centroids.take(features, axis=1) @ values for features, values in vectors], float)
-        earlier, assigned = assigned, cosines.argmax(axis=1)
-        if np.array_equal(earlier, assigned):
+            sums[index, features] += values
+        norms = np.linalg.norm(sums, axis=1)
+        products = np.array([sums.take(features, axis=1) @ values for features, values in vectors], float)
+        nearest = (products / np.maximum(norms, 1)).argmax(axis=1)
+        if np.array_equal(nearest, assigned):
             break
-    return centroids, cosines
+    is_own = assigned[:, None] == np.arange(clusters)
+    cosines = (products - is_own) / np.sqrt(np.maximum(norms**2 - is_own * (2 * products - 1), 1))
+    return sums[norms > 0] / norms[norms > 0, None], cosines.max(axis=1)
