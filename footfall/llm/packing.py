@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.documents import restored
-from footfall.sources.scratch import materialize_counted
+from footfall.operators import skew
+from footfall.sources.scratch import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -67,17 +68,20 @@ class BestFit:
 def pack(pieces: DataFrame, rule: BestFit = BestFit(), pool_size: int = 8192) -> DataFrame:
     """The pieces, with all their columns, and the ``sequence_id`` and ``offset`` where each one goes.
 
-    Pieces need a ``doc_id``, a ``piece`` number and a ``length``. They are dealt at random into pools of
+    Pieces need a ``doc_id``, a ``piece`` number and a ``length``. They are dealt by a hash of these into pools of
     about ``pool_size``, so that each pool has the corpus's mix of lengths, and every pool is packed by one
     task. Sequence ids have gaps. Every row is a piece of its own, also if it repeats another or has a
     null id, and a null length is zero. Input columns named like the two results are replaced. An empty
     table gives no rows, and a piece that fits no sequence raises an error.
     """
-    # Lots come from a row's place in the input, so that neither repeated nor null ids can crowd a pool.
-    lot = F.xxhash64("doc_id", "piece", F.monotonically_increasing_id()).alias("lot")
     length = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length")
-    stored, count = materialize_counted(pieces.select(F.struct("*").alias("doc"), length, lot))
-    pooled = stored.withColumn("pool", F.pmod("lot", F.lit(max(1, math.ceil(count / pool_size)))))
+    lot, row = F.xxhash64("doc_id", "piece", "length").alias("lot"), F.monotonically_increasing_id().alias("row")
+    stored, count = materialize_counted(pieces.select(F.struct("*").alias("doc"), length, lot, row))
+    # Rows that drew the same lot draw again by their place in the input, so that copies cannot crowd a pool.
+    ties = materialize(stored.groupBy("lot").count().where(F.col("count") > 1))
+    second_lot = F.when(F.col("count").isNull(), F.col("lot")).otherwise(F.xxhash64("lot", "row"))
+    drawn = skew.lookup(stored, ties, "lot", size=count).select("doc", "length", second_lot.alias("lot"))
+    pooled = drawn.withColumn("pool", F.pmod("lot", F.lit(max(1, math.ceil(count / pool_size)))))
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("lot", "ascending")])
