@@ -39,9 +39,10 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies consent notice popup modal newsletter subscribe comment comments reply replies""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story text".split())
-# A class such as "has-sidebar" describes the layout around an element, not the element.
-_LAYOUT_WORDS = frozenset("has with without no and".split())
+# A class such as "has-sidebar" or "tag-social" tells of an element's surroundings or topic, not of its role.
+_MODIFIER_WORDS = frozenset("has with without no and tag category open closed".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that its container gets, then that one's parent, and so on.
@@ -136,8 +137,6 @@ class _Block:
         points = min(1, len(self.text) / _FULL_PARAGRAPH_CHARS) + min(3, len(self.text) // 100)
         points += sum(map(self.text.count, ",，、"))
         ancestor = self.owner.parent if self.owner.tag in _PARAGRAPHS else self.owner
-        if article := self.owner.article:
-            article.points = article.points or 1e-9
         for share in _ANCESTOR_SHARES:
             if ancestor is None:
                 break
@@ -162,10 +161,13 @@ class _Page(HTMLParser):
         self._open = [_OpenTag("", self.elements[0])]
         self._depths = defaultdict(list)
         self._pieces, self._link_chars = [], 0
-        # The parser refuses marked sections that it does not know. Browsers read them all as comments.
-        self.feed(html.replace("<![", "<!_["))
+        # The parser raises errors at unknown marked sections and huge numbers, which browsers read like this.
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_[")))
         self.close()
         self._end_block()
+        wrapper = next((element for element in self.elements if element.tag == "main"), None)
+        while wrapper:
+            wrapper.is_furniture, wrapper = False, wrapper.parent
         for element in self.elements[1:]:
             element.is_furniture |= element.parent.is_furniture
 
@@ -230,7 +232,7 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     """The words in an element's classes and id."""
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    return {word for name_words in split if not name_words & _LAYOUT_WORDS for word in name_words}
+    return {word for name_words in split if not name_words & _MODIFIER_WORDS for word in name_words}
 
 
 def _is_furniture(tag: str, attributes: dict[str, str], names: set[str]) -> bool:
