@@ -9,11 +9,11 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import skew
-from footfall.session import configured
+from footfall.session import moved, side_session
 from footfall.sources.scratch import materialize, materialize_counted, scratch_folder
 
 # Every step has the same shape, so the steps keep one partitioning and share their generated code.
@@ -37,9 +37,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
 
     is_real = F.col("source") != _RELAY
     inflow = F.expr(f"if(target = {_RELAY}, 0, {1 - damping}D) + {damping}D * sum(rank * share) AS rank")
-    moved = F.max(F.when(is_real, F.abs(1 - F.col("before") / F.col("rank"))))
-    ranks = links.select("source", is_real.cast("double").alias("rank")).distinct()
-    with _along(links, size) as follow:
+    movement = F.max(F.when(is_real, F.abs(1 - F.col("before") / F.col("rank"))))
+    with _along(links, size) as (session, follow):
+        ranks = moved(links, session).select("source", is_real.cast("double").alias("rank")).distinct()
 
         def step(current: DataFrame) -> DataFrame:
             return follow(current).groupBy("target").agg(inflow).withColumnRenamed("target", "source")
@@ -49,7 +49,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             for _ in range(_STEPS_PER_CHECK):
                 ranks = step(ranks)
             ranks = ranks.checkpoint()
-            [(change,)] = step(ranks).join(ranks.withColumnRenamed("rank", "before"), "source").agg(moved).collect()
+            [(change,)] = step(ranks).join(ranks.withColumnRenamed("rank", "before"), "source").agg(movement).collect()
 
     score = F.col("rank") / ranks.where(is_real).agg(F.sum("rank")).scalar()
     return numbered.join(ranks, F.col("number") == F.col("source")).select("node", score.alias("score"))
@@ -62,13 +62,13 @@ def distances(nodes: DataFrame, edges: DataFrame, origin: str) -> DataFrame:
     """
     folder, schema = scratch_folder(nodes.sparkSession), "node STRING, depth INT"
     level = nodes.select("node", F.when(F.col("node") == origin, 0).alias("depth"))
-    with _along(edges.select("source", "target"), edges.count()) as follow:
+    with _along(edges.select("source", "target"), edges.count()) as (session, follow):
         for depth in itertools.count():
             observation, path = Observation(), str(folder / f"step={depth}")
             level.observe(observation, F.count("depth").alias("reached")).write.parquet(path)
             if not observation.get["reached"]:
                 break
-            level = nodes.sparkSession.read.schema(schema).parquet(path)
+            level = session.read.schema(schema).parquet(path)
             frontier = level.where(F.col("depth").isNotNull()).select(F.col("node").alias("source"))
             found = follow(frontier).selectExpr("target AS node", f"{depth + 1} AS depth").distinct()
             level = level.where(F.col("depth").isNull()).drop("depth").join(found, "node", "left")
@@ -127,9 +127,10 @@ def _renamed(rows: DataFrame, column: str, merge: DataFrame, size: int) -> DataF
 
 
 @contextmanager
-def _along(edges: DataFrame, size: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _along(edges: DataFrame, size: int) -> Iterator[tuple[SparkSession, Callable[[DataFrame], DataFrame]]]:
     """Shuffle and cache the edges once, and give a function that joins rows with a ``source`` to them.
 
+    The rows must belong to the session that comes with it, which has the settings for the steps.
     A hub's edges are spread over several shards, and the hub's row is sent to each of these.
     """
     spark = edges.sparkSession
@@ -145,9 +146,9 @@ def _along(edges: DataFrame, size: int) -> Iterator[Callable[[DataFrame], DataFr
         return rows.hint("shuffle_hash").join(edges, keys)
 
     tasks = max(1, min(skew.shuffle_partitions(spark), math.ceil(size / skew.min_slice_rows(spark))))
-    with configured(spark, {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}):
-        edges = edges.repartition(tasks, *keys).persist()
-        try:
-            yield follow
-        finally:
-            edges.unpersist()
+    session = side_session(spark, {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
+    edges = moved(edges, session).repartition(tasks, *keys).persist()
+    try:
+        yield session, follow
+    finally:
+        edges.unpersist()

@@ -1,6 +1,7 @@
 """Helpers around the Spark session. The library works with any session; the command line builds this one."""
 
 import json
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -45,6 +46,24 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which therefore affect no other query."""
+    side = spark.newSession()
+    for key, value in {**dict(spark.conf.getAll.items() - side.conf.getAll.items()), **settings}.items():
+        side.conf.set(key, value)
+    return side
+
+
+def moved(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run by another session of the same application."""
+    view = f"footfall_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def constant(value: Sequence | Mapping, data_type: DataType | str) -> Column:
     """A constant array or map of numbers and text, sent to the JVM in one call instead of one for each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
