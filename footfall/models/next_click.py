@@ -8,11 +8,11 @@ from footfall.functions.actions import SESSION_GAP
 from footfall.functions.times import SECOND
 from footfall.models import logistic
 from footfall.operators.ordered import following, previous
-from footfall.session import constant
 from footfall.sources.scratch import materialize
 
-# The most common facts of a context get a weight of their own; a rarer one counts as no evidence.
-_VOCABULARY = 256
+# Every fact is hashed to one of this many weights.
+FEATURE_SLOTS = 2**16
+_PENALTY = 0.001
 
 
 def predict_next_click(events: DataFrame, cutoff_ms: int, gap: int = SESSION_GAP) -> DataFrame:
@@ -38,30 +38,16 @@ def predict_next_click(events: DataFrame, cutoff_ms: int, gap: int = SESSION_GAP
         pace=pace,
     )
     scanned = timelines(events, "action", section).scan(**neighbours).rows
-    described = materialize(scanned.select("event_id", "timestamp", context.alias("facts"), next_click.alias("label")))
+    # In training, a next event counts only if it came before the cut-off too.
+    label = (next_click & (F.col("after.timestamp") < cutoff_ms)).alias("label")
+    columns = ["event_id", "timestamp", context.alias("facts"), next_click.alias("next_click"), label]
+    described, is_past = materialize(scanned.select(columns)), F.col("timestamp") < cutoff_ms
 
-    # The outcome of an event in the last ``gap`` before the cut-off may not be known yet.
-    settled = described.where(F.col("timestamp") < cutoff_ms - gap)
-    log_odds = _learn(materialize(settled.groupBy("facts", "label").agg(F.count("*").alias("weight"))))
-    return described.where(F.col("timestamp") >= cutoff_ms).select(
-        "event_id", F.col("label").alias("next_click"), logistic.chance(log_odds).alias("probability")
-    )
+    examples = materialize(described.where(is_past).groupBy("facts", "label").agg(F.count("*").alias("weight")))
+    log_odds = logistic.fit_hashed(examples, F.col("facts"), FEATURE_SLOTS, _PENALTY)
+    return described.where(~is_past).select("event_id", "next_click", logistic.chance(log_odds).alias("probability"))
 
 
 def _facts(**traits: Column) -> Column:
     """An array with one number for each trait and its value, null included."""
     return F.array(*[F.xxhash64(F.lit(name), value) for name, value in traits.items()])
-
-
-def _learn(examples: DataFrame) -> Column:
-    """The log-odds of a click, as an expression over ``facts``."""
-    common = examples.select(F.explode("facts").alias("fact"), "weight").groupBy("fact").agg(F.sum("weight").alias("n"))
-    facts = [fact for fact, _ in common.orderBy(F.desc("n"), "fact").take(_VOCABULARY)]
-    if not facts:
-        return F.lit(0.0)
-    vocabulary = constant(facts, "ARRAY<BIGINT>")
-    present = F.transform(vocabulary, lambda fact: F.array_contains("facts", fact).cast("double"))
-    intercept, weights = logistic.fit(examples, present, len(facts), penalty=0.003)
-    weight_of = F.map_from_arrays(vocabulary, constant(weights, "ARRAY<DOUBLE>"))
-    evidence = F.transform("facts", lambda fact: F.coalesce(weight_of[fact], F.lit(0.0)))
-    return F.aggregate(evidence, F.lit(intercept), lambda total, weight: total + weight)
