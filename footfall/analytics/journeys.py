@@ -59,6 +59,7 @@ def top_paths(events: DataFrame, limit: int = 100, gap: int = SESSION_GAP) -> Da
         .scan(before=previous("timestamp", "page"))
         .where(~continues | (F.col("before.page") != F.col("page")))
         .transform(lambda views: views.withColumn("continues", continues))
+        .stored()
         .scan(after=following("continues", "page"), visit=running_max(F.when(~continues, F.col("timestamp"))))
     )
     paths = (

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from footfall.functions.times import floor_to
 from footfall.operators.skew import cut_points, is_hot, shuffle_partitions
 from footfall.session import constant
+from footfall.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -120,6 +121,13 @@ class OrderedGroups:
     def where(self, condition: Column) -> "OrderedGroups":
         return self.transform(lambda frame: frame.where(condition))
 
+    def stored(self) -> "OrderedGroups":
+        """Store the rows if there are slices, where a further scan reads them twice and so repeats the earlier ones."""
+        if not self.points:
+            return self
+        rows = materialize(self.frame)
+        return dataclasses.replace(self, frame=_dealt(rows, self.keys), unsorted=rows)
+
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add a column for each scan. Successive scans share one shuffle and one sort."""
         window = self._window
