@@ -2,8 +2,11 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
+from functools import reduce
+from operator import or_
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,10 +25,18 @@ _PROMOTIONS = {
 }
 
 
+class Resolution(NamedTuple):
+    """The slots to split bodies into and, as expressions over them, each wanted field and whether any has no value."""
+
+    slots: list[Slot]
+    columns: dict[str, Column]
+    is_incompatible: Column
+
+
 def resolve(
-    writers: Mapping[int, AvroType], wanted: Sequence[Field], schema_id: Column
-) -> tuple[list[Slot], dict[str, Column]]:
-    """The slots to split bodies into, and each wanted field as an expression over those slots.
+    writers: Mapping[int, AvroType], wanted: Sequence[Field], schema_id: Column, lenient: bool = False
+) -> Resolution:
+    """Match the writers' fields to the wanted ones. Unless ``lenient``, refuse if some record might not resolve.
 
     Versions that hold the same type at the same position share a slot, so a topic of many similar
     versions is split with as few reads as a topic of one.
@@ -35,22 +46,27 @@ def resolve(
         for position, member in enumerate(writer.fields):
             sharing[position, member.type].append(writer_id)
 
-    names, columns = {}, {}
+    names, columns, misfits = {}, {}, []
     for target in wanted:
-        sources = defaultdict(list)
+        sources, lacking = defaultdict(list), []
         for writer_id, writer in writers.items():
             position = _position(writer, target)
-            if position is not None:
-                sources[position, writer.fields[position].type].append(writer_id)
-        column = default_value(target) if sum(map(len, sources.values())) < len(writers) else None
+            (lacking if position is None else sources[position, writer.fields[position].type]).append(writer_id)
+        if lacking and lenient and target.default is None:
+            column = _literal(None, target.type)
+            misfits.append(schema_id.isin(lacking))
+        else:
+            column = default_value(target) if lacking else None
         for (position, written), writer_ids in sources.items():
             slot = F.col(names.setdefault((position, written), f"_slot{len(names)}"))
-            value = _convert(slot, written, target.type)
+            value = _convert(slot, written, target.type, lenient)
             column = value if column is None else F.when(schema_id.isin(writer_ids), value).otherwise(column)
+            if lenient:
+                misfits.append(schema_id.isin(writer_ids) & _misfits(slot, written, target.type))
         columns[target.name] = column
 
-    in_order = sorted(sharing, key=lambda place: place[0])
-    return [Slot(names.get(place), place[1], sharing[place]) for place in in_order], columns
+    slots = [Slot(names.get(place), place[1], sharing[place]) for place in sorted(sharing, key=lambda place: place[0])]
+    return Resolution(slots, columns, reduce(or_, misfits, F.lit(False)))
 
 
 def can_read(reader: AvroType, writers: Mapping[int, AvroType]) -> bool:
@@ -73,38 +89,106 @@ def _position(writer: AvroType, target: Field) -> int | None:
     return next((writer.names.index(name) for name in (target.name, *target.aliases) if name in writer.names), None)
 
 
-def _convert(value: Column, writer: AvroType, reader: AvroType) -> Column:
-    """A value as its writer encoded it, in the reader's type. Refuses if any value might not fit."""
-    if writer.nullable and not reader.nullable:
+def _convert(value: Column, writer: AvroType, reader: AvroType, lenient: bool) -> Column:
+    """A value as its writer encoded it, in the reader's type. What might not fit is refused, or if lenient null."""
+    try:
+        return _converted(value, writer, reader, lenient)
+    except SchemaError:
+        if not lenient:
+            raise
+        return _literal(None, reader)
+
+
+def _converted(value: Column, writer: AvroType, reader: AvroType, lenient: bool) -> Column:
+    if writer.nullable and not reader.nullable and not lenient:
         raise SchemaError(f"a nullable {writer.present.kind} cannot be read as a required {reader.kind}")
     writer, reader = writer.present, reader.present
+    if writer.kind == "null":
+        return _literal(None, reader)
+    if writer.kind == "union":
+        return F.coalesce(*[_convert(value[branch.name], branch.type, reader, lenient) for branch in writer.fields])
+    if reader.kind == "union":
+        branch = _branch_for(writer, reader)
+        return F.when(value.isNotNull(), _as_branch(_convert(value, writer, branch.type, lenient), branch, reader))
     if reader.is_temporal and writer.kind in ("int", reader.kind):
         if writer.is_temporal and spark_type(writer) != spark_type(reader):
             raise SchemaError(f"{writer.logical} cannot be read as {reader.logical}")
         return _temporal(value, writer.logical if writer.is_temporal else reader.logical)
-    if reader.kind in _PROMOTIONS.get(writer.kind, ()):
+    if reader.kind in _PROMOTIONS.get(writer.kind, ()) and not reader.is_decimal:
         return value.cast(spark_type(reader))
-    if writer.kind == "union":
-        return F.coalesce(*[_convert(value[branch.name], branch.type, reader) for branch in writer.fields])
-    if reader.kind == "union":
-        return _into_union(value, writer, reader)
     if writer.kind != reader.kind or writer.size != reader.size:
         raise SchemaError(f"{writer.kind} cannot be read as {reader.kind}")
+    if reader.is_decimal:
+        if writer.is_decimal and writer.scale != reader.scale:
+            raise SchemaError(f"a decimal of scale {writer.scale} cannot be read with scale {reader.scale}")
+        return _decimal(value, reader)
     match reader.kind:
         case "int":
             return value.try_cast("int")
         case "enum":
-            return _into_enum(value, writer, reader)
-        case "array":
-            return F.transform(value, lambda item: _convert(item, writer.items, reader.items))
-        case "map":
-            entries = F.transform(_last_per_key(value), lambda entry: _convert(entry, writer.items, reader.items))
-            return F.map_from_entries(entries)
+            unknown = _unknown_symbols(writer, reader)
+            if unknown and reader.default_symbol is None and not lenient:
+                raise SchemaError(f"the reader has no default for the enum symbols {unknown}")
+            return F.when(value.isin(unknown), reader.default_symbol).otherwise(value) if unknown else value
+        case "array" | "map":
+            items = value if reader.kind == "array" else _last_per_key(value)
+            items = F.transform(items, lambda item: _convert(item, writer.items, reader.items, lenient))
+            return items if reader.kind == "array" else F.map_from_entries(items)
         case "record":
-            return F.when(value.isNotNull(), F.struct(*[_member(value, writer, f) for f in reader.fields]))
+            return F.when(value.isNotNull(), F.struct(*[_member(value, writer, f, lenient) for f in reader.fields]))
     return value
 
 
+def _misfits(value: Column, writer: AvroType, reader: AvroType) -> Column:
+    """Whether this very value is one that the reader cannot take, such as an enum symbol that it lacks."""
+    with suppress(SchemaError):
+        _converted(value, writer, reader, lenient=False)
+        return F.lit(False)
+    try:
+        if_present = reduce(or_, _misfit_parts(value, writer.present, reader.present), F.lit(False))
+    except SchemaError:
+        if_present = F.lit(True)
+    return F.when(value.isNull(), writer.nullable and not reader.nullable).otherwise(if_present)
+
+
+def _misfit_parts(value: Column, writer: AvroType, reader: AvroType) -> Iterator[Column]:
+    """The ways in which a value that is not null can fail. Raises if every such value does."""
+    if writer.kind == "union":
+        yield from (_misfits(value[branch.name], branch.type, reader) for branch in writer.fields)
+    elif reader.kind == "union":
+        yield _misfits(value, writer, _branch_for(writer, reader).type)
+    elif writer.kind == reader.kind == "enum" and reader.default_symbol is None:
+        yield value.isin(_unknown_symbols(writer, reader))
+    elif writer.kind == reader.kind and reader.items:
+        yield F.exists(value, lambda item: _misfits(item, writer.items, reader.items))
+    elif writer.kind == reader.kind == "record":
+        for target in reader.fields:
+            if (position := _position(writer, target)) is None:
+                yield F.lit(target.default is None)
+            else:
+                yield _misfits(value[writer.names[position]], writer.fields[position].type, target.type)
+    else:
+        _converted(value, writer, reader, lenient=False)
+
+
+def _decimal(raw: Column, avro: AvroType) -> Column:
+    """Big-endian two's complement, where no bytes are 0, as a decimal; null beyond its precision."""
+
+    def number(digits: Column) -> Column:
+        sign = F.when(digits >= "8", "F").otherwise("0")
+        wide = F.right(F.concat(F.repeat(sign, 32), digits), F.lit(32))
+        # Both halves take the number's sign, so that neither is larger than their sum.
+        borrow, base = (wide >= "8").cast("int"), F.expr(f"{2**64}BD")
+        high = F.conv(F.left(wide, F.lit(16)), 16, -10).cast("DECIMAL(19)") + borrow
+        low = F.conv(F.right(wide, F.lit(16)), 16, 10).cast("DECIMAL(20)") - borrow * base
+        unscaled = F.try_add(F.try_multiply(high, base), low)
+        is_narrow = (F.ltrim(digits, sign) == F.ltrim(wide, sign)) & ((wide >= "8") == (digits >= "8"))
+        text = F.concat(unscaled.cast("string"), F.lit(f"E-{avro.scale}"))
+        return F.when(is_narrow, text.try_cast(spark_type(avro)))
+
+    return F.transform(F.array(F.hex(raw)), number)[0]
+
+
 def _temporal(number: Column, logical: str) -> Column:
     """Days, milliseconds or microseconds since the epoch as a date or a timestamp; null outside the calendar."""
     if logical == "date":
@@ -116,31 +200,25 @@ def _temporal(number: Column, logical: str) -> Column:
     return F.timestamp_micros(micros)
 
 
-def _member(record: Column, writer: AvroType, target: Field) -> Column:
+def _member(record: Column, writer: AvroType, target: Field, lenient: bool) -> Column:
     position = _position(writer, target)
     if position is None:
         return default_value(target).alias(target.name)
     source = writer.fields[position]
-    return _convert(record[source.name], source.type, target.type).alias(target.name)
+    return _convert(record[source.name], source.type, target.type, lenient).alias(target.name)
 
 
-def _into_enum(symbol: Column, writer: AvroType, reader: AvroType) -> Column:
-    unknown = [name for name in writer.symbols if name not in reader.symbols]
-    if not unknown:
-        return symbol
-    if reader.default_symbol is None:
-        raise SchemaError(f"the reader has no default for the enum symbols {unknown}")
-    return F.when(symbol.isin(unknown), reader.default_symbol).otherwise(symbol)
+def _unknown_symbols(writer: AvroType, reader: AvroType) -> list[str]:
+    return [name for name in writer.symbols if name not in reader.symbols]
 
 
-def _into_union(value: Column, writer: AvroType, union: AvroType) -> Column:
+def _branch_for(writer: AvroType, union: AvroType) -> Field:
     for kind in (writer.kind, *_PROMOTIONS.get(writer.kind, ())):
         branches = [branch for branch in union.fields if branch.type.kind == kind]
         if len(branches) > 1:
             branches = [branch for branch in branches if branch.type == writer]
         if len(branches) == 1:
-            converted = _convert(value, writer, branches[0].type)
-            return F.when(value.isNotNull(), _as_branch(converted, branches[0], union))
+            return branches[0]
     raise SchemaError(f"no single branch of the reader's union takes a {writer.kind}")
 
 
@@ -162,6 +240,8 @@ def _literal(value: Any, avro: AvroType) -> Column:
         column = F.lit(None)
     elif avro.is_temporal:
         column = _temporal(F.lit(value).cast("bigint"), avro.logical)
+    elif avro.is_decimal:
+        column = _decimal(F.lit(value.encode("latin-1")), avro)
     elif avro.kind == "union":
         column = _as_branch(_literal(value, avro.fields[0].type), avro.fields[0], avro)
     elif avro.kind == "record":

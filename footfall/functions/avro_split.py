@@ -1,12 +1,13 @@
 """Cut Avro bodies into their fields, a column at a time.
 
-This is the one step of decoding that leaves the JVM. It loops over the fields of a schema, never
-over records: each read advances every record of an Arrow batch at once. It knows positions and
+This is the one step of decoding that leaves the JVM. It loops over the fields of a schema, and
+each read advances every record of an Arrow batch at once. It knows positions and
 encodings only; field names, defaults and widening are Spark expressions in ``avro_read``.
 """
 
+import copy
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions import avro_types
+from footfall.functions.avro_text import python_text
 from footfall.functions.avro_types import AvroType, spark_type
 
 # These two modules travel with the tasks, so executors need no installed copy of the package.
@@ -31,16 +33,21 @@ _UTF8 = (
     r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2})*\z"
 )
 
+# A read costs about as much as stepping over this many items one by one.
+_FEW_BODIES = 128
+
 
 class Slot(NamedTuple):
     """The next field of every body written with one of ``schema_ids``.
 
-    A slot without a name is checked and stepped over, but not returned.
+    A slot without a name is checked and stepped over, but not returned. One that is ``spelled`` is
+    returned as Python prints it.
     """
 
     name: str | None
     type: AvroType
     schema_ids: list[int]
+    spelled: bool = False
 
 
 def split_fields(schema_id: Column, body: Column, slots: Sequence[Slot]) -> Column:
@@ -48,19 +55,24 @@ def split_fields(schema_id: Column, body: Column, slots: Sequence[Slot]) -> Colu
 
     The slots of a body that is not whole hold arbitrary values.
     """
-    kept = [T.StructField(slot.name, spark_type(slot.type, wire=True)) for slot in slots if slot.name]
+    named = [slot for slot in slots if slot.name]
+    kept = [T.StructField(s.name, T.StringType() if s.spelled else spark_type(s.type, wire=True)) for s in named]
     known_ids = sorted({one for slot in slots for one in slot.schema_ids})
 
     def split_avro(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
         ids = schema_ids.fill_null(-1).to_numpy()
         cursor = _Cursor(bodies)
         columns = {}
-        for name, avro, writers in slots:
+        for name, avro, writers, _ in slots:
             written = np.isin(ids, writers)
             values = cursor.read(avro, np.flatnonzero(written))
             if name:
                 columns[name] = _spread(values, written)
-        columns["whole"] = pa.array(cursor.whole & np.isin(ids, known_ids))
+        whole = cursor.whole & np.isin(ids, known_ids)
+        for name, avro, _, spelled in named:
+            if spelled:
+                columns[name] = _spread(python_text(columns[name].filter(whole), avro), whole)
+        columns["whole"] = pa.array(whole)
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
     return F.arrow_udf(split_avro, T.StructType(kept).add("whole", T.BooleanType()))(schema_id, body)
@@ -80,6 +92,8 @@ class _Cursor:
 
     def read(self, avro: AvroType, rows: np.ndarray) -> pa.Array:
         match avro.kind:
+            case "null":
+                return pa.nulls(len(rows), pa.string())
             case "int" | "long":
                 return pa.array(self._numbers(rows))
             case "boolean":
@@ -171,11 +185,15 @@ class _Cursor:
         return pa.StructArray.from_arrays(members, avro.names, mask=pa.array(chosen == avro.null_index))
 
     def _blocks(self, item: AvroType, rows: np.ndarray) -> pa.Array:
-        """Arrays and maps: every body's first item is read together, then every second, and so on."""
+        """Arrays and maps: every body's first item is read together, then every second, and so on.
+
+        Once few bodies are left, all their remaining items are read together, so the cost follows the
+        number of items and not the length of the longest array.
+        """
         left = np.zeros(len(rows), np.int64)
         reading = np.arange(len(rows))
         owners, items = [], []
-        while len(reading) or not items:
+        while len(reading) > _FEW_BODIES or not items:
             starting = reading[left[reading] == 0]
             if len(starting):
                 counts = self._numbers(rows[starting])
@@ -186,10 +204,83 @@ class _Cursor:
             owners.append(reading)
             items.append(self.read(item, rows[reading]))
             left[reading] -= 1
+        if len(reading):
+            counts, rest = self._remaining_items(item, rows[reading], left[reading])
+            owners.append(np.repeat(reading, counts))
+            items.append(rest)
         owner = np.concatenate(owners)
         bounds = np.append(0, np.bincount(owner, minlength=len(rows)).cumsum()).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, pa.concat_arrays(items).take(np.argsort(owner, kind="stable")))
 
+    def _remaining_items(self, item: AvroType, rows: np.ndarray, left: np.ndarray) -> tuple[list[int], pa.Array]:
+        """Find where each item starts, then read them all as if each were a body. ``left`` is of the open block."""
+        starts, counts = [], []
+        for row, in_block in zip(rows.tolist(), left.tolist()):
+            walker = _Walker(self.bytes[: self.end[row]].data, int(self.at[row]))
+            try:
+                found, self.at[row] = list(walker.item_starts(item, in_block)), walker.at
+            except LookupError:
+                found = []
+                self._reject(row)
+            starts += found
+            counts.append(len(found))
+        owners, each = np.repeat(rows, counts), copy.copy(self)
+        each.at, each.end, each.whole = np.array(starts, np.int64), self.end[owners], np.ones(len(starts), bool)
+        values = each.read(item, np.arange(len(starts)))
+        self._reject(owners[~each.whole])
+        return counts, values
+
+
+class _Walker:
+    """Steps over the values of one body without building them. Raises LookupError where it cannot go on."""
+
+    def __init__(self, body: memoryview, at: int):
+        self.body, self.at = body, at
+
+    def item_starts(self, item: AvroType, left: int = 0) -> Iterator[int]:
+        while left or (left := self._block_count()):
+            yield self.at
+            self._skip(item)
+            left -= 1
+
+    def _block_count(self) -> int:
+        if (count := self._number()) < 0:
+            self._number()
+        return abs(count)
+
+    def _skip(self, avro: AvroType) -> None:
+        match avro.kind:
+            case "string" | "bytes":
+                self._advance(self._number())
+            case "int" | "long" | "enum":
+                self._number()
+            case "record":
+                for member in avro.fields:
+                    self._skip(member.type)
+            case "union":
+                if (index := self._number()) != avro.null_index:
+                    self._skip(avro.branches[index].type)
+            case "array" | "map":
+                for _ in self.item_starts(avro.items):
+                    pass
+            case _:
+                self._advance({"boolean": 1, "float": 4, "double": 8}.get(avro.kind, avro.size))
+
+    def _advance(self, length: int) -> None:
+        if not 0 <= length <= len(self.body) - self.at:
+            raise IndexError("a value reaches beyond its body")
+        self.at += length
+
+    def _number(self) -> int:
+        bits = 0
+        for shift in range(0, 70, 7):
+            byte = self.body[self.at]
+            self.at += 1
+            bits |= (byte & 0x7F) << shift
+            if byte < 0x80:
+                return (bits % 2**64 >> 1) ^ -(bits & 1)
+        raise IndexError("a number has more than ten bytes")
+
 
 def _spread(values: pa.Array, present: np.ndarray) -> pa.Array:
     """Place ``values`` at the true positions of ``present``, with nulls between."""

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from footfall.functions.avro_types import AvroType
 
@@ -19,22 +18,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _UNITS = {"date": timedelta(days=1), "millis": timedelta(milliseconds=1), "micros": timedelta(microseconds=1)}
 
 
-def as_text(value: Column, avro: AvroType) -> Column:
-    """The text of a field as ``split_fields`` returns it.
+def needs_python(avro: AvroType) -> bool:
+    """Spark spells text, integers and booleans. The spelling of floats, bytes, dates and nested values is Python's."""
+    return (avro.present.logical or avro.present.kind) not in ("null", "string", "enum", "int", "long", "boolean")
+
 
-    Spark spells text, integers and booleans. Only floats, bytes, dates and nested values, whose
-    spelling is Python's own, are passed to Python.
-    """
+def python_text(values: pa.Array, avro: AvroType) -> pa.Array:
+    return pa.array(list(map(str, _objects(values, avro))), pa.string())
 
-    def python_text(values: pa.Array) -> pa.Array:
-        return pa.array(list(map(str, _objects(values, avro))), pa.string())
 
-    match avro.present.logical or avro.present.kind:
-        case "string" | "enum" | "int" | "long":
-            return F.coalesce(value.cast("string"), F.lit("None"))
-        case "boolean":
-            return F.when(value, "True").when(~value, "False").otherwise("None")
-    return F.arrow_udf(python_text, T.StringType())(value)
+def as_text(value: Column, avro: AvroType) -> Column:
+    """The text of a slot, which ``split_fields`` has already spelled if it ``needs_python``."""
+    if avro.present.kind == "boolean":
+        return F.when(value, "True").when(~value, "False").otherwise("None")
+    return F.coalesce(value.cast("string"), F.lit("None"))
 
 
 def _objects(values: pa.Array, avro: AvroType) -> list:

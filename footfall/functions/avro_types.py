@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import types as T
 
-# Spark's type for each Avro type without parts.
+# Spark's type for each Avro type without parts. Files cannot store a column of no type, so null is a text.
 _SCALARS = {
+    "null": T.StringType(),
     "boolean": T.BooleanType(),
     "int": T.IntegerType(),
     "long": T.LongType(),
@@ -22,7 +23,7 @@ _SCALARS = {
 }
 
 # The logical types that are told from their underlying type, by name and that type.
-# Those without a Spark type here keep the underlying one in a typed column.
+# Those without a Spark type here keep the underlying one in a typed column, but for decimals that Spark can hold.
 _LOGICAL = {
     ("date", "int"): T.DateType(),
     ("timestamp-millis", "long"): T.TimestampType(),
@@ -34,6 +35,7 @@ _LOGICAL = {
     ("decimal", "bytes"): None,
     ("decimal", "fixed"): None,
 }
+_MAX_PRECISION = 38
 
 
 class SchemaError(ValueError):
@@ -66,6 +68,7 @@ class AvroType:
     default_symbol: str | None = None
     size: int = 0
     logical: str | None = None
+    precision: int = 0
     scale: int = 0
 
     @property
@@ -74,7 +77,12 @@ class AvroType:
 
     @property
     def nullable(self) -> bool:
-        return self.null_index is not None
+        return self.null_index is not None or self.kind == "null"
+
+    @property
+    def is_decimal(self) -> bool:
+        """Whether a typed column shows these bytes as a decimal."""
+        return self.logical == "decimal" and max(1, self.scale) <= self.precision <= _MAX_PRECISION and self.scale >= 0
 
     @property
     def is_temporal(self) -> bool:
@@ -112,6 +120,8 @@ def spark_type(avro: AvroType, *, wire: bool = False) -> T.DataType:
     avro = avro.present
     if avro.is_temporal and not wire:
         return _LOGICAL[avro.logical, avro.kind]
+    if avro.is_decimal and not wire:
+        return T.DecimalType(avro.precision, avro.scale)
     if avro.kind in _SCALARS:
         return T.LongType() if wire and avro.kind == "int" else _SCALARS[avro.kind]
     if avro.fields:
@@ -137,7 +147,10 @@ def _parse(node: Any, namespace: str, named: dict[str, AvroType]) -> AvroType:
     if kind in ("record", "enum", "fixed"):
         return _define(node, namespace, named)
     if kind == "array":
-        return AvroType(kind, items=_parse(node["items"], namespace, named))
+        items = _parse(node["items"], namespace, named)
+        if _takes_no_bytes(items):
+            raise SchemaError("unsupported array: its items take no bytes, so nothing bounds its length")
+        return AvroType(kind, items=items)
     if kind == "map":
         entry = (Field("key", AvroType("string")), Field("value", _parse(node["values"], namespace, named)))
         return AvroType(kind, items=AvroType("record", entry))
@@ -146,7 +159,11 @@ def _parse(node: Any, namespace: str, named: dict[str, AvroType]) -> AvroType:
     for name in (kind, f"{namespace}.{kind}", f".{kind}"):
         if name in named:
             return named[name]
-    raise SchemaError(f"unsupported type {kind!r}: it is unknown, recursive or always null")
+    raise SchemaError(f"unsupported type {kind!r}: it is unknown or recursive")
+
+
+def _takes_no_bytes(avro: AvroType) -> bool:
+    return avro.kind == "null" or avro.kind == "record" and all(_takes_no_bytes(one.type) for one in avro.fields)
 
 
 def _define(node: dict, namespace: str, named: dict[str, AvroType]) -> AvroType:
@@ -173,5 +190,6 @@ def _define(node: dict, namespace: str, named: dict[str, AvroType]) -> AvroType:
 
 def _annotation(node: dict) -> dict:
     """The node's logical type. An unknown one is ignored, as the Avro specification asks."""
-    known = (node.get("logicalType"), node["type"]) in _LOGICAL
-    return {"logical": node["logicalType"], "scale": node.get("scale", 0)} if known else {}
+    if (node.get("logicalType"), node["type"]) not in _LOGICAL:
+        return {}
+    return {"logical": node["logicalType"], "precision": node.get("precision", 0), "scale": node.get("scale", 0)}

@@ -32,6 +32,10 @@ def _fits(value: str, avro: AvroType) -> str:
     inner = avro.present
     members = [_fits(f"{value}.`{f.name}`", f.type) for f in inner.fields]
     match inner.kind:
+        case "null":
+            valid = "false"
+        case "fixed" if inner.is_decimal:
+            valid = f"length({_twos_complement(value, inner)}) <= {2 * inner.size}"
         case "enum":
             valid = f"array_contains({_symbols(inner)}, {value})"
         case "fixed":
@@ -49,7 +53,13 @@ def _fits(value: str, avro: AvroType) -> str:
 
 
 def _encoded(value: str, avro: AvroType) -> str:
+    if avro.is_decimal:
+        padded = f"unhex(lpad(digits, {2 * avro.size}, if(digits >= '8', 'F', '0')))"
+        encoded = padded if avro.size else _encoded("unhex(digits)", AvroType("bytes"))
+        return f"transform(array({_twos_complement(value, avro)}), digits -> {encoded})[0]"
     match avro.kind:
+        case "null":
+            return "X''"
         case "boolean":
             return f"if({value}, X'01', X'00')"
         case "int" | "long":
@@ -72,6 +82,17 @@ def _encoded(value: str, avro: AvroType) -> str:
             return _block(_items(value, avro), avro.items)
 
 
+def _twos_complement(decimal: str, avro: AvroType) -> str:
+    """The hex digits of the fewest big-endian bytes that hold a decimal's unscaled value."""
+    low = f"pmod(unscaled, {2**64}BD)"
+    high = f"unscaled DIV {2**64}BD - int(unscaled < 0 AND {low} != 0)"
+    wide = f"concat(lpad(hex({high}), 16, '0'), lpad(conv(string({low}), 10, 16), 16, '0'))"
+    shortest = f"regexp_replace({wide}, '^(00)+(?=[0-7])|^(FF)+(?=[89A-F])', '')"
+    layout = f"S{'0' * (avro.precision - avro.scale)}.{'0' * avro.scale}".rstrip(".")
+    unscaled = f"CAST(replace(to_char({decimal}, '{layout}'), '.', '') AS DECIMAL(38))"
+    return f"transform(array({unscaled}), unscaled -> {shortest})[0]"
+
+
 def _symbols(enum: AvroType) -> str:
     return f"array({', '.join(map(repr, enum.symbols))})"
 

@@ -37,6 +37,12 @@ def instant(ms: Column | str) -> Column:
     return F.timestamp_millis(F.when(in_calendar(ms), _column(ms)))
 
 
+def as_utc(local: Column) -> Column:
+    """A date or a timestamp without a zone as the instant that it names in UTC."""
+    seconds = (local.cast("TIMESTAMP_NTZ") - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("DECIMAL(19, 6)")
+    return F.timestamp_micros((seconds * 1_000_000).cast("bigint"))
+
+
 def floor_to(ms: Column | str, width: int) -> Column:
     """Start of the epoch-aligned period of ``width`` milliseconds, also before 1970."""
     return _column(ms) - F.pmod(ms, F.lit(width))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from footfall.operators.records import encode, validate
-from footfall.sources.registry import Schema
+from footfall.sources.registry import Registry, Schema, Subject, register
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
 
@@ -39,6 +39,24 @@ def publish(
     return tally
 
 
+def register_and_publish(
+    events: DataFrame,
+    text: str,
+    registry: Registry,
+    topic: Topic,
+    *,
+    key: str = "event_id",
+    refused: Table | None = None,
+) -> Tally:
+    """Register a sender's Avro schema under the topic's subject, then publish with the id that the registry gives.
+
+    Nothing is sent if the registry refuses the schema.
+    """
+    name = f"{topic.name}-value"
+    schema_id = register(registry, name, text)
+    return publish(events, Subject.load(registry, name).with_id(schema_id), topic, key=key, refused=refused)
+
+
 def accepted_messages(checked: DataFrame, schema: Schema, topic: Topic, key: str) -> DataFrame:
     return encode(checked.where(F.col("refusal").isNull()), schema, key, topic.partitions)
 

@@ -12,13 +12,15 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions import framing
 from footfall.functions.avro_read import default_value, resolve
 from footfall.functions.avro_split import Slot, split_fields
-from footfall.functions.avro_text import as_text
+from footfall.functions.avro_text import as_text, needs_python
 from footfall.functions.avro_types import SchemaError, spark_type
 from footfall.functions.avro_write import fits, to_avro
+from footfall.functions.casts import converted, is_lossless
 from footfall.sources.registry import Schema, Subject
 from footfall.sources.topics import RECORD_COLUMNS, RECORD_SCHEMA
 
@@ -29,6 +31,11 @@ QUARANTINE_SCHEMA = f"{RECORD_SCHEMA}, reason STRING, schema_id BIGINT"
 
 # How strict decoding names the record at which it failed.
 DAMAGE_ERROR = re.compile(r"damaged record at partition -?\d+, offset -?\d+: \w+")
+# How a job that follows its registry asks to look there again before it gives up on a record.
+UNCHECKED_ID_ERROR = re.compile(r"schema id (\d+) may have been registered since")
+
+# Streams publish their counts of unusable records under this name.
+PROBLEMS = "problems"
 
 
 def require_columns(rows: DataFrame, *names: str) -> None:
@@ -45,30 +52,40 @@ def unframe(records: DataFrame) -> DataFrame:
 
 
 def classify(
-    records: DataFrame, subject: Subject, *, version: int | None = None, fields: Sequence[str] | None = None
+    records: DataFrame,
+    subject: Subject,
+    *,
+    version: int | None = None,
+    fields: Sequence[str] | None = None,
+    allow_incompatible: bool = False,
 ) -> DataFrame:
     """Decode each value by the schema that its header names, and keep every record.
 
     Adds ``schema_id``, ``sound``, ``reason`` (why the value is damaged, else null) and ``record``:
     a struct of ``fields`` as the reader ``version`` has them, all null unless the value is sound.
     The default is every field of the latest version. Fields left out are still checked.
+
+    A reader that might fail on some sound value is refused at once. With ``allow_incompatible``, only
+    the values on which it does fail are set apart, as not sound and with the reason "incompatible".
     """
     reader = {field.name: field for field in subject.version(version).record.fields}
     if unknown := set(fields or ()) - set(reader):
         raise SchemaError(f"the reader version of {subject.name!r} lacks the fields {sorted(unknown)}")
     wanted = [reader[name] for name in (reader if fields is None else fields)]
     writers = {schema.id: schema.record for schema in subject.schemas}
-    value, schema_id, sound = F.col("value"), F.col("schema_id"), F.col("whole")
-    slots, columns = resolve(writers, wanted, schema_id)
+    value, schema_id, whole = F.col("value"), F.col("schema_id"), F.col("whole")
+    slots, columns, is_incompatible = resolve(writers, wanted, schema_id, allow_incompatible)
+    sound = whole & ~is_incompatible
     reason = (
         F.when(sound | value.isNull(), None)
+        .when(whole, "incompatible")
         .when(~framing.has_header(value), "too_short")
         .when(schema_id.isNull(), "bad_magic")
         .when(schema_id.isin(*writers), "bad_body")
         .otherwise("unknown_schema")
     )
     record = F.struct(*[F.when(sound, column).alias(name) for name, column in columns.items()])
-    return _split(_with_schema_id(records), schema_id, slots).select(
+    return _split(_with_schema_id(records, subject), schema_id, slots).select(
         *records.columns, "schema_id", sound.alias("sound"), reason.alias("reason"), record.alias("record")
     )
 
@@ -85,24 +102,41 @@ def decode(
 
     A damaged value fails the job, is skipped, or gives null fields, as ``on_damage`` says.
     Tombstones are never an error: they are skipped with "skip" and give null fields otherwise.
+    A stream counts its damaged values in each batch's progress.
     """
     classified = classify(records, subject, version=version, fields=fields)
+    if records.isStreaming and on_damage != "fail":
+        classified = classified.observe(PROBLEMS, F.count("reason").alias("damaged_values"))
     match on_damage:
         case "skip":
             return sound_rows(classified)
         case "null":
-            return classified.select(*_origin(), "record.*")
+            return classified.select(*_origin(), *record_fields(classified))
         case "fail":
             error = F.format_string("damaged record at partition %d, offset %d: %s", "partition", "offset", "reason")
             record = F.when(F.col("reason").isNull(), F.col("record")).otherwise(F.raise_error(error))
             # The fields come out of a generator, so no later filter can drop a record before this check.
-            return classified.select(*_origin(), F.inline(F.array(record)))
+            return classified.select(*_origin(), F.inline(F.array(record)).alias(*_column_names(classified)))
     raise ValueError(f"on_damage must be 'fail', 'skip' or 'null', not {on_damage!r}")
 
 
 def sound_rows(classified: DataFrame) -> DataFrame:
     """The sound values among classified records, flattened as ``decode`` flattens them."""
-    return classified.where("sound").select(*_origin(), "record.*")
+    return classified.where("sound").select(*_origin(), *record_fields(classified))
+
+
+def record_fields(classified: DataFrame) -> list[Column]:
+    """A column for each field. One named like a column of its origin, such as ``offset``, becomes ``value_offset``."""
+    fields = classified.schema["record"].dataType.names
+    return [F.col("record")[field].alias(name) for field, name in zip(fields, _column_names(classified))]
+
+
+def decoded_schema(schema: Schema) -> StructType:
+    """The columns that ``decode`` gives with this reader."""
+    columns = StructType.fromDDL(ORIGIN_SCHEMA)
+    for name, field in zip(_apart_from(columns.names, schema.record.names), schema.record.fields):
+        columns.add(name, spark_type(field.type))
+    return columns
 
 
 def damaged_records(classified: DataFrame) -> DataFrame:
@@ -123,7 +157,7 @@ def filled_fields(records: DataFrame, subject: Subject) -> DataFrame:
             slots.append(Slot(slot, field.type, [schema.id]))
             names.append(F.when(F.isnotnull(slot), field.name) if slot else F.lit(field.name))
         by_schema.append(F.when(schema_id == schema.id, F.array_compact(F.array(*names))))
-    sound = _split(_with_schema_id(records), schema_id, slots).where("whole")
+    sound = _split(_with_schema_id(records, subject), schema_id, slots).where("whole")
     return sound.select(schema_id, F.coalesce(*by_schema).alias("filled"))
 
 
@@ -132,25 +166,28 @@ def decode_as_text(records: DataFrame, schema: Schema, keep: Sequence[Column | s
 
     The header is skipped unchecked and the rest is read as ``schema``, whichever version wrote it.
     A null field reads "None". A value that cannot be read gives a row of nulls, never an error.
+    A field named like a kept column gets ``value_`` before its name.
     """
     fields = schema.record.fields
-    slots = [Slot(f"_slot{index}", field.type, [schema.id]) for index, field in enumerate(fields)]
-    whole = F.col("whole")
-    texts = [
-        F.when(whole, as_text(F.when(whole, F.col(slot.name)), field.type)).alias(field.name)
-        for slot, field in zip(slots, fields)
-    ]
+    slots = [Slot(f"_slot{index}", f.type, [schema.id], needs_python(f.type)) for index, f in enumerate(fields)]
+    names = _apart_from(records.select(*keep).columns, schema.record.names)
+    texts = [F.when(F.col("whole"), as_text(F.col(s.name), s.type)).alias(name) for s, name in zip(slots, names)]
     return _split(records, F.lit(schema.id), slots).select(*keep, *texts)
 
 
 def validate(events: DataFrame, schema: Schema) -> DataFrame:
-    """Add ``refusal``: why the row cannot be written with ``schema``, or null if it can."""
+    """Add ``refusal``: why the row cannot be written with ``schema``, or null if it can.
+
+    A time is sent as epoch milliseconds. A value that its field's type would change, such as 1.5 for a long,
+    is refused.
+    """
     typed = {f"_typed{index}": value for index, value in enumerate(_field_values(events, schema))}
     reasons = []
     for name, field in zip(typed, schema.record.fields):
         if field.name in events.columns:
             if_absent = None if field.type.nullable else f"{field.name} is null"
-            misfit = F.isnull(name) | ~fits(name, field.type)
+            is_kept = is_lossless(F.col(field.name), events.schema[field.name].dataType, spark_type(field.type))
+            misfit = ~is_kept | ~fits(name, field.type)
             reasons.append(F.when(F.isnull(field.name), if_absent).when(misfit, f"{field.name} does not fit"))
     refusal = F.coalesce(*reasons, F.lit(None).cast("string"))
     return events.withColumns(typed).select(*events.columns, refusal.alias("refusal"))
@@ -167,18 +204,44 @@ def encode(events: DataFrame, schema: Schema, key: str, partitions: int) -> Data
 
 def _field_values(events: DataFrame, schema: Schema) -> list[Column]:
     """Each field's column in the field's type, or its default if there is no such column."""
-    fields, given = schema.record.fields, events.columns
+    fields, given = schema.record.fields, {column.name: column.dataType for column in events.schema}
     require_columns(events, *[field.name for field in fields if field.default is None])
-    return [F.col(f.name).try_cast(spark_type(f.type)) if f.name in given else default_value(f) for f in fields]
+    return [
+        converted(F.col(f.name), given[f.name], spark_type(f.type)) if f.name in given else default_value(f)
+        for f in fields
+    ]
+
+
+def _column_names(classified: DataFrame) -> list[str]:
+    return _apart_from(["partition", "offset", "record_ms"], classified.schema["record"].dataType.names)
+
+
+def _apart_from(taken: Sequence[str], fields: Sequence[str]) -> list[str]:
+    """Names for the fields that differ, even without regard to case, from the taken ones and from each other."""
+    used, own, names = {name.lower() for name in taken}, {name.lower() for name in fields}, []
+    for field in fields:
+        name = field
+        while name.lower() in used or name != field and name.lower() in own:
+            name = f"value_{name}"
+        used.add(name.lower())
+        names.append(name)
+    return names
 
 
 def _origin() -> list[Column | str]:
     return ["partition", "offset", F.unix_millis("timestamp").alias("record_ms")]
 
 
-def _with_schema_id(records: DataFrame) -> DataFrame:
+def _with_schema_id(records: DataFrame, subject: Subject) -> DataFrame:
     value = F.col("value")
-    return records.withColumn("schema_id", F.when(framing.is_framed(value), framing.schema_id(value)))
+    schema_id = F.when(framing.is_framed(value), framing.schema_id(value))
+    if subject.checked_ms is not None:
+        # A micro-batch keeps its time when it is repeated, so it passes once the registry has been read after it.
+        is_newer = F.unix_millis(F.current_timestamp()) > subject.checked_ms
+        is_unheard_of = ~schema_id.isin(*(schema.id for schema in subject.schemas), *subject.absent_ids)
+        error = F.format_string("schema id %d may have been registered since the job looked", schema_id)
+        schema_id = F.when(is_newer & is_unheard_of, F.raise_error(error)).otherwise(schema_id)
+    return records.withColumn("schema_id", schema_id)
 
 
 def _split(records: DataFrame, schema_id: Column, slots: Sequence[Slot]) -> DataFrame:

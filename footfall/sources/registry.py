@@ -1,10 +1,13 @@
-"""Registered schema versions, fetched once when a job is planned."""
+"""Registered schema versions, kept in a table or by a registry service."""
 
 import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from http import HTTPStatus
+from urllib.error import HTTPError
 from urllib.parse import quote
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,11 @@ from footfall.sources.tables import Table
 REGISTRY_SCHEMA = "schema_id BIGINT, subject STRING, version INT, schema_text STRING"
 MAX_VERSIONS = 1_000
 
+# A table of schemas, or the address of a registry service.
+Registry = Table | str
+
+_TIMEOUT_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class Schema:
@@ -24,20 +32,31 @@ class Schema:
 
     id: int
     version: int
-    record: AvroType
+    text: str = field(repr=False)
+
+    @cached_property
+    def record(self) -> AvroType:
+        """Parsed when first used, so that a version without a table form hinders only the jobs that need it."""
+        return parse_record(self.text)
 
 
 @dataclass(frozen=True)
 class Subject:
-    """The versions registered for one kind of value, oldest first."""
+    """The versions registered for one kind of value, oldest first.
+
+    With ``checked_ms``, the time at which the registry was read, decoding does not take a later record with
+    an unknown id for damaged, but fails so that the job can look again. ``absent_ids`` were looked for in vain.
+    """
 
     name: str
     schemas: tuple[Schema, ...]
+    checked_ms: int | None = field(default=None, compare=False)
+    absent_ids: frozenset[int] = field(default=frozenset(), compare=False)
 
     @classmethod
     def of(cls, name: str, entries: Iterable[tuple[int, int, str]]) -> "Subject":
         """Build a subject from ``(schema id, version, Avro JSON)`` entries."""
-        schemas = [Schema(schema_id, version, parse_record(text)) for schema_id, version, text in entries]
+        schemas = [Schema(*entry) for entry in entries]
         if not 0 < len(schemas) <= MAX_VERSIONS:
             raise SchemaError(f"subject {name!r} must have 1 to {MAX_VERSIONS} registered versions")
         return cls(name, tuple(sorted(schemas, key=lambda schema: schema.version)))
@@ -48,17 +67,27 @@ class Subject:
         return cls.of(name, _entries(registry, name))
 
     @classmethod
-    def download(cls, url: str, name: str, timeout: float = 30) -> "Subject":
+    def download(cls, url: str, name: str, timeout: float = _TIMEOUT_SECONDS) -> "Subject":
         """Read a subject from the REST interface of a schema registry service."""
 
         def get(ending: str):
-            address = f"{url.rstrip('/')}/subjects/{quote(name, safe='')}/versions{ending}"
-            with urlopen(address, timeout=timeout) as reply:
+            with urlopen(_versions_address(url, name) + ending, timeout=timeout) as reply:
                 return json.load(reply)
 
         found = [get(f"/{number}") for number in get("")]
         return cls.of(name, [(entry["id"], entry["version"], entry["schema"]) for entry in found])
 
+    @classmethod
+    def load(cls, registry: Registry, name: str) -> "Subject":
+        """The subject as either kind of registry has it now."""
+        return cls.download(registry, name) if isinstance(registry, str) else cls.fetch(registry.read(), name)
+
+    def with_id(self, schema_id: int) -> Schema:
+        for schema in self.schemas:
+            if schema.id == schema_id:
+                return schema
+        raise SchemaError(f"subject {self.name!r} has no schema with id {schema_id}")
+
     def version(self, number: int | None = None) -> Schema:
         """The given version, or the latest."""
         for schema in reversed(self.schemas):
@@ -75,13 +104,31 @@ class Subject:
         return F.coalesce(*[F.when(schema_id == schema.id, schema.version) for schema in self.schemas])
 
 
-def register(table: Table, name: str, text: str) -> int:
-    """Enter a sender's Avro schema as the next version of subject ``name`` in a registry table, and return its id.
+def register(registry: Registry, name: str, text: str) -> int:
+    """Enter a sender's Avro schema as the next version of subject ``name``, and return its id.
 
-    A schema that the subject already has keeps its id, so a sender can do this at every start. A new one
-    is refused unless it can read every earlier version, since consumers read with the latest.
+    A schema that the subject already has keeps its id, so a sender can do this at every start. A table refuses
+    a new one unless it can read every earlier version, since consumers read with the latest. A service
+    applies its own rules.
     """
-    record, registry = parse_record(text), table.declare(REGISTRY_SCHEMA).read()
+    record = parse_record(text)
+    return _post(registry, name, text) if isinstance(registry, str) else _enter(registry, name, text, record)
+
+
+def _post(url: str, name: str, text: str) -> int:
+    headers = {"Content-Type": "application/vnd.schemaregistry.v1+json"}
+    request = Request(_versions_address(url, name), json.dumps({"schema": text}).encode(), headers)
+    try:
+        with urlopen(request, timeout=_TIMEOUT_SECONDS) as reply:
+            return json.load(reply)["id"]
+    except HTTPError as error:
+        if error.code in (HTTPStatus.CONFLICT, HTTPStatus.UNPROCESSABLE_ENTITY):
+            raise SchemaError(f"the registry refuses the schema for {name!r}: {error.reason}") from error
+        raise
+
+
+def _enter(table: Table, name: str, text: str, record: AvroType) -> int:
+    registry = table.declare(REGISTRY_SCHEMA).read()
     earlier = _entries(registry, name)
     if same := [schema_id for schema_id, _, known in earlier if json.loads(known) == json.loads(text)]:
         return same[0]
@@ -97,6 +144,10 @@ def register(table: Table, name: str, text: str) -> int:
     return entry["schema_id"]
 
 
+def _versions_address(url: str, name: str) -> str:
+    return f"{url.rstrip('/')}/subjects/{quote(name, safe='')}/versions"
+
+
 def _entries(registry: DataFrame, name: str) -> list[tuple[int, int, str]]:
     own = registry.where(F.col("subject") == name)
     return own.select("schema_id", "version", "schema_text").take(MAX_VERSIONS + 1)

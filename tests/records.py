@@ -144,7 +144,9 @@ def read_avro(source: io.BytesIO, schema):
     readers = {
         "null": lambda: None,
         "boolean": lambda: take(1) != b"\x00",
+        "int": number,
         "long": number,
+        "bytes": lambda: take(number()),
         "double": lambda: struct.unpack("<d", take(8))[0],
         "string": lambda: take(number()).decode(),
         "fixed": lambda: take(schema["size"]),

@@ -3,7 +3,10 @@
 import io
 import json
 import random
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -11,8 +14,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from footfall.functions import avro_split
 from footfall.functions.avro_types import SchemaError, parse_record, spark_type
-from footfall.operators.records import classify, decode, decode_as_text, encode, unframe, validate
+from footfall.operators.records import classify, decode, decode_as_text, decoded_schema, encode, unframe, validate
 from footfall.plans import decoding
 from footfall.sources.dataset import Dataset
 from tests.compare import assert_same_rows, rows_of
@@ -332,3 +336,65 @@ def test_a_missing_user_column_is_not_taken_for_the_login_name(spark):
     events = spark.sql("SELECT 'e1' AS event_id, 'click' AS action, 1L AS timestamp")
     with pytest.raises(ValueError, match="user"):
         validate(events, EVENTS.version(1))
+
+
+def test_a_long_array_takes_no_more_reads_than_a_short_one(monkeypatch):
+    sizes = field("sizes", {"type": "array", "items": "double"})
+    items = record_schema(field("name", ["null", "string"]), sizes, name="Item")
+    schema = record_schema(field("items", {"type": "array", "items": items}), field("after", "long"))
+    read, reads = avro_split._Cursor.read, []
+    monkeypatch.setattr(avro_split._Cursor, "read", lambda *arguments: reads.append(1) or read(*arguments))
+    pair = [{"name": "é", "sizes": [1.5]}, {"name": None, "sizes": []}]
+    data = [{"items": pair * count, "after": count} for count in (25_000, 0, 1)]
+    cursor = avro_split._Cursor(pa.array([avro(datum, schema) for datum in data]))
+    assert cursor.read(parse_record(json.dumps(schema)), np.arange(3)).to_pylist() == data
+    assert cursor.whole.all() and len(reads) < 20
+
+
+@pytest.mark.parametrize("on_damage", ["fail", "skip", "null"])
+def test_a_null_field_and_fields_named_like_the_origin_decode(spark, on_damage):
+    datum = {"offset": 7, "value_offset": 8, "Partition": 9, "nothing": None}
+    schema = record_schema(*[field(name, "null" if value is None else "long") for name, value in datum.items()])
+    subject, records = subject_of(schema), records_of(spark, [framed(1, avro(datum, schema))])
+    rows = decode(records, subject, on_damage=on_damage)
+    assert rows.columns == decoded_schema(subject.version()).names
+    names = ["offset", "value_value_offset", "value_offset", "value_Partition", "nothing"]
+    assert rows_of(rows.select(names)) == [(0, 7, 8, 9, None)]
+    assert rows_of(decode_as_text(records, subject.version(), ["offset"])["offset", "nothing"]) == [(0, "None")]
+
+
+def test_an_old_version_without_a_table_form_does_not_hinder_the_lenient_reader(spark):
+    subject = subject_of(record_schema(field("next", ["null", "Row"])), record_schema(field("n", "long")))
+    assert rows_of(decode_as_text(records_of(spark, [framed(2, varint(5))]), subject.version())) == [("5",)]
+
+
+@pytest.mark.parametrize(("precision", "scale"), [(18, 2), (38, 0), (38, 38), (12, 10)])
+def test_decimals_are_exact_up_to_their_precision_and_are_written_back(spark, precision, scale):
+    annotation = {"logicalType": "decimal", "precision": precision, "scale": scale}
+    fixed = {"type": "fixed", "name": "Amount", "size": 20, **annotation}
+    schema = record_schema(field("short", {"type": "bytes", **annotation}), field("wide", fixed))
+    most = 10**precision - 1
+    numbers = [0, 1, -1, 127, 128, -128, -129, most, -most, most + 1, 2**64, -(2**64), 2**127, 2**128, -(2**130)]
+
+    def value_of(number: int) -> bytes:
+        sizes = {"short": (number + (number < 0)).bit_length() // 8 + 1, "wide": 20}
+        return framed(1, avro({name: number.to_bytes(size, signed=True) for name, size in sizes.items()}, schema))
+
+    subject = subject_of(schema)
+    typed = decode(records_of(spark, list(map(value_of, numbers))), subject)
+    expected = [Decimal(f"{number}E-{scale}") if abs(number) <= most else None for number in numbers]
+    assert rows_of(typed.select("short", "wide")) == list(zip(expected, expected))
+    again = encode(typed.dropna(), subject.version(), "offset", 1)
+    assert [row.value for row in again.collect()] == [value_of(number) for number in numbers if abs(number) <= most]
+
+
+def test_only_the_values_that_a_reader_cannot_take_are_incompatible(spark):
+    def colours(*symbols: str) -> dict:
+        return field("colours", {"type": "array", "items": {"type": "enum", "name": "Colour", "symbols": symbols}})
+
+    writer = record_schema(colours("RED", "TEAL"), field("n", ["null", "long"]))
+    subject = subject_of(writer, record_schema(field("n", "long")), record_schema(colours("RED"), field("n", "long")))
+    data = [{"colours": ["RED"], "n": 1}, {"colours": ["RED", "TEAL"], "n": 1}, {"colours": [], "n": None}]
+    values = [*(framed(1, avro(datum, writer)) for datum in data), framed(2, varint(1)), framed(2, b""), None]
+    rows = classify(records_of(spark, values), subject, allow_incompatible=True).select("reason", "record.n")
+    assert rows_of(rows) == [(None, 1), *[("incompatible", None)] * 3, ("bad_body", None), (None, None)]
