@@ -25,7 +25,7 @@ from footfall.sources.tables import ColumnTypeChanged, Table
 from footfall.sources.topics import KafkaTopic, StoredTopic, Topic, TopicNotEmpty
 from footfall.streaming import aggregates, alerts, dedupe, ingest, landing, matching, quarantine, watermarks
 from footfall.streaming.checkpoints import CheckpointMismatch
-from footfall.streaming.evolution import follow_registry
+from footfall.streaming.evolution import follow_registry, start_outcome_counts
 from footfall.streaming.monitoring import MonitoredTopic, follow
 from footfall.streaming.profiles import start_click_enrichment, start_profile_mirror
 from footfall.streaming.publishing import start_publishing
@@ -35,8 +35,10 @@ from footfall.streaming.sql import start_sql_insert
 JOBS = {
     "register": register,
     "publish": publishing.publish,
+    "register-and-publish": publishing.register_and_publish,
     "publish-stream": start_publishing,
     "ingest": ingest.start_click_ingest,
+    "ingest-typed": quarantine.start_typed_ingest,
     "rebuild": ingest.rebuild_clicks,
     "land-raw": landing.start_raw_landing,
     "land-typed": landing.start_typed_landing,
@@ -67,6 +69,7 @@ JOBS = {
     "enrich": start_click_enrichment,
     "match-views": matching.start_view_click_matching,
     "silence-alerts": alerts.start_silence_alerts,
+    "outcome-counts": start_outcome_counts,
 }
 
 
@@ -82,6 +85,17 @@ def plans_of(*modules: ModuleType) -> dict[str, Callable]:
 
 PLANS = plans_of(ingestion, decoding, topics, tables, traffic, behaviour, live, models)
 
+# The errors that a user can mend, and that need no traceback.
+_REFUSALS = (
+    CheckpointMismatch,
+    ColumnTypeChanged,
+    click_table.ErasureIncomplete,
+    FileNotFoundError,
+    SchemaError,
+    TopicNotEmpty,
+)
+
+_SERVICE_SCHEMES = ("http://", "https://")
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 
 # The options behind the parameters that are more than a number, a text or a table.
@@ -96,7 +110,7 @@ _SUBJECT_OPTIONS = {
 }
 _OPTIONS = {
     "spark": {},
-    "console": {},
+    "registry": {"--registry": {"required": True, "metavar": "URL|NAME[=LOCATION]", "help": "a service or a table"}},
     "topic": _TOPIC_OPTIONS,
     "records": _TOPIC_OPTIONS,
     "users": {**_TOPIC_OPTIONS, "--topic": {**_TOPIC_OPTIONS["--topic"], "help": "profiles, deleted or not"}},
@@ -125,7 +139,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         values = {parameter.name: _value(spark, options, parameter) for parameter in parameters}
         result = _run(options, {name: value for name, value in values.items() if value is not None})
-    except (CheckpointMismatch, ColumnTypeChanged, FileNotFoundError, SchemaError, TopicNotEmpty) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"footfall: {error}") from error
     if isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
@@ -217,6 +231,8 @@ def _value(spark: SparkSession, options: argparse.Namespace, parameter: inspect.
             return _topic(spark, options).read()
         case "users":
             return profiles.deleted_users(_topic(spark, options).read())
+        case "registry" if options.registry.startswith(_SERVICE_SCHEMES):
+            return options.registry
         case "subject":
             return _subject(spark, options)
         case "schema":
@@ -256,7 +272,7 @@ def _subject(spark: SparkSession, options: argparse.Namespace) -> Subject:
     if not options.subject and "topic" not in options:
         raise SystemExit("--subject is needed where there is no --topic")
     name = options.subject or f"{options.topic.partition('=')[0]}-value"
-    if options.registry.startswith(("http://", "https://")):
+    if options.registry.startswith(_SERVICE_SCHEMES):
         return Subject.download(options.registry, name)
     return Subject.fetch(spark.read.parquet(options.registry), name)
 

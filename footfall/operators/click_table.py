@@ -1,9 +1,9 @@
 """Upkeep of the click table: deduplicate, merge, reconcile, backfill, compact and erase.
 
-The jobs that write expect the table's ingest to be stopped; it can resume afterwards.
+The jobs that write expect the table's ingest to be stopped, and refuse if it stopped inside a batch.
+It can resume afterwards.
 """
 
-import logging
 from collections.abc import Collection
 from datetime import date
 
@@ -17,12 +17,15 @@ from footfall.operators.skew import lookup, shuffle_partitions
 from footfall.sources.registry import Subject
 from footfall.sources.scratch import materialized
 from footfall.sources.tables import Table
-
-log = logging.getLogger(__name__)
+from footfall.streaming.checkpoints import require_finished
 
 ROWS_PER_FILE = 2_000_000
 
 
+class ErasureIncomplete(RuntimeError):
+    """The table is clean, but folders that earlier runs left beside it may still hold erased rows."""
+
+
 def dedupe(clicks: DataFrame) -> DataFrame:
     """One row for each event_id, the earliest, with the number of ``copies`` that it stands for."""
     rank = F.struct(F.col("event_time").isNull(), "event_time", "user", "action", "company")
@@ -35,6 +38,7 @@ def merge(table: Table, records: DataFrame, subject: Subject) -> None:
 
     The column ``origin`` then tells whether the merge inserted, updated or kept a row.
     """
+    require_finished(table)
     stored = table.read().drop("origin")
     known = stored.select("event_id").distinct().withColumn("origin", F.lit("updated"))
     with materialized(_last_click_changes(records, subject)) as changes:
@@ -63,6 +67,7 @@ def reconcile(clicks: DataFrame, records: DataFrame, subject: Subject) -> DataFr
 
 def backfill(table: Table, records: DataFrame, subject: Subject, days: Collection[date]) -> None:
     """Replace the chosen days with the topic's clicks. In a table stored by day, no other file changes."""
+    require_finished(table)
     chosen = _day_in(days)
     repaired = with_day(topic_clicks(records, subject)).where(chosen)
     if table.partition_column() == "day":
@@ -92,6 +97,7 @@ def store_by_day(table: Table, clicks: DataFrame, rows_per_file: int = ROWS_PER_
 
 def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite the small files of frequent commits as few large ones. Readers switch in one step."""
+    require_finished(table)
     store_by_day(table, table.read(), rows_per_file)
 
 
@@ -108,7 +114,12 @@ def day_layout(table: Table) -> DataFrame:
 
 
 def erase(table: Table, users: DataFrame) -> None:
-    """Delete every row of the given users, and the files that held them. Each user is listed once."""
+    """Delete every row of the given users, and the files that held them. Each user is listed once.
+
+    Older versions of the table that this process made go too. Those of earlier runs are never removed here:
+    the job ends with an error that names them, and passes once their owner has removed them.
+    """
+    require_finished(table)
     stored = table.read()
     with materialized(users.select("user")) as erased:
         if table.partition_column() != "day":
@@ -116,8 +127,9 @@ def erase(table: Table, users: DataFrame) -> None:
         elif days := [day for (day,) in lookup(stored, erased, "user", "left_semi").select("day").distinct().collect()]:
             remaining = lookup(stored.where(_day_in(days)), erased, "user", "left_anti")
             table.overwrite(remaining.hint("rebalance", "day"), days)
+    table.retire_own_versions()
     if older := table.superseded_folders():
-        log.warning("earlier versions of %s may still hold erased rows: %s", table.name, ", ".join(older))
+        raise ErasureIncomplete(f"to complete the erasure from {table.name}, remove {', '.join(older)}")
 
 
 def _last_click_changes(records: DataFrame, subject: Subject) -> DataFrame:

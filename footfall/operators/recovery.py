@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.records import classify, damaged_records, require_columns, sound_rows
+from footfall.operators.records import classify, damaged_records, record_fields, require_columns, sound_rows
 from footfall.sources.registry import Subject
 from footfall.sources.scratch import materialize
 from footfall.sources.tables import Table
 from footfall.sources.topics import RECORD_COLUMNS
+from footfall.streaming.checkpoints import require_finished
 
 
 def redrive(quarantine: Table, events: Table, subject: Subject) -> DataFrame:
@@ -18,6 +19,7 @@ def redrive(quarantine: Table, events: Table, subject: Subject) -> DataFrame:
     each record's partition and offset. The click table has neither, and is repaired by a backfill instead.
     """
     require_columns(events.read(), "partition", "offset")
+    require_finished(quarantine, events)
     retried = materialize(classify(quarantine.read().select(*RECORD_COLUMNS), subject))
     recovered = sound_rows(retried)
     lowest, highest = recovered.agg(F.min("offset"), F.max("offset")).first()
@@ -26,4 +28,4 @@ def redrive(quarantine: Table, events: Table, subject: Subject) -> DataFrame:
         landed = events.read().where(F.col("offset").between(lowest, highest))
         events.append(recovered.join(landed, ["partition", "offset"], "left_anti"))
         quarantine.replace(damaged_records(retried))
-    return retried.select("partition", "offset", F.col("sound").alias("recovered"), "record.*")
+    return retried.select("partition", "offset", F.col("sound").alias("recovered"), *record_fields(retried))

@@ -18,6 +18,9 @@ DEFAULT_MIN_SLICE_ROWS = 100_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 24
 
+# The slots that ``narrowed`` hashes keys into, and so the most numbers that it ever broadcasts.
+FILTER_SLOTS = 2**23
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -76,6 +79,17 @@ def lookup(
     return facts.where(~hot).join(dimension, keys, how).unionByName(in_place)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns, and a few others, without a shuffle of theirs.
+
+    This lets a batch meet a long history at the cost of a scan. With ``k`` distinct keys, about
+    ``k / FILTER_SLOTS`` of the other rows pass too, and all rows of a key pass or none.
+    """
+    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(FILTER_SLOTS))
+    slots = F.broadcast(keys.select(slot.alias("_slot")).distinct())
+    return rows.withColumn("_slot", slot).join(slots, "_slot", "left_semi").drop("_slot")
+
+
 def sharded_join(left: DataFrame, right: DataFrame, keys: list[str], size: int | None = None) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 

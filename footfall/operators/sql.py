@@ -29,5 +29,10 @@ def run_sql(
         spark.catalog.refreshTable(table.name)
     names = ", ".join(f"`{name}` AS (TABLE {table.name})" for name, table in tables.items())
     query = f"(\n{text.strip().rstrip(';')}\n)"
+    return standard_sql(spark, f"WITH {names} {query}" if names else query, parameters)
+
+
+def standard_sql(spark: SparkSession, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Spark's ``sql``, with double quotes around names."""
     with _PARSING, configured(spark, _STANDARD_QUOTING):
-        return spark.sql(f"WITH {names} {query}" if names else query, args=dict(parameters or {}))
+        return spark.sql(text, args=dict(parameters or {}))

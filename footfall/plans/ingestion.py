@@ -3,23 +3,25 @@
 import logging
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.analytics.traffic import count_views
+from footfall.operators import publishing
 from footfall.operators.batch_consumer import consume
 from footfall.operators.clicks import EVENT_FIELDS, in_epoch_ms
 from footfall.operators.publishing import publish
-from footfall.operators.records import DAMAGE_ERROR
+from footfall.operators.records import DAMAGE_ERROR, unframe
 from footfall.operators.topic_audits import readable_extent
 from footfall.plans.sql_parts import AND_LENIENT, HEADER_ID, WITH_EVENTS, crc32, long_hex, string_hex, unread_by
 from footfall.sources.dataset import EVENT_TOPIC, Dataset
 from footfall.sources.positions import of_partition
+from footfall.sources.registry import Subject
 from footfall.sources.workspace import Workspace
 from footfall.streaming.ingest import start_click_ingest
 from footfall.streaming.landing import start_preview, start_raw_landing
 from footfall.streaming.monitoring import catch_up
-from footfall.streaming.quarantine import start_validation
+from footfall.streaming.quarantine import start_typed_ingest, start_validation
 from footfall.streaming.sql import start_sql_insert
 
 log = logging.getLogger(__name__)
@@ -27,8 +29,11 @@ log = logging.getLogger(__name__)
 # The version of the event schema that senders write: an id, a user, an action, a time and a company.
 SENDER_VERSION = 2
 
+# The version of the order schema whose discount is a code, a gift card or a number, in that order.
+ORDER_VERSION = 4
+
 PURCHASE_FEED = """
-SELECT event_id, e.user, company, page, unix_millis(event_time) AS event_ms, record_ms - event_ms AS delay_ms
+SELECT event_id, e.user, company, page, unix_millis(client_time) AS event_ms, record_ms - event_ms AS delay_ms
 FROM event_stream e WHERE action = 'purchase'"""
 
 
@@ -53,6 +58,60 @@ FROM site_events JOIN schema_registry ON subject = 'web-events-value' AND versio
 WHERE "user" IS NOT NULL AND action IS NOT NULL AND company IS NOT NULL"""
 
 
+def register_and_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed a new deployment: register the senders' schema with an empty registry, and republish the stored clicks.
+
+    Their event times are sent as epoch milliseconds, and a click without one is refused. Returns the new
+    topic, with the id and the version that the registry gave.
+    """
+    data, work = Dataset(spark, folder), Workspace(spark)
+    registry, topic = work.table("registry"), work.topic("click-replay")
+    clicks = data.read("stored_clicks").withColumnRenamed("event_time", "timestamp")
+    text = data.event_subject().version(SENDER_VERSION).text
+    publishing.register_and_publish(clicks, text, registry, topic, refused=work.table("refused"))
+    version = Subject.load(registry, f"{topic.name}-value").version_of(F.col("schema_id")).alias("version")
+    key, body = F.col("key").cast("string").alias("record_key"), F.hex("body").alias("body_hex")
+    return unframe(topic.read()).select(key, "partition", "schema_id", version, body)
+
+
+REPUBLISHED_CLICKS_SQL = f"""
+SELECT event_id AS record_key, ({crc32("hex(event_id)")} % 3)::INT AS "partition", 1::BIGINT AS schema_id, 1 AS version,
+       {string_hex("event_id")} || {string_hex('"user"')} || {string_hex("action")}
+           || {long_hex("epoch_ms(event_time)")} || {string_hex("company")} AS body_hex
+FROM stored_clicks WHERE event_time IS NOT NULL"""
+
+
+def ingest_typed_subject(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the shop's orders into a typed table, and return it with times since the epoch and amounts in cents.
+
+    Damaged records, and those of a version that cannot be read, go to a quarantine. A time outside the
+    calendar and an amount beyond its precision are null.
+    """
+    data, work = Dataset(spark, folder), Workspace(spark)
+    topic, subject, orders = data.order_topic(), data.order_subject(), work.table("orders")
+    quarantine = work.table("quarantine")
+    catch_up(start_typed_ingest, topic, subject, orders, work.checkpoint, quarantine=quarantine, version=ORDER_VERSION)
+
+    def cents(amount: Column) -> Column:
+        return (amount * 100).cast("bigint")
+
+    return orders.read().select(
+        "partition",
+        "offset",
+        "order_id",
+        "user",
+        "status",
+        F.unix_millis("placed_at").alias("placed_ms"),
+        F.unix_micros("paid_at").alias("paid_us"),
+        "deliver_on",
+        cents(F.col("total")).alias("total_cents"),
+        F.transform("lines.price", cents).alias("price_cents"),
+        F.col("discount.member2").alias("discount_number"),
+        F.col("discount.member0").alias("discount_code"),
+        cents(F.col("discount.member1.balance")).alias("gift_cents"),
+    )
+
+
 def ingest_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the topic's clicks into a new table, setting damaged records aside, and return the table.
 
@@ -91,8 +150,9 @@ WHERE action = 'click' AND "user" IS NOT NULL AND company IS NOT NULL GROUP BY c
 def stream_sql_insert(spark: SparkSession, folder: str, query: str = PURCHASE_FEED) -> DataFrame:
     """Stream what a SQL query selects from the typed events into a new table: by default, the purchases.
 
-    The query reads the view ``event_stream``, which has the latest version's fields, ``event_time`` and the
-    record's partition, offset and ``record_ms``. Tombstones and damaged values are skipped.
+    The query reads the view ``event_stream``, which has the latest version's fields, the record's partition,
+    offset and ``record_ms``, the ``client_time`` as sent, and an ``event_time`` for windows that no wrong clock
+    can push ahead. Tombstones and damaged values are skipped. Skipped and late rows are logged.
     """
     data, work = Dataset(spark, folder), Workspace(spark)
     topic, subject, table = data.event_topic(), data.event_subject(), work.table("selected")

@@ -14,36 +14,43 @@ VISIBLE = "/[!_.]*"
 # Where Spark's streaming file sink lists the files it has committed. Readers then see no others.
 SINK_LOG = "_spark_metadata"
 
+# What follows a folder's name in the name of a batch that waits to be moved into it.
+STAGED = ".staged-"
+
 _PARALLEL_MOVES = 32
 
 
-def append_files(
-    writer: DataFrameWriter, folder: SharedPath, receipt: SharedPath | None = None, in_order: bool = False
-) -> None:
+def append_files(writer: DataFrameWriter, folder: SharedPath, receipt: SharedPath | None = None) -> None:
     """Append to ``folder``. With a ``receipt``: write beside it, note that down, and only then move the files in.
 
     The receipt is the commit. Before it exists no row is visible; once it exists, a repeated call
-    writes nothing and only moves the files that the first call left behind. With ``in_order``,
-    the files appear in the order of the tasks that wrote them.
+    writes nothing and only moves the files that the first call left behind.
     """
     if (folder / SINK_LOG).exists():
         raise ValueError(f"{folder} is read through a streaming sink's log, which would hide appended files")
-    if not receipt and not in_order:
+    if not receipt:
         writer.mode("append").save(str(folder))
-    elif earlier := receipt and receipt.read_text():
-        _move_files(SharedPath(folder.spark, earlier), folder, in_order)
+    elif earlier := receipt.read_text():
+        staged = SharedPath(folder.spark, earlier)
+        if not staged.name.startswith(folder.name + STAGED) and staged.first(VISIBLE):
+            raise RuntimeError(f"{staged} holds rows of a batch whose table has been rewritten since; rebuild it")
+        _move_files(staged, folder)
     else:
-        staged = folder.parent / f"{folder.name}.staged-{uuid.uuid4().hex}"
-        writer.save(str(staged))
-        if receipt:
+        staged = folder.parent / f"{folder.name}{STAGED}{uuid.uuid4().hex}"
+        try:
+            writer.save(str(staged))
             receipt.write_text(str(staged))
-        _move_files(staged, folder, in_order)
+        except Exception:
+            if not receipt.exists():
+                staged.discard()
+            raise
+        _move_files(staged, folder)
         staged.discard()
 
 
-def _move_files(source: SharedPath, target: SharedPath, in_order: bool) -> None:
+def _move_files(source: SharedPath, target: SharedPath) -> None:
     moves = list(_moves(source, target))
-    if in_order or len(moves) < _PARALLEL_MOVES:
+    if len(moves) < _PARALLEL_MOVES:
         for file, destination in moves:
             file.move_to(destination)
     else:

@@ -13,12 +13,14 @@ from footfall.sources.workspace import Workspace
 
 EVENT_TOPIC = "web-events"
 PROFILE_TOPIC = "user-profiles"
+ORDER_TOPIC = "shop-orders"
 
 SCHEMAS = {
     "site_events": "event_id STRING, `user` STRING, action STRING, `timestamp` BIGINT, company STRING, page STRING",
     "landed_events": "event_id STRING, `user` STRING, action STRING, `timestamp` STRING, company STRING, page STRING",
     "stored_clicks": "event_id STRING, `user` STRING, action STRING, event_time TIMESTAMP, company STRING",
     "schema_registry": REGISTRY_SCHEMA,
+    "order_schemas": REGISTRY_SCHEMA,
     "consumer_offsets": OFFSETS_SCHEMA,
 }
 
@@ -52,12 +54,18 @@ class Dataset:
     def profile_topic(self) -> StoredTopic:
         return StoredTopic(self.spark, PROFILE_TOPIC, self.location("profile_topic"))
 
+    def order_topic(self) -> StoredTopic:
+        return StoredTopic(self.spark, ORDER_TOPIC, self.location("order_topic"))
+
     def event_subject(self) -> Subject:
         return Subject.fetch(self.read("schema_registry"), f"{EVENT_TOPIC}-value")
 
     def profile_subject(self) -> Subject:
         return Subject.fetch(self.read("schema_registry"), f"{PROFILE_TOPIC}-value")
 
+    def order_subject(self) -> Subject:
+        return Subject.fetch(self.read("order_schemas"), f"{ORDER_TOPIC}-value")
+
     def event_positions(self, group: str) -> Positions:
         """How far a consumer group has read the event topic."""
         return group_positions(self.read("consumer_offsets"), group, EVENT_TOPIC)

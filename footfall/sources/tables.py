@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.sources.commits import VISIBLE, append_files
+from footfall.sources.commits import STAGED, VISIBLE, append_files
 from footfall.sources.paths import SharedPath
 from footfall.sources.scratch import materialized
 
@@ -22,6 +22,9 @@ WRITER_MARK = "_writer"
 # The file without which a version of a table's folder does not count.
 _COMPLETE = "_complete"
 
+# The folders of tables that this process has made. It removes the files of no others.
+_own_folders: set[SharedPath] = set()
+
 
 class ColumnTypeChanged(ValueError):
     """A job would write a column in another type than its table has."""
@@ -85,9 +88,20 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{WRITER_MARK}' = {sql_text(mark)})")
 
     def superseded_folders(self) -> list[str]:
-        """The versions that the table no longer reads. Their owner can remove them."""
+        """The versions that the table no longer reads, and batches that never reached it, for their owner to remove."""
+        if not self.plain_files:
+            return []
         current = self.folder()
-        return [str(one) for one in _versions(current) if one.name != current.name and one.first(VISIBLE)]
+        others = _versions(current) + _first_version(current).glob(f"{{,.version-*}}{STAGED}*")
+        return [str(one) for one in others if one.name != current.name and one.first("/{[!_.]*,_temporary}")]
+
+    def retire_own_versions(self) -> None:
+        """Remove the superseded versions that this process made. A query that still reads one of them fails."""
+        for folder in _own_folders & {SharedPath(self.spark, one) for one in self.superseded_folders()}:
+            # The first version's folder is the location that the caller named, so only its files go.
+            for made in folder.glob("/*") if folder == _first_version(folder) else [folder]:
+                made.discard()
+            _own_folders.remove(folder)
 
     def declare(self, schema: StructType | str) -> "Table":
         """Create the database and the table, or add the columns that it lacks. Rows at the location are kept."""
@@ -134,6 +148,7 @@ class Table:
         folder = _next_version(SharedPath(self.spark, home)) if home else None
         if folder:
             (folder / _COMPLETE).write_text("")
+            _own_folders.add(folder)
         self._create(schema, folder)
 
     def add_missing_columns(self, schema: StructType | str) -> list[str]:
@@ -150,11 +165,11 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({missing.toDDL()})")
         return missing.names
 
-    def append(self, rows: DataFrame, receipt: SharedPath | None = None) -> None:
+    def append(self, rows: DataFrame, receipt: SharedPath | None = None, partition_by: str | None = None) -> None:
         """Add rows. Of all calls with the same ``receipt``, only one adds them."""
         if self.plain_files:
             folder = self.folder()
-            append_files(self._writer(rows, folder), folder, receipt)
+            append_files(self._writer(rows, folder, partition_by), folder, receipt)
             self.spark.catalog.refreshTable(self.name)
         elif receipt:
             raise ValueError(f"{self.name}: this job needs a table in one of the formats {FILE_FORMATS}")
@@ -178,6 +193,7 @@ class Table:
         if mark:
             (new / WRITER_MARK).write_text(mark)
         (new / _COMPLETE).write_text("")
+        _own_folders.add(new)
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(new)}")
         return new
 
@@ -228,6 +244,7 @@ class Table:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         if folder and not folder.exists():
             folder.make_folder()
+            _own_folders.add(folder)
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.provider}"
         if folder:

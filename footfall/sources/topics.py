@@ -5,13 +5,13 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
 from footfall.sources.commits import VISIBLE, append_files
 from footfall.sources.paths import SharedPath
-from footfall.sources.positions import Positions, end_positions, is_unread
+from footfall.sources.positions import Positions, end_positions, is_unread, of_partition
 
 RECORD_SCHEMA = (
     "key BINARY, value BINARY, topic STRING, `partition` INT, `offset` BIGINT, "
@@ -21,7 +21,7 @@ RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "
 
 # How much of a backlog one micro-batch takes on for each core.
 _BYTES_PER_CORE = 256 * 2**20
-_RECORDS_PER_CORE = 2_000_000
+RECORDS_PER_CORE = 2_000_000
 
 Start = Literal["earliest", "latest"] | Positions
 
@@ -40,11 +40,13 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """Every record that the topic holds now."""
 
-    def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
+    def read_range(self, start: Positions, end: Positions) -> DataFrame:
+        """The records of the partitions in ``end`` that lie before those positions, and not before ``start``."""
+
+    def stream(self, start: Start = "earliest", progress: SharedPath | None = None) -> DataFrame:
         """The records from ``start`` on, which counts only when the job at ``progress`` first runs.
 
-        A backlog comes in batches that suit the cluster's size. With ``ordered``, no batch holds an
-        offset below one that its partition has delivered before.
+        A backlog comes in batches that suit the cluster's size.
         """
 
     def send(self, messages: DataFrame, receipt: SharedPath | None = None) -> None:
@@ -55,8 +57,7 @@ class Topic(Protocol):
 class StoredTopic:
     """A topic as a Parquet file or a growing folder of them.
 
-    ``options`` go to Spark's file stream source. With ``maxFilesPerTrigger``, jobs that depend on
-    arrival order need files whose modification times follow their offsets.
+    ``options`` go to Spark's file stream source.
     """
 
     spark: SparkSession = field(repr=False, compare=False)
@@ -78,13 +79,16 @@ class StoredTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(RECORD_SCHEMA).parquet(self.location)
 
-    def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
+    def read_range(self, start: Positions, end: Positions) -> DataFrame:
+        offset = F.col("offset")
+        return self.read().where(is_unread(start) & (offset < max(end.values())) & (offset < of_partition(end)))
+
+    def stream(self, start: Start = "earliest", progress: SharedPath | None = None) -> DataFrame:
         # The file stream source takes a folder or a pattern, but not the name of a single file.
         source = f"{self.path.parent.as_pattern}/{{{self.path.name}}}" if self.path.is_file() else self.location
         reader = self.spark.readStream.schema(RECORD_SCHEMA)
-        batch_bytes = _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        if "maxFilesPerTrigger" not in self.options and (not ordered or self._can_cut_in_order(batch_bytes)):
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        if "maxFilesPerTrigger" not in self.options:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)
         records = reader.options(**self.options).parquet(source)
         positions = self._first_positions(start, progress and progress / "start.json")
         return records.where(is_unread(positions)) if positions else records
@@ -97,7 +101,7 @@ class StoredTopic:
         records = messages.withColumns({"offset": offset, "timestamp": now, "timestamptype": F.lit(0)})
         records = records.observe(observation, (F.max("offset") + 1).alias("end"))
         repeated = receipt and receipt.exists()
-        append_files(self._writer(records), self.path, receipt, in_order=True)
+        append_files(self._writer(records), self.path, receipt)
         if not repeated:
             self._end_by_size[self.path.size()] = observation.get["end"] or end
 
@@ -120,22 +124,8 @@ class StoredTopic:
         """An offset above all in the topic. It is looked up only if the topic has changed since the last ``send``."""
         if not self.path.exists():
             return 0
-        return self._end_by_size.pop(self.path.size(), 0) or max(end_positions(self.read()).values(), default=0)
-
-    def _can_cut_in_order(self, batch_bytes: int) -> bool:
-        """Whether the topic exceeds one batch, and its files, taken oldest first, have ever higher offsets.
-
-        Files that overlap must share a batch, which then sorts them out as any large Spark job would.
-        """
-        if self.path.size() <= batch_bytes:
-            return False
-        # One row for each file: no more than the file source itself keeps in memory.
-        files = self.read().groupBy("_metadata.file_modification_time", "_metadata.file_path")
-        files = files.agg(F.min("offset").alias("lowest"), F.max("offset").alias("highest"))
-        modified, oldest_first = F.col("file_modification_time"), Window.orderBy("file_modification_time")
-        same_age = F.lag(modified).over(oldest_first) == modified
-        overlaps = F.lag("highest").over(oldest_first) >= F.col("lowest")
-        return files.withColumn("unordered", same_age | overlaps).where("unordered").isEmpty()
+        known = self._end_by_size and self._end_by_size.pop(self.path.size(), 0)
+        return known or max(end_positions(self.read()).values(), default=0)
 
     def _writer(self, records: DataFrame) -> DataFrameWriter:
         return records.withColumn("topic", F.lit(self.name)).select(*RECORD_COLUMNS).write.format("parquet")
@@ -177,14 +167,22 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": start,
             "minPartitions": str(cores),
-            "maxOffsetsPerTrigger": str(_RECORDS_PER_CORE * cores),
+            "maxOffsetsPerTrigger": str(RECORDS_PER_CORE * cores),
             **self.options,
         }
 
     def read(self) -> DataFrame:
         return self.spark.read.format("kafka").options(**self.source_options()).load().select(*RECORD_COLUMNS)
 
-    def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
+    def range_options(self, start: Positions, end: Positions) -> dict[str, str]:
+        """A range can reach past the end of a slow partition, which the connector would take for lost data."""
+        ending = json.dumps({self.name: {one: end.get(one, 0) for one in range(self.partitions)}})
+        return {**self.source_options(start), "endingOffsets": ending, "failOnDataLoss": "false"}
+
+    def read_range(self, start: Positions, end: Positions) -> DataFrame:
+        return self.spark.read.format("kafka").options(**self.range_options(start, end)).load().select(*RECORD_COLUMNS)
+
+    def stream(self, start: Start = "earliest", progress: SharedPath | None = None) -> DataFrame:
         source = self.spark.readStream.format("kafka").options(**self.source_options(start))
         return source.load().select(*RECORD_COLUMNS)
 

@@ -92,7 +92,7 @@ def start_top_pages(
     def rerank(batch: Batch) -> None:
         best = leaders(batch.rows)
         if batch.id:
-            holders = ranking.current().join(batch.cache(best), "window_ms", "left_semi")
+            holders = ranking.current(among=batch.cache(best).select("window_ms")).join(best, "window_ms", "left_semi")
             best = leaders(best.unionByName(holders).groupBy("window_ms", "page").agg(F.max("clicks").alias("clicks")))
         ranking.apply(batch, best)
 
@@ -113,7 +113,7 @@ def start_sessions(
     Spark's session windows cannot do this: they emit a session only once a watermark has closed it.
     """
     columns = "`user` STRING, start_ms BIGINT, end_ms BIGINT, events BIGINT, clicks BIGINT"
-    sessions = UpsertTable(table, columns, ["user", "start_ms"])
+    sessions = UpsertTable(table, columns, ["user", "start_ms"], sort_by="end_ms")
 
     def extend(batch: Batch) -> None:
         extend_spans(batch, sessions, batch.rows, "timestamp", gap, events=F.count("*"), clicks=F.count_if(is_click()))

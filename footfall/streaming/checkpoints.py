@@ -9,6 +9,9 @@ import uuid
 from footfall.sources.paths import SharedPath
 from footfall.sources.tables import Table
 
+# The folder, within a job's progress, of the stream that feeds its second table.
+SIDE_PROGRESS = "side"
+
 
 class CheckpointMismatch(RuntimeError):
     """The checkpoint does not hold the progress of these tables."""
@@ -23,7 +26,8 @@ def claim(checkpoint: str, *tables: Table, start_over: bool = False) -> SharedPa
     root = SharedPath(tables[0].spark, checkpoint)
     marks = {table: table.writer_mark() for table in tables}
     unmarked = [table for table, mark in marks.items() if mark is None]
-    known = set(marks.values()) - {None}
+    # A mark is the path of the progress. Only its last name must agree, so a checkpoint can be moved.
+    known = {mark.rpartition("/")[2] for mark in marks.values() if mark}
     if len(known) > 1:
         raise CheckpointMismatch(f"{', '.join(table.name for table in tables)} are fed by different jobs")
     progress = root / next(iter(known), uuid.uuid4().hex)
@@ -38,10 +42,21 @@ def claim(checkpoint: str, *tables: Table, start_over: bool = False) -> SharedPa
     if not known:
         progress.make_folder()
     for table in unmarked:
-        table.mark_writer(progress.name)
+        table.mark_writer(str(progress.absolute))
     return progress
 
 
+def require_finished(*tables: Table) -> None:
+    """Refuse to maintain a table whose job has begun a batch and not finished it, which a rewrite could lose."""
+    for table in tables:
+        mark = table.writer_mark()
+        progress = SharedPath(table.spark, mark)
+        for stream in (progress, progress / SIDE_PROGRESS) if mark else ():
+            begun = _last_batch(stream / "offsets")
+            if begun != _last_batch(stream / "commits"):
+                raise CheckpointMismatch(f"batch {begun} of {table.name} is unfinished; let its job complete it first")
+
+
 def require_clean_stop(progress: SharedPath, table: Table) -> None:
     """Refuse to go on after an unfinished batch when the sink's log, which told if it had landed, is gone."""
     begun = _last_batch(progress / "offsets")

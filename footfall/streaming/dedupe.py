@@ -1,35 +1,45 @@
 """Land each event once, although senders retry."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.clicks import EVENT_FIELDS
 from footfall.operators.records import decode
+from footfall.operators.skew import narrowed
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
 from footfall.streaming.checkpoints import claim
-from footfall.streaming.sinks import EVERY_10_SECONDS, Trigger, for_each_batch
+from footfall.streaming.in_order import for_each_range
+from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger
 
 
 def start_deduplication(
-    topic: Topic, subject: Subject, table: Table, checkpoint: str, *, trigger: Trigger = EVERY_10_SECONDS
+    topic: Topic,
+    subject: Subject,
+    table: Table,
+    checkpoint: str,
+    *,
+    hold_back: bool = False,
+    trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
     """Append the first record of each event_id, by offset and then partition, and drop all later ones.
 
-    ``dropDuplicates`` would keep any one of the records that share a batch, so the state is an
-    aggregate instead. Every batch has a time of its own, and an id is new if it has seen only one.
+    The table's own ids are the only memory. They are scanned for each batch, but not shuffled. A record waits
+    until every partition has passed its offset; a run that ends waits only with ``hold_back``.
     """
-    events = decode(topic.stream(ordered=True), subject, fields=EVENT_FIELDS, on_damage="skip")
     details = [name for name in EVENT_FIELDS if name != "event_id"]
-    seen = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_id")
-        .agg(
-            F.min(F.struct("offset", "partition", *details)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("new"),
-        )
+
+    def firsts(events: DataFrame) -> DataFrame:
+        by_id = events.groupBy("event_id").agg(F.min(F.struct("offset", "partition", *details)).alias("first"))
+        return by_id.select("event_id", "first.*").select("event_id", "partition", "offset", *details)
+
+    def land(batch: Batch, _: None) -> None:
+        landed = narrowed(table.read().select("event_id"), batch.rows.select("event_id"))
+        batch.append(table, firsts(batch.rows).join(landed, "event_id", "left_anti"))
+
+    progress = claim(checkpoint, table.declare(firsts(decode(topic.stream(), subject, fields=EVENT_FIELDS)).schema))
+    return for_each_range(
+        topic, subject, land, progress, trigger, fields=EVENT_FIELDS, across_partitions=True, hold_back=hold_back
     )
-    arrivals = seen.where("new").select("event_id", "first.*").select("event_id", "partition", "offset", *details)
-    progress = claim(checkpoint, table.declare(arrivals.schema))
-    return for_each_batch(arrivals, lambda batch: batch.append(table, batch.rows), progress, trigger, "update")

@@ -1,41 +1,117 @@
 """Keep a job running through schema changes."""
 
+import dataclasses
 import logging
+import time
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.sources.registry import Subject
+from footfall.functions import framing
+from footfall.operators.records import UNCHECKED_ID_ERROR, classify
+from footfall.sources.registry import Registry, Subject
+from footfall.sources.tables import Table
+from footfall.sources.topics import Topic
+from footfall.streaming.checkpoints import claim
 from footfall.streaming.monitoring import Recorder, follow
+from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, for_each_batch
+from footfall.streaming.upserts import UpsertTable
 
 log = logging.getLogger(__name__)
 
+# How long a batch waits, time after time, for a registry that does not answer. Then it fails and can be repeated.
+_RETRY_SECONDS = (1, 5, 30)
+
 
 def follow_registry(
     start: Callable[[Subject], StreamingQuery], fetch: Callable[[], Subject], record: Recorder | None = None
 ) -> None:
     """Run a job until it ends, restarting it from its checkpoint whenever its subject has gained a version.
 
-    A job knows only the schemas that it started with. A record in a new one may come before the change
-    is noticed. A strict job then fails that batch and repeats it after the restart, so it loses nothing;
-    any other job treats the record as damaged. A failure without a change of the subject is raised.
+    A record in a new version may come before the change is noticed. Its batch then fails, whatever the job
+    does with damage, and is repeated once the registry has been read again. An id that is still unknown is
+    damaged, and is not asked for again until the subject changes. Any other failure is raised, and so is
+    that of a registry which stays unreachable while a record waits for it.
     """
-    running, latest = None, fetch()
+    running, checked_ms, latest, absent_ids = None, _now_ms(), fetch(), frozenset()
 
     def has_changed() -> bool:
-        nonlocal latest
+        nonlocal checked_ms, latest
         try:
-            latest = fetch()
+            checked_ms, latest = _now_ms(), fetch()
         except OSError as error:
             log.warning("the registry cannot be reached, so %s is taken as unchanged: %s", latest.name, error)
         return latest != running
 
     while latest != running:
-        running = latest
+        running = dataclasses.replace(latest, checked_ms=checked_ms, absent_ids=absent_ids)
+        absent_ids = frozenset()
         log.info("starting with version %d of %s", running.version().version, running.name)
         try:
             follow(start(running), record, until=has_changed)
-        except StreamingQueryException:
-            if not has_changed():
+        except StreamingQueryException as error:
+            if unchecked := UNCHECKED_ID_ERROR.search(str(error)):
+                checked_ms, latest = _now_ms(), _patiently(fetch)
+                running, absent_ids = None, running.absent_ids | {int(unchecked[1])}
+            elif not has_changed():
                 raise
+
+
+def start_outcome_counts(
+    topic: Topic,
+    registry: Registry,
+    table: Table,
+    checkpoint: str,
+    *,
+    field: str = "action",
+    trigger: Trigger = EVERY_10_SECONDS,
+) -> StreamingQuery:
+    """Keep a count of the topic's records by outcome, writer's version and ``field``, through a schema rollout.
+
+    The outcome is decoded, tombstone, unknown_schema or damaged, so the counts add up to the topic. The job
+    needs no restart for a new version: a batch with an unknown id is decoded only after the registry has been
+    read again. While the registry cannot be reached, such a batch waits and then fails, and nothing is skipped.
+    """
+    subject = Subject.load(registry, f"{topic.name}-value")
+    keys = ["outcome", "version", field]
+    totals = UpsertTable(table, f"outcome STRING, version INT, `{field}` STRING, records BIGINT", keys)
+
+    def count(batch: Batch) -> None:
+        nonlocal subject
+        value, sound = F.col("value"), F.col("sound")
+        is_unknown = framing.is_framed(value) & subject.version_of(framing.schema_id(value)).isNull()
+        if batch.cache(batch.rows).where(is_unknown).count():
+            subject = _patiently(lambda: Subject.load(registry, subject.name))
+        outcome = (
+            F.when(sound, "decoded")
+            .when(value.isNull(), "tombstone")
+            .when(F.col("reason") == "unknown_schema", "unknown_schema")
+            .otherwise("damaged")
+        )
+        counts = classify(batch.rows, subject, fields=[field]).groupBy(
+            outcome.alias("outcome"),
+            F.when(sound, subject.version_of(F.col("schema_id"))).alias("version"),
+            F.col("record")[field].cast("string").alias(field),
+        )
+        added = batch.cache(counts.agg(F.count("*").alias("records"), F.lit(True).alias("is_new")))
+        both = added.unionByName(totals.current(among=added.select(keys)), allowMissingColumns=True)
+        summed = both.groupBy(keys).agg(F.sum("records").alias("records"), F.bool_or("is_new").alias("has_changed"))
+        totals.apply(batch, summed.where("has_changed"))
+
+    return for_each_batch(topic.stream().select("value"), count, claim(checkpoint, totals.changes), trigger)
+
+
+def _patiently(fetch: Callable[[], Subject]) -> Subject:
+    for pause in _RETRY_SECONDS:
+        try:
+            return fetch()
+        except OSError as error:
+            log.warning("the registry cannot be reached; asking again in %s s: %s", pause, error)
+            time.sleep(pause)
+    return fetch()
+
+
+def _now_ms() -> int:
+    return time.time_ns() // 1_000_000

@@ -2,22 +2,14 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.clicks import (
-    CLICK_SCHEMA,
-    EVENT_FIELDS,
-    filter_action,
-    shaped_like,
-    topic_clicks,
-    with_event_time,
-)
-from footfall.operators.records import QUARANTINE_SCHEMA, OnDamage, classify
+from footfall.operators.clicks import CLICK_SCHEMA, shaped_like, topic_clicks
+from footfall.operators.records import QUARANTINE_SCHEMA, OnDamage, classify, damaged_records
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
 from footfall.streaming.checkpoints import claim
 from footfall.streaming.monitoring import catch_up
-from footfall.streaming.quarantine import set_damage_aside
-from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, append_stream, for_each_batch
+from footfall.streaming.sinks import EVERY_10_SECONDS, Trigger, append_stream, append_streams
 
 
 def start_click_ingest(
@@ -37,22 +29,17 @@ def start_click_ingest(
     that their sender sent twice. A damaged value fails its batch, is skipped, or is set aside in
     the table given as ``on_damage``. Records are read as ``version`` of their schema; pin it, and
     a later version that drops a field or changes a default cannot change the table.
+
+    Both tables commit through their providers' own sinks. The quarantine's stream only checks values.
     """
     stored = table.declare(CLICK_SCHEMA).read()
-    if not isinstance(on_damage, Table):
-        clicks = topic_clicks(topic.stream(), subject, action, on_damage, version)
+    is_set_aside = isinstance(on_damage, Table)
+    clicks = topic_clicks(topic.stream(), subject, action, "skip" if is_set_aside else on_damage, version)
+    if not is_set_aside:
         return append_stream(shaped_like(clicks, stored), table, claim(checkpoint, table), trigger)
-
-    quarantine = on_damage.declare(QUARANTINE_SCHEMA)
-
-    def land(batch: Batch) -> None:
-        events = set_damage_aside(batch, quarantine).select("record.*", "event_time")
-        batch.append(table, shaped_like(filter_action(events, action), stored))
-
-    classified = classify(topic.stream(), subject, version=version, fields=EVENT_FIELDS)
-    timed = with_event_time(classified, "record.timestamp")
-    wanted = timed.where((timed["record.action"] == action) | timed["reason"].isNotNull())
-    return for_each_batch(wanted, land, claim(checkpoint, table, quarantine), trigger)
+    damaged = damaged_records(classify(topic.stream(), subject, fields=[]))
+    streams = {table: shaped_like(clicks, stored), on_damage.declare(QUARANTINE_SCHEMA): damaged}
+    return append_streams(streams, claim(checkpoint, *streams), trigger)
 
 
 def rebuild_clicks(
@@ -68,10 +55,13 @@ def rebuild_clicks(
     """Drop the click table and its progress, and refill it from the whole topic in a run that ends.
 
     A quarantine given as ``on_damage`` is rebuilt with it. An ingest with the same arguments can go
-    on from where this run ended.
+    on from where this run ended. Readers see an empty or partial table meanwhile. The old files go with
+    the drop if the catalog placed the table, or if this process made them. Otherwise ``superseded_folders``
+    lists them.
     """
     schemas = {table: CLICK_SCHEMA} | ({on_damage: QUARANTINE_SCHEMA} if isinstance(on_damage, Table) else {})
     for rebuilt, schema in schemas.items():
         rebuilt.recreate(schema)
+        rebuilt.retire_own_versions()
     claim(checkpoint, *schemas, start_over=True)
     catch_up(start_click_ingest, topic, subject, table, checkpoint, on_damage=on_damage, action=action, version=version)

@@ -1,21 +1,22 @@
 """Consumers that land or show every record of a topic, with columns taken from the registered schema."""
 
+import json
 import sys
-from typing import TextIO
+from collections.abc import Iterator
+from contextlib import nullcontext
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.avro_types import spark_type
-from footfall.operators.records import ORIGIN_SCHEMA, OnDamage, decode, decode_as_text
+from footfall.operators.records import PROBLEMS, OnDamage, decode, decode_as_text, decoded_schema
 from footfall.sources.registry import Schema, Subject
 from footfall.sources.scratch import scratch_folder
 from footfall.sources.tables import Table
 from footfall.sources.topics import Start, Topic
 from footfall.streaming.checkpoints import claim
-from footfall.streaming.monitoring import PROBLEMS
-from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, append_stream, for_each_batch
+from footfall.streaming.sinks import EVERY_10_SECONDS, Trigger, append_stream
 
 
 def start_raw_landing(
@@ -54,7 +55,7 @@ def start_typed_landing(
     A restart with a wider version adds the missing columns and goes on from the same checkpoint.
     The rows that landed before read null in them.
     """
-    table.declare(f"{ORIGIN_SCHEMA}, {spark_type(subject.version(version).record).toDDL()}")
+    table.declare(decoded_schema(subject.version(version)))
     progress = claim(checkpoint, table)
     events = decode(topic.stream(start, progress), subject, version=version, on_damage=on_damage)
     return append_stream(events, table, progress, trigger)
@@ -65,31 +66,29 @@ def start_preview(
     subject: Subject,
     *,
     start: Start = "latest",
-    limit: int | None = None,
-    console: TextIO | None = None,
+    console: str | None = None,
     transcript: Table | None = None,
     trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
     """Print each arriving record in full as a line of JSON, read leniently. No position is remembered.
 
-    Spark's console sink would hold a whole batch in memory to show twenty rows of it. This shows
-    every row, and fetches one task's rows at a time. On a topic too busy to read along, ``limit``
-    prints only so many rows of each batch. ``transcript`` keeps every row, written by the executors.
+    Spark's console sink would collect a whole batch to show twenty rows of it. Here each task prints its own
+    rows, to its executor's output or to the file or terminal that ``console`` names on its machine. Under a
+    local master that output is the terminal. ``transcript`` keeps the rows that were shown.
     """
-    schema, progress = subject.version(), scratch_folder(topic.spark)
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(console, "a", encoding="utf-8") if console else nullcontext(sys.stdout) as out:
+            for batch in batches:
+                out.write("".join(f"{json.dumps(row)}\n" for row in batch.to_pylist()))
+                out.flush()
+                yield batch
+
+    rows, progress = _lenient_rows(topic.stream(start), subject.version()), scratch_folder(topic.spark)
+    shown = rows.mapInArrow(show, rows.schema)
     if transcript:
-        transcript.declare(_text_columns(schema))
-
-    def show(batch: Batch) -> None:
-        if transcript:
-            batch.append(transcript, batch.cache(batch.rows))
-        lines = batch.rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-        shown = lines.toLocalIterator(prefetchPartitions=True) if limit is None else lines.take(limit)
-        out = console or sys.stdout
-        out.writelines(f"{line}\n" for (line,) in shown)
-        out.flush()
-
-    return for_each_batch(_lenient_rows(topic.stream(start), schema), show, progress, trigger)
+        return append_stream(shown, transcript.declare(rows.schema), progress, trigger)
+    return shown.writeStream.format("noop").option("checkpointLocation", str(progress)).trigger(**trigger).start()
 
 
 def _text_columns(schema: Schema) -> str:

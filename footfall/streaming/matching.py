@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.actions import is_action, is_click
-from footfall.functions.times import MINUTE, floor_to, in_calendar
+from footfall.functions.times import DAY, MINUTE, floor_to, in_calendar
 from footfall.operators.records import decode
-from footfall.operators.skew import sharded_join
+from footfall.operators.skew import narrowed, sharded_join
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
@@ -37,24 +37,29 @@ def start_view_click_matching(
     Spark's outer stream join gives up on a view once a watermark passes it. Here either side may be
     arbitrarily late: views and clicks are kept in ``<name>_events``, and each batch appends the pairs
     that it completes to ``<name>_matches``. ``<name>`` shows these, and the views still without one.
+    A batch scans only the days that it touches, and shuffles only the events of its own users, pages and periods.
     """
     fields = ["event_id", "user", "action", "timestamp", "page"]
     decoded = decode(topic.stream(), subject, fields=fields, on_damage="skip")
     relevant = (is_action("view") | is_click()) & F.col("page").isNotNull() & in_calendar("timestamp")
     events = decoded.where(relevant).drop("record_ms")
-    seen_schema = f"{events.schema.toNullable().toDDL()}, batch_id BIGINT"
+    seen_schema = f"{events.schema.toNullable().toDDL()}, batch_id BIGINT, day_ms BIGINT"
     seen, matches = table.declare_view(_MATCHED_AND_UNMATCHED, events=seen_schema, matches=_MATCH_SCHEMA)
 
     def match(batch: Batch) -> None:
         new, size = batch.rows, batch.cache(batch.rows).count()
         pairs = _pairs(new, new, within, size)
         if batch.id:
-            close = near(new.select("timestamp"), within, "timestamp", "timestamp")
-            old = seen.read().where(close & (F.col("batch_id") < batch.id))
+            close = near(new.select("timestamp"), within, "timestamp", "timestamp", "day_ms")
+            period = floor_to("timestamp", within)
+            around = F.explode(F.array(period - within, period, period + within)).alias("period")
+            earlier = seen.read().where(close & (F.col("batch_id") < batch.id)).withColumn("period", period)
+            old = batch.cache(narrowed(earlier, new.select("user", "page", around)))
             size = max(size, old.count())
             pairs = pairs.union(_pairs(new, old, within, size)).union(_pairs(old, new, within, size))
         batch.append(matches, pairs)
-        batch.append(seen, new.withColumn("batch_id", F.lit(batch.id).cast("bigint")).sortWithinPartitions("timestamp"))
+        dated = new.withColumns({"batch_id": F.lit(batch.id).cast("bigint"), "day_ms": floor_to("timestamp", DAY)})
+        batch.append(seen, dated.hint("rebalance", "day_ms").sortWithinPartitions("day_ms", "timestamp"), "day_ms")
 
     return for_each_batch(events, match, claim(checkpoint, seen, matches), trigger)
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from footfall.functions.times import epoch_ms
+from footfall.operators.records import PROBLEMS
 from footfall.session import constant_rows
 from footfall.sources.paths import SharedPath
 from footfall.sources.tables import Table
@@ -19,9 +20,6 @@ from footfall.streaming.sinks import UNTIL_CAUGHT_UP
 
 log = logging.getLogger(__name__)
 
-# Jobs publish their counts of unusable records under this name, and ``follow`` warns of them.
-PROBLEMS = "problems"
-
 PROGRESS_SCHEMA = (
     "batch_id BIGINT, started_ms BIGINT, records BIGINT, records_per_second DOUBLE, duration_ms BIGINT, "
     "write_ms BIGINT, checkpoint_ms BIGINT, backlog_records BIGINT, commit_delay_ms BIGINT"
@@ -75,12 +73,12 @@ class MonitoredTopic:
     def __getattr__(self, name: str):
         return getattr(self._topic, name)
 
-    def stream(self, start: Start = "earliest", progress: SharedPath | None = None, ordered: bool = False) -> DataFrame:
+    def stream(self, start: Start = "earliest", progress: SharedPath | None = None) -> DataFrame:
         metrics = [F.unix_millis(F.min("timestamp")).alias("oldest_ms")]
         if isinstance(self._topic, StoredTopic):
             modified = F.unix_millis("_metadata.file_modification_time").alias("modified_ms")
             metrics.append(F.collect_set(F.struct(modified, "_metadata.file_name")).alias("files"))
-        return self._topic.stream(start, progress, ordered).observe("arrivals", *metrics)
+        return self._topic.stream(start, progress).observe("arrivals", *metrics)
 
     def record(self, batches: Sequence[StreamingQueryProgress]) -> None:
         """Append one line for each batch. The commit delay runs from its oldest record time to its end."""
@@ -125,3 +123,5 @@ def _log_batch(progress: StreamingQueryProgress) -> None:
     problems = progress.observedMetrics.get(PROBLEMS)
     if problems and any(problems):
         log.warning("batch %d: %s", progress.batchId, problems.asDict())
+    if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        log.warning("batch %d: %d rows were dropped as late", progress.batchId, late)

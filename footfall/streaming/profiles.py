@@ -8,7 +8,7 @@ from footfall.functions.actions import is_click
 from footfall.operators.clicks import EVENT_FIELDS
 from footfall.operators.profiles import CHANGE_ORDER, changes_of, last_changes
 from footfall.operators.records import QUARANTINE_SCHEMA, classify, decode
-from footfall.operators.skew import lookup, min_slice_rows
+from footfall.operators.skew import lookup, narrowed
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
@@ -61,10 +61,8 @@ def start_click_enrichment(
     table.declare(clicks.join(profiles.read().select("user", *added), "user", "left").schema)
 
     def enrich(batch: Batch) -> None:
-        size, known = batch.cache(batch.rows).count(), profiles.read().select("user", *added)
-        if size <= min_slice_rows(topic.spark):
-            # The planner can broadcast so small a batch, and the profiles then need no shuffle.
-            known = known.join(batch.rows, "user", "left_semi")
+        size = batch.cache(batch.rows).count()
+        known = narrowed(profiles.read().select("user", *added), batch.rows.select("user"))
         batch.append(table, lookup(batch.rows, known, "user", size=size))
 
     return for_each_batch(clicks, enrich, claim(checkpoint, table), trigger)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.publishing import accepted_messages, refused_events
-from footfall.operators.records import validate
+from footfall.operators.records import PROBLEMS, validate
 from footfall.sources.paths import SharedPath
 from footfall.sources.registry import Schema
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
-from footfall.streaming.monitoring import PROBLEMS
 from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, for_each_batch
 
 

@@ -11,11 +11,33 @@ from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
 from footfall.streaming.checkpoints import claim
-from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, for_each_batch
+from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, append_streams, for_each_batch
 
 log = logging.getLogger(__name__)
 
 
+def start_typed_ingest(
+    topic: Topic,
+    subject: Subject,
+    table: Table,
+    checkpoint: str,
+    *,
+    quarantine: Table,
+    version: int | None = None,
+    trigger: Trigger = EVERY_10_SECONDS,
+) -> StreamingQuery:
+    """Land any subject in the typed columns of ``version``, exactly once, in tables of any provider.
+
+    Dates, instants and decimals are stored as such, also inside nested values. A damaged record goes to
+    ``quarantine`` intact, and so does a sound one that this version cannot read, with the reason
+    "incompatible". Tombstones are skipped.
+    """
+    classified = classify(topic.stream(), subject, version=version, allow_incompatible=True)
+    rows = sound_rows(classified)
+    streams = {table.declare(rows.schema): rows, quarantine.declare(QUARANTINE_SCHEMA): damaged_records(classified)}
+    return append_streams(streams, claim(checkpoint, *streams), trigger)
+
+
 def start_validation(
     topic: Topic,
     subject: Subject,
@@ -25,7 +47,10 @@ def start_validation(
     quarantine: Table,
     trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
-    """Land every sound value in ``table`` and every damaged record, intact and with its reason, in ``quarantine``."""
+    """Land every sound value in ``table`` and every damaged record, intact and with its reason, in ``quarantine``.
+
+    Both are tables of plain files without a sink's log, so that a redrive can move records from one to the other.
+    """
     classified = classify(topic.stream(), subject)
     table.declare(sound_rows(classified).schema)
     quarantine.declare(QUARANTINE_SCHEMA)

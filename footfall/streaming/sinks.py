@@ -1,12 +1,16 @@
-"""Exactly-once sinks: Spark's own for one table, and repeatable micro-batches for everything else."""
+"""Exactly-once sinks: Spark's own for plain appends, and repeatable micro-batches for everything else."""
 
 import json
+import math
+import time
 from collections import deque
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from types import MappingProxyType
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,7 +18,7 @@ from footfall.session import configured
 from footfall.sources.commits import SINK_LOG
 from footfall.sources.paths import SharedPath
 from footfall.sources.tables import Table
-from footfall.streaming.checkpoints import require_clean_stop
+from footfall.streaming.checkpoints import SIDE_PROGRESS, require_clean_stop
 
 Trigger = Mapping[str, Any]
 
@@ -40,12 +44,19 @@ class Batch:
     notes: SharedPath
     cached: list[DataFrame] = field(default_factory=list)
 
+    def __enter__(self) -> "Batch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        for frame in reversed(self.cached):
+            frame.unpersist()
+
     def receipt(self, destination: str) -> SharedPath:
         return self.notes / f"to-{destination}"
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> None:
         """Append rows, unless an earlier attempt at this batch has. Call it once for each table."""
-        table.append(rows, self.receipt(table.name))
+        table.append(rows, self.receipt(table.name), partition_by)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows until the batch ends, so that several uses cost one computation."""
@@ -63,6 +74,40 @@ class Batch:
         return json.loads((self.notes.parent / (self.id - 1) / "carried.json").read_text()) if self.id else initial
 
 
+class JointQuery(StreamingQuery):
+    """Two streams that run, fail and stop as one job. Its progress is that of the first."""
+
+    def __init__(self, main: StreamingQuery, side: StreamingQuery):
+        super().__init__(main._jsq)
+        self._queries = (main, side)
+
+    @property
+    def isActive(self) -> bool:
+        return any(query.isActive for query in self._queries) and self.exception() is None
+
+    def exception(self) -> StreamingQueryException | None:
+        return next(filter(None, (query.exception() for query in self._queries)), None)
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        deadline = math.inf if timeout is None else time.monotonic() + timeout
+        for query in self._queries:
+            while query.isActive and self.isActive and time.monotonic() < deadline:
+                with suppress(StreamingQueryException):
+                    query.awaitTermination(min(1, timeout or 1))
+        if failure := self.exception():
+            self.stop()
+            raise failure
+        return not self.isActive
+
+    def processAllAvailable(self) -> None:
+        for query in self._queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self._queries:
+            query.stop()
+
+
 def append_stream(rows: DataFrame, table: Table, progress: SharedPath, trigger: Trigger) -> StreamingQuery:
     """Append a stream to a declared table. Readers see committed rows only.
 
@@ -77,6 +122,20 @@ def append_stream(rows: DataFrame, table: Table, progress: SharedPath, trigger:
     return _writer(rows, progress, trigger).format(table.provider).outputMode("append").toTable(table.name)
 
 
+def append_streams(streams: Mapping[Table, DataFrame], progress: SharedPath, trigger: Trigger) -> StreamingQuery:
+    """Append a main and a side stream, each to its table through the sink of that table's provider.
+
+    Each has its own progress, so each table is exact by itself, though one may be a batch ahead of the other.
+    """
+    (table, rows), (side_table, side_rows) = streams.items()
+    main = append_stream(rows, table, progress, trigger)
+    try:
+        return JointQuery(main, append_stream(side_rows, side_table, progress / SIDE_PROGRESS, trigger))
+    except Exception:
+        main.stop()
+        raise
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[Batch], None], progress: SharedPath, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
@@ -84,16 +143,12 @@ def for_each_batch(
     own_notes = deque()
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        batch = Batch(rows, batch_id, progress / "batches" / batch_id)
-        repeated = batch.notes.exists()
-        try:
+        with Batch(rows, batch_id, progress / "batches" / batch_id) as batch:
+            repeated = batch.notes.exists()
             if repeated and mode == "update":
                 # A repeat may skip its writes, but state is only committed once the rows have been read.
                 batch.cache(rows).count()
             handle(batch)
-        finally:
-            for frame in reversed(batch.cached):
-                frame.unpersist()
         if not repeated:
             own_notes.append(batch.notes)
         if len(own_notes) > 2:

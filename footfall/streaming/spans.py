@@ -1,32 +1,38 @@
 """Spans of activity that late events can extend or join, kept in a table instead of in a task's memory."""
 
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, floor_to
+from footfall.functions.times import DAY, HOUR, floor_to
 from footfall.streaming.sinks import Batch
 from footfall.streaming.upserts import UpsertTable
 
-_MAX_HOURS = 10_000
 _MAX_RANGES = 32
 
 
-def near(times: DataFrame, margin: int, start: str, end: str) -> Column:
+def near(times: DataFrame, margin: int, start: str, end: str, day: str | None = None) -> Column:
     """A filter that keeps the stored rows whose ``start`` to ``end`` comes within ``margin`` of these times.
 
     It may keep more. It is a few plain ranges, by which Parquet skips the history that a batch cannot touch.
+    ``day`` names a partition column that holds the start of each row's day.
     """
-    hours = times.select(floor_to(times.columns[0], HOUR).alias("hour")).distinct().orderBy("hour")
-    hours = [hour for (hour,) in hours.take(_MAX_HOURS + 1)]
-    if not hours or len(hours) > _MAX_HOURS:
-        return F.lit(bool(hours))
-    by_gap = sorted(range(1, len(hours)), key=lambda index: hours[index - 1] - hours[index])
-    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(hours)]
-    ranges = [(hours[first] - margin, hours[after - 1] + HOUR + margin) for first, after in zip(cuts, cuts[1:])]
-    return reduce(or_, [F.expr(f"`{end}` >= {low} AND `{start}` <= {high}") for low, high in ranges])
+    hours = times.select(floor_to(times.columns[0], HOUR).alias("hour")).distinct()
+    ranges = hours.groupBy(floor_to("hour", DAY)).agg(F.min("hour"), F.max("hour") + HOUR)
+    # At most one row for each day of the calendar.
+    ranges = sorted((first, after) for _, first, after in ranges.collect())
+    if not ranges:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(ranges)), key=lambda index: ranges[index - 1][1] - ranges[index][0])
+    tests = []
+    for first, after in pairwise([0, *sorted(by_gap[: _MAX_RANGES - 1]), len(ranges)]):
+        low, high = ranges[first][0] - margin, ranges[after - 1][1] + margin
+        in_days = f" AND `{day}` BETWEEN {low - low % DAY} AND {high}" if day else ""
+        tests.append(F.expr(f"`{end}` >= {low} AND `{start}` <= {high}{in_days}"))
+    return reduce(or_, tests)
 
 
 def extend_spans(batch: Batch, spans: UpsertTable, events: DataFrame, time: str, gap: int, /, **totals: Column) -> None:
@@ -42,7 +48,7 @@ def extend_spans(batch: Batch, spans: UpsertTable, events: DataFrame, time: str,
     pieces = pieces.drop("period").withColumn("stored", F.lit(False))
     if batch.id:
         pieces = batch.cache(pieces)
-        close = spans.current(near(pieces.select("start_ms"), 2 * gap, "start_ms", "end_ms"))
+        close = spans.current(near(pieces.select("start_ms"), 2 * gap, "start_ms", "end_ms"), pieces.select(owner))
         pieces = pieces.unionByName(close.join(pieces, owner, "left_semi").withColumn("stored", F.lit(True)))
 
     start, in_time = F.col("start_ms"), Window.partitionBy(owner).orderBy("start_ms")

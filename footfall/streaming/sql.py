@@ -2,9 +2,11 @@
 
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.clicks import WATERMARK_DELAY, with_event_time
+from footfall.functions.times import instant
+from footfall.operators.clicks import WATERMARK_DELAY
 from footfall.operators.clocks import repair_times
 from footfall.operators.records import OnDamage, decode
+from footfall.operators.sql import standard_sql
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
@@ -21,7 +23,6 @@ def start_sql_insert(
     query: str,
     view: str = "event_stream",
     on_damage: OnDamage = "fail",
-    repair_clocks: bool = False,
     trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
     """Replay the topic as a streaming view, and append what a SQL query selects from it, exactly once.
@@ -29,15 +30,13 @@ def start_sql_insert(
     ``view`` has the latest version's fields and ``event_time`` with its watermark, so the query can
     also group by time windows. A missing table is created with the query's columns.
 
-    Give such a query ``repair_clocks``: otherwise one client whose clock is a year ahead moves the
-    watermark, and every later event is dropped as late.
+    ``event_time`` is the client's reading wherever that is plausible, and is otherwise repaired from the
+    record time, as ``clock`` tells. So a client whose clock is a year ahead cannot move the watermark.
+    ``client_time`` is the reading as it came. Rows dropped as late are logged for each batch; Spark counts
+    them after partial aggregation. Names may stand in double quotes.
     """
-    events = decode(topic.stream(), subject, on_damage=on_damage)
-    if repair_clocks:
-        timed = repair_times(events).withWatermark("event_time", WATERMARK_DELAY)
-    else:
-        timed = with_event_time(events)
-    timed.createOrReplaceTempView(view)
-    rows = topic.spark.sql(query)
+    events = decode(topic.stream(), subject, on_damage=on_damage).withColumn("client_time", instant("timestamp"))
+    repair_times(events).withWatermark("event_time", WATERMARK_DELAY).createOrReplaceTempView(view)
+    rows = standard_sql(topic.spark, query)
     table.declare(rows.schema)
     return append_stream(rows.to(table.read().schema), table, claim(checkpoint, table), trigger)

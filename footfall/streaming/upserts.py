@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.operators.skew import narrowed
 from footfall.sources.tables import Table
 from footfall.streaming.sinks import Batch
 
-# The session setting for the number of batches after which superseded changes are cleared out.
+# The session setting for the number of batches between looks at how many changes are superseded.
 FOLD_EVERY = "spark.footfall.foldEvery"
 DEFAULT_FOLD_EVERY = 100
 
@@ -19,11 +20,21 @@ class UpsertTable:
 
     A later batch wins, unless ``version`` names the columns that order a key's changes. Deletions
     are then remembered for good, so that an older change which arrives late cannot revive a row.
+
+    Superseded changes are cleared out once they are half of all, so over time each change is rewritten about
+    once, however large the table. What remains is sorted by ``sort_by``, so that scans can skip by it.
     """
 
-    def __init__(self, table: Table, schema: StructType | str, keys: Sequence[str], version: Sequence[str] = ()):
+    def __init__(
+        self,
+        table: Table,
+        schema: StructType | str,
+        keys: Sequence[str],
+        version: Sequence[str] = (),
+        sort_by: str | None = None,
+    ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys, self.columns, self.version = list(keys), schema.names, version
+        self.keys, self.columns, self.version, self.sort_by = list(keys), schema.names, version, sort_by or keys[0]
         newest_first = ", ".join(f"`{name}` DESC" for name in version or ["batch_id"])
         self._age = f"row_number() OVER (PARTITION BY {_listed(keys)} ORDER BY {newest_first}) AS _age"
         self._own_folders = []
@@ -33,10 +44,13 @@ class UpsertTable:
             changes=f"{schema.toNullable().toDDL()}, deleted BOOLEAN, batch_id BIGINT",
         )
 
-    def current(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` prunes the scan; once true of a key, it must be true of its later changes."""
-        changes = self.changes.read()
-        last = self._last(changes if where is None else changes.where(where))
+    def current(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``where`` prunes the scan; once true of a key, it must be true of its later changes.
+
+        With ``among``, values of some key columns, few other keys than these are shuffled and returned.
+        """
+        changes = self.changes.read() if where is None else self.changes.read().where(where)
+        last = self._last(changes if among is None else narrowed(changes, among))
         return last.where(~F.col("deleted")).select(*self.columns)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
@@ -59,8 +73,12 @@ class UpsertTable:
         return changes.selectExpr("*", self._age).where("_age = 1").drop("_age")
 
     def _fold(self) -> None:
-        last = self._last(self.changes.read())
-        self._own_folders.append(self.changes.replace(last if self.version else last.where(~F.col("deleted"))))
+        changes = self.changes.read()
+        rows, keys = changes.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*self.keys))).first()
+        if rows < 2 * keys or not rows:
+            return
+        last = self._last(changes) if self.version else self._last(changes).where(~F.col("deleted"))
+        self._own_folders.append(self.changes.replace(last.orderBy(self.sort_by)))
         # The version before this one stays for the queries that are still reading it.
         if len(self._own_folders) > 2:
             self._own_folders.pop(0).discard()

@@ -1,7 +1,7 @@
 """Jobs whose watermark moves with every event, so that their results do not depend on batch boundaries.
 
 Spark's own watermark moves only between micro-batches. Here it is a running maximum in offset
-order: computed in parallel slices within a batch, and carried from one batch to the next.
+order: computed in parallel slices within a range of offsets, and carried from one range to the next.
 """
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,8 @@ from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
 from footfall.streaming.checkpoints import claim
-from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, for_each_batch
+from footfall.streaming.in_order import for_each_range
+from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger
 
 DELAY = 5 * SECOND
 
@@ -41,21 +42,20 @@ def start_late_routing(
     Each partition has its own watermark, which wrongly dated events never move. ``route`` tells
     which kind an event is, and ``behind_ms`` how far a late one trails the watermark.
     """
-    events = decode(topic.stream(ordered=True), subject, on_damage="skip")
+    events = decode(topic.stream(), subject, on_damage="skip")
     for destination in (table, side_table):
         destination.declare(f"{events.schema.toNullable().toDDL()}, route STRING, behind_ms BIGINT")
 
-    def route(batch: Batch) -> None:
-        peaks = dict(batch.carried([]))
-        arrived = batch.cache(batch.rows)
-        routed = batch.cache(_routed(arrived, peaks, delay))
+    def route(batch: Batch, earlier_peaks: list | None) -> list:
+        peaks = dict(earlier_peaks or [])
+        routed = batch.cache(_routed(batch.rows, peaks, delay))
         batch.append(table, routed.where(F.col("route") == "on_time"))
         batch.append(side_table, routed.where(F.col("route") != "on_time").hint("rebalance"))
         peak = F.max(F.greatest("timestamp", of_partition(peaks)))
-        peaks |= per_partition(arrived.where(is_plausible()).groupBy("partition").agg(peak))
-        batch.carry(list(peaks.items()))
+        peaks |= per_partition(batch.rows.where(is_plausible()).groupBy("partition").agg(peak))
+        return list(peaks.items())
 
-    return for_each_batch(events, route, claim(checkpoint, table, side_table), trigger)
+    return for_each_range(topic, subject, route, claim(checkpoint, table, side_table), trigger)
 
 
 def start_closed_windows(
@@ -66,27 +66,31 @@ def start_closed_windows(
     *,
     width: int = MINUTE,
     delay: int = DELAY,
+    hold_back: bool = False,
     trigger: Trigger = EVERY_10_SECONDS,
 ) -> StreamingQuery:
     """Append each window's events and clicks once, when the watermark over all partitions reaches its end.
 
     Events that arrive for a closed window are dropped. Only the windows within ``delay`` of the
-    greatest timestamp are open, so the state is a couple of rows at any volume.
+    greatest timestamp are open, so the state is a couple of rows at any volume. A record waits until
+    every partition has passed its offset; a run that ends waits only with ``hold_back``.
     """
-    decoded = decode(topic.stream(ordered=True), subject, fields=["action", "timestamp"], on_damage="skip")
-    events = decoded.where(is_plausible()).select(
-        F.lit(topic.name).alias("topic"), "offset", "partition", "timestamp", is_click().alias("click")
-    )
 
-    def close(batch: Batch) -> None:
-        windows = batch.cache(_counted_windows(batch.cache(batch.rows), batch.carried([]), width, delay))
+    def close(batch: Batch, still_open: list[dict] | None) -> list[dict]:
+        events = batch.rows.where(is_plausible()).select(
+            F.lit(topic.name).alias("topic"), "offset", "partition", "timestamp", is_click().alias("click")
+        )
+        windows = batch.cache(_counted_windows(events, still_open or [], width, delay))
         newest = windows.orderBy(F.desc("window_ms")).take(delay // width + 2)
         watermark = newest[0]["last_ms"] - delay if newest else 0
         closed = windows.where(F.col("window_ms") + width <= watermark)
         batch.append(table, closed.drop("last_ms").hint("rebalance"))
-        batch.carry([window.asDict() for window in newest if window["window_ms"] + width > watermark])
+        return [window.asDict() for window in newest if window["window_ms"] + width > watermark]
 
-    return for_each_batch(events, close, claim(checkpoint, table.declare(_WINDOW_SCHEMA)), trigger)
+    progress, fields = claim(checkpoint, table.declare(_WINDOW_SCHEMA)), ["action", "timestamp"]
+    return for_each_range(
+        topic, subject, close, progress, trigger, fields=fields, across_partitions=True, hold_back=hold_back
+    )
 
 
 def _routed(events: DataFrame, peaks: dict[int, int], delay: int) -> DataFrame:

@@ -4,6 +4,7 @@ from footfall.plans import behaviour, decoding, ingestion, live, tables, topics,
 
 STATEMENTS = {
     ingestion.publish_events: ingestion.PUBLISHED_RECORDS_SQL,
+    ingestion.register_and_publish: ingestion.REPUBLISHED_CLICKS_SQL,
     ingestion.ingest_clicks: ingestion.TOPIC_CLICKS_SQL,
     ingestion.clicks_by_company_end_to_end: ingestion.CLICKS_BY_COMPANY_SQL,
     ingestion.stream_sql_insert: ingestion.PURCHASE_FEED_SQL,

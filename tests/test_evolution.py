@@ -1,15 +1,20 @@
 """A job that follows the registry through a new version. The outage and the damage are made up."""
 
+import logging
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from footfall.streaming import monitoring
-from footfall.streaming.evolution import follow_registry
+from footfall.sources.registry import Subject
+from footfall.streaming import evolution, monitoring
+from footfall.streaming.aggregates import start_user_totals
+from footfall.streaming.dedupe import start_deduplication
+from footfall.streaming.evolution import follow_registry, start_outcome_counts
 from footfall.streaming.ingest import start_click_ingest
 from footfall.streaming.landing import start_typed_landing
 from footfall.streaming.sinks import UNTIL_CAUGHT_UP
 from tests.compare import assert_same_rows
-from tests.records import EVENTS, arrive, event_value, record
+from tests.records import EVENTS, arrive, event_value, framed, record
 
 OLDER = EVENTS.without(3, 4, 5, 6)
 
@@ -57,3 +62,39 @@ def test_a_running_landing_outlasts_a_registry_outage_and_then_gains_a_column(sp
     follow_registry(start, registry_that_answers(OLDER, OSError("made-up outage"), OLDER, EVENTS))
     assert started == [OLDER, EVENTS] and not spark.streams.active
     assert_same_rows(events.read().select("offset", "page"), [(1, None), (2, "/new")])
+
+
+@pytest.mark.parametrize("job", [start_user_totals, start_deduplication])
+def test_a_skipping_job_asks_the_registry_first_and_counts_what_it_skips(work, caplog, job):
+    topic, table = work.topic("events"), work.table("table")
+    values = [event_value("a", 2), event_value("b", 5, user="bob"), framed(99, b""), framed(98, b""), b"cut"]
+    arrive(topic, *[record(offset, value) for offset, value in enumerate(values)])
+
+    def start(subject):
+        return job(topic, subject, table, work.checkpoint, trigger=UNTIL_CAUGHT_UP)
+
+    with caplog.at_level(logging.WARNING, "footfall"):
+        follow_registry(start, registry_that_answers(OLDER, EVENTS))
+    assert_same_rows(table.read().select("user"), [("ann",), ("bob",)])
+    assert "'damaged_values': 3" in caplog.text or "3 damaged values" in caplog.text
+
+
+def test_outcome_counts_skip_nothing_while_the_registry_is_down(work, monkeypatch):
+    topic, counts = work.topic("events"), work.table("counts")
+    monkeypatch.setattr(evolution, "_RETRY_SECONDS", (0,))
+
+    def run(*answers):
+        fetch = registry_that_answers(*answers)
+        monkeypatch.setattr(Subject, "load", lambda *_: fetch())
+        monitoring.catch_up(start_outcome_counts, topic, "https://registry.example", counts, work.checkpoint)
+
+    arrive(topic, record(0, event_value(version=2)), record(1, None), record(2, b"cut"))
+    run(OLDER)
+    values = [event_value(version=2), event_value(version=5), framed(99, b""), None]
+    arrive(topic, *[record(offset, value) for offset, value in enumerate(values, 3)])
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        run(OLDER, OSError("made-up outage"))
+    assert counts.read().count() == 3
+    run(OLDER, OSError("made-up outage"), EVENTS)
+    skipped = [("tombstone", None, None, 2), ("damaged", None, None, 1), ("unknown_schema", None, None, 1)]
+    assert_same_rows(counts.read(), [("decoded", 2, "click", 2), ("decoded", 5, "click", 1), *skipped])

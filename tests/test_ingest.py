@@ -1,22 +1,28 @@
 """From sender to topic to table: starts, stops, failures and schema changes. All damage is made up."""
 
-import io
 import json
 import logging
 import zlib
+from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from footfall.functions.avro_types import SchemaError
 from footfall.functions.times import MINUTE
 from footfall.operators import click_table
 from footfall.operators.batch_consumer import consume
-from footfall.operators.publishing import publish
+from footfall.operators.publishing import publish, register_and_publish
 from footfall.operators.records import decode
 from footfall.operators.recovery import redrive
-from footfall.sources import topics
+from footfall.session import configured
+from footfall.sources import tables, topics
 from footfall.sources.dataset import SCHEMAS
+from footfall.sources.paths import SharedPath
 from footfall.sources.positions import OFFSETS_SCHEMA, end_positions
 from footfall.sources.tables import Table
 from footfall.sources.topics import StoredTopic
@@ -26,7 +32,7 @@ from footfall.streaming.landing import start_preview, start_raw_landing, start_t
 from footfall.streaming.monitoring import MonitoredTopic, catch_up, follow
 from footfall.streaming.publishing import start_publishing
 from footfall.streaming.quarantine import start_validation
-from footfall.streaming.sinks import UNTIL_CAUGHT_UP, Batch, for_each_batch
+from footfall.streaming.sinks import UNTIL_CAUGHT_UP
 from footfall.streaming.sql import start_sql_insert
 from tests.compare import assert_same_rows, rows_of
 from tests.records import EVENT_VERSIONS, EVENTS, NOON, arrive, event_value, field, record, record_schema, subject_of
@@ -52,7 +58,7 @@ def table(work) -> Table:
 
 @pytest.fixture(params=["one table", "with quarantine"])
 def on_damage(request, work) -> str | Table:
-    """A quarantine makes the ingest commit through another sink, so both ways are tested."""
+    """A quarantine adds a second stream to the ingest, so both ways are tested."""
     return "skip" if request.param == "one table" else work.table("quarantine")
 
 
@@ -97,18 +103,41 @@ def test_a_publisher_reads_the_topic_again_only_after_another_writer(spark, topi
     assert topic.read().select("offset").distinct().count() == 7
 
 
-@pytest.mark.parametrize(("files", "batches"), [(["ab", "c", "de"], ["ab", "c", "de"]), (["ac", "b", "d"], ["abcd"])])
-def test_an_ordered_backlog_is_cut_only_if_its_files_are_in_order(work, topic, monkeypatch, files, batches):
-    for letters in files:
-        send(topic, letters)
-    monkeypatch.setattr(topics, "_BYTES_PER_CORE", 1)
-    seen = []
-
-    def note(batch: Batch) -> None:
-        seen.append("".join(sorted(chr(one.offset) for one in batch.rows.collect())))
-
-    follow(for_each_batch(topic.stream(ordered=True), note, work.folder / "progress", UNTIL_CAUGHT_UP))
-    assert seen == batches
+def test_a_batch_is_published_without_moving_a_file(spark, topic, monkeypatch):
+    monkeypatch.delattr(SharedPath, "move_to")
+    assert publish(spark.createDataFrame(SENT, SCHEMAS["site_events"]), EVENTS.version(), topic) == (2, 1)
+
+
+@pytest.mark.parametrize(
+    ("value", "sent"),
+    [
+        ("timestamp_micros(1742558400123999)", 1742558400123),
+        ("timestamp_micros(-1)", -1),
+        # This local time does not exist in the session's zone.
+        ("TIMESTAMP_NTZ '2025-03-30 02:30:00.123'", 1743301800123),
+        ("DATE '1970-01-02'", 86_400_000),
+        ("12.0D", 12),
+        ("12.5D", None),
+        ("12.5BD", None),
+        ("1E30D", None),
+    ],
+)
+def test_a_time_is_published_in_milliseconds_and_a_lossy_value_is_refused(spark, topic, value, sent):
+    with configured(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        events = spark.sql(f"SELECT 'e' AS event_id, 'ann' AS user, 'click' AS action, {value} AS timestamp")
+        assert publish(events, EVENTS.version(), topic) == (sent is not None, sent is None)
+    assert rows_of(decode(topic.read(), EVENTS).select("timestamp")) == [(sent,)] * (sent is not None)
+
+
+def test_a_sender_registers_once_and_sends_nothing_if_its_schema_is_refused(spark, work, topic):
+    events, registry = spark.createDataFrame(SENT[:1], SCHEMAS["site_events"]), work.table("registry")
+    schema = EVENT_VERSIONS[2][1]
+    for _ in range(2):
+        assert register_and_publish(events, json.dumps(schema), registry, topic) == (1, 0)
+    stricter = record_schema(*schema["fields"], field("page", "string"))
+    with pytest.raises(SchemaError):
+        register_and_publish(events, json.dumps(stricter), registry, topic)
+    assert (registry.read().count(), topic.read().count()) == (1, 2)
 
 
 def test_a_pinned_reader_version_shields_the_ingest_from_a_later_default(work, topic, table, on_damage):
@@ -219,11 +248,65 @@ def test_a_table_rewritten_during_an_unfinished_batch_is_refused(work, topic, ta
     arrive(topic, record(300, b"cut"))
     with pytest.raises(StreamingQueryException):
         catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint)
-    click_table.compact(table)
+    table.replace(table.read())
     with pytest.raises(CheckpointMismatch, match="batch 1 was unfinished"):
         catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint, on_damage="skip")
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_no_upkeep_runs_between_a_crash_and_the_restart(spark, work, topic, table, ingest, compacted):
+    send(topic, "a")
+    ingest()
+    if compacted:
+        click_table.compact(table)
+    send(topic, "bcd")
+    ingest()
+    # A crash after the table took the batch, and before the checkpoint heard of it.
+    SharedPath(spark, work.checkpoint).first("/*/commits/1").discard()
+    for upkeep in (
+        lambda: click_table.compact(table),
+        lambda: click_table.merge(table, topic.read(), EVENTS),
+        lambda: click_table.backfill(table, topic.read(), EVENTS, [date(2025, 3, 21)]),
+        lambda: click_table.erase(table, spark.sql("SELECT 'ann' AS user")),
+    ):
+        with pytest.raises(CheckpointMismatch, match="batch 1 .* is unfinished"):
+            upkeep()
+    ingest()
+    click_table.compact(table)
+    assert ids(table) == "abcd"
+
+
+def test_both_tables_of_the_ingest_commit_through_the_sinks_log(spark, work, topic, table):
+    quarantine = work.table("quarantine")
+    arrive(topic, record(0, event_value("a")), record(1, b"cut"))
+    catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint, on_damage=quarantine)
+    assert all((one.folder() / "_spark_metadata").exists() and one.read().count() == 1 for one in (table, quarantine))
+    assert not spark.streams.active
+
+
+def test_no_version_of_a_rebuilt_and_compacted_table_holds_an_erased_user(spark, work, topic, table):
+    send(topic, "a")
+    send(topic, "b", user="bob")
+    for _ in range(3):
+        rebuild_clicks(topic, EVENTS, table, work.checkpoint)
+        assert table.superseded_folders() == []
+    click_table.merge(table, topic.read(), EVENTS)
+    click_table.compact(table)
+    click_table.erase(table, spark.sql("SELECT 'bob' AS user"))
+    files = Path(urlparse(str(work.folder)).path).glob("landed*/**/*.parquet")
+    assert {user for file in files for user in pq.ParquetFile(file).read()["user"].to_pylist()} == {"ann"}
+
+
+def test_an_erasure_names_the_versions_of_earlier_runs_and_leaves_them(spark, work, topic, table, monkeypatch):
+    send(topic, "a")
+    catch_up(start_click_ingest, topic, EVENTS, table, work.checkpoint)
+    monkeypatch.setattr(tables, "_own_folders", set())
+    click_table.compact(table)
+    with pytest.raises(click_table.ErasureIncomplete, match="remove .*/landed$"):
+        click_table.erase(table, spark.sql("SELECT 'ann' AS user"))
+    assert ids(table) == "" and spark.read.parquet(table.location).count() == 1
+
+
 def test_a_rebuild_forgets_rows_and_progress_and_the_ingest_goes_on(spark, work, topic, table, ingest, on_damage):
     send(topic, "ab")
     send(topic, "c", action="view")
@@ -289,39 +372,44 @@ def test_the_lenient_consumer_reports_what_it_cannot_read(work, topic, table, ca
     assert "'unreadable_values': 1" in caplog.text
 
 
-def test_the_preview_shows_new_records_in_full_and_remembers_nothing(topic):
-    console, page = io.StringIO(), "/long" * 4_000
+def test_the_preview_shows_new_records_in_full_and_remembers_nothing(topic, tmp_path):
+    console, page = tmp_path / "console", "/long" * 4_000
     for backlog, arriving in ("ab", "cd"):
         send(topic, backlog)
-        query = start_preview(topic, EVENTS, console=console, trigger=AT_ONCE)
+        query = start_preview(topic, EVENTS, console=str(console), trigger=AT_ONCE)
         send(topic, arriving, page=page)
         query.processAllAvailable()
         query.stop()
-    shown = [json.loads(line) for line in console.getvalue().splitlines()]
+    shown = [json.loads(line) for line in console.read_text().splitlines()]
     assert [(row["event_id"], row["page"]) for row in shown] == [("b", page), ("d", page)]
 
 
-def test_a_limited_preview_still_keeps_every_row(topic, table):
-    console = io.StringIO()
-    send(topic, "abc")
-    catch_up(start_preview, topic, EVENTS, start="earliest", limit=2, console=console, transcript=table)
-    assert len(console.getvalue().splitlines()) == 2 and ids(table) == "abc"
+def test_the_transcript_of_a_preview_holds_what_was_shown(topic, table, tmp_path):
+    console = tmp_path / "console"
+    arrive(topic, record(0, event_value("a")), record(1, None), record(2, event_value("b")))
+    catch_up(start_preview, topic, EVENTS, start="earliest", console=str(console), transcript=table)
+    assert_same_rows([tuple(json.loads(line).values()) for line in console.read_text().splitlines()], table.read())
+    assert ids(table) == "?ab"
 
 
-def test_continuous_sql_can_close_windows_by_the_watermark(work, topic, table):
-    query = """SELECT unix_millis(window.start) AS ms, count(*) AS n
-               FROM event_stream GROUP BY window(event_time, '1 minute')"""
+def test_continuous_sql_closes_windows_by_the_watermark_and_reports_late_rows(work, topic, table, caplog):
+    query = """SELECT unix_millis(window.start) AS ms, "user", count(*) AS n
+               FROM event_stream GROUP BY window(event_time, '1 minute'), "user" """
     send(topic, "ab", timestamp=NOON)
-    send(topic, "c", timestamp=NOON + 2 * MINUTE)
+    arrive(topic, record(200, event_value(timestamp=NOON + 2 * MINUTE), ms=NOON + 2 * MINUTE))
     catch_up(start_sql_insert, topic, EVENTS, table, work.checkpoint, query=query)
-    assert_same_rows(table.read(), [(NOON, 2)])
+    arrive(topic, record(201, event_value(timestamp=NOON), ms=NOON + 3 * MINUTE))
+    with caplog.at_level(logging.WARNING):
+        catch_up(start_sql_insert, topic, EVENTS, table, work.checkpoint, query=query)
+    assert_same_rows(table.read(), [(NOON, "ann", 2)])
+    assert "1 rows were dropped as late" in caplog.text
 
 
-def test_with_repaired_clocks_a_client_far_ahead_closes_no_window_early(work, topic, table):
+def test_a_client_far_ahead_closes_no_window_early(work, topic, table):
     query = "SELECT count(*) AS n FROM event_stream GROUP BY window(event_time, '10 seconds')"
     for letter, ms in zip("abc", [NOON + 500_000 * MINUTE, NOON, NOON + MINUTE]):
         send(topic, letter, timestamp=ms)
-        catch_up(start_sql_insert, topic, EVENTS, table, work.checkpoint, query=query, repair_clocks=True)
+        catch_up(start_sql_insert, topic, EVENTS, table, work.checkpoint, query=query)
     assert_same_rows(table.read(), [(2,)])
 
 

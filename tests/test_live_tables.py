@@ -9,8 +9,11 @@ from footfall.plans import ingestion, live
 from footfall.session import configured
 from footfall.sources.paths import SharedPath
 from footfall.sources.tables import ColumnTypeChanged
+from footfall.sources.topics import StoredTopic
 from footfall.streaming.aggregates import start_sessions, start_user_totals
 from footfall.streaming.alerts import start_silence_alerts
+from footfall.streaming.dedupe import start_deduplication
+from footfall.streaming.in_order import RANGE_RECORDS
 from footfall.streaming.monitoring import catch_up
 from footfall.streaming.profiles import start_click_enrichment, start_profile_mirror
 from footfall.streaming.sinks import Batch
@@ -36,7 +39,10 @@ def failing_after(function):
 
 @pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
 def test_batches_stops_and_crashes_change_nothing(spark, work, awkward, monkeypatch, plan):
-    move_to = SharedPath.move_to
+    move_to, stream = SharedPath.move_to, StoredTopic.stream
+
+    def failing_tasks(topic: StoredTopic):
+        return stream(topic).where(F.assert_true(F.hash("offset") % 20 != 0, "made-up crash").isNull())
 
     def move_one_file(path: SharedPath, target: SharedPath) -> None:
         (failing_after(move_to) if path.name.startswith("part-") else move_to)(path, target)
@@ -47,6 +53,8 @@ def test_batches_stops_and_crashes_change_nothing(spark, work, awkward, monkeypa
         in_order = (F.col("offset") > low).cast("int") + (F.col("offset") > high).cast("int")
         part = in_order if plan in IN_OFFSET_ORDER else F.pmod(F.hash("offset", "partition"), F.lit(3))
         faults = [None, (SharedPath, "move_to", move_one_file), (Batch, "append", failing_after(Batch.append))]
+        if plan is ingestion.ingest_clicks:
+            faults = [None, (StoredTopic, "stream", failing_tasks), (StoredTopic, "stream", failing_tasks)]
         for number, fault in enumerate(faults):
             growing.store(records.where(part == number))
             if fault:
@@ -60,6 +68,34 @@ def test_batches_stops_and_crashes_change_nothing(spark, work, awkward, monkeypa
         assert_matches_sql(plan(spark, awkward), STATEMENTS[plan], awkward)
 
 
+@pytest.mark.parametrize("plan", IN_OFFSET_ORDER, ids=lambda plan: plan.__name__)
+def test_a_file_for_each_partition_and_small_ranges_change_nothing(spark, work, awkward, monkeypatch, plan):
+    def catch_up_by_files(job, topic, *arguments, **options):
+        by_partition = work.topic(topic.name, maxFilesPerTrigger="1")
+        for partition in range(3):
+            by_partition.store(topic.read().where(F.col("partition") == partition))
+        catch_up(job, by_partition, *arguments, **options)
+
+    monkeypatch.setattr(live, "catch_up", catch_up_by_files)
+    with configured(spark, {RANGE_RECORDS: "250"}):
+        assert_matches_sql(plan(spark, awkward), STATEMENTS[plan], awkward)
+
+
+def test_records_wait_for_the_slowest_partition_and_one_from_the_past_stops_the_job(work):
+    topic, firsts = work.topic("events", partitions=2), work.table("firsts")
+
+    def landed_after(*arrivals: tuple[int, int, str]):
+        arrive(topic, *[record(offset, event_value(one), partition=partition) for partition, offset, one in arrivals])
+        catch_up(start_deduplication, topic, EVENTS, firsts, work.checkpoint, hold_back=True)
+        return firsts.read().select("event_id", "offset")
+
+    assert_same_rows(landed_after((0, 9, "a"), (0, 20, "b")), [])
+    assert_same_rows(landed_after((1, 5, "a"), (1, 12, "c")), [("a", 5), ("c", 12)])
+    assert_same_rows(landed_after((1, 30, "d")), [("a", 5), ("c", 12), ("b", 20)])
+    with pytest.raises(StreamingQueryException, match="1 records arrived below"):
+        landed_after((0, 3, "e"))
+
+
 def test_a_late_event_joins_two_sessions(work):
     topic, sessions = work.topic("events"), work.table("sessions")
     arrive(topic, record(0, event_value(timestamp=NOON)), record(1, event_value(timestamp=NOON + HOUR)))
@@ -96,6 +132,16 @@ def test_a_long_run_clears_out_its_own_superseded_files(spark, work):
     assert len(SharedPath(spark, work.checkpoint).glob("/*/batches/*")) == 2
 
 
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, work):
+    topic, totals = work.topic("events", maxFilesPerTrigger="1"), work.table("totals")
+    arrive(topic, *[record(offset, event_value(user=str(offset))) for offset in range(50)])
+    for offset in range(50, 53):
+        arrive(topic, record(offset, event_value(user="0")))
+    with configured(spark, {FOLD_EVERY: "1"}):
+        catch_up(start_user_totals, topic, EVENTS, totals, work.checkpoint)
+    assert totals.read().count() == 50 and totals.companion("changes").superseded_folders() == []
+
+
 def test_clicks_are_enriched_from_the_live_mirror_of_the_profiles(work):
     events, changes = work.topic("events"), work.topic("profiles")
     clicks, profiles, quarantine = map(work.table, ("clicks", "profiles", "quarantine"))

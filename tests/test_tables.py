@@ -5,6 +5,7 @@ import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.error import HTTPError
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -178,6 +179,7 @@ def test_kafka_gets_start_positions_and_tells_its_backlog(spark):
     assert json.loads(options["startingOffsets"]) == {"events": {"0": -2, "1": 40}}
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("events", "9")
     assert topic.source_options("latest")["startingOffsets"] == "latest"
+    assert json.loads(topic.range_options({1: 40}, {1: 45})["endingOffsets"]) == {"events": {"0": 0, "1": 45}}
     source = SimpleNamespace(latestOffset='{"events": {"0": 9, "1": 50}}', endOffset='{"events": {"0": 7, "1": 45}}')
     assert topic.backlog(source) == 7
 
@@ -199,3 +201,19 @@ def test_a_subject_is_downloaded_version_by_version(monkeypatch):
     replies[base] = list(EVENT_VERSIONS)
     monkeypatch.setattr("footfall.sources.registry.urlopen", lambda url, timeout: io.StringIO(json.dumps(replies[url])))
     assert Subject.download("https://registry.example/", "web-events-value") == EVENTS
+
+
+def test_a_schema_is_posted_to_a_service_which_may_refuse_it(monkeypatch):
+    # The registry's address and replies are made up; nothing connects to it.
+    accepted, refused = (json.dumps(EVENT_VERSIONS[version][1]) for version in (1, 2))
+
+    def answer(request, timeout):
+        assert (request.get_method(), request.full_url) == ("POST", "https://registry.example/subjects/events/versions")
+        if json.loads(request.data) != {"schema": accepted}:
+            raise HTTPError(request.full_url, 409, "Conflict", {}, None)
+        return io.StringIO('{"id": 41}')
+
+    monkeypatch.setattr("footfall.sources.registry.urlopen", answer)
+    assert register("https://registry.example", "events", accepted) == 41
+    with pytest.raises(SchemaError, match="refuses"):
+        register("https://registry.example", "events", refused)
