@@ -97,7 +97,8 @@ def _hits_by_document(rows: DataFrame, benchmark: DataFrame, gram_words: int, ma
     )
     windows = by_length.withColumn("start", F.explode(indices(F.size("words") - F.col("length") + 1)))
     window = F.slice("words", F.col("start") + 1, F.col("length"))
-    windows = windows.select(*IDENTITY, "start", F.xxhash64(window).alias("hash"), F.array_join(window, " ").alias("gram"))
+    window_hash, gram = F.xxhash64(window).alias("hash"), F.array_join(window, " ").alias("gram")
+    windows = windows.select(*IDENTITY, "start", window_hash, gram)
     if gram_count <= max_broadcast_grams:
         candidates = windows.join(F.broadcast(hashes), "hash", "left_semi")
     else:

@@ -58,7 +58,7 @@ def _with_cuts(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 
 def _repeated_lines(rows: DataFrame) -> DataFrame:
-    """The ``PLACE`` and id of the lines that occur twice or more. Any other line ends every run, and needs no suffix."""
+    """The ``PLACE`` and id of each repeated line. Any other line ends every run, and needs no suffix."""
     split = rows.select(*IDENTITY, F.posexplode(filled_lines("doc.text")).alias("line", "content"))
     # Two hashes, because 64 bits would collide among the hundreds of billions of lines of a large corpus.
     digest = {"low": F.xxhash64("content"), "high": F.xxhash64(F.lit(1), "content")}

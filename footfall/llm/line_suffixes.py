@@ -112,8 +112,9 @@ def _settler(is_whole: bool) -> Callable[[pa.Table], pa.Table]:
         shared = block["shared"].to_pylist()
         found_before, open_before = _nearest_earlier(ages, shared)
         found_after, open_after = _nearest_earlier(ages[::-1], [math.inf, *shared[:0:-1]])
-        found = np.maximum.reduce([block["n_lines"].to_numpy(), found_before, found_after[::-1]]).astype(np.int32)
-        is_open = (np.maximum(open_before, open_after[::-1]) > np.maximum(found_before, found_after[::-1])) & (not is_whole)
+        nearby = np.maximum(found_before, found_after[::-1])
+        is_open = (np.maximum(open_before, open_after[::-1]) > nearby) & (not is_whole)
+        found = np.maximum(block["n_lines"].to_numpy(), nearby).astype(np.int32)
         # A suffix that goes on takes with it what it shares with the last one that does.
         kept, shared = np.flatnonzero(is_open), np.array(shared, np.int32)
         if kept.size:

@@ -86,7 +86,8 @@ def pack(pieces: DataFrame, rule: BestFit = BestFit(), pool_size: int = 8192) ->
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("length", "descending"), ("lot", "ascending")])
         sequences, offsets = rule.place(pool["length"].to_numpy())
-        return pa.table({"doc": pool["doc"], "sequence_id": pool["pool"][0].as_py() << 32 | sequences, "offset": offsets})
+        sequence_ids = pool["pool"][0].as_py() << 32 | sequences
+        return pa.table({"doc": pool["doc"], "sequence_id": sequence_ids, "offset": offsets})
 
     schema = stored.select("doc", F.col("lot").alias("sequence_id"), F.col("lot").alias("offset")).schema
     packed = pooled.groupBy("pool").applyInArrow(pack_pool, schema)

@@ -42,7 +42,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, together: Column | s
 
 
 def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[tuple[int, int, int]]:
-    """Turn ``(weight, groups)``, heaviest first, into ``(weight, from_rank, shard)``: where each shard's groups begin."""
+    """Turn ``(weight, groups)``, heaviest first, into ``(weight, from_rank, shard)`` for each shard's share."""
     heap, rank = [(0, shard) for shard in range(shards)], 0
     for weight, count in histogram:
         taken = _whole_rounds(heap, weight, count) if count > shards else {}

@@ -122,7 +122,9 @@ def _into_halves(rows: DataFrame, width: int, max_distance: int) -> DataFrame:
     flips = F.slice(constant(ball, "ARRAY<BIGINT>"), 1, F.get(constant(sizes, "ARRAY<INT>"), radius))
     choices = rows.withColumn("half", F.explode(F.lit([0, width]))).withColumn("flip", F.explode(flips))
     moved = choices.selectExpr(
-        "fingerprint", "target ^ shiftleft(flip, free_from + half) AS target", f"free_from + {width} - half AS free_from"
+        "fingerprint",
+        "target ^ shiftleft(flip, free_from + half) AS target",
+        f"free_from + {width} - half AS free_from",
     )
     return moved.withColumn("fixed_bits", F.expr(f"target & ~shiftleft({2**width - 1}L, free_from)"))
 

@@ -86,7 +86,11 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, examples_per_label: int = 10_000, max_features: int = 2**15, penalty: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    examples_per_label: int = 10_000,
+    max_features: int = 2**15,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1, matched by ``doc_id``.
 

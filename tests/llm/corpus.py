@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 Docs = list[tuple[int | None, str | None]]
 
 # Names that the operators use for their own columns.
-CLASHING = """doc doc_order doc_digest fingerprint leader line name rank matches cut bytes shared anchor route kept start
-    words hash gram hit_words n_words failures group size shard slot row label score nearest toxicity lot pool""".split()
+CLASHING = """doc doc_order doc_digest fingerprint leader line name rank matches cut bytes shared anchor route kept
+    start words hash gram hit_words n_words failures group size shard slot row label score nearest toxicity lot pool
+    with.dot""".split()
 
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "\n\n", "x", "1 2 3", "ÉCOLE École école", "日本語のテキスト 😀", "a\x00b\xa0c d"]
 
@@ -23,7 +24,7 @@ def frame(spark: SparkSession, docs: Docs, id_column: str = "doc_id") -> DataFra
 
 
 def with_clashes(docs: DataFrame) -> DataFrame:
-    return docs.select("*", *(F.lit("extra").alias(name) for name in [*CLASHING, "with.dot"] if name not in docs.columns))
+    return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING if name not in docs.columns))
 
 
 def stored(folder: str, table: str = "documents") -> list[dict]:

@@ -15,7 +15,8 @@ OTHER_ALPHABET = str.maketrans("abcdefghé", "nopqrstuü")
 
 def test_held_out_languages_are_recognised(spark, site):
     rows = {row.doc_id: row for row in plans.predicted_languages(spark, site).collect()}
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) and 0 <= row.score <= 1 for row in rows.values())
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows.values())
+    assert all(0 <= row.score <= 1 for row in rows.values())
     held_out = [(rows[doc["doc_id"]], doc["lang"]) for doc in stored(site) if rows[doc["doc_id"]].held_out]
     assert np.mean([row.lang_pred == lang for row, lang in held_out]) >= 0.98
     assert np.mean([row.lang_accepted == lang for row, lang in held_out]) >= 0.95
@@ -47,7 +48,8 @@ def test_held_out_toxic_documents_are_found(spark, site):
     rows = {row.doc_id: row for row in plans.toxicity_scores(spark, site).collect()}
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows.values())
     labelled = [(rows[label["doc_id"]], label["toxic"]) for label in stored(site, "labels")]
-    clean, toxic = (np.array([row.score for row, label in labelled if row.held_out and label == kind]) for kind in (0, 1))
+    held_out = [(row.score, label) for row, label in labelled if row.held_out]
+    clean, toxic = (np.array([score for score, label in held_out if label == kind]) for kind in (0, 1))
     assert (toxic[:, None] > clean).mean() >= 0.9
     assert (toxic >= 0.7).mean() >= 0.6 and (clean >= 0.7).mean() <= 0.01
 
@@ -69,7 +71,8 @@ def test_toxicity_of_odd_rows(spark):
 
     clean, toxic = [*ODD_TEXTS, prose(500, 200_000)], ["you ZORBLAX", f"{prose(501, 200_000)} zorblax zorblax"] * 2
     docs = with_clashes(frame(spark, [*enumerate(clean), *((None, text) for text in toxic)]))
-    assert all(row.toxicity >= 0.7 if row.doc_id is None else row.toxicity <= 0.5 for row in model.score(docs).collect())
+    for row in model.score(docs).collect():
+        assert row.toxicity >= 0.7 if row.doc_id is None else row.toxicity <= 0.5
     assert sorted(model.drop_toxic(docs).collect()) == sorted(docs.dropna(subset="doc_id").collect())
 
 

@@ -17,13 +17,14 @@ SECOND = "Crews worked through the day, moving people, animals and stores uphill
 BODY = f"<p>{FIRST}<p>{SECOND}"
 CHATTER = "<p>Well, I think, on the whole, that this is, frankly, overblown, and badly, badly written.</p>" * 6
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long, long title</a>" * 9 + "</ul>"
+FRAGMENTS = "<p>|</p>|<a href=x>|</a>|<li>|</div>|<div>|<form>|<h1>|<![|<!--|&#|</|<|x,|<svg>|<article>".split("|")
 
 AROUND_THE_ARTICLE = [
     f"<header><h1>Site</h1>{CHATTER}</header><nav>{LINKS}</nav><main>{BODY}</main><footer>{CHATTER}</footer>",
     f"<div class='has-sidebar'><div>{BODY}</div><div id='leftSidebar'>{CHATTER}</div></div>",
     f"<div class='x1'>{LINKS}</div><div class='x2'>{BODY}</div><div class='x3'>Imprint</div>",
     f"<article>{BODY}<section id='comments'><article>{CHATTER}</article></section>{LINKS}</article>",
-    f"<article><section><p>{FIRST}</section><div class='ad-slot'>Buy, now</div><section><p>{SECOND}</section></article>",
+    f"<article><section><p>{FIRST}</section><div class='ad-slot'>Buy</div><section><p>{SECOND}</section></article>",
     f"<div><div><p>{FIRST}</div><aside>{CHATTER}</aside><div><p>{SECOND}</div></div>",
     f"<form><div role='dialog'>{CHATTER}</div><article>{BODY}</article></form><form>{CHATTER}</form>",
     f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>{SECOND}<tr><td>Legal</table>",
@@ -45,7 +46,7 @@ def test_blocks_are_kept_whole_and_in_order():
     assert main_text(page) == "Fish & chips Loose unbroken! A link next line one two 1 < 2"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <a href=x> </a> <li> </div> <div> <form> <h1> <![ <!-- &# </ < x, <svg>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
 
@@ -63,6 +64,7 @@ def test_odd_rows(spark):
     long_text = prose(1, 200_000)
     cases = [(None, ""), ("", ""), ("bare", "bare"), ("bare", "bare"), (LINKS, ""), ("<nav>Home</nav>", "")]
     cases += [("<div>" * 50_000 + "deep", "deep"), (f"<p>{long_text}", long_text), (f"<p>&#{'9' * 5000};", "�")]
-    pages = with_clashes(spark.createDataFrame([(None, page, "old") for page, _ in cases], "url STRING, html STRING, text STRING"))
+    rows = [(None, page, "old") for page, _ in cases]
+    pages = with_clashes(spark.createDataFrame(rows, "url STRING, html STRING, text STRING"))
     assert Counter(extract_main_text(pages).select("html", "text").collect()) == Counter(cases)
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, frame, prose, stored_docs, with_clashes
 TOKENIZER = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 VOCABULARY = Vocabulary.load()
 ENCODER = VOCABULARY.encoder()
+AWKWARD_PARTS = ["  ", "'ll", "\n", "日本😀", "<|endoftext|>"]
 
 
 def plain_pieces(docs, limit=2048):
@@ -38,7 +39,7 @@ def sequences_of(rows):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.sampled_from(["  ", "'ll", "\n", "日本😀", "<|endoftext|>"])))
+@given(st.lists(st.text(st.characters(max_codepoint=0x52F)) | st.sampled_from(AWKWARD_PARTS)))
 def test_ids_are_those_of_the_tokenizers_library(parts):
     text = "".join(parts)
     assert ENCODER.encode(text, allowed_special="all") == TOKENIZER.encode(text, add_special_tokens=False).ids

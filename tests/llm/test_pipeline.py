@@ -8,7 +8,8 @@ FOOTER, QUESTION = prose(900, 12), prose(901, 14)
 
 
 def write_folder(spark, folder, docs, labels):
-    rows = frame(spark, docs).selectExpr("*", "string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars")
+    others = ["string(NULL) AS lang", "'web' AS source", "bigint(length(text)) AS n_chars"]
+    rows = frame(spark, docs).selectExpr("*", *others)
     with_clashes(rows).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id BIGINT, toxic INT").write.parquet(f"{folder}/labels.parquet")
     frame(spark, [(1, QUESTION)], "item_id").write.parquet(f"{folder}/benchmark.parquet")
@@ -30,7 +31,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, planted))
         assert docs.dtypes == before.dtypes
-        removed[name] = sorted(doc_id for (doc_id,) in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        removed[name] = sorted(row.doc_id for row in gone.collect())
     assert removed == {
         "toxicity": list(range(0, 100, 4)),
         "line_dedup": [102],

@@ -16,6 +16,8 @@ from footfall.llm.spill import SpillQueue, spooled
 from footfall.llm.substring_dedup import Tuning, dedupe_substrings
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, stored_docs, with_clashes
 
+SYMBOLS = st.lists(st.sampled_from(b"aab\0\xff"), max_size=50)
+
 
 def brute_force(docs, length):
     """Each row's id, kept bytes and removed spans."""
@@ -33,7 +35,7 @@ def brute_force(docs, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(b"aab\0\xff"), max_size=50), st.integers(1, 3), st.integers(1, 300), st.integers(1, 400))
+@given(SYMBOLS, st.integers(1, 3), st.integers(1, 300), st.integers(1, 400))
 def test_induced_sorting_gives_the_suffix_array_and_its_common_prefixes(symbols, copies, limit, memory):
     text = bytes(symbols) * copies
     blocks = list(sorted_suffixes(np.frombuffer(text + bytes(limit), np.uint8), limit, memory))
@@ -77,7 +79,8 @@ def test_the_corpus_matches_a_set_of_all_windows(spark, site):
 @pytest.mark.parametrize("length, tuning", [(100, Tuning()), (100, Tuning(3, 6, 25, 2**16)), (12, Tuning(2, 4, 20))])
 def test_odd_rows_on_every_route(spark, tiny_slices, length, tuning):
     draw, passage, long_text = random.Random(length), prose(1, 80), prose(2, 15_000)
-    excerpts = [f"{prose(seed, 9)}{passage[draw.randrange(200) : -draw.randrange(1, 200)]}{seed}" for seed in range(10, 50)]
+    cuts = [passage[draw.randrange(200) : -draw.randrange(1, 200)] for _ in range(40)]
+    excerpts = [f"{prose(seed, 9)}{cut}{seed}" for seed, cut in enumerate(cuts, 10)]
     edges = [long_text[:99], long_text[500:560], long_text[560:620], "z" * 5000, "period " * 300]
     docs = [*enumerate([*ODD_TEXTS, *excerpts, long_text, long_text[20_000:].replace("abc", "x"), *edges], start=-4)]
     docs += [(None, passage), (90, prose(3, 40)), (90, prose(3, 40))]
