@@ -82,13 +82,15 @@ def main_text(html: str | None) -> str:
         element.parent.link_chars += element.link_chars
 
     best = max((element for element in page.elements if element.points), key=_Element.score)
-    best = best.article or best
+    if not best.score():
+        return ""
+    best, threshold = best.article or best, _SIBLING_SHARE * best.score()
     for element in page.elements:
         if element.parent is best.parent:
-            element.is_kept = element is best or element.continues(best)
+            element.is_kept = element is best or element.continues(best, threshold)
         elif element.parent:
             element.is_kept = element.parent.is_kept and not element.is_link_list()
-    return " ".join(block.text for block in blocks if block.owner.is_kept) if best.score() else ""
+    return " ".join(block.text for block in blocks if block.owner.is_kept)
 
 
 @dataclass(eq=False, slots=True)
@@ -100,6 +102,7 @@ class _Element:
     is_furniture: bool = False
     emphasis: float = 1.0
     article: "_Element | None" = None
+    classes: str = ""
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -114,13 +117,15 @@ class _Element:
     def is_link_list(self) -> bool:
         return self.tag in ("ul", "ol", "div", "section") and self.link_density() > _MAX_LINK_DENSITY
 
-    def continues(self, best: "_Element") -> bool:
+    def continues(self, best: "_Element", threshold: float) -> bool:
         """Whether this sibling of the best element is its title, a loose paragraph, or a part like it."""
         if self.link_density() > _MAX_LINK_DENSITY / 2:
             return False
         if self.tag in _PARAGRAPHS:
             return self.tag == "h1" or best.article is None
-        return (self.tag == best.tag or best.article is None) and self.score() >= _SIBLING_SHARE * best.score()
+        if self.classes and (self.tag, self.classes) == (best.tag, best.classes):
+            return True
+        return (self.tag == best.tag or best.article is None) and self.score() >= threshold
 
 
 @dataclass(slots=True)
@@ -200,7 +205,7 @@ class _Page(HTMLParser):
             emphasis = 4 if tag == "article" else 1.5 if tag == "main" or names & _CONTENT_WORDS else 1
             # An article's own header is furniture but for its title.
             parent = block.article if tag == "h1" and block.tag == "header" and block.article else block
-            block = _Element(tag, parent, is_furniture, emphasis, parent.article)
+            block = _Element(tag, parent, is_furniture, emphasis, parent.article, attributes.get("class", ""))
             block.article = block if tag == "article" else block.article
             self.elements.append(block)
         elif is_furniture:

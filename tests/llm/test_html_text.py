@@ -32,6 +32,7 @@ AROUND_THE_ARTICLE = [
     f"<div>{BODY}<span class='share'>Share</span><p hidden>Unseen<p style='display: none'>Unseen</div>",
     f"<article class='post tag-social comments-open'>{BODY}</article><article class='comment'>{CHATTER}</article>",
     f"<div class='page sidebar-left'><main>{BODY}</main></div>",
+    f"<article>{'<div>' * 9}{BODY}</article>",
 ]
 
 
@@ -44,6 +45,7 @@ def test_blocks_are_kept_whole_and_in_order():
     page = """<article><header><h1>Fish &amp; chips</h1><p>By someone</header>Loose
         <p><b>un</b>broken&#33;  <a href=/>A link</a><br>next&nbsp;line<ul><li>one<li>two</ul>1 &lt; 2</article>"""
     assert main_text(page) == "Fish & chips Loose unbroken! A link next line one two 1 < 2"
+    assert main_text(f"<div class=part>{FIRST}</div><div class=part>Yes</div><div>Legal</div>") == f"{FIRST} Yes"
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS)))
