@@ -27,6 +27,7 @@ from footfall.llm.documents import IDENTITY, identified, or_empty, restored
 from footfall.llm.induced_sort import sorted_suffixes
 from footfall.llm.spill import Spool
 from footfall.operators import skew
+from footfall.session import moved, side_session
 from footfall.sources.scratch import materialize, materialize_counted, materialize_observed
 
 _RANGES = pa.schema({"doc_order": pa.int64(), "doc_digest": pa.int64(), "start": pa.int64(), "windows": pa.int64()})
@@ -41,6 +42,9 @@ _SLICE_WINDOWS = 2**15
 _PIECES_PER_BATCH = 20_000
 _MIN_SHARD_BYTES = 2**18
 
+# Each step's result is stored, so its shuffle files can go at once instead of at the next garbage collection.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -55,7 +59,7 @@ class Tuning:
 
 
 def dedupe_substrings(docs: DataFrame, min_bytes: int = 100, tuning: Tuning = Tuning()) -> DataFrame:
-    """The rows, with ``kept``: the text's UTF-8 bytes but for those in a string of ``min_bytes`` that starts earlier too.
+    """The rows, with ``kept``: their UTF-8 bytes that lie in no string of ``min_bytes`` that also starts earlier.
 
     Earlier is a smaller ``doc_id``, or the same document and a smaller offset. Strings may overlap, never
     cross documents, and are judged on the input. ``removed_spans`` lists the maximal removed runs by
@@ -67,9 +71,8 @@ def dedupe_substrings(docs: DataFrame, min_bytes: int = 100, tuning: Tuning = Tu
         raise ValueError(f"min_bytes must be from 8 to {_SLICE_WINDOWS}")
     windows, rows = _Windows(min_bytes, tuning), identified(docs)
     text = or_empty("doc.text").cast("binary")
-    pieces, size = materialize_observed(
-        _pieces(rows.select(*IDENTITY, text.alias("bytes")), windows), F.sum(F.length("bytes"))
-    )
+    texts = moved(rows.select(*IDENTITY, text.alias("bytes")), side_session(docs.sparkSession, _STEP_SETTINGS))
+    pieces, size = materialize_observed(_pieces(texts, windows), F.sum(F.length("bytes")))
     originals = materialize(_shards(pieces, size or 0).mapInArrow(windows.originals, from_arrow_schema(_RANGES)))
 
     extent = F.array("start", "windows")
@@ -97,7 +100,8 @@ def _pieces(texts: DataFrame, windows: "_Windows") -> DataFrame:
     marks, size = materialize_counted(texts.select("doc_digest", F.explode(anchors("bytes")).alias("anchor")))
     counted = marks.groupBy("anchor").agg(F.count("*").alias("count"), F.min("doc_digest").alias("owner"))
     shared = skew.lookup(marks, materialize(counted.where("count > 1")).hint("shuffle_hash"), "anchor", "inner", size)
-    listed = shared.groupBy("doc_digest").agg(F.flatten(F.collect_set(F.array("anchor", "count", "owner"))).alias("shared"))
+    triples = F.flatten(F.collect_set(F.array("anchor", "count", "owner")))
+    listed = shared.groupBy("doc_digest").agg(triples.alias("shared"))
     return texts.join(listed.hint("shuffle_hash"), "doc_digest").mapInArrow(windows.pieces, from_arrow_schema(_PIECES))
 
 
@@ -147,7 +151,8 @@ class _Windows:
             for identity, text, shared in zip(identities, batch["bytes"], batch["shared"]):
                 text = text.as_py()
                 for start, end, route, is_passage in self._routes(text, shared.values.to_numpy().reshape(-1, 3)):
-                    pieces.append((*identity, start, end - start, route, is_passage, text[start : end + self.length - 1]))
+                    content = text[start : end + self.length - 1]
+                    pieces.append((*identity, start, end - start, route, is_passage, content))
                     if len(pieces) == _PIECES_PER_BATCH:
                         yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
                         pieces = []
@@ -218,7 +223,7 @@ class _Windows:
             earliest = earliest[groups[firsts] == last_group]
 
     def without_repeats(self, text: pa.Scalar, suspect: pa.Scalar, original: pa.Scalar) -> tuple[bytes | None, list]:
-        """A text's kept bytes, or None if all are, and the spans covered by its suspect windows that are no originals."""
+        """A text's kept bytes, or None if all are, and the spans of its suspect windows that are no originals."""
         if not text.is_valid:
             return None, []
         text = text.as_py()
