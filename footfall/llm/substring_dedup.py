@@ -179,7 +179,7 @@ class _Windows:
                 yield start, end, anchor, False
                 continue
             # Windows are classed by their distance to the anchor, and routed by the bytes that a class has in common.
-            width = 8 if count < self.tuning.hottest else 1
+            width = math.ceil((self.length - self.anchor_bytes + 1) / 3) if count < self.tuning.hottest else 1
             for last in range(start + (place - start) % width, end + width - 1, width):
                 route = xxhash.xxh3_64_intdigest(text[last : last + self.length - width + 1]) >> 1
                 yield max(start, last - width + 1), min(end, last + 1), route, False
