@@ -36,7 +36,7 @@ def sorted_suffixes(padded: np.ndarray, limit: int, memory: int) -> Iterator[tup
 class _Carrier:
     """What a sweep's tuples carry, and what it remembers between blocks. This one carries nothing."""
 
-    def visit(self, block: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> tuple:
+    def visit(self, block: np.ndarray, inducers: np.ndarray, induced_keys: np.ndarray) -> tuple:
         """The block's values, those that ``inducers`` hand to their predecessors, and the state after the block."""
         return block[VALUE], block[VALUE].take(inducers), self
 
@@ -52,7 +52,7 @@ class _Names(_Carrier):
     name: int = 0
     last: tuple[int, int] | None = None
 
-    def visit(self, block: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> tuple:
+    def visit(self, block: np.ndarray, inducers: np.ndarray, induced_keys: np.ndarray) -> tuple:
         keys, _, carried = block
         is_new = np.empty(keys.size, bool)
         is_new[0] = (keys[0], carried[0]) != self.last
@@ -86,7 +86,7 @@ class _CommonPrefixes(_Carrier):
             before = block[POSITION, -1]
             yield block
 
-    def visit(self, block: np.ndarray, inducers: np.ndarray, symbols: np.ndarray) -> tuple:
+    def visit(self, block: np.ndarray, inducers: np.ndarray, induced_keys: np.ndarray) -> tuple:
         keys, positions, carried = block
         limit = self.windows.shape[1]
         last_key, last_position = self.last or (keys[0] - 1, len(self.windows) - 1)
@@ -96,10 +96,10 @@ class _CommonPrefixes(_Carrier):
 
         least_since, handed = np.minimum(self.least_since, shared.min()), np.empty(inducers.size, block.dtype)
         if inducers.size:
-            order = stable_order(symbols)
-            inducers, symbols = inducers.take(order), symbols.take(order)
-            firsts = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
-            present = symbols[firsts]
+            order = stable_order(induced_keys)
+            inducers, induced_keys = inducers.take(order), induced_keys.take(order)
+            firsts = np.flatnonzero(np.append(True, induced_keys[1:] != induced_keys[:-1]))
+            present = abs(induced_keys[firsts]) // 2
             between = np.roll(np.minimum.reduceat(shared, inducers + 1), 1)
             between[firsts] = np.minimum(np.minimum.accumulate(shared)[inducers[firsts]], self.least_since[present])
             handed[order] = np.minimum(between + 1, limit)
@@ -179,13 +179,13 @@ class _Level:
         """Pop suffixes in order, and push each one's predecessor if its turn is still to come."""
         for popped in queue.drain():
             block, slots = self._completed(popped, direction)
-            inducers, symbols, induced = self._predecessors(block, direction)
+            inducers, induced = self._predecessors(block, direction)
             is_inside = induced[KEY] < block[KEY, -1]
             inside = np.flatnonzero(is_inside)
-            values, handed, after = carrier.visit(block, inducers, symbols)
+            values, handed, after = carrier.visit(block, inducers, induced[KEY])
             while not np.array_equal(block[VALUE, slots], handed[inside]):
                 block[VALUE, slots] = handed[inside]
-                values, handed, after = carrier.visit(block, inducers, symbols)
+                values, handed, after = carrier.visit(block, inducers, induced[KEY])
             block[VALUE], induced[VALUE], carrier = values, handed, after
             queue.push(induced.compress(~is_inside, axis=1) if inside.size else induced)
             yield block
@@ -193,28 +193,28 @@ class _Level:
     def _completed(self, popped: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
         """A popped block with the suffixes that it induces into its own range of keys, and where these stand."""
         last = popped[KEY, -1]
-        if popped[KEY, 0] == last:
-            return popped, np.empty(0, np.intp)
 
         def inside(tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            inducers, _, induced = self._predecessors(tuples, direction)
+            inducers, induced = self._predecessors(tuples, direction)
             early = np.flatnonzero(induced[KEY] < last)
             return tuples.take(inducers[early], axis=1), induced.take(early, axis=1)
 
-        (origins, added), settled = inside(popped), popped[:, :0]
+        (origins, added), settled = inside(popped[:, : popped[KEY].searchsorted(last)]), popped[:, :0]
+        if not added.size:
+            return popped, np.empty(0, np.intp)
         while not np.array_equal(added, settled):
             settled, (_, added) = added, inside(by_key(origins, added))
-        order = stable_order(added[KEY])
-        before = popped[KEY].searchsorted(added[KEY, order], side="right")
-        slots = np.empty_like(order)
-        slots[order] = before + np.arange(order.size)
-        return np.stack([np.insert(row, before, new[order]) for row, new in zip(popped, added)]), slots
-
-    def _predecessors(self, block: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which of a block's suffixes induce the one that starts a symbol earlier, that symbol, and the new tuples."""
-        symbols = self.text.take(block[POSITION] - 1)
-        keys = symbols.astype(self.dtype) * (2 * direction)
-        inducers = np.flatnonzero((keys >= block[KEY]) & (block[POSITION] > 0))
-        keys = keys.take(inducers)
-        induced = np.stack([keys, block[POSITION].take(inducers) - 1, np.zeros_like(keys)])
-        return inducers, symbols.take(inducers), induced
+        both = np.concatenate([popped, added], axis=1)
+        order, places = both[KEY].argsort(kind="stable"), np.empty(both.shape[1], np.intp)
+        places[order] = np.arange(order.size)
+        return both.take(order, axis=1), places[popped.shape[1] :]
+
+    def _predecessors(self, block: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of a block's suffixes induce the one that starts a symbol earlier, and the new tuples."""
+        before = np.subtract(block[POSITION], 1, dtype=np.intp)
+        symbols = self.text.take(before)
+        keys = np.multiply(symbols, 2 * direction, dtype=self.dtype)
+        [inducers] = ((keys >= block[KEY]) & (block[POSITION] > 0)).nonzero()
+        induced = np.zeros((3, inducers.size), self.dtype)
+        induced[KEY], induced[POSITION] = keys.take(inducers), before.take(inducers)
+        return inducers, induced

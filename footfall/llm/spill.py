@@ -62,7 +62,7 @@ class SpillQueue:
 
     def __init__(self, memory: int):
         self._memory = memory
-        self._block = max(1, memory // 32)
+        self._block = max(1, memory // 64)
         self._on_disk: list[np.ndarray] = []
         self._held: list[np.ndarray] = []
         self._held_count = 0
@@ -88,12 +88,14 @@ class SpillQueue:
 
     def _next_counts(self, runs: list[np.ndarray]) -> list[int]:
         """How many tuples each run gives to the next block, whose last key is estimated from a sample."""
-        stride = max(1, self._block // (8 * len(runs)))
+        stride = max(1, self._block // (2 * len(runs)))
         wanted = self._block // stride
         sample = np.concatenate([run[0, stride - 1 : self._block : stride] for run in runs])
         if sample.size < wanted:
             return [run.shape[1] for run in runs]
-        last = np.partition(sample, wanted - 1)[wanted - 1]
+        sample = np.sort(np.partition(sample, wanted - 1)[:wanted])
+        # A block of one key needs no sorting, so a key with many tuples ends its block.
+        last = sample[0] if sample[0] == sample[wanted // 4] else sample[-1]
         bounds, room, counts = np.array([last, last + 1], sample.dtype), self._block, []
         for run in runs:
             below, through = run[0].searchsorted(bounds).tolist()
