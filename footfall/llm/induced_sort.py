@@ -16,18 +16,17 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from footfall.llm.spill import SpillQueue, Spool, by_key, spooled, stable_order
+from footfall.llm.spill import SpillQueue, Spool, Storage, by_key, stable_order
 
 KEY, POSITION, VALUE = range(3)
 
 
-def sorted_suffixes(padded: np.ndarray, limit: int, memory: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def sorted_suffixes(padded: np.ndarray, limit: int, storage: Storage) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The suffix array from its end, in blocks of positions and of the bytes shared with the suffix before.
 
-    ``padded`` is the text followed by ``limit`` more bytes of any value. Shared prefixes are counted up
-    to ``limit``, and each queue holds about ``memory`` tuples.
+    ``padded`` is the text followed by ``limit`` more bytes of any value. Shared prefixes are counted up to ``limit``.
     """
-    level = _Level(padded[:-limit], memory)
+    level = _Level(padded[:-limit], storage)
     prefixes = _CommonPrefixes(sliding_window_view(padded, limit))
     for block in level.sweeps(level.turned(prefixes.of_seeds(level.sorted_valleys()), prefixes), prefixes):
         yield block[POSITION], block[VALUE]
@@ -116,16 +115,16 @@ class _CommonPrefixes(_Carrier):
 class _Level:
     """One text of the recursion."""
 
-    def __init__(self, text: np.ndarray, memory: int):
-        self.text, self.memory = text, memory
-        self.chunk = max(1, memory // 8)
+    def __init__(self, text: np.ndarray, storage: Storage):
+        self.text, self.storage = text, storage
+        self.chunk = max(1, storage.tuples // 8)
         self.dtype = np.promote_types(text.dtype, np.int32 if text.size < 2**30 else np.int64)
 
     def sorted_valleys(self) -> Iterator[np.ndarray]:
         """The valleys as seeds, largest first."""
         positions, names = self._named_valleys()
         if positions.size:
-            shorter = _Level(names, self.memory)
+            shorter = _Level(names, self.storage)
             for block in shorter.sweeps(shorter.turned(shorter.sorted_valleys(), _Carrier()), _Carrier()):
                 yield self._seeds(positions.take(block[POSITION]))
 
@@ -133,7 +132,7 @@ class _Level:
         """All suffixes, largest first, as induced from the valleys, smallest first."""
         if not self.text.size:
             return
-        up, down = SpillQueue(self.memory), SpillQueue(self.memory)
+        up, down = SpillQueue(self.storage), SpillQueue(self.storage)
         for seeds in valleys:
             up.push(seeds)
         # The empty suffix is the smallest of all, and induces the last symbol before anything else.
@@ -146,17 +145,17 @@ class _Level:
 
     def turned(self, blocks: Iterable[np.ndarray], carrier: _Carrier) -> Iterable[np.ndarray]:
         """The same tuples in the opposite order, by way of the disk."""
-        tuples = spooled((block.T for block in blocks), self.dtype).reshape(-1, 3)[::-1]
+        tuples = self.storage.spooled((block.T for block in blocks), self.dtype).reshape(-1, 3)[::-1]
         return carrier.turned(tuples[at : at + self.chunk].T.copy() for at in range(0, len(tuples), self.chunk))
 
     def _named_valleys(self) -> tuple[np.ndarray, np.ndarray]:
         """The valleys' positions in text order, and names that order the stretches from each to the next."""
-        in_text_order = SpillQueue(self.memory)
+        in_text_order = SpillQueue(self.storage)
         for block in self.sweeps(map(self._seeds, self._valleys()), _Names()):
             keys, positions, _ = block = block.compress(block[KEY] & 1 == 0, axis=1)
             is_valley = (positions > 0) & (self.text.take(positions - 1) > -keys >> 1)
             in_text_order.push(block[POSITION:].compress(is_valley, axis=1))
-        positions, names = Spool(self.dtype), Spool(self.dtype)
+        positions, names = Spool(self.storage, self.dtype), Spool(self.storage, self.dtype)
         for at, descending_names in in_text_order.drain():
             positions.append(at)
             names.append(self.text.size - descending_names)

@@ -1,22 +1,35 @@
 """Arrays and a priority queue that a task keeps on disk once they outgrow its memory.
 
-The files have no names and lie where the executor spills its shuffles. They end with the task, and a
-task that is run again builds its own.
+The files have no names. They end with the task, and a task that is run again builds its own.
 """
 
-import os
 import tempfile
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
 
+@dataclass(frozen=True)
+class Storage:
+    """The mounted ``folder`` that takes a task's files, and how many ``tuples`` a queue may hold in memory."""
+
+    folder: str
+    tuples: int
+
+    def spooled(self, pieces: Iterable[np.ndarray], dtype: np.dtype | type) -> np.ndarray:
+        spool = Spool(self, dtype)
+        for piece in pieces:
+            spool.append(piece)
+        return spool.close()
+
+
 class Spool:
     """An array that is written to disk piece by piece and then mapped."""
 
-    def __init__(self, dtype: np.dtype | type):
+    def __init__(self, storage: Storage, dtype: np.dtype | type):
         self._dtype = np.dtype(dtype)
-        self._file = tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None)
+        self._file = tempfile.TemporaryFile(dir=storage.folder)
 
     def append(self, values: np.ndarray) -> None:
         self._file.write(np.ascontiguousarray(values, self._dtype).ravel())
@@ -28,13 +41,6 @@ class Spool:
             return np.asarray(np.memmap(self._file, self._dtype)) if self._file.tell() else np.empty(0, self._dtype)
 
 
-def spooled(pieces: Iterable[np.ndarray], dtype: np.dtype | type) -> np.ndarray:
-    spool = Spool(dtype)
-    for piece in pieces:
-        spool.append(piece)
-    return spool.close()
-
-
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of integers, by radix or with the index packed below the key, which NumPy sorts fastest."""
     if not keys.size:
@@ -54,15 +60,15 @@ def by_key(*batches: np.ndarray) -> np.ndarray:
 
 
 class SpillQueue:
-    """A priority queue of integer tuples that holds about ``memory`` of them at most, and the rest on disk.
+    """A priority queue of integer tuples that holds a bounded number of them in memory, and the rest on disk.
 
     Tuples come and go in batches, as the columns of an array whose row 0 is the key. Equal keys leave in
     the order in which they came. The queue is a list of sorted runs, oldest first.
     """
 
-    def __init__(self, memory: int):
-        self._memory = memory
-        self._block = max(1, memory // 64)
+    def __init__(self, storage: Storage):
+        self._storage = storage
+        self._block = max(1, storage.tuples // 64)
         self._on_disk: list[np.ndarray] = []
         self._held: list[np.ndarray] = []
         self._held_count = 0
@@ -72,9 +78,9 @@ class SpillQueue:
             return
         self._held.append(by_key(tuples))
         self._held_count += tuples.shape[1]
-        if self._held_count > self._memory:
+        if self._held_count > self._storage.tuples:
             run = by_key(*self._held)
-            self._on_disk.append(spooled([run], run.dtype).reshape(run.shape))
+            self._on_disk.append(self._storage.spooled([run], run.dtype).reshape(run.shape))
             self._held, self._held_count = [], 0
 
     def drain(self) -> Iterator[np.ndarray]:

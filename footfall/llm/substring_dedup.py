@@ -19,16 +19,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from footfall.llm.documents import IDENTITY, identified, or_empty, restored
 from footfall.llm.induced_sort import sorted_suffixes
-from footfall.llm.spill import Spool
+from footfall.llm.spill import Spool, Storage
 from footfall.operators import skew
 from footfall.session import moved, side_session
-from footfall.sources.scratch import materialize, materialize_counted, materialize_observed
+from footfall.sources.scratch import materialize, materialize_counted, materialize_observed, scratch_folder
+
+# The session setting for a folder that every executor has mounted, where the shared folder itself is not one.
+SPILL_FOLDER = "spark.footfall.spillFolder"
 
 _RANGES = pa.schema({"doc_order": pa.int64(), "doc_digest": pa.int64(), "start": pa.int64(), "windows": pa.int64()})
 _PIECES = pa.schema([*_RANGES, ("route", pa.int64()), ("is_passage", pa.bool_()), ("bytes", pa.binary())])
@@ -66,10 +69,14 @@ def dedupe_substrings(docs: DataFrame, min_bytes: int = 100, tuning: Tuning = Tu
     ``start`` and exclusive ``end``. A span can end inside a character, which is why ``kept`` is binary.
     Input columns with these two names are replaced. A null text is empty. Rows equal in id and text are one
     document and get the same result, null ids come last, and an empty table gives no rows.
+
+    Shards spill to the shared folder and map their files from there. If it is no mounted file system, name
+    one in ``spark.footfall.spillFolder``.
     """
     if not 8 <= min_bytes <= _SLICE_WINDOWS:
         raise ValueError(f"min_bytes must be from 8 to {_SLICE_WINDOWS}")
-    windows, rows = _Windows(min_bytes, tuning), identified(docs)
+    storage = Storage(_spill_folder(docs.sparkSession), tuning.queue_tuples)
+    windows, rows = _Windows(min_bytes, tuning, storage), identified(docs)
     text = or_empty("doc.text").cast("binary")
     texts = moved(rows.select(*IDENTITY, text.alias("bytes")), side_session(docs.sparkSession, _STEP_SETTINGS))
     pieces, size = materialize_observed(_pieces(texts, windows), F.sum(F.length("bytes")))
@@ -90,6 +97,16 @@ def dedupe_substrings(docs: DataFrame, min_bytes: int = 100, tuning: Tuning = Tu
     return restored(found, kept=F.coalesce("cut.kept", text), removed_spans=F.col("cut.spans"))
 
 
+def _spill_folder(spark: SparkSession) -> str:
+    if named := spark.conf.get(SPILL_FOLDER, None):
+        return named
+    folder = scratch_folder(spark).absolute
+    if not folder.uri.startswith("file:"):
+        raise RuntimeError(f"files in {folder.parent} cannot be mapped; set {SPILL_FOLDER} to a mounted folder")
+    folder.make_folder()
+    return folder.uri.removeprefix("file:")
+
+
 def _pieces(texts: DataFrame, windows: "_Windows") -> DataFrame:
     """The routed pieces of all windows whose anchor occurs twice or more."""
 
@@ -122,6 +139,7 @@ class _Windows:
 
     length: int
     tuning: Tuning
+    storage: Storage
 
     @property
     def anchor_bytes(self) -> int:
@@ -186,7 +204,8 @@ class _Windows:
 
     def originals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ranges of a shard's windows that occur nowhere earlier in it."""
-        text, flags, table, offsets, size = Spool(np.uint8), Spool(bool), Spool(np.int64), Spool(np.int64), 0
+        text, flags, table, offsets = (Spool(self.storage, dtype) for dtype in (np.uint8, bool, np.int64, np.int64))
+        size = 0
         for batch in batches:
             is_alone = batch["is_alone"].to_numpy(zero_copy_only=False)
             yield batch.filter(is_alone).select(_RANGES.names).cast(_RANGES)
@@ -211,7 +230,7 @@ class _Windows:
     def _clear_repeats(self, padded: np.ndarray, is_window: np.ndarray) -> None:
         """Of each run of sorted suffixes that share a window, leave only the first in the text marked."""
         earliest = np.empty(0, np.int64)
-        for positions, shared in sorted_suffixes(padded, self.length, self.tuning.queue_tuples):
+        for positions, shared in sorted_suffixes(padded, self.length, self.storage):
             groups, whole = np.cumsum(shared < self.length), np.flatnonzero(is_window.take(positions))
             last_group = groups[-1]
             # The last group of a block can go on in the next, where it is group 0.

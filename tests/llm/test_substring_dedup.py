@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 import tracemalloc
 from collections import Counter
 
@@ -12,13 +13,17 @@ from hypothesis import strategies as st
 
 from footfall.llm import plans
 from footfall.llm.induced_sort import sorted_suffixes
-from footfall.llm.spill import SpillQueue, spooled
+from footfall.llm.spill import SpillQueue, Storage
 from footfall.llm.substring_dedup import Tuning, dedupe_substrings
 from tests.llm.corpus import ODD_TEXTS, frame, in_order, prose, stored_docs, with_clashes
 
 SYMBOLS = st.lists(st.sampled_from(b"aab\0\xff"), max_size=50)
 
 
+def storage(tuples):
+    return Storage(tempfile.gettempdir(), tuples)
+
+
 def brute_force(docs, length):
     """Each row's id, kept bytes and removed spans."""
     seen, results = set(), {}
@@ -38,7 +43,7 @@ def brute_force(docs, length):
 @given(SYMBOLS, st.integers(1, 3), st.integers(1, 300), st.integers(1, 400))
 def test_induced_sorting_gives_the_suffix_array_and_its_common_prefixes(symbols, copies, limit, memory):
     text = bytes(symbols) * copies
-    blocks = list(sorted_suffixes(np.frombuffer(text + bytes(limit), np.uint8), limit, memory))
+    blocks = list(sorted_suffixes(np.frombuffer(text + bytes(limit), np.uint8), limit, storage(memory)))
     suffixes = [text[position:] for positions, _ in blocks for position in positions]
     assert suffixes == sorted((text[at:] for at in range(len(text))), reverse=True)
     expected = [min(limit, len(os.path.commonprefix(pair))) for pair in zip([b"", *suffixes], suffixes)]
@@ -47,7 +52,7 @@ def test_induced_sorting_gives_the_suffix_array_and_its_common_prefixes(symbols,
 
 @given(st.lists(st.lists(st.integers(-(10**6), 10**6) | st.just(0), max_size=30), max_size=12), st.integers(1, 200))
 def test_the_queue_is_stable_whatever_it_spills(batches, memory):
-    queue, pushed = SpillQueue(memory), []
+    queue, pushed = SpillQueue(storage(memory)), []
     for keys in batches:
         tuples = [(key, len(pushed) + at) for at, key in enumerate(keys)]
         queue.push(np.array(tuples, np.int32).T)
@@ -57,9 +62,9 @@ def test_the_queue_is_stable_whatever_it_spills(batches, memory):
 
 def test_memory_does_not_grow_with_the_shard():
     def peak_bytes(size):
-        text = spooled([np.random.default_rng(0).integers(97, 105, size)], np.uint8)
+        text = storage(0).spooled([np.random.default_rng(0).integers(97, 105, size)], np.uint8)
         tracemalloc.start()
-        assert sum(positions.size for positions, _ in sorted_suffixes(text, 100, 2**16)) == size - 100
+        assert sum(positions.size for positions, _ in sorted_suffixes(text, 100, storage(2**16))) == size - 100
         _, peak = tracemalloc.get_traced_memory()
         tracemalloc.stop()
         return peak
