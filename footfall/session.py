@@ -3,8 +3,9 @@
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -49,7 +50,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like this one but for some settings, which therefore affect no other query."""
     side = spark.newSession()
-    for key, value in {**dict(spark.conf.getAll.items() - side.conf.getAll.items()), **settings}.items():
+    for key, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        # A setting of the whole application cannot be changed, and is the application's in both sessions.
+        with suppress(AnalysisException):
+            side.conf.set(key, value)
+    for key, value in settings.items():
         side.conf.set(key, value)
     return side
 
