@@ -1,45 +1,53 @@
 """Land each event once, although senders retry."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.clicks import EVENT_FIELDS
 from footfall.operators.records import decode
-from footfall.operators.skew import narrowed
 from footfall.sources.registry import Subject
 from footfall.sources.tables import Table
 from footfall.sources.topics import Topic
 from footfall.streaming.checkpoints import claim
-from footfall.streaming.in_order import for_each_range
-from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger
+from footfall.streaming.sinks import EVERY_10_SECONDS, Batch, Trigger, for_each_batch
+
+_OVERTAKING_SCHEMA = "event_id STRING, `partition` INT, `offset` BIGINT"
+_NOT_OVERTAKEN = """
+SELECT * FROM {arrivals} a LEFT ANTI JOIN {overtakings} o
+ON a.event_id = o.event_id AND (o.`offset`, o.`partition`) < (a.`offset`, a.`partition`)"""
 
 
 def start_deduplication(
-    topic: Topic,
-    subject: Subject,
-    table: Table,
-    checkpoint: str,
-    *,
-    hold_back: bool = False,
-    trigger: Trigger = EVERY_10_SECONDS,
+    topic: Topic, subject: Subject, table: Table, checkpoint: str, *, trigger: Trigger = EVERY_10_SECONDS
 ) -> StreamingQuery:
     """Append the first record of each event_id, by offset and then partition, and drop all later ones.
 
-    The table's own ids are the only memory. They are scanned for each batch, but not shuffled. A record waits
-    until every partition has passed its offset; a run that ends waits only with ``hold_back``.
+    The state holds only where and when each id came first. First records go to ``<name>_arrivals``. Should a
+    slower partition bring an even earlier one, that is appended too and noted in ``<name>_overtakings``, and
+    ``<name>`` shows it instead. So the order in which records are delivered has no effect, and none has to wait.
     """
-    details = [name for name in EVENT_FIELDS if name != "event_id"]
-
-    def firsts(events: DataFrame) -> DataFrame:
-        by_id = events.groupBy("event_id").agg(F.min(F.struct("offset", "partition", *details)).alias("first"))
-        return by_id.select("event_id", "first.*").select("event_id", "partition", "offset", *details)
-
-    def land(batch: Batch, _: None) -> None:
-        landed = narrowed(table.read().select("event_id"), batch.rows.select("event_id"))
-        batch.append(table, firsts(batch.rows).join(landed, "event_id", "left_anti"))
-
-    progress = claim(checkpoint, table.declare(firsts(decode(topic.stream(), subject, fields=EVENT_FIELDS)).schema))
-    return for_each_range(
-        topic, subject, land, progress, trigger, fields=EVENT_FIELDS, across_partitions=True, hold_back=hold_back
+    place = ["partition", "offset"]
+    columns = ["event_id", *place, *[name for name in EVENT_FIELDS if name != "event_id"]]
+    events = decode(topic.stream(), subject, fields=EVENT_FIELDS, on_damage="skip").select(columns)
+    # Every batch has a time of its own, and an id is new if it has seen only one.
+    firsts = (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(
+            F.min(F.struct("offset", "partition")).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
     )
+    schemas = {"arrivals": events.schema.toNullable().toDDL(), "overtakings": _OVERTAKING_SCHEMA}
+    arrivals, overtakings = table.declare_view(_NOT_OVERTAKEN, **schemas)
+
+    def land(batch: Batch) -> None:
+        rows, is_event = batch.cache(batch.rows), F.col("is_new").isNull()
+        leading = batch.cache(rows.where(is_event).select(columns).join(rows.where(~is_event)[*place, "is_new"], place))
+        if leading.where("NOT is_new").count():
+            batch.append(overtakings, leading.where("NOT is_new").select("event_id", *place).hint("rebalance"))
+        batch.append(arrivals, leading.select(columns))
+
+    # The events travel beside the aggregate, so that their fields stay out of its state.
+    both = events.unionByName(firsts.select("first.*", "is_new"), allowMissingColumns=True)
+    return for_each_batch(both, land, claim(checkpoint, arrivals, overtakings), trigger, "update")

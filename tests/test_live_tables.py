@@ -13,16 +13,16 @@ from footfall.sources.topics import StoredTopic
 from footfall.streaming.aggregates import start_sessions, start_user_totals
 from footfall.streaming.alerts import start_silence_alerts
 from footfall.streaming.dedupe import start_deduplication
-from footfall.streaming.in_order import RANGE_RECORDS
-from footfall.streaming.monitoring import catch_up
+from footfall.streaming.in_order import RANGE_RECORDS, for_each_range
+from footfall.streaming.monitoring import catch_up, follow
 from footfall.streaming.profiles import start_click_enrichment, start_profile_mirror
-from footfall.streaming.sinks import Batch
+from footfall.streaming.sinks import UNTIL_CAUGHT_UP, Batch
 from footfall.streaming.upserts import FOLD_EVERY
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.records import EVENTS, NOON, PROFILES, arrive, event_value, profile_value, record
 from tests.statements import STATEMENTS
 
-IN_OFFSET_ORDER = [live.stream_closed_windows, live.stream_route_late_events, live.stream_dedupe_events]
+IN_OFFSET_ORDER = [live.stream_closed_windows, live.stream_route_late_events]
 PLANS = [ingestion.ingest_clicks, ingestion.quarantine_damaged_records]
 PLANS += [plan for plan in STATEMENTS if plan.__module__ == live.__name__]
 
@@ -68,7 +68,7 @@ def test_batches_stops_and_crashes_change_nothing(spark, work, awkward, monkeypa
         assert_matches_sql(plan(spark, awkward), STATEMENTS[plan], awkward)
 
 
-@pytest.mark.parametrize("plan", IN_OFFSET_ORDER, ids=lambda plan: plan.__name__)
+@pytest.mark.parametrize("plan", [*IN_OFFSET_ORDER, live.stream_dedupe_events], ids=lambda plan: plan.__name__)
 def test_a_file_for_each_partition_and_small_ranges_change_nothing(spark, work, awkward, monkeypatch, plan):
     def catch_up_by_files(job, topic, *arguments, **options):
         by_partition = work.topic(topic.name, maxFilesPerTrigger="1")
@@ -82,18 +82,32 @@ def test_a_file_for_each_partition_and_small_ranges_change_nothing(spark, work,
 
 
 def test_records_wait_for_the_slowest_partition_and_one_from_the_past_stops_the_job(work):
-    topic, firsts = work.topic("events", partitions=2), work.table("firsts")
+    topic, offsets = work.topic("events", partitions=2), []
 
-    def landed_after(*arrivals: tuple[int, int, str]):
-        arrive(topic, *[record(offset, event_value(one), partition=partition) for partition, offset, one in arrivals])
-        catch_up(start_deduplication, topic, EVENTS, firsts, work.checkpoint, hold_back=True)
-        return firsts.read().select("event_id", "offset")
+    def note(batch: Batch, _: None) -> None:
+        offsets.extend(sorted(row.offset for row in batch.rows.collect()))
 
-    assert_same_rows(landed_after((0, 9, "a"), (0, 20, "b")), [])
-    assert_same_rows(landed_after((1, 5, "a"), (1, 12, "c")), [("a", 5), ("c", 12)])
-    assert_same_rows(landed_after((1, 30, "d")), [("a", 5), ("c", 12), ("b", 20)])
+    def processed_after(partition: int, *arriving: int) -> list[int]:
+        arrive(topic, *[record(offset, event_value(), partition=partition) for offset in arriving])
+        progress = work.folder / "progress"
+        follow(for_each_range(topic, EVENTS, note, progress, UNTIL_CAUGHT_UP, across_partitions=True, hold_back=True))
+        return offsets
+
+    assert processed_after(0, 9, 20) == []
+    assert processed_after(1, 5, 12) == [5, 9, 12]
+    assert processed_after(1, 30) == [5, 9, 12, 20]
     with pytest.raises(StreamingQueryException, match="1 records arrived below"):
-        landed_after((0, 3, "e"))
+        processed_after(0, 3)
+
+
+def test_an_earlier_record_takes_the_place_of_a_landed_one_and_no_field_is_kept_in_state(spark, work):
+    topic, firsts = work.topic("events"), work.table("firsts")
+    for partition, offset in [(0, 9), (1, 5), (2, 7)]:
+        arrive(topic, record(offset, event_value(company=f"sent at {offset}"), partition=partition))
+        catch_up(start_deduplication, topic, EVENTS, firsts, work.checkpoint)
+    assert_same_rows(firsts.read().select("offset", "company"), [(5, "sent at 5")])
+    [state] = spark.read.format("statestore").load(firsts.companion("arrivals").writer_mark()).collect()
+    assert "sent at" not in str(state)
 
 
 def test_a_late_event_joins_two_sessions(work):
