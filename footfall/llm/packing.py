@@ -25,13 +25,13 @@ class BestFit:
 
     ``max_attention`` defaults to the cost of one piece that fills a sequence. With every quantity as a
     share of its limit, ``norm`` picks the least weighted squared residual, and ``dot`` the least weighted
-    product of residual and demand. The default ``weights`` fill tokens first and let the others break ties.
+    product of residual and demand. By the default ``weights``, tokens count most.
     """
 
     max_tokens: int = 2048
-    max_documents: int = 512
+    max_documents: int = 256
     max_attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-7, 1e-7)
+    weights: tuple[float, float, float] = (1.0, 0.1, 0.1)
     measure: Literal["norm", "dot"] = "norm"
 
     def __post_init__(self) -> None:
