@@ -109,6 +109,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *measurements, base_failed, "kept", "failures", "policy_version")
 
 
+def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quality rule, the documents that fail it and those that the web policy would keep without it."""
+    return quality.ablations(quality.stored_ledger(read_texts(spark, folder)), quality.WEB_POLICY)
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, where equal texts stay together."""
     placed = sharding.assign_shards(read_table(spark, folder, "documents"), SHARDS)

@@ -24,6 +24,8 @@ def test_the_corpus_is_measured_exactly_and_judged_as_its_labels_say(spark, site
     assert not any(row.kept and row.base_failed for row in rows.values())
     judged = [label for label in stored(site, "labels") if not rows[label["doc_id"]].base_failed]
     assert sum(rows[label["doc_id"]].kept == label["quality"] for label in judged) >= 0.98 * len(judged)
+    for line in plans.quality_rule_ablations(spark, site).collect():
+        assert line.failing_documents == sum(bool(row.failures & line.bit) for row in rows.values())
 
 
 def test_odd_rows_are_measured_like_any_other(spark):
