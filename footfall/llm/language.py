@@ -1,5 +1,6 @@
 """Identify languages by the nearest of several TF-IDF centroids that each language's texts cluster into."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from footfall.llm.char_grams import gram_counts, letters, sample_per_label
 from footfall.llm.documents import restored
+from footfall.session import constant
+from footfall.sources.scratch import materialize
 
 UNDETERMINED = "und"
 GRAM_LENGTHS = range(1, 4)
@@ -65,14 +68,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the rows with a non-null ``lang`` and a letter in their ``text``; none give an empty model.
 
-    Document frequencies are counted over all those rows. Centroids come from spherical k-means on at most
+    Document frequencies are counted over all those rows, with every language weighing the same, so that a
+    common language's n-grams do not count for less. Centroids come from spherical k-means on at most
     ``examples_per_language`` of them for each language, drawn by a hash of ``doc_id`` and ``text``, with
     copies counted once. A language's floor is the cosine that all but ``rejected_share`` of its examples
     reach, less a tenth.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("doc_id", "text", F.col("lang").alias("label"))
-    idf = _inverse_frequencies(labelled.select("text"))
+    sample = sample_per_label(labelled, examples_per_language, F.xxhash64("doc_id", "text"))
+    idf = _inverse_frequencies(labelled.select("label", "text"))
 
     def cluster(examples: pa.Table) -> pa.Table:
         vectors = [_unit_vector(text.as_py(), idf) for text in examples["text"].unique().sort()]
@@ -81,7 +86,6 @@ def train_language_model(
         rows = [(label, index, floor, centroid.tobytes()) for index, centroid in enumerate(centroids)]
         return pa.table(list(zip(*rows)), schema=_CENTROIDS)
 
-    sample = sample_per_label(labelled, examples_per_language, F.xxhash64("doc_id", "text"))
     found = sorted(sample.groupBy("label").applyInArrow(cluster, from_arrow_schema(_CENTROIDS)).collect())
     centroids = np.frombuffer(b"".join(row.vector for row in found), np.float32).reshape(-1, 2**FEATURE_BITS)
     return LanguageModel(idf, centroids.T.copy(), [row.label for row in found], [row.floor for row in found])
@@ -92,17 +96,23 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     every_text = 2**FEATURE_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(every_text + 1, np.int64)
+        by_language = defaultdict(lambda: np.zeros(every_text + 1, np.int32))
         for batch in batches:
-            counts[every_text] += len(batch)
-            for text in batch["text"]:
-                counts[gram_counts(letters(text.as_py()), GRAM_LENGTHS, FEATURE_BITS)[0]] += 1
-        yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
-
-    by_task = texts.mapInArrow(count, "feature BIGINT, texts BIGINT")
-    totals, counts = by_task.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow(), np.zeros(every_text + 1)
-    counts[totals["feature"].to_numpy()] = totals["texts"].to_numpy()
-    return (1 + np.log((1 + counts[every_text]) / (1 + counts[:every_text]))).astype(np.float32)
+            for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+                features, _ = gram_counts(letters(text.as_py()), GRAM_LENGTHS, FEATURE_BITS)
+                by_language[label][np.append(features, every_text)] += 1
+        for label, counts in by_language.items():
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"label": pa.repeat(label, seen.size), "feature": seen, "texts": counts[seen]})
+
+    by_task = texts.mapInArrow(count, "label STRING, feature BIGINT, texts INT")
+    totals = materialize(by_task.groupBy("label", "feature").agg(F.sum("texts").alias("texts")))
+    sizes = dict(totals.where(F.col("feature") == every_text).select("label", "texts").collect())
+    share = F.col("texts") / constant(sizes, "MAP<STRING, BIGINT>")[F.col("label")] / max(1, len(sizes))
+    found, shares = totals.groupBy("feature").agg(F.sum(share).alias("share")).toArrow(), np.zeros(every_text + 1)
+    shares[found["feature"].to_numpy()] = found["share"].to_numpy()
+    size = sum(sizes.values())
+    return (1 + np.log((1 + size) / (1 + size * shares[:every_text]))).astype(np.float32)
 
 
 def _unit_vector(text: str | None, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
