@@ -187,6 +187,7 @@ def _add_command(commands, name: str, function: Callable) -> None:
         command.add_argument("--property", action="append", default=[], metavar="KEY=VALUE", help="for new tables")
     if signature.return_annotation is StreamingQuery and {"topic", "table"} <= set(signature.parameters):
         command.add_argument("--report", metavar="NAME[=LOCATION]", help="a table for each batch's speed and backlog")
+    if signature.return_annotation is StreamingQuery and {"subject", "table"} <= set(signature.parameters):
         command.add_argument("--follow-registry", action="store_true", help="restart when a new version is registered")
     if signature.return_annotation is DataFrame:
         command.add_argument("--output", help="write the whole result to this new folder as Parquet")

@@ -1,8 +1,8 @@
 """Cut Avro bodies into their fields, a column at a time.
 
-This is the one step of decoding that leaves the JVM. It loops over the fields of a schema, and
-each read advances every record of an Arrow batch at once. It knows positions and
-encodings only; field names, defaults and widening are Spark expressions in ``avro_read``.
+This is the one step of decoding that leaves the JVM. It loops over the fields of a schema, and each
+read advances every record of an Arrow batch at once. It knows positions and encodings only; field
+names, defaults and widening are Spark expressions in ``avro_read``.
 """
 
 import copy

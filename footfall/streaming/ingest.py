@@ -1,5 +1,7 @@
 """The main job: from the event topic to the click table."""
 
+import logging
+
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.clicks import CLICK_SCHEMA, shaped_like, topic_clicks
@@ -11,6 +13,8 @@ from footfall.streaming.checkpoints import claim
 from footfall.streaming.monitoring import catch_up
 from footfall.streaming.sinks import EVERY_10_SECONDS, Trigger, append_stream, append_streams
 
+log = logging.getLogger(__name__)
+
 
 def start_click_ingest(
     topic: Topic,
@@ -56,12 +60,13 @@ def rebuild_clicks(
 
     A quarantine given as ``on_damage`` is rebuilt with it. An ingest with the same arguments can go
     on from where this run ended. Readers see an empty or partial table meanwhile. The old files go with
-    the drop if the catalog placed the table, or if this process made them. Otherwise ``superseded_folders``
-    lists them.
+    the drop if the catalog placed the table, or if this process made them. Any others are named in the log.
     """
     schemas = {table: CLICK_SCHEMA} | ({on_damage: QUARANTINE_SCHEMA} if isinstance(on_damage, Table) else {})
     for rebuilt, schema in schemas.items():
         rebuilt.recreate(schema)
         rebuilt.retire_own_versions()
+        if older := rebuilt.superseded_folders():
+            log.warning("earlier runs left folders of %s that can be removed: %s", rebuilt.name, ", ".join(older))
     claim(checkpoint, *schemas, start_over=True)
     catch_up(start_click_ingest, topic, subject, table, checkpoint, on_damage=on_damage, action=action, version=version)

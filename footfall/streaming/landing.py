@@ -80,8 +80,9 @@ def start_preview(
     def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(console, "a", encoding="utf-8") if console else nullcontext(sys.stdout) as out:
             for batch in batches:
-                out.write("".join(f"{json.dumps(row)}\n" for row in batch.to_pylist()))
-                out.flush()
+                for row in batch.to_pylist():
+                    out.write(f"{json.dumps(row, ensure_ascii=False)}\n")
+                    out.flush()
                 yield batch
 
     rows, progress = _lenient_rows(topic.stream(start), subject.version()), scratch_folder(topic.spark)

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +8,7 @@ from footfall.plans.ingestion import CLICKS_BY_COMPANY_SQL, DAMAGED_RECORDS_SQL
 from footfall.plans.live import USER_TOTALS_SQL
 from footfall.plans.sql_parts import WITH_EVENTS
 from tests.compare import assert_matches_sql, rows_of
+from tests.records import EVENT_VERSIONS
 from tests.statements import STATEMENTS
 
 
@@ -88,3 +91,13 @@ def test_a_landing_reports_its_progress_and_its_table_can_be_retyped(spark, site
     assert rows_of(spark.table("raw.progress").select("records", "backlog_records")) == [(records, 0)]
     assert spark.table("raw.typed").count() + spark.table("raw.rejected").count() == records
     assert ("team", "web") in rows_of(spark.sql("SHOW TBLPROPERTIES raw.events"))
+
+
+def test_a_sender_registers_and_its_records_are_counted_through_that_registry(spark, site, tmp_path):
+    source = ["--topic", f"web-events={tmp_path}/topic", "--registry", f"rollout.schemas={tmp_path}/schemas"]
+    text = json.dumps(EVENT_VERSIONS[2][1])
+    main(["register-and-publish", *source, "--events", f"{site}/site_events.parquet", "--text", text])
+    table = ["--table", f"rollout.counts={tmp_path}/counts"]
+    main(["outcome-counts", *source, *table, "--checkpoint", f"{tmp_path}/checkpoint", "--once"])
+    totals = spark.table("rollout.counts").groupBy("outcome", "version").sum("records")
+    assert rows_of(totals) == [("decoded", 1, spark.read.parquet(f"{tmp_path}/topic").count())]
