@@ -45,11 +45,11 @@ class LanguageModel:
         shared = docs.sparkSession.sparkContext.broadcast((self.idf, self.centroids, self.languages, self.floors))
 
         @F.arrow_udf(from_arrow_type(_VERDICT))
-        def judge(texts: pa.Array) -> pa.Array:
+        def verdicts(texts: pa.Array) -> pa.Array:
             model = LanguageModel(*shared.value)
             return pa.array((model._verdict(text.as_py()) for text in texts), _VERDICT)
 
-        judged = docs.select(F.struct("*").alias("doc"), F.inline(F.array(judge("text"))))
+        judged = docs.select(F.struct("*").alias("doc"), F.inline(F.array(verdicts("text"))))
         accepted = F.when(F.col("is_accepted"), F.col("nearest")).otherwise(UNDETERMINED)
         return restored(judged, lang_nearest=F.col("nearest"), lang_score=F.col("score"), lang_accepted=accepted)
 

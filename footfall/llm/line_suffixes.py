@@ -28,7 +28,7 @@ def suffix_array(lines: DataFrame) -> DataFrame:
 
     Prefix doubling: ``names[k]`` stands for the suffix's first ``2**k`` lines and keeps their order. The
     next name comes from sorting the pairs of this one and the one ``2**k`` lines on. A stretch leaves once
-    its names cover it, so one long document does not make the others repeat rounds.
+    its names cover it, so one long document does not make the others repeat passes.
     """
     in_document = Window.partitionBy(*IDENTITY).orderBy("line")
     stretch = Window.partitionBy(*IDENTITY, "stretch")
@@ -87,7 +87,7 @@ def earlier_matches(prefixes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
 
     That is the depth of the deepest LCP interval in which the suffix is not the earliest. Each block of the
     array settles the suffixes whose interval lies inside it. The few that depend on an interval across its
-    edge meet those of the neighbouring blocks in the next round.
+    edge meet those of the neighbouring blocks in the next pass.
     """
     total, span, matches = prefixes.count(), block_size, []
     schema = "doc_order BIGINT, doc_digest BIGINT, line INT, rank BIGINT, shared INT, n_lines INT, is_open BOOLEAN"

@@ -34,7 +34,10 @@ def assign_shards(docs: DataFrame, shards: int, together: Column | str | None =
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, together: Column | str | None = None) -> None:
-    """Write the rows as Parquet into ``shard=N`` below a new folder, as ``assign_shards`` deals them."""
+    """Write the rows as Parquet into ``shard=N`` below a new folder, as ``assign_shards`` deals them.
+
+    An input column named ``shard`` is replaced.
+    """
     groups = _scheduled_groups(_measured(docs, together), shards)
     rows = skew.lookup(docs.select(_group(together), F.struct("*").alias("doc")), groups, "group")
     kept = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != "shard"]
@@ -45,7 +48,7 @@ def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[tupl
     """Turn ``(weight, groups)``, heaviest first, into ``(weight, from_rank, shard)`` for each shard's share."""
     heap, rank = [(0, shard) for shard in range(shards)], 0
     for weight, count in histogram:
-        taken = _whole_rounds(heap, weight, count) if count > shards else {}
+        taken = _sure_shares(heap, weight, count) if count > shards else {}
         if taken:
             heap = sorted((load + weight * taken.get(shard, 0), shard) for load, shard in heap)
         for _ in range(count - sum(taken.values())):
@@ -57,7 +60,7 @@ def schedule(histogram: Iterable[tuple[int, int]], shards: int) -> Iterator[tupl
             rank += groups
 
 
-def _whole_rounds(loads: list[tuple[int, int]], weight: int, count: int) -> dict[int, int]:
+def _sure_shares(loads: list[tuple[int, int]], weight: int, count: int) -> dict[int, int]:
     """How many of ``count`` equal groups the heap is sure to give each shard: those below the level they fill to."""
     volume, level = weight * count, None
     for filled, (load, _) in enumerate(sorted(loads), start=1):

@@ -95,17 +95,18 @@ def train_toxicity_model(
     """Learn from the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1, matched by ``doc_id``.
 
     At most ``examples_per_label`` rows of each label are used, drawn by a hash of the id. Rows with a null id
-    or label are left out. Equal texts are one example, which is toxic if any of them is. Executors count the
-    n-grams, and only the examples' values for the ``max_features`` most telling ones are collected for the
-    fit, whose L2 ``penalty`` is given. Without examples of both labels, no text scores over one half.
+    or label are left out, and an id with several texts gives its least. Equal texts are one example, which is
+    toxic if any of them is. Executors count the n-grams, and only the examples' values for the ``max_features``
+    most telling ones are collected for the fit, whose L2 ``penalty`` is given. Without examples of both labels,
+    no text scores over one half.
     """
     if examples_per_label > MAX_EXAMPLES_PER_LABEL:
         raise ValueError(f"at most {MAX_EXAMPLES_PER_LABEL} examples of a label can be used")
     marked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     marked = marked.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
     drawn = F.broadcast(sample_per_label(marked, examples_per_label, F.xxhash64("doc_id")))
-    distinct = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("text").agg(F.max("label").alias("label"))
-    examples = materialize(distinct)
+    by_id = docs.select("doc_id", "text").join(drawn, "doc_id").groupBy("doc_id", "label")
+    examples = materialize(by_id.agg(F.min("text").alias("text")).groupBy("text").agg(F.max("label").alias("label")))
     features, ratios = _telling_features(examples, max_features)
 
     @F.arrow_udf(from_arrow_type(_EXAMPLE))
