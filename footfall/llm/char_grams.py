@@ -3,10 +3,11 @@
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.session import constant
+from footfall.sources.scratch import materialize
 
 # A classifier keeps some state for each label. More labels than this are a mistake in the input.
 MAX_LABELS = 256
@@ -57,7 +58,8 @@ def opening_features(points: np.ndarray, lengths: range, bits: int) -> np.ndarra
 def sample_per_label(rows: DataFrame, size: int, lot: Column) -> DataFrame:
     """At most ``size`` rows of each non-null ``label``: those that the 64-bit hash ``lot`` puts first.
 
-    Each label is thinned to a little more than its sample before any row is shuffled.
+    Rows with the same lot count once. Each label is thinned to a little more than its sample before any row
+    is shuffled, and only the lots of these rows are collected.
     """
     if size < 1:
         raise ValueError("a sample needs at least one row for each label")
@@ -66,6 +68,12 @@ def sample_per_label(rows: DataFrame, size: int, lot: Column) -> DataFrame:
     if len(counts) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} labels")
     shares = {name: (size + 5 * math.sqrt(size) + 20) / count for name, count in counts}
-    thinned = rows.where(draw < F.try_element_at(constant(shares, "MAP<STRING, DOUBLE>"), label))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
-    return thinned.withColumn("place", place).where(F.col("place") <= size).drop("place")
+    thinned = rows.withColumn("draw", draw).where(_is_within(shares)).dropDuplicates(["label", "draw"])
+    thinned = materialize(thinned)
+    draws = thinned.select(label.alias("label"), "draw").toArrow().group_by("label").aggregate([("draw", "list")])
+    limits = {row["label"]: sorted(row["draw_list"])[:size][-1] for row in draws.to_pylist()}
+    return thinned.where(_is_within(limits)).drop("draw")
+
+
+def _is_within(limits: dict[str, float]) -> Column:
+    return F.col("draw") <= F.try_element_at(constant(limits, "MAP<STRING, DOUBLE>"), F.col("label").cast("string"))
