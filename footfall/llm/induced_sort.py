@@ -16,7 +16,7 @@ from dataclasses import dataclass, field, replace
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from footfall.llm.spill import SpillQueue, Spool, Storage, by_key, stable_order
+from footfall.llm.spill import SpillQueue, Spool, Storage, stable_order
 
 KEY, POSITION, VALUE = range(3)
 
@@ -112,6 +112,24 @@ class _CommonPrefixes(_Carrier):
             yield block
 
 
+def _chain_ranks(keys: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    """Rank the last tuples, which the ``parents`` among all of them induced, by key and then by their parents' order.
+
+    The other tuples are sorted, and precede induced ones with the same key. Each pass doubles the number of
+    ancestors that a rank takes in, so a run of equal symbols costs logarithmically many.
+    """
+    size = keys.size - parents.size
+    is_child = parents >= size
+    parent_order = np.where(is_child, 2 * keys[:size].searchsorted(keys[parents], side="right"), 2 * parents + 1)
+    ranks = keys[size:].astype(np.int64) * (2 * size + 1) + parent_order
+    ancestors = np.where(is_child, parents - size, np.arange(parents.size))
+    while True:
+        distinct, ranks = np.unique(ranks, return_inverse=True)
+        if distinct.size == ranks.size:
+            return ranks
+        ranks, ancestors = ranks * ranks.size + ranks.take(ancestors), ancestors.take(ancestors)
+
+
 class _Level:
     """One text of the recursion."""
 
@@ -190,23 +208,29 @@ class _Level:
             yield block
 
     def _completed(self, popped: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
-        """A popped block with the suffixes that it induces into its own range of keys, and where these stand."""
-        last = popped[KEY, -1]
+        """A popped block with the suffixes that it induces into its own range of keys, and where these stand.
 
-        def inside(tuples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            inducers, induced = self._predecessors(tuples, direction)
-            early = np.flatnonzero(induced[KEY] < last)
-            return tuples.take(inducers[early], axis=1), induced.take(early, axis=1)
-
-        (origins, added), settled = inside(popped[:, : popped[KEY].searchsorted(last)]), popped[:, :0]
-        if not added.size:
-            return popped, np.empty(0, np.intp)
-        while not np.array_equal(added, settled):
-            settled, (_, added) = added, inside(by_key(origins, added))
-        both = np.concatenate([popped, added], axis=1)
-        order, places = both[KEY].argsort(kind="stable"), np.empty(both.shape[1], np.intp)
-        places[order] = np.arange(order.size)
-        return both.take(order, axis=1), places[popped.shape[1] :]
+        Their places are listed in the order of their inducers.
+        """
+        last = popped[KEY, -1]
+        generations, parents, base, newest = [popped], [], 0, popped[:, : popped[KEY].searchsorted(last)]
+        while newest.size:
+            inducers, induced = self._predecessors(newest, direction)
+            [early] = (induced[KEY] < last).nonzero()
+            parents.append(base + inducers.take(early))
+            base += generations[-1].shape[1]
+            generations.append(newest := induced.take(early, axis=1))
+        parents, size = np.concatenate([np.empty(0, np.intp), *parents]), popped.shape[1]
+        if not parents.size:
+            return popped, parents
+        tuples = np.concatenate(generations, axis=1)
+        follows = popped[KEY].searchsorted(tuples[KEY, size:], side="right")
+        places = np.arange(tuples.shape[1])
+        places[:size] += np.bincount(follows, minlength=size).cumsum()
+        places[size:] = follows + _chain_ranks(tuples[KEY], parents)
+        order = np.empty_like(places)
+        order[places] = np.arange(places.size)
+        return tuples.take(order, axis=1), places[size:].take(stable_order(places.take(parents)))
 
     def _predecessors(self, block: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
         """Which of a block's suffixes induce the one that starts a symbol earlier, and the new tuples."""

@@ -68,7 +68,7 @@ class SpillQueue:
 
     def __init__(self, storage: Storage):
         self._storage = storage
-        self._block = max(1, storage.tuples // 64)
+        self._block = max(1, storage.tuples // 32)
         self._on_disk: list[np.ndarray] = []
         self._held: list[np.ndarray] = []
         self._held_count = 0
