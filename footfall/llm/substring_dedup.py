@@ -34,7 +34,7 @@ from footfall.sources.scratch import materialize, materialize_counted, materiali
 SPILL_FOLDER = "spark.footfall.spillFolder"
 
 _RANGES = pa.schema({"doc_order": pa.int64(), "doc_digest": pa.int64(), "start": pa.int64(), "windows": pa.int64()})
-_PIECES = pa.schema([*_RANGES, ("route", pa.int64()), ("is_passage", pa.bool_()), ("bytes", pa.binary())])
+_PIECES = pa.schema([*_RANGES, ("route", pa.int64()), ("may_repeat", pa.bool_()), ("bytes", pa.binary())])
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"kept": pa.binary(), "spans": _SPANS})
 
@@ -54,7 +54,7 @@ class Tuning:
     """Where and in how much memory the work is done. No value here changes the result."""
 
     # The occurrences from which an anchor is routed by its own hash, by most of the window, and by all of it.
-    frequent: int = 16
+    frequent: int = 64
     hot: int = 1024
     hottest: int = 100_000
     # The tuples, of 12 bytes or 24 in a shard of a gigabyte, that a priority queue holds before it spills.
@@ -125,10 +125,10 @@ def _pieces(texts: DataFrame, windows: "_Windows") -> DataFrame:
 def _shards(pieces: DataFrame, size: int) -> DataFrame:
     """The first of each set of equal pieces, dealt by route and sorted as in the corpus. A partition is a shard."""
     first = F.min(F.struct(*_RANGES.names)).alias("first")
-    distinct = pieces.groupBy("route", "is_passage", "bytes").agg(first)
+    distinct = pieces.groupBy("route", "may_repeat", "bytes").agg(first)
     shards = max(1, min(skew.shuffle_partitions(pieces.sparkSession), math.ceil(size / _MIN_SHARD_BYTES)))
-    # The windows around one anchor all differ, so alone on their route they have nothing to be compared with.
-    is_alone = ~F.col("is_passage") & (F.count("*").over(Window.partitionBy("route")) == 1)
+    # The windows of a piece differ unless an anchor recurs in it, so alone on its route it needs no sorting.
+    is_alone = ~F.col("may_repeat") & (F.count("*").over(Window.partitionBy("route")) == 1)
     dealt = distinct.repartition(shards, "route").select("first.*", "bytes", is_alone.alias("is_alone"))
     return dealt.sortWithinPartitions(*IDENTITY, "start")
 
@@ -168,9 +168,9 @@ class _Windows:
             identities = zip(*(batch[name].to_pylist() for name in IDENTITY))
             for identity, text, shared in zip(identities, batch["bytes"], batch["shared"]):
                 text = text.as_py()
-                for start, end, route, is_passage in self._routes(text, shared.values.to_numpy().reshape(-1, 3)):
+                for start, end, route, may_repeat in self._routes(text, shared.values.to_numpy().reshape(-1, 3)):
                     content = text[start : end + self.length - 1]
-                    pieces.append((*identity, start, end - start, route, is_passage, content))
+                    pieces.append((*identity, start, end - start, route, may_repeat, content))
                     if len(pieces) == _PIECES_PER_BATCH:
                         yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
                         pieces = []
@@ -186,10 +186,11 @@ class _Windows:
         counts = np.where(known == hashes, counts, 1)
 
         is_rare = (counts > 1) & (counts < self.tuning.frequent)
+        may_repeat = len(set(rare := hashes[is_rare].tolist())) < len(rare)
         continues = is_rare[1:] & is_rare[:-1] & (owners[1:] == owners[:-1])
         opens, closes = is_rare & np.append(True, ~continues), is_rare & np.append(~continues, True)
         for start, end, owner in zip(starts[opens].tolist(), ends[closes].tolist(), owners[opens].tolist()):
-            yield start, end, owner, True
+            yield start, end, owner, may_repeat
 
         frequent = np.stack([starts, ends, places, hashes, counts], axis=1)[(counts > 1) & ~is_rare]
         for start, end, place, anchor, count in frequent.tolist():
