@@ -3,7 +3,7 @@
 A *window* is a string of the least length that counts. One suffix array over a whole corpus fits no
 machine, so the windows are dealt into shards such that equal ones always meet:
 
-1. A window's *anchor* is its 24-byte substring of least hash, so equal windows have equal anchors. Windows
+1. A window's *anchor* is its 32-byte substring of least hash, so equal windows have equal anchors. Windows
    whose anchor occurs only once in the corpus cannot repeat, and stay out of the shards.
 2. The others travel as *pieces*, runs of consecutive windows with one route. A rare anchor is routed with
    one document that holds it, which keeps a copied passage in one piece. A frequent one is routed by
@@ -38,8 +38,8 @@ _PIECES = pa.schema([*_RANGES, ("route", pa.int64()), ("may_repeat", pa.bool_())
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"kept": pa.binary(), "spans": _SPANS})
 
-# Odd numbers with well-mixed bits, one for each of an anchor's three words.
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+# Odd numbers with well-mixed bits, one for each of an anchor's words of eight bytes.
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63], np.uint64)
 _PLACE_BITS = 16
 _SLICE_WINDOWS = 2**15
 _PIECES_PER_BATCH = 20_000
@@ -143,7 +143,7 @@ class _Windows:
 
     @property
     def anchor_bytes(self) -> int:
-        return min(3, self.length // 8) * 8
+        return min(_MULTIPLIERS.size, self.length // 8) * 8
 
     def anchors(self, text: bytes) -> np.ndarray:
         """Rows of the first window, the position and the hash of each anchor. A long text is taken in slices."""
