@@ -21,7 +21,8 @@ _PIECES = pa.schema(
 _DOCUMENTS_PER_BATCH = 256
 
 # How a byte-level BPE tokenizer splits text into words. The group lets the common cases match without backtracking.
-_WORDS = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# White space is first taken in strides, since a step back for each character of a long run overflows the matcher.
+_WORDS = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?:\s{256})*\s+(?!\S)|\s+"
 # The bytes that such a vocabulary prints as themselves. The others, in order, are printed from code point 256 on.
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 

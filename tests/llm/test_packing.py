@@ -45,6 +45,18 @@ def test_ids_are_those_of_the_tokenizers_library(parts):
     assert ENCODER.encode(text, allowed_special="all") == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("length", [255, 256, 257, 258, 512, 513])
+def test_runs_of_white_space_are_split_as_by_the_tokenizers_library(length):
+    text = "a" + "\n" * length + "b" + " " * length + "c" + "\n" * length
+    assert ENCODER.encode(text) == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("character", [" ", "\n", "a"])
+def test_a_run_of_over_a_million_characters_is_encoded(character):
+    text = character * 1_100_000 + "x"
+    assert np.array_equal(ENCODER.encode(text), TOKENIZER.encode(text, add_special_tokens=False).ids)
+
+
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load("word_bpe_49k.json")
