@@ -43,6 +43,41 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
 FROM split LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
 """
 
+QUALITY_VERDICTS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), windows AS (
+    SELECT doc_id, place, word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
+), repeated AS (
+    SELECT doc_id, place FROM windows WHERE phrase IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT inside) AS places
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS inside FROM repeated) GROUP BY doc_id
+), measured AS (
+    SELECT doc_id, len(words) AS n_words, len(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(places, 0) AS n_repeat_words, len(lines) AS n_lines,
+        len(regexp_replace(body, '[^\pL\pM]', '', 'g')) AS n_letters,
+        len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
+        len([line FOR line IN lines IF regexp_matches(line, '^ *[-*•] ')]) AS n_bullet_lines,
+        len([line FOR line IN lines IF regexp_matches(line, '(\.{3}|…)\r? *$')]) AS n_ellipsis_lines
+    FROM split LEFT JOIN covered USING (doc_id)
+), ledger AS (
+    SELECT *, (n_words < 50)::BIGINT + 2 * (2 * n_repeat_words > n_words)::INT + 4 * (10 * n_symbols > n_words)::INT
+        + 8 * (word_chars NOT BETWEEN 2 * n_words AND 15 * n_words)::INT + 16 * (2 * n_dup_lines > n_lines)::INT
+        + 32 * (2 * n_capitals > n_letters)::INT + 64 * (5 * n_letters < 3 * word_chars)::INT
+        + 128 * (10 * n_bullet_lines > 9 * n_lines)::INT + 256 * (10 * n_ellipsis_lines > 3 * n_lines)::INT AS failures
+    FROM measured
+)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, (failures & 3) > 0 AS base_failed,
+    failures IN (0, 16, 128, 256) AS kept, failures, 2 AS policy_version
+FROM ledger
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")

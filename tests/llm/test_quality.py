@@ -1,5 +1,7 @@
 from collections import Counter
 
+import duckdb
+
 from footfall.llm import plans, quality
 from tests.llm.corpus import ODD_TEXTS, frame, prose, split_words, stored, stored_docs, with_clashes
 
@@ -28,6 +30,14 @@ def test_the_corpus_is_measured_exactly_and_judged_as_its_labels_say(spark, site
         assert line.failing_documents == sum(bool(row.failures & line.bit) for row in rows.values())
 
 
+def test_verdicts_match_their_statement_in_sql(spark, site, tmp_path):
+    frame(spark, [*stored_docs(site), *enumerate(ODD_TEXTS, -99)]).write.parquet(f"{tmp_path}/documents.parquet")
+    database = duckdb.connect()
+    database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+    expected = database.sql(plans.QUALITY_VERDICTS_SQL).fetchall()
+    assert sorted(plans.quality_verdicts(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
 def test_odd_rows_are_measured_like_any_other(spark):
     texts = [*ODD_TEXTS, "a a a a", "a b c a b cd a b c\x01 a b c", "x\r\nx\nx\n \n ", f"{prose(1, 100_000)}\n" * 2]
     docs = [*enumerate(texts), (None, "no id"), (3, "twice"), (3, "twice")]
