@@ -8,30 +8,43 @@ from footfall.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels, and keep the documents that score below the threshold."""
+    """Learn toxicity from the folder's labels, and keep the documents that score below the threshold.
+
+    Every row is scored by its whole text alone, so null and empty texts stay, and repeated rows share one verdict.
+    """
     return plans.toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the later copies of runs of lines, and recount ``n_chars``. A document that loses every line goes.
 
-    One that had no line, because its text is null or blank, stays as it is.
+    One that had no line, because its text is null or blank, stays as it is. Rows equal in id and text share
+    one result, and null ids count as latest.
     """
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the first document of each SimHash group. Texts without a word are one group."""
+    """Keep one row of the first document of each SimHash group. Texts without a word are one group.
+
+    The first is the one with the least id, where null ids come last and a tie goes by a hash of the text.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that share no ten words in a row with the folder's benchmark, null texts among them."""
+    """Keep the documents that share no ten words in a row with the folder's benchmark, null texts among them.
+
+    Repeated rows share one verdict, a null id changes nothing, and an empty benchmark keeps every document.
+    """
     return decontamination.drop_contaminated(docs, plans.read_table(spark, sf_dir, "benchmark"), gram_words=10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences, with a row for each piece. A null text is only its end mark."""
+    """Place every document's tokens in sequences, with a row for each piece. A null text is only its end mark.
+
+    A long text is cut into pieces. Repeated rows and null ids are packed like any other, and other columns are ignored.
+    """
     return plans.packing_manifest(docs)
 
 
