@@ -3,7 +3,7 @@
 A *window* is a string of the least length that counts. One suffix array over a whole corpus fits no
 machine, so the windows are dealt into shards such that equal ones always meet:
 
-1. A window's *anchor* is its 32-byte substring of least hash, so equal windows have equal anchors. Windows
+1. A window's *anchor* is its 32-byte substring of least key, so equal windows have equal anchors. Windows
    whose anchor occurs only once in the corpus cannot repeat, and stay out of the shards.
 2. The others travel as *pieces*, runs of consecutive windows with one route. A rare anchor is routed with
    one document that holds it, which keeps a copied passage in one piece. A frequent one is routed by
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
+from footfall.llm.anchors import MAX_WINDOW_BYTES, Texts, chunks, find_anchors
 from footfall.llm.documents import IDENTITY, identified, or_empty, restored
 from footfall.llm.induced_sort import sorted_suffixes
 from footfall.llm.spill import Spool, Storage
@@ -38,10 +39,6 @@ _PIECES = pa.schema([*_RANGES, ("route", pa.int64()), ("may_repeat", pa.bool_())
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct({"kept": pa.binary(), "spans": _SPANS})
 
-# Odd numbers with well-mixed bits, one for each of an anchor's words of eight bytes.
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63], np.uint64)
-_PLACE_BITS = 16
-_SLICE_WINDOWS = 2**15
 _PIECES_PER_BATCH = 20_000
 _MIN_SHARD_BYTES = 2**18
 
@@ -73,8 +70,8 @@ def dedupe_substrings(docs: DataFrame, min_bytes: int = 100, tuning: Tuning = Tu
     Shards spill to the shared folder and map their files from there. If it is no mounted file system, name
     one in ``spark.footfall.spillFolder``.
     """
-    if not 8 <= min_bytes <= _SLICE_WINDOWS:
-        raise ValueError(f"min_bytes must be from 8 to {_SLICE_WINDOWS}")
+    if not 8 <= min_bytes <= MAX_WINDOW_BYTES:
+        raise ValueError(f"min_bytes must be from 8 to {MAX_WINDOW_BYTES}")
     storage = Storage(_spill_folder(docs.sparkSession), tuning.queue_tuples)
     windows, rows = _Windows(min_bytes, tuning, storage), identified(docs)
     text = or_empty("doc.text").cast("binary")
@@ -109,12 +106,7 @@ def _spill_folder(spark: SparkSession) -> str:
 
 def _pieces(texts: DataFrame, windows: "_Windows") -> DataFrame:
     """The routed pieces of all windows whose anchor occurs twice or more."""
-
-    @F.arrow_udf("ARRAY<BIGINT>")
-    def anchors(column: pa.Array) -> pa.Array:
-        return pa.array((windows.anchors(text.as_py())[2] for text in column), pa.list_(pa.int64()))
-
-    marks, size = materialize_counted(texts.select("doc_digest", F.explode(anchors("bytes")).alias("anchor")))
+    marks, size = materialize_counted(texts.mapInArrow(windows.anchors, "doc_digest BIGINT, anchor BIGINT"))
     counted = marks.groupBy("anchor").agg(F.count("*").alias("count"), F.min("doc_digest").alias("owner"))
     shared = skew.lookup(marks, materialize(counted.where("count > 1")).hint("shuffle_hash"), "anchor", "inner", size)
     triples = F.flatten(F.collect_set(F.array("anchor", "count", "owner")))
@@ -141,67 +133,51 @@ class _Windows:
     tuning: Tuning
     storage: Storage
 
-    @property
-    def anchor_bytes(self) -> int:
-        return min(_MULTIPLIERS.size, self.length // 8) * 8
-
-    def anchors(self, text: bytes) -> np.ndarray:
-        """Rows of the first window, the position and the hash of each anchor. A long text is taken in slices."""
-        found = [np.empty((3, 0), np.int64)]
-        for base in range(0, len(text) - self.length + 1, _SLICE_WINDOWS):
-            size = min(len(text) - base, _SLICE_WINDOWS + self.length - 1) - self.anchor_bytes + 1
-            hashes = sum(
-                np.ndarray(size, "<u8", text, base + at, strides=1) * multiplier
-                for at, multiplier in zip(range(0, self.anchor_bytes, 8), _MULTIPLIERS)
-            ).view(np.int64)
-            least, seen = hashes & -(2**_PLACE_BITS) | np.arange(size), 1
-            while step := min(seen, self.length - self.anchor_bytes + 1 - seen):
-                least, seen = np.minimum(least[:-step], least[step:]), seen + step
-            starts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-            places = least[starts] & (2**_PLACE_BITS - 1)
-            found.append([base + starts, base + places, hashes[places]])
-        return np.concatenate(found, axis=1)
+    def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in chunks(batches):
+            _, _, places, hashes = find_anchors(texts, self.length)
+            yield pa.record_batch({"doc_digest": texts.rows["doc_digest"].take(texts.row_at(places)), "anchor": hashes})
 
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = []
-        for batch in batches:
-            identities = zip(*(batch[name].to_pylist() for name in IDENTITY))
-            for identity, text, shared in zip(identities, batch["bytes"], batch["shared"]):
-                text = text.as_py()
-                for start, end, route, may_repeat in self._routes(text, shared.values.to_numpy().reshape(-1, 3)):
-                    content = text[start : end + self.length - 1]
-                    pieces.append((*identity, start, end - start, route, may_repeat, content))
-                    if len(pieces) == _PIECES_PER_BATCH:
-                        yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
-                        pieces = []
-        if pieces:
-            yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
-
-    def _routes(self, text: bytes, shared: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
-        """Ranges of windows with their route, which depends on nothing but a window's bytes."""
-        starts, places, hashes = self.anchors(text)
-        ends = np.append(starts[1:], len(text) - self.length + 1)
+        for texts in chunks(batches):
+            for routed in self._routes(texts):
+                for starts, ends, routes, may_repeat in _blocks(routed, _PIECES_PER_BATCH):
+                    rows, contents = texts.row_at(starts), _substrings(texts, starts, ends + self.length - 1)
+                    identity = [texts.rows[name].take(rows) for name in IDENTITY]
+                    extent = [starts - texts.offsets[rows], ends - starts]
+                    yield pa.record_batch([*identity, *extent, routes, may_repeat != 0, contents], schema=_PIECES)
+
+    def _routes(self, texts: Texts) -> Iterator[np.ndarray]:
+        """Rows of the start, end, route and ``may_repeat`` of pieces. A window's route depends only on its bytes."""
+        anchors = find_anchors(texts, self.length)
+        starts, ends, _, hashes = anchors
+        shared = texts.rows["shared"].flatten().to_numpy().reshape(-1, 3)
         shared = shared[shared[:, 0].argsort()]
         known, counts, owners = shared.take(shared[:, 0].searchsorted(hashes), axis=0, mode="clip").T
         counts = np.where(known == hashes, counts, 1)
-
         is_rare = (counts > 1) & (counts < self.tuning.frequent)
-        may_repeat = len(set(rare := hashes[is_rare].tolist())) < len(rare)
-        continues = is_rare[1:] & is_rare[:-1] & (owners[1:] == owners[:-1])
-        opens, closes = is_rare & np.append(True, ~continues), is_rare & np.append(~continues, True)
-        for start, end, owner in zip(starts[opens].tolist(), ends[closes].tolist(), owners[opens].tolist()):
-            yield start, end, owner, may_repeat
-
-        frequent = np.stack([starts, ends, places, hashes, counts], axis=1)[(counts > 1) & ~is_rare]
-        for start, end, place, anchor, count in frequent.tolist():
-            if count < self.tuning.hot:
-                yield start, end, anchor, False
-                continue
-            # Windows are classed by their distance to the anchor, and routed by the bytes that a class has in common.
-            width = 8 if count < self.tuning.hottest else 1
-            for last in range(start + (place - start) % width, end + width - 1, width):
-                route = xxhash.xxh3_64_intdigest(text[last : last + self.length - width + 1]) >> 1
-                yield max(start, last - width + 1), min(end, last + 1), route, False
+        is_frequent = (counts > 1) & ~is_rare
+        is_hot = is_frequent & (counts >= self.tuning.hot)
+
+        yield _passages(anchors[:, is_rare], owners[is_rare])
+        yield np.stack([starts, ends, hashes, np.zeros_like(starts)])[:, is_frequent & ~is_hot]
+        hot = np.vstack([anchors[:3, is_hot], np.where(counts[is_hot] < self.tuning.hottest, 8, 1)])
+        for block in _blocks(hot, max(1, 8 * _PIECES_PER_BATCH // self.length)):
+            yield self._classes(texts, *block)
+
+    def _classes(
+        self, texts: Texts, starts: np.ndarray, ends: np.ndarray, places: np.ndarray, widths: np.ndarray
+    ) -> np.ndarray:
+        """Windows classed by their distance to the anchor, and routed by the bytes that a class has in common."""
+        lasts = starts + (places - starts) % widths
+        counts = (ends + widths - 2 - lasts) // widths + 1
+        steps = np.arange(counts.sum()) - np.repeat(counts.cumsum() - counts, counts)
+        starts, ends, lasts, widths = np.repeat([starts, ends, lasts, widths], counts, axis=1)
+        lasts += steps * widths
+        common = _substrings(texts, lasts, lasts + self.length - widths + 1)
+        routes = np.fromiter(map(xxhash.xxh3_64_intdigest, common), np.uint64).view(np.int64)
+        extent = [np.maximum(starts, lasts - widths + 1), np.minimum(ends, lasts + 1)]
+        return np.stack([*extent, routes, np.zeros_like(routes)])
 
     def originals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ranges of a shard's windows that occur nowhere earlier in it."""
@@ -259,6 +235,24 @@ class _Windows:
         return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])) if spans else None, spans
 
 
+def _passages(anchors: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Join the adjoining windows of anchors with one owner into pieces, which may repeat if an anchor recurs."""
+    starts, ends, _, hashes = anchors
+    opens = (starts != np.roll(ends, 1)) | (owners != np.roll(owners, 1))
+    numbers, by_hash = opens.cumsum() - 1, hashes.argsort(kind="stable")
+    recurs = (np.diff(hashes[by_hash]) == 0) & (np.diff(numbers[by_hash]) == 0)
+    may_repeat = np.isin(numbers[opens], numbers[by_hash[1:][recurs]])
+    return np.stack([starts[opens], ends[np.roll(opens, -1)], owners[opens], may_repeat])
+
+
+def _substrings(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+
+def _blocks(columns: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (columns[:, at : at + size] for at in range(0, columns.shape[1], size))
+
+
 def _runs(flags: np.ndarray) -> np.ndarray:
     """Rows of the starts and the exclusive ends of the runs of true flags."""
     padded = np.concatenate([[False], flags, [False]])
