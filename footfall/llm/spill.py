@@ -12,10 +12,16 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Storage:
-    """The mounted ``folder`` that takes a task's files, and how many ``tuples`` a queue may hold in memory."""
+    """The mounted ``folder`` for a task's files, and a queue's most ``tuples`` in memory and ``runs`` on disk."""
 
     folder: str
     tuples: int
+    runs: int = 64
+
+    def blank(self, shape: tuple[int, int], dtype: np.dtype) -> np.ndarray:
+        """A mapped array of zeros."""
+        with tempfile.TemporaryFile(dir=self.folder) as file:
+            return np.asarray(np.memmap(file, dtype, "w+", shape=shape))
 
     def spooled(self, pieces: Iterable[np.ndarray], dtype: np.dtype | type) -> np.ndarray:
         spool = Spool(self, dtype)
@@ -63,7 +69,8 @@ class SpillQueue:
     """A priority queue of integer tuples that holds a bounded number of them in memory, and the rest on disk.
 
     Tuples come and go in batches, as the columns of an array whose row 0 is the key. Equal keys leave in
-    the order in which they came. The queue is a list of sorted runs, oldest first.
+    the order in which they came. The queue is a list of sorted runs, oldest first. A run on disk holds a
+    file open and is searched for every block that leaves, so runs are merged before there are too many.
     """
 
     def __init__(self, storage: Storage):
@@ -82,6 +89,8 @@ class SpillQueue:
             run = by_key(*self._held)
             self._on_disk.append(self._storage.spooled([run], run.dtype).reshape(run.shape))
             self._held, self._held_count = [], 0
+            if len(self._on_disk) > self._storage.runs:
+                self._merge_shortest()
 
     def drain(self) -> Iterator[np.ndarray]:
         """Pop the smallest tuples, a sorted block at a time, until none is left. More may be pushed meanwhile."""
@@ -92,6 +101,18 @@ class SpillQueue:
             self._on_disk = [rest for rest in rests[: len(self._on_disk)] if rest.size]
             yield by_key(*(run[:, :count] for run, count in zip(runs, counts)))
 
+    def _merge_shortest(self) -> None:
+        """Make one run of the consecutive half that has the fewest tuples, so that long runs are seldom copied."""
+        width = max(2, self._storage.runs // 2)
+        sizes = np.convolve([run.shape[1] for run in self._on_disk], np.ones(width, int), "valid")
+        first, merger = int(sizes.argmin()), SpillQueue(self._storage)
+        oldest, *_ = merger._on_disk = self._on_disk[first : first + width]
+        merged, filled = self._storage.blank((len(oldest), int(sizes[first])), oldest.dtype), 0
+        for block in merger.drain():
+            merged[:, filled : filled + block.shape[1]] = block
+            filled += block.shape[1]
+        self._on_disk[first : first + width] = [merged]
+
     def _next_counts(self, runs: list[np.ndarray]) -> list[int]:
         """How many tuples each run gives to the next block, whose last key is estimated from a sample."""
         stride = max(1, self._block // (2 * len(runs)))

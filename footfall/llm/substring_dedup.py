@@ -56,6 +56,8 @@ class Tuning:
     hottest: int = 100_000
     # The tuples, of 12 bytes or 24 in a shard of a gigabyte, that a priority queue holds before it spills.
     queue_tuples: int = 2**20
+    # The most bytes in an average shard, which is the work that a lost task repeats. More data makes more shards.
+    shard_bytes: int = 2**29
 
 
 def dedupe_substrings(docs: DataFrame, min_bytes: int = 100, tuning: Tuning = Tuning()) -> DataFrame:
@@ -77,7 +79,8 @@ def dedupe_substrings(docs: DataFrame, min_bytes: int = 100, tuning: Tuning = Tu
     text = or_empty("doc.text").cast("binary")
     texts = moved(rows.select(*IDENTITY, text.alias("bytes")), side_session(docs.sparkSession, _STEP_SETTINGS))
     pieces, size = materialize_observed(_pieces(texts, windows), F.sum(F.length("bytes")))
-    originals = materialize(_shards(pieces, size or 0).mapInArrow(windows.originals, from_arrow_schema(_RANGES)))
+    shards = _shards(pieces, size or 0, tuning)
+    originals = materialize(shards.mapInArrow(windows.originals, from_arrow_schema(_RANGES)))
 
     extent = F.array("start", "windows")
     marks = pieces.select(*IDENTITY, extent.alias("suspect")).unionByName(
@@ -114,11 +117,12 @@ def _pieces(texts: DataFrame, windows: "_Windows") -> DataFrame:
     return texts.join(listed.hint("shuffle_hash"), "doc_digest").mapInArrow(windows.pieces, from_arrow_schema(_PIECES))
 
 
-def _shards(pieces: DataFrame, size: int) -> DataFrame:
+def _shards(pieces: DataFrame, size: int, tuning: Tuning) -> DataFrame:
     """The first of each set of equal pieces, dealt by route and sorted as in the corpus. A partition is a shard."""
     first = F.min(F.struct(*_RANGES.names)).alias("first")
     distinct = pieces.groupBy("route", "may_repeat", "bytes").agg(first)
-    shards = max(1, min(skew.shuffle_partitions(pieces.sparkSession), math.ceil(size / _MIN_SHARD_BYTES)))
+    worth_a_task = min(skew.shuffle_partitions(pieces.sparkSession), math.ceil(size / _MIN_SHARD_BYTES))
+    shards = max(1, worth_a_task, math.ceil(size / tuning.shard_bytes))
     # The windows of a piece differ unless an anchor recurs in it, so alone on its route it needs no sorting.
     is_alone = ~F.col("may_repeat") & (F.count("*").over(Window.partitionBy("route")) == 1)
     dealt = distinct.repartition(shards, "route").select("first.*", "bytes", is_alone.alias("is_alone"))

@@ -60,6 +60,15 @@ def test_the_queue_is_stable_whatever_it_spills(batches, memory):
     assert [tuple(column) for block in queue.drain() for column in block.T] == sorted(pushed)
 
 
+def test_a_queue_of_many_spills_keeps_few_files_open_and_stays_stable():
+    queue, opened = SpillQueue(Storage(tempfile.gettempdir(), 640, runs=6)), len(os.listdir("/dev/fd"))
+    tuples = np.stack([np.random.default_rng(0).integers(0, 50, 70_000), np.arange(70_000)])
+    for batch in np.split(tuples, 100, axis=1):
+        queue.push(batch)
+    assert len(os.listdir("/dev/fd")) <= opened + 6
+    assert np.array_equal(np.hstack(list(queue.drain())), tuples[:, tuples[0].argsort(kind="stable")])
+
+
 def test_memory_does_not_grow_with_the_shard():
     def peak_bytes(size):
         text = storage(0).spooled([np.random.default_rng(0).integers(97, 105, size)], np.uint8)
@@ -81,7 +90,9 @@ def test_the_corpus_matches_a_set_of_all_windows(spark, site):
     assert sorted(plans.repeated_substrings(spark, site).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize("length, tuning", [(100, Tuning()), (100, Tuning(3, 6, 25, 2**16)), (12, Tuning(2, 4, 20))])
+@pytest.mark.parametrize(
+    "length, tuning", [(100, Tuning()), (100, Tuning(3, 6, 25, 2**16, shard_bytes=2**17)), (12, Tuning(2, 4, 20))]
+)
 def test_odd_rows_on_every_route(spark, tiny_slices, length, tuning):
     draw, passage, long_text = random.Random(length), prose(1, 80), prose(2, 15_000)
     cuts = [passage[draw.randrange(200) : -draw.randrange(1, 200)] for _ in range(40)]
