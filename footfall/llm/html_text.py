@@ -41,6 +41,11 @@ _FURNITURE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article content entry main post story text".split())
 # A class such as "has-sidebar" or "tag-social" tells of an element's surroundings or topic, not of its role.
 _MODIFIER_WORDS = frozenset("has with without no and tag category open closed".split())
+# The headings that open a section of reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader )?comments|kommentare|commentaires|comentarios)( \(\d+\))?:?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -107,6 +112,7 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     is_kept: bool = False
+    blocks_before: int = 0
 
     def link_density(self) -> float:
         return self.link_chars / self.chars if self.chars else 0.0
@@ -170,11 +176,7 @@ class _Page(HTMLParser):
         self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<!_[")))
         self.close()
         self._end_block()
-        wrapper = next((element for element in self.elements if element.tag == "main"), None)
-        while wrapper:
-            wrapper.is_furniture, wrapper = False, wrapper.parent
-        for element in self.elements[1:]:
-            element.is_furniture |= element.parent.is_furniture
+        self._settle_furniture()
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in _BLOCKS:
@@ -198,6 +200,18 @@ class _Page(HTMLParser):
             self._pieces.append(data)
             self._link_chars += sum(map(len, data.split())) if self._open[-1].is_link else 0
 
+    def _settle_furniture(self) -> None:
+        """All that lies in furniture is furniture. A layout class on a wrapper of the content does not count."""
+        wrapper = next((element for element in self.elements if element.tag == "main"), None)
+        while wrapper:
+            wrapper.is_furniture, wrapper = False, wrapper.parent
+        titled = {element.article for element in self.elements if element.tag == "h1" and element.article}
+        wrapper = titled.pop() if len(titled) == 1 else None
+        while wrapper:
+            wrapper.is_furniture, wrapper = wrapper.is_furniture and wrapper.tag in _FURNITURE_TAGS, wrapper.parent
+        for element in self.elements[1:]:
+            element.is_furniture |= element.parent.is_furniture
+
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         outer, names = self._open[-1], _name_words(attributes)
         block, is_hidden, is_furniture = outer.block, outer.is_hidden, _is_furniture(tag, attributes, names)
@@ -207,6 +221,7 @@ class _Page(HTMLParser):
             parent = block.article if tag == "h1" and block.tag == "header" and block.article else block
             block = _Element(tag, parent, is_furniture, emphasis, parent.article, attributes.get("class", ""))
             block.article = block if tag == "article" else block.article
+            block.blocks_before = len(self.blocks)
             self.elements.append(block)
         elif is_furniture:
             is_hidden = True
@@ -229,9 +244,23 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._open[-1].block, text, self._link_chars))
+            owner = self._open[-1].block
+            if self._heads_a_section(owner) and _announces_comments(text, owner):
+                owner.parent.is_furniture = True
+            self.blocks.append(_Block(owner, text, self._link_chars))
         self._pieces, self._link_chars = [], 0
 
+    def _heads_a_section(self, element: _Element) -> bool:
+        """Whether this is a lesser heading whose text would be the first of its container, but not of the page."""
+        is_lesser_heading = element.tag in _HEADINGS and element.tag != "h1"
+        is_first = is_lesser_heading and 0 < element.parent.blocks_before == len(self.blocks)
+        return is_first and element.parent.tag in ("div", "section")
+
+
+def _announces_comments(text: str, heading: _Element) -> bool:
+    """An article may have a section about comments, so inside one the heading must also count them."""
+    return bool(_COMMENTS_HEADING.fullmatch(text)) and (heading.article is None or any(map(str.isdigit, text)))
+
 
 def _name_words(attributes: dict[str, str]) -> set[str]:
     """The words in an element's classes and id."""

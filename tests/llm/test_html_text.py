@@ -33,6 +33,8 @@ AROUND_THE_ARTICLE = [
     f"<article class='post tag-social comments-open'>{BODY}</article><article class='comment'>{CHATTER}</article>",
     f"<div class='page sidebar-left'><main>{BODY}</main></div>",
     f"<article>{'<div>' * 9}{BODY}</article>",
+    f"<div>{BODY}</div><div><h3>12 Comments</h3>{CHATTER}</div>",
+    f"<article>{BODY}<section><h2>Kommentare (6)</h2><div>{CHATTER}</div></section></article>",
 ]
 
 
@@ -48,6 +50,13 @@ def test_blocks_are_kept_whole_and_in_order():
     assert main_text(f"<div class=part>{FIRST}</div><div class=part>Yes</div><div>Legal</div>") == f"{FIRST} Yes"
 
 
+def test_a_layout_class_or_a_subheading_does_not_cost_the_article():
+    article = f"<article><h1>Flood</h1><p>{FIRST}<section><h2>Comments</h2><p>{SECOND}</section></article>"
+    page = f"<div class='header-fixed sidebar-right'>{article}<div class='sidebar'>{CHATTER}</div></div>"
+    assert main_text(page) == f"Flood {FIRST} Comments {SECOND}"
+    assert main_text(f"<aside><article><h1>Teaser</h1>{CHATTER}</article></aside><p>{FIRST}") == FIRST
+
+
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
