@@ -17,13 +17,13 @@ _RUNS = pa.list_(pa.struct({"line": pa.int32(), "n_lines": pa.int32()}))
 _CUT = pa.struct({"text": pa.string(), "runs": _RUNS, "n_lines": pa.int64()})
 
 
-def dedupe_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """The rows, with ``text`` rid of every maximal run of lines that also starts earlier in the corpus.
 
     Earlier is a smaller ``doc_id``, or the same document and a smaller line. Runs never cross documents and
-    are judged on the input. A run stays unless it has ``min_lines`` lines and ``min_chars`` characters, so a
-    short line such as a closing brace goes only as part of a longer repeat. Lines compare exactly. Blank
-    lines are not counted or compared, and go with the line before them.
+    are judged on the input. By default only the first copy of each line stays, however short it is. Raise
+    ``min_lines`` or ``min_chars`` to spare the runs below either, such as a lone closing brace in source code.
+    Lines compare exactly. Blank lines are not counted or compared, and go with the line before them.
 
     ``removed_runs`` lists each deleted run's first ``line`` (from 0) and ``n_lines``; runs may overlap.
     ``n_removed_lines`` counts each line once. Input columns with these names are replaced. A null text stays
@@ -34,7 +34,7 @@ def dedupe_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40) -> Da
     return restored(found, text=text, removed_runs=F.col("cut.runs"), n_removed_lines=F.col("cut.n_lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """The rows with only ``text`` changed, as by ``dedupe_lines``, and without those that it leaves empty."""
     found = _with_cuts(docs, min_lines, min_chars)
     return restored(found.where(~F.col("cut.text").eqNullSafe("")), text=F.coalesce("cut.text", "doc.text"))

@@ -10,7 +10,7 @@ def shared(one, other):
     return len(os.path.commonprefix([one, other]))
 
 
-def brute_force(docs, min_lines=1, min_chars=40):
+def brute_force(docs, min_lines=1, min_chars=1):
     """The lines that each document keeps."""
     earlier, kept = defaultdict(list), {}
     for doc in in_order(docs):
@@ -73,6 +73,18 @@ def test_odd_rows_and_the_exact_text_that_is_left(spark):
     assert {row[name] for row in found for name in rows.columns[2:]} == {"extra"}
 
 
+def test_short_repeats_between_unique_lines_go_unless_a_floor_is_asked_for(spark):
+    # The boilerplate is made up for the test.
+    docs = [(1, "one\nShare this\ntwo"), (2, "three\nShare this\nfour"), (3, "x\nfive\nx"), (4, "Share this")]
+    docs += [(5, f"{'a' * 39}\nsix\n{'b' * 40}"), (6, f"{'a' * 39}\nseven\n{'b' * 40}")]
+    found = line_dedup.dedupe_lines(frame(spark, docs)).collect()
+    assert {row.doc_id: row.text for row in found} == dict(docs) | {2: "three\nfour", 3: "x\nfive", 4: "", 6: "seven"}
+    runs = {row.doc_id: row.removed_runs for row in found if row.removed_runs}
+    assert runs == {2: [(1, 1)], 3: [(2, 1)], 4: [(0, 1)], 6: [(0, 1), (2, 1)]}
+    floored = line_dedup.dedupe_lines(frame(spark, docs), min_chars=40).collect()
+    assert outcome(floored) == brute_force(docs, min_chars=40)
+
+
 def test_tables_without_repeats_are_unchanged(spark):
     assert line_dedup.dedupe_lines(frame(spark, [])).collect() == []
     assert line_dedup.drop_repeated_lines(frame(spark, [(1, "a\nb")])).collect() == [(1, "a\nb")]

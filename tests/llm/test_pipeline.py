@@ -44,5 +44,12 @@ def test_each_stage_removes_what_was_planted_for_it(spark, planted):
     assert set(packed.select("doc_id").collect()) == set(docs.select("doc_id").collect())
 
 
+def test_the_line_stage_cuts_short_boilerplate(spark, tmp_path):
+    # The boilerplate is made up for the test.
+    docs = frame(spark, [(1, "one\nShare this\ntwo"), (2, "three\nShare this\nfour"), (3, "Share this")])
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert sorted(kept.collect()) == [(1, "one\nShare this\ntwo", 18), (2, "three\nfour", 10)]
+
+
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
