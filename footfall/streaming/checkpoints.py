@@ -52,17 +52,18 @@ def require_finished(*tables: Table) -> None:
         mark = table.writer_mark()
         progress = SharedPath(table.spark, mark)
         for stream in (progress, progress / SIDE_PROGRESS) if mark else ():
-            begun = _last_batch(stream / "offsets")
-            if begun != _last_batch(stream / "commits"):
+            begun = last_batch(stream / "offsets")
+            if begun != last_batch(stream / "commits"):
                 raise CheckpointMismatch(f"batch {begun} of {table.name} is unfinished; let its job complete it first")
 
 
 def require_clean_stop(progress: SharedPath, table: Table) -> None:
     """Refuse to go on after an unfinished batch when the sink's log, which told if it had landed, is gone."""
-    begun = _last_batch(progress / "offsets")
-    if begun != _last_batch(progress / "commits"):
+    begun = last_batch(progress / "offsets")
+    if begun != last_batch(progress / "commits"):
         raise CheckpointMismatch(f"{table.name} was rewritten while batch {begun} was unfinished; rebuild it")
 
 
-def _last_batch(log: SharedPath) -> int:
-    return max((int(entry.name) for entry in log.glob("/[0-9]*")), default=-1)
+def last_batch(log: SharedPath) -> int:
+    """The number of the newest entry in one of Spark's logs, compacted or not, or -1."""
+    return max((int(entry.name.partition(".")[0]) for entry in log.glob("/[0-9]*")), default=-1)

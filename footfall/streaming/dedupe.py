@@ -45,8 +45,8 @@ def start_deduplication(
         rows, is_event = batch.cache(batch.rows), F.col("is_new").isNull()
         leading = batch.cache(rows.where(is_event).select(columns).join(rows.where(~is_event)[*place, "is_new"], place))
         if leading.where("NOT is_new").count():
-            batch.append(overtakings, leading.where("NOT is_new").select("event_id", *place).hint("rebalance"))
-        batch.append(arrivals, leading.select(columns))
+            batch.sink(overtakings, leading.where("NOT is_new").select("event_id", *place).hint("rebalance"))
+        batch.sink(arrivals, leading.select(columns))
 
     # The events travel beside the aggregate, so that their fields stay out of its state.
     both = events.unionByName(firsts.select("first.*", "is_new"), allowMissingColumns=True)

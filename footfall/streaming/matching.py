@@ -57,9 +57,9 @@ def start_view_click_matching(
             old = batch.cache(narrowed(earlier, new.select("user", "page", around)))
             size = max(size, old.count())
             pairs = pairs.union(_pairs(new, old, within, size)).union(_pairs(old, new, within, size))
-        batch.append(matches, pairs)
+        batch.sink(matches, pairs)
         dated = new.withColumns({"batch_id": F.lit(batch.id).cast("bigint"), "day_ms": floor_to("timestamp", DAY)})
-        batch.append(seen, dated.hint("rebalance", "day_ms").sortWithinPartitions("day_ms", "timestamp"), "day_ms")
+        batch.sink(seen, dated.hint("rebalance", "day_ms").sortWithinPartitions("day_ms", "timestamp"), "day_ms")
 
     return for_each_batch(events, match, claim(checkpoint, seen, matches), trigger)
 

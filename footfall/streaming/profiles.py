@@ -63,6 +63,6 @@ def start_click_enrichment(
     def enrich(batch: Batch) -> None:
         size = batch.cache(batch.rows).count()
         known = narrowed(profiles.read().select("user", *added), batch.rows.select("user"))
-        batch.append(table, lookup(batch.rows, known, "user", size=size))
+        batch.sink(table, lookup(batch.rows, known, "user", size=size))
 
     return for_each_batch(clicks, enrich, claim(checkpoint, table), trigger)

@@ -18,7 +18,7 @@ from footfall.session import configured
 from footfall.sources.commits import SINK_LOG
 from footfall.sources.paths import SharedPath
 from footfall.sources.tables import Table
-from footfall.streaming.checkpoints import SIDE_PROGRESS, require_clean_stop
+from footfall.streaming.checkpoints import SIDE_PROGRESS, CheckpointMismatch, last_batch, require_clean_stop
 
 Trigger = Mapping[str, Any]
 
@@ -58,6 +58,25 @@ class Batch:
         """Append rows, unless an earlier attempt at this batch has. Call it once for each table."""
         table.append(rows, self.receipt(table.name), partition_by)
 
+    def sink(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> None:
+        """As ``append``, but through Spark's file sink, which moves no file and shows all the rows or none.
+
+        A table that holds rows without the sink's log goes on by ``append``, since a new log would hide them.
+        """
+        folder, entry = table.folder(), self.notes / f"entry-in-{table.name}"
+        if not (folder / SINK_LOG).exists():
+            if entry.exists():
+                raise CheckpointMismatch(f"{table.name} was rewritten while batch {self.id} was unfinished; rebuild it")
+            if not table.plain_files or table.has_data() or self.receipt(table.name).exists():
+                self.append(table, rows, partition_by)
+                return
+        sink = _file_sink(folder, table.provider, partition_by)
+        # The log's entries must be consecutive, whereas a batch may write to a table never, or once for each range.
+        if not entry.exists():
+            entry.write_text(str(last_batch(folder / SINK_LOG) + 1))
+        sink.addBatch(int(entry.read_text()), rows._jdf)
+        table.spark.catalog.refreshTable(table.name)
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows until the batch ends, so that several uses cost one computation."""
         self.cached.append(rows.persist())
@@ -160,5 +179,14 @@ def for_each_batch(
         return _writer(stream, progress, trigger).outputMode(mode).foreachBatch(run).start()
 
 
+def _file_sink(folder: SharedPath, provider: str, partition_by: str | None):
+    """The sink behind ``writeStream``, which PySpark offers only for a whole stream. It skips an entry that it has."""
+    jvm, package = folder.spark._jvm, "org.apache.spark.sql.execution"
+    file_format = getattr(jvm, f"{package}.datasources.{provider}.{provider.title()}FileFormat")()
+    columns, options = jvm.PythonUtils.toSeq([partition_by] if partition_by else []), jvm.PythonUtils.toScalaMap({})
+    sink_class = getattr(jvm, f"{package}.streaming.sinks.FileStreamSink")
+    return sink_class(folder.spark._jsparkSession, str(folder), file_format, columns, options)
+
+
 def _writer(stream: DataFrame, progress: SharedPath, trigger: Trigger) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", str(progress)).trigger(**trigger)

@@ -49,8 +49,8 @@ def start_late_routing(
     def route(batch: Batch, earlier_peaks: list | None) -> list:
         peaks = dict(earlier_peaks or [])
         routed = batch.cache(_routed(batch.rows, peaks, delay))
-        batch.append(table, routed.where(F.col("route") == "on_time"))
-        batch.append(side_table, routed.where(F.col("route") != "on_time").hint("rebalance"))
+        batch.sink(table, routed.where(F.col("route") == "on_time"))
+        batch.sink(side_table, routed.where(F.col("route") != "on_time").hint("rebalance"))
         peak = F.max(F.greatest("timestamp", of_partition(peaks)))
         peaks |= per_partition(batch.rows.where(is_plausible()).groupBy("partition").agg(peak))
         return list(peaks.items())
@@ -84,7 +84,7 @@ def start_closed_windows(
         newest = windows.orderBy(F.desc("window_ms")).take(delay // width + 2)
         watermark = newest[0]["last_ms"] - delay if newest else 0
         closed = windows.where(F.col("window_ms") + width <= watermark)
-        batch.append(table, closed.drop("last_ms").hint("rebalance"))
+        batch.sink(table, closed.drop("last_ms").hint("rebalance"))
         return [window.asDict() for window in newest if window["window_ms"] + width > watermark]
 
     progress, fields = claim(checkpoint, table.declare(_WINDOW_SCHEMA)), ["action", "timestamp"]

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from footfall.functions.times import HOUR, MINUTE
 from footfall.plans import ingestion, live
 from footfall.session import configured
+from footfall.sources.commits import SINK_LOG
 from footfall.sources.paths import SharedPath
 from footfall.sources.tables import ColumnTypeChanged
 from footfall.sources.topics import StoredTopic
 from footfall.streaming.aggregates import start_sessions, start_user_totals
 from footfall.streaming.alerts import start_silence_alerts
+from footfall.streaming.checkpoints import CheckpointMismatch, last_batch
 from footfall.streaming.dedupe import start_deduplication
 from footfall.streaming.in_order import RANGE_RECORDS, for_each_range
 from footfall.streaming.monitoring import catch_up, follow
@@ -23,6 +25,7 @@ from tests.records import EVENTS, NOON, PROFILES, arrive, event_value, profile_v
 from tests.statements import STATEMENTS
 
 IN_OFFSET_ORDER = [live.stream_closed_windows, live.stream_route_late_events]
+THROUGH_SINK = [*IN_OFFSET_ORDER, live.stream_dedupe_events, live.stream_enrich_clicks, live.stream_view_click_join]
 PLANS = [ingestion.ingest_clicks, ingestion.quarantine_damaged_records]
 PLANS += [plan for plan in STATEMENTS if plan.__module__ == live.__name__]
 
@@ -39,7 +42,7 @@ def failing_after(function):
 
 @pytest.mark.parametrize("plan", PLANS, ids=lambda plan: plan.__name__)
 def test_batches_stops_and_crashes_change_nothing(spark, work, awkward, monkeypatch, plan):
-    move_to, stream = SharedPath.move_to, StoredTopic.stream
+    move_to, stream, sink = SharedPath.move_to, StoredTopic.stream, Batch.sink
 
     def failing_tasks(topic: StoredTopic):
         return stream(topic).where(F.assert_true(F.hash("offset") % 20 != 0, "made-up crash").isNull())
@@ -47,6 +50,11 @@ def test_batches_stops_and_crashes_change_nothing(spark, work, awkward, monkeypa
     def move_one_file(path: SharedPath, target: SharedPath) -> None:
         (failing_after(move_to) if path.name.startswith("part-") else move_to)(path, target)
 
+    def sink_uncommitted(batch: Batch, table, *arguments) -> None:
+        sink(batch, table, *arguments)
+        log = table.folder() / SINK_LOG
+        (log / last_batch(log)).discard()
+
     def catch_up_roughly(job, topic, *arguments, **options):
         records, growing = topic.read(), work.topic(topic.name)
         low, high = records.approxQuantile("offset", [0.3, 0.6], 0)
@@ -55,6 +63,8 @@ def test_batches_stops_and_crashes_change_nothing(spark, work, awkward, monkeypa
         faults = [None, (SharedPath, "move_to", move_one_file), (Batch, "append", failing_after(Batch.append))]
         if plan is ingestion.ingest_clicks:
             faults = [None, (StoredTopic, "stream", failing_tasks), (StoredTopic, "stream", failing_tasks)]
+        if plan in THROUGH_SINK:
+            faults = [None, (Batch, "sink", failing_after(sink_uncommitted)), (Batch, "sink", failing_after(sink))]
         for number, fault in enumerate(faults):
             growing.store(records.where(part == number))
             if fault:
@@ -81,6 +91,35 @@ def test_a_file_for_each_partition_and_small_ranges_change_nothing(spark, work,
         assert_matches_sql(plan(spark, awkward), STATEMENTS[plan], awkward)
 
 
+@pytest.mark.parametrize("plan", THROUGH_SINK, ids=lambda plan: plan.__name__)
+def test_a_job_that_only_appends_moves_no_data_file(spark, awkward, monkeypatch, plan):
+    move_to = SharedPath.move_to
+
+    def move_notes_only(path: SharedPath, target: SharedPath) -> None:
+        assert not path.name.startswith("part-"), "a data file was moved"
+        move_to(path, target)
+
+    monkeypatch.setattr(SharedPath, "move_to", move_notes_only)
+    assert_matches_sql(plan(spark, awkward), STATEMENTS[plan], awkward)
+
+
+def test_the_sink_lands_each_batch_once_across_gaps_log_compaction_and_a_rewrite(spark, work):
+    table = work.table("numbers").declare("id BIGINT")
+
+    def land(*numbers: int) -> None:
+        for number in numbers:
+            rows = spark.range(number, number + 2, numPartitions=1)
+            Batch(rows, number, work.folder / "batches" / number).sink(table, rows)
+
+    land(0, *range(0, 20, 2), 18, 20, 20)
+    assert_same_rows(table.read(), spark.range(22))
+    table.replace(table.read())
+    with pytest.raises(CheckpointMismatch, match="batch 20 was unfinished"):
+        land(20)
+    land(22, 22)
+    assert_same_rows(table.read(), spark.range(24))
+
+
 def test_records_wait_for_the_slowest_partition_and_one_from_the_past_stops_the_job(work):
     topic, offsets = work.topic("events", partitions=2), []
 
