@@ -42,10 +42,10 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1)
 
 def _with_cuts(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     rows = identified(docs)
-    suffixes = line_suffixes.suffix_array(_repeated_lines(rows))
-    matches = line_suffixes.earlier_matches(line_suffixes.common_prefixes(suffixes))
+    matches = line_suffixes.repeats(_repeated_lines(rows)).where(F.col("n_lines") >= min_lines)
     listed = F.sort_array(F.collect_list(F.array("line", "n_lines"))).alias("matches")
-    found = rows.join(matches.where(F.col("n_lines") >= min_lines).groupBy(IDENTITY).agg(listed), IDENTITY, "left")
+    # The texts stream past a hash table of the matches, so they are never sorted.
+    found = rows.join(matches.groupBy(IDENTITY).agg(listed).hint("shuffle_hash"), IDENTITY, "left")
 
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -65,7 +65,7 @@ def _repeated_lines(rows: DataFrame) -> DataFrame:
     lines, size = materialize_counted(split.withColumns(digest).drop("content"))
     repeated = lines.groupBy(*digest).count().where(F.col("count") > 1)
     ids = materialize(repeated.select(*digest, (F.monotonically_increasing_id() + 1).alias("name")))
-    return skew.lookup(lines, ids, list(digest), "inner", size=size).select(*PLACE, "name").distinct()
+    return skew.lookup(lines, ids, list(digest), "inner", size=size).select(*PLACE, "name")
 
 
 def _without_runs(text: str | None, matches: list[list[int]], min_chars: int) -> tuple[str | None, list, int]:

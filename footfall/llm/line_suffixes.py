@@ -14,15 +14,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.documents import IDENTITY
+from footfall.llm.documents import IDENTITY, indices, let
 from footfall.llm.ranking import ascending_ids, ranked
 from footfall.operators import skew
-from footfall.sources.scratch import materialize_observed
+from footfall.sources.scratch import materialize, materialize_observed
 
 PLACE = [*IDENTITY, "line"]
 BLOCK_SIZE = 2048
 
 
+def repeats(lines: DataFrame) -> DataFrame:
+    """The ``PLACE`` and ``n_lines`` of runs that also start earlier: all maximal ones, and some of their tails.
+
+    Equal stretches enter the suffix array once, at their first place. Each later one is a single run, and
+    whatever begins like a part of it also begins like that part of the first. A line may be listed twice.
+    """
+    stretches = materialize(_stretches(lines))
+    earliest = stretches.groupBy("names").agg(F.min(F.struct(*PLACE)).alias("place"))
+    firsts = materialize(earliest.select("place.*", "names"))
+    entered = firsts.select(*PLACE, F.posexplode("names").alias("step", "name"))
+    suffixes = suffix_array(entered.selectExpr(*IDENTITY, "line + step AS line", "name"))
+    copies = stretches.select(*PLACE, F.size("names").alias("n_lines")).join(firsts, PLACE, "left_anti")
+    return earlier_matches(common_prefixes(suffixes)).union(copies)
+
+
 def suffix_array(lines: DataFrame) -> DataFrame:
     """Each suffix's ``PLACE``, ``rank``, ``rest`` and ``names``, from lines with a ``PLACE`` and a positive ``name``.
 
@@ -59,12 +74,15 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
 
     Two suffixes whose first ``k + 1`` names are equal share ``2**k`` lines but not twice as many. Each step
     skips these and compares the names further on, so it settles the highest bit that is left of the answer.
+    A stretch leaves once it is too short to reach that far, so one long document does not make the others
+    repeat passes.
     """
     before = suffixes.select((F.col("rank") + 1).alias("rank"), *_of_other(*PLACE, "rest", "names"))
     pairs, settled = suffixes.join(before, "rank", "left").withColumn("shared", F.lit(0)), []
     other_place = [f"other_{name}" for name in PLACE]
-    own_names = suffixes.select(*IDENTITY, F.col("line").alias("at"), "rest", "names")
-    other_names = own_names.select(_of_other(*own_names.columns))
+    all_names = suffixes.select(*IDENTITY, F.col("line").alias("at"), "rest", "names")
+    # The last name covers a whole stretch, which bounds how far into it a suffix can start.
+    most_before = F.expr("shiftleft(1L, size(names) - 1) - rest")
 
     agree = F.zip_with("names", F.coalesce("other_names", F.array()), lambda one, other: one.eqNullSafe(other))
     levels = F.array_position(F.array_append(agree, False), False).cast("int") - 1
@@ -74,10 +92,12 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
         stepped = pairs.withColumn("levels", levels).select(
             *PLACE, "rank", *other_place, (F.col("shared") + step).alias("shared"), is_open.alias("is_open")
         )
-        pairs, size = materialize_observed(stepped, F.count_if("is_open"))
+        pairs, least_skip = materialize_observed(stepped, F.min(F.when(F.col("is_open"), F.col("shared"))))
         settled.append(pairs.where(~F.col("is_open")).select(*PLACE, "rank", "shared"))
-        if not size:
+        if least_skip is None:
             return reduce(DataFrame.union, settled)
+        own_names = all_names.where(most_before >= least_skip)
+        other_names = own_names.select(_of_other(*own_names.columns))
         further = pairs.where("is_open").selectExpr("*", "line + shared AS at", "other_line + shared AS other_at")
         pairs = further.join(own_names, own_names.columns[:3]).join(other_names, other_names.columns[:3])
 
@@ -101,6 +121,24 @@ def earlier_matches(prefixes: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
         rows, span = rows.where("is_open"), span * block_size
 
 
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Each stretch's ``PLACE``, and the ``names`` of its lines in order."""
+    listed = lines.groupBy(IDENTITY).agg(F.sort_array(F.collect_set(F.struct("line", "name"))).alias("lines"))
+    count = F.size("lines")
+
+    def line(index: Column) -> Column:
+        return F.get("lines", index)["line"]
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.struct(line(start).alias("line"), F.slice("lines", start + 1, end - start)["name"].alias("names"))
+
+    def cut_at(starts: Column) -> Column:
+        return F.zip_with(starts, F.array_append(F.slice(starts, 2, count), count), stretch)
+
+    starts = F.filter(indices(count), lambda index: ~line(index - 1).eqNullSafe(line(index) - 1))
+    return listed.select(*IDENTITY, F.inline(let(starts, cut_at)))
+
+
 def _of_other(*names: str) -> list[Column]:
     return [F.col(name).alias(f"other_{name}") for name in names]
 

@@ -55,6 +55,41 @@ def test_the_array_its_prefixes_and_matches_across_tiny_blocks(spark, tiny_slice
     assert {(row.doc_order, row.line): row.n_lines for row in matches} == +Counter(longest)
 
 
+def test_copies_of_a_stretch_enter_the_suffix_array_once(spark, monkeypatch):
+    entered, suffix_array = [], line_suffixes.suffix_array
+
+    def counted(lines):
+        entered.append(lines.count())
+        return suffix_array(lines)
+
+    monkeypatch.setattr(line_suffixes, "suffix_array", counted)
+    docs = [(doc, f"a\nb\nc\nown {doc}\nd") for doc in range(1, 200)]
+    docs += [(0, "b\nc\nfirst\nb\nc"), (None, "a\nb\nd"), docs[0], docs[1]]
+    found = line_dedup.dedupe_lines(frame(spark, docs)).collect()
+    assert outcome(found) == brute_force(docs)
+    runs = {0: [(3, 2)], 1: [(1, 2)], None: [(0, 2), (2, 1)]} | dict.fromkeys(range(2, 200), [(0, 3), (4, 1)])
+    assert {row.doc_id: row.removed_runs for row in found} == runs
+    # A row that is listed twice repeats its own line too, so all five of its lines are one stretch.
+    assert entered == [sum(map(len, ["bc", "abc", "d", "abd", "abc1d", "abc2d"]))]
+
+
+def test_a_long_common_prefix_does_not_rejoin_the_short_stretches(spark, monkeypatch):
+    sequences = [[*range(1, 16), last] for last in (16, 17)] + [[name] for name in range(100, 1100)]
+    lines = [(doc, 0, at, name) for doc, names in enumerate(sequences) for at, name in enumerate(names)]
+    schema = "doc_order BIGINT, doc_digest BIGINT, line INT, name BIGINT"
+    suffixes = line_suffixes.suffix_array(spark.createDataFrame(lines, schema))
+    joined, join = [], type(suffixes).join
+
+    def counted(left, right, *how):
+        joined.append(right.count())
+        return join(left, right, *how)
+
+    monkeypatch.setattr(type(suffixes), "join", counted)
+    prefixes = line_suffixes.common_prefixes(suffixes).where("shared > 0").collect()
+    assert {(row.doc_order, row.line): row.shared for row in prefixes} == {(1, at): 15 - at for at in range(15)}
+    assert sum(joined) < 2 * len(lines)
+
+
 def test_odd_rows_and_the_exact_text_that_is_left(spark):
     first, second, long_line = prose(1, 5), prose(2, 5), prose(3, 100_000)
     docs = [
