benchmark_decontamination: find words by table lookup

Symptom: Decontamination took 959 CPU seconds per GB on 0.51 GB of documents, nearly all of it in the two scans that split texts into words.
Evidence: The scan that only counts words took 224 s of JVM CPU, against 252 s for the one that also hashes every window. The word pattern held four character ranges, which Java tests through a chain of calls for each character.
Fix: List the same separators one by one, which Java compiles to a table. Words, hits and the plan are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 582 -> 260 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5232 -> 1084 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 62 -> 19 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 245 -> 156 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,8 +22,9 @@ from footfall.operators import skew
 from footfall.session import constant
 from footfall.sources.scratch import materialize, materialize_counted
 
-# A word is a run of anything but the ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# A word is a run of anything but the ASCII characters that are neither letters nor digits. They are listed one by one:
+# Java looks listed characters up in a table, but tests ranges through a chain of calls for every character of a text.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 
 # A set of this many hashes takes about 400 MB on each executor. A larger one is joined by shuffling.

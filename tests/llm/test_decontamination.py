@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from footfall.llm import decontamination, plans
+from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, frame, lower_ascii, prose, with_clashes
 
 QUESTION = "Which of the seven rivers runs north past the old mill at Élan?"
@@ -47,6 +48,21 @@ def test_odd_rows_with_and_without_a_broadcast(spark, tiny_slices, max_broadcast
         assert (row.n_words, row.hit_words, row.item_ids) == brute_force(row.text, items)
 
 
+def test_words_are_matched_without_character_ranges(spark):
+    found = decontamination.find_contamination(frame(spark, [(1, QUESTION)]), frame(spark, [(1, QUESTION)], "item_id"))
+    classes = re.findall(r"\[\^(.*?)\]\+", found._jdf.queryExecution().optimizedPlan().toString())
+    assert classes and not any("-" in characters for characters in classes)
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    # Made-up texts that put each character in turn between two words.
+    texts = [f"Two{chr(code)}words" for code in [*range(0x180), 0x2028, 0x3000, 0x1F600]]
+    docs = [*enumerate(texts), (0, "two words, two"), (None, "two words"), (None, None), (1, ""), (1, "")]
+    items = [(1, "two words")]
+    found = decontamination.find_contamination(frame(spark, docs), frame(spark, items, "item_id"))
+    assert_same_rows(found, [(doc_id, text, *brute_force(text, items)) for doc_id, text in docs])
+
+
 def test_spans_or_documents_are_removed(spark):
     docs = frame(spark, [(1, f"> Quiz: {QUESTION} Answer below.\n"), (2, "Clean, and untouched. "), (3, None)])
     benchmark = frame(spark, [(1, QUESTION)], "item_id")
