@@ -8,16 +8,17 @@ import json
 import logging
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.records import classify, sound_rows
 from footfall.sources.paths import SharedPath
-from footfall.sources.positions import per_partition
+from footfall.sources.positions import Positions, is_unread, per_partition
 from footfall.sources.registry import Subject
 from footfall.sources.topics import RECORDS_PER_CORE, Topic
 from footfall.streaming.sinks import Batch, Trigger, for_each_batch
@@ -28,12 +29,23 @@ log = logging.getLogger(__name__)
 RANGE_RECORDS = "spark.footfall.rangeRecords"
 
 _BEFORE_ALL = -(2**63)
+_FILE = "_metadata.file_path"
 
 
 class OutOfOrder(RuntimeError):
     """A record arrived with an offset that the job had already passed."""
 
 
+@dataclass(frozen=True)
+class _Arrivals:
+    """Where a micro-batch's partitions end, how many records it has, and how many of those in ``files`` are unread."""
+
+    ends: Positions
+    records: int
+    files: Sequence[str] = ()
+    unread_in_files: int = 0
+
+
 def for_each_range(
     topic: Topic,
     subject: Subject,
@@ -58,9 +70,9 @@ def for_each_range(
     def advance(batch: Batch) -> None:
         ends, positions, unprocessed, summary = batch.carried([[], [], 0, None])
         ends, positions = dict(ends), dict(positions)
-        arrivals = batch.rows.groupBy("partition").agg(F.struct(F.max("offset") + 1, F.count("*")))
-        for partition, (end, count) in per_partition(arrivals).items():
-            ends[partition], unprocessed = max(end, ends.get(partition, end)), unprocessed + count
+        arrivals = _arrivals(batch.rows, positions)
+        ends |= {partition: max(end, ends.get(partition, end)) for partition, end in arrivals.ends.items()}
+        unprocessed += arrivals.records
         if ends:
             partitions, horizon = {*range(topic.partitions), *ends}, max(ends.values())
             reach = dict.fromkeys(partitions, horizon) if across_partitions else ends
@@ -70,7 +82,7 @@ def for_each_range(
                 passed = min(ends.get(partition, _BEFORE_ALL) for partition in partitions)
                 horizon = max([passed, *positions.values()])
             pending = topic.read_range(positions, reach)
-            cuts, count = _ranges(batch, pending, horizon, unprocessed)
+            cuts, count = _ranges(batch, pending, horizon, unprocessed, arrivals)
             for number, (low, high) in enumerate(pairwise(cuts)):
                 records = pending.where((F.col("offset") >= low) & (F.col("offset") < high))
                 with Batch(records, batch.id, batch.notes / f"range-{number}") as part:
@@ -80,19 +92,40 @@ def for_each_range(
                 positions, unprocessed = {one: min(end, horizon) for one, end in reach.items()}, unprocessed - count
         batch.carry([list(ends.items()), list(positions.items()), unprocessed, summary])
 
-    return for_each_batch(topic.stream().select("partition", "offset"), advance, progress, trigger)
+    # A stored topic arrives in whole files. Unless partitions depend on each other, all their unread records are due.
+    file = [F.col(_FILE).alias("file")] if hasattr(topic, "location") and not across_partitions else []
+    return for_each_batch(topic.stream().select("partition", "offset", *file), advance, progress, trigger)
+
+
+def _arrivals(rows: DataFrame, positions: Positions) -> _Arrivals:
+    """Sum up a micro-batch in one pass. Its files are listed only if the rows name their ``file``."""
+    seen, has_files = Observation(), "file" in rows.columns
+    if has_files:
+        rows = rows.observe(seen, F.collect_set("file").alias("files"))
+    end, records = (F.max("offset") + 1).alias("end"), F.count("*").alias("records")
+    unread = F.count(F.when(is_unread(positions), F.col("offset"))).alias("unread")
+    totals = per_partition(rows.groupBy("partition").agg(F.struct(end, records, unread)))
+    ends, count = {partition: one.end for partition, one in totals.items()}, sum(one.records for one in totals.values())
+    if not (has_files and totals):
+        return _Arrivals(ends, count)
+    return _Arrivals(ends, count, seen.get["files"], sum(one.unread for one in totals.values()))
 
 
-def _ranges(batch: Batch, pending: DataFrame, horizon: int, unprocessed: int) -> tuple[list[int], int]:
+def _ranges(
+    batch: Batch, pending: DataFrame, horizon: int, unprocessed: int, arrivals: _Arrivals
+) -> tuple[list[int], int]:
     """The offsets that cut the pending records below ``horizon`` into ranges, and their number. A repeat gets the same.
 
-    Every record that was announced and not yet processed must be among the pending ones.
+    Every record that was announced and not yet processed must be among the pending ones. Files that were counted
+    on arrival are not opened for that again. The others are, since a backlog's later files can hold pending records.
     """
     note = batch.notes / "ranges.json"
     if earlier := note.read_text():
         return json.loads(earlier)
     is_due = F.col("offset") < horizon
-    found, due = pending.agg(F.count("*"), F.count_if(is_due)).first()
+    uncounted = pending.where(~F.col(_FILE).isin(arrivals.files)) if arrivals.files else pending
+    counts = uncounted.agg(F.count("*"), F.count_if(is_due)).first()
+    found, due = (count + arrivals.unread_in_files for count in counts)
     if found < unprocessed:
         raise OutOfOrder(f"{unprocessed - found} records arrived below offsets that were already processed")
     spark = pending.sparkSession

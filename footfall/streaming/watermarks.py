@@ -48,11 +48,12 @@ def start_late_routing(
 
     def route(batch: Batch, earlier_peaks: list | None) -> list:
         peaks = dict(earlier_peaks or [])
-        routed = batch.cache(_routed(batch.rows, peaks, delay))
+        peak = F.max(F.when(is_plausible(), F.greatest("timestamp", of_partition(peaks)))).alias("peak")
+        totals = per_partition(batch.rows.groupBy("partition").agg(F.struct(peak, F.count("*").alias("events"))))
+        routed = batch.cache(_routed(batch.rows, peaks, delay, sum(one.events for one in totals.values())))
         batch.sink(table, routed.where(F.col("route") == "on_time"))
         batch.sink(side_table, routed.where(F.col("route") != "on_time").hint("rebalance"))
-        peak = F.max(F.greatest("timestamp", of_partition(peaks)))
-        peaks |= per_partition(batch.rows.where(is_plausible()).groupBy("partition").agg(peak))
+        peaks |= {partition: one.peak for partition, one in totals.items() if one.peak is not None}
         return list(peaks.items())
 
     return for_each_range(topic, subject, route, claim(checkpoint, table, side_table), trigger)
@@ -93,10 +94,10 @@ def start_closed_windows(
     )
 
 
-def _routed(events: DataFrame, peaks: dict[int, int], delay: int) -> DataFrame:
-    """Add ``route`` and ``behind_ms``, given each partition's greatest timestamp before these events."""
+def _routed(events: DataFrame, peaks: dict[int, int], delay: int, size: int) -> DataFrame:
+    """Add ``route`` and ``behind_ms``, given each partition's greatest timestamp before these ``size`` events."""
     time = F.when(is_plausible(), F.col("timestamp"))
-    scanned = OrderedGroups.of(events, ["partition"], ["offset"]).scan(peak=running_max(time)).rows
+    scanned = OrderedGroups.of(events, ["partition"], ["offset"], size=size).scan(peak=running_max(time)).rows
     behind = F.greatest("peak", of_partition(peaks)) - delay - time
     route = F.when(time.isNull(), "bad_time").when(behind > 0, "late").otherwise("on_time")
     return scanned.withColumns({"route": route, "behind_ms": F.when(behind > 0, behind)}).drop("peak")

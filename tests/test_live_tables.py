@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR, MINUTE
+from footfall.operators import ordered
 from footfall.plans import ingestion, live
 from footfall.session import configured
 from footfall.sources.commits import SINK_LOG
@@ -16,10 +17,11 @@ from footfall.streaming.alerts import start_silence_alerts
 from footfall.streaming.checkpoints import CheckpointMismatch, last_batch
 from footfall.streaming.dedupe import start_deduplication
 from footfall.streaming.in_order import RANGE_RECORDS, for_each_range
-from footfall.streaming.monitoring import catch_up, follow
+from footfall.streaming.monitoring import MonitoredTopic, catch_up, follow
 from footfall.streaming.profiles import start_click_enrichment, start_profile_mirror
 from footfall.streaming.sinks import UNTIL_CAUGHT_UP, Batch
 from footfall.streaming.upserts import FOLD_EVERY
+from footfall.streaming.watermarks import start_late_routing
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.records import EVENTS, NOON, PROFILES, arrive, event_value, profile_value, record
 from tests.statements import STATEMENTS
@@ -139,6 +141,59 @@ def test_records_wait_for_the_slowest_partition_and_one_from_the_past_stops_the_
         processed_after(0, 3)
 
 
+def route_late(work, topic):
+    main, side = work.table("on_time"), work.table("set_aside")
+    catch_up(start_late_routing, topic, EVENTS, main, work.checkpoint, side_table=side)
+    return main.read().unionByName(side.read()).select("partition", "offset", "route", "behind_ms")
+
+
+@pytest.mark.parametrize("monitored", [False, True])
+def test_routing_makes_no_pass_only_to_count(spark, work, monkeypatch, monitored):
+    topic, rows_read, sizes = work.topic("web events"), spark.sparkContext.accumulator(0), []
+    arrive(topic, *[record(offset, event_value(), partition=offset % 2) for offset in range(6)])
+    read, cut_points = StoredTopic.read, ordered.cut_points
+    tally = F.udf(lambda _: rows_read.add(1) or True, "boolean")
+    monkeypatch.setattr(StoredTopic, "read", lambda stored: read(stored).where(tally("offset")))
+    monkeypatch.setattr(ordered, "cut_points", lambda *given: sizes.append(given[-1]) or cut_points(*given))
+    assert route_late(work, MonitoredTopic(topic, work.table("report")) if monitored else topic).count() == 6
+    assert (rows_read.value, sizes) == (6, [6])
+
+
+def test_ranges_stay_small_when_later_files_hold_pending_records_and_one_from_the_past_stops_the_job(spark, work):
+    topic, ranges = work.topic("events", partitions=1, maxFilesPerTrigger="1"), []
+
+    def note(batch: Batch, _: None) -> None:
+        ranges.append(sorted(row.offset for row in batch.rows.collect()))
+
+    def process(*files: list[int]) -> None:
+        for offsets in files:
+            arrive(topic, *[record(offset, event_value()) for offset in offsets])
+        with configured(spark, {RANGE_RECORDS: "3"}):
+            follow(for_each_range(topic, EVENTS, note, work.folder / "progress", UNTIL_CAUGHT_UP))
+
+    process([10, 60], [20, 30, 40, 50, 70])
+    assert ranges == [[10, 20, 30], [40, 50, 60], [70]]
+    with pytest.raises(StreamingQueryException, match="1 records arrived below"):
+        process([15, 80])
+
+
+def test_a_watermark_outlasts_batches_without_a_usable_time(work):
+    topic = work.topic("events")
+    late, wrongly_dated = event_value(timestamp=NOON - MINUTE), event_value(timestamp=-1)
+    # The short value is made-up damage.
+    for records in (
+        [record(1, event_value(timestamp=NOON)), record(1, wrongly_dated, partition=1)],
+        [record(2, None), record(3, b"\x00")],
+        [],
+        [record(4, wrongly_dated)],
+        [record(5, late), record(5, late), record(2, late, partition=1)],
+    ):
+        arrive(topic, *records)
+        routed = route_late(work, topic)
+    first = [(0, 1, "on_time", None), (0, 4, "bad_time", None), *[(0, 5, "late", 55_000)] * 2]
+    assert_same_rows(routed, [*first, (1, 1, "bad_time", None), (1, 2, "on_time", None)])
+
+
 def test_an_earlier_record_takes_the_place_of_a_landed_one_and_no_field_is_kept_in_state(spark, work):
     topic, firsts = work.topic("events"), work.table("firsts")
     for partition, offset in [(0, 9), (1, 5), (2, 7)]:
