company_action_cube: sum subtotals before shuffling them

Symptom: The cube wrote and read 83 MB of shuffle for 46 MB of events.
Evidence: The distinct count copied each user's rows for all eight levels and shuffled the copies: 388,790 rows became 2,355,831, which made 68 of the 83 MB.
Fix: Keep a user's rows twice, by company and over all companies, and count the user by their first row in each group. Subtotals over days and actions are then plain sums. A window holds at most one row for each day and action, however busy the user is, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 189 -> 184 s, shuffle 1.00 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 386 -> 202 MB; at 6 GB of input CPU 1190 -> 511 s, shuffle 3.74 -> 2.71 GB, spill 2.14 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 76 -> 13 s, peak JVM execution memory of a task 1187 -> 604 MB; with hot keys, at 1 GB of input CPU 174 -> 175 s, shuffle 0.93 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 319 -> 202 MB.

@@ -30,13 +30,34 @@ def action_cube(events: DataFrame) -> DataFrame:
     """Events and exact distinct users by every subset of day, company and action.
 
     ``level`` adds 4 where day is left out, 2 for company and 1 for action, which tells a subtotal
-    from a null in the data. Rows are reduced to one for each user before they are taken eight times.
+    from a null in the data. Rows are reduced to one for each user, day and action, within each company and
+    over all companies. A user then counts by their first row in a group, so subtotals are summed before they are
+    shuffled. However busy a user is, a window holds at most one row for each day and action.
     """
     dated = events.where(in_calendar("timestamp")).withColumn("day", utc_day("timestamp"))
-    cube = dated.groupBy("day", "company", "action", "user").count().cube("day", "company", "action").agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.sum("count").alias("events"),
-        F.count_distinct("user").alias("users"),
+    keys = ["day", "action", "company", "user"]
+    reduced = dated.groupingSets([keys, ["day", "action", "user"]], *keys).agg(
+        F.grouping("company").alias("all_companies"), F.count("*").alias("events")
+    )
+    scope = ["all_companies", "company"]
+    numbered = reduced.select(
+        "*",
+        F.row_number().over(Window.partitionBy("user", *scope).orderBy("day", "action")).alias("place"),
+        F.row_number().over(Window.partitionBy("user", *scope, "day").orderBy("action")).alias("place_in_day"),
+        F.row_number().over(Window.partitionBy("user", *scope, "action").orderBy("day")).alias("place_in_action"),
+    )
+    all_days, all_actions = F.grouping("day"), F.grouping("action")
+    place_in_group = (
+        F.when((all_days == 1) & (all_actions == 1), F.col("place"))
+        .when(all_actions == 1, F.col("place_in_day"))
+        .when(all_days == 1, F.col("place_in_action"))
+        .otherwise(1)
+    )
+    groups = [[*scope, "day", "action"], [*scope, "day"], [*scope, "action"], scope]
+    cube = numbered.groupingSets(groups, *scope, "day", "action").agg(
+        (4 * all_days + 2 * F.col("all_companies") + all_actions).alias("level"),
+        F.sum("events").alias("events"),
+        F.count_if((place_in_group == 1) & F.col("user").isNotNull()).alias("users"),
     )
     return cube.select("level", "day", "company", "action", "events", "users")
 

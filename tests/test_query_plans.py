@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from footfall.analytics.traffic import action_cube
 from footfall.operators.clicks import topic_clicks
 from footfall.operators.records import encode
 from footfall.plans import behaviour, tables, topics, traffic
@@ -52,3 +53,11 @@ def test_dropping_copies_ordering_and_summing_share_one_shuffle(spark, site, rep
 @pytest.mark.parametrize("report", [traffic.top_pages_per_company, traffic.trending_pages])
 def test_a_ranking_is_cut_before_its_shuffle(spark, site, report):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(report(spark, site)))
+
+
+def test_the_cube_shuffles_no_user_once_it_forms_subtotals(spark, site):
+    plan = plan_of(action_cube(Dataset(spark, site).site_events()))
+    [shuffle] = re.findall(r"Exchange .*", plan.partition("Expand")[0])
+    assert "user" not in shuffle
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Sort [")) == (1, 3, 2)
+    assert all("company" in shuffle for shuffle in re.findall(r"Exchange .*", plan))

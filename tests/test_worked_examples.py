@@ -1,9 +1,11 @@
 """Reports on a few rows whose answers were worked out by hand. All rows, wrong clocks and damage are made up."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame
 
-from footfall.analytics import audience, conversion, sessions
+from footfall.analytics import audience, conversion, sessions, traffic
 from footfall.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK
 from footfall.operators import clocks, schema_audits
 from footfall.operators.clicks import in_epoch_ms
@@ -125,3 +127,23 @@ def test_a_reader_version_can_refuse_complete_or_trim_a_record(spark):
     values += [framed(2, avro({"n": 1, "note": note}, noted)) for note in (None, "")]
     impact = schema_audits.reader_impact(records_of(spark, values), subject_of(plain, noted, renamed_and_wider))
     assert_same_rows(impact, [(1, 4, 1, 0, 1), (2, 4, 1, 1, 0), (3, 4, 0, 0, 1)])
+
+
+def test_the_cube_counts_a_user_once_in_each_group_and_tells_nulls_from_subtotals(spark):
+    steps = [("ann", "view", 0, "acme")] * 2 + [("ann", None, DAY, "acme"), ("ann", "view", DAY, None)]
+    steps += [("", "view", DAY, None), (None, None, 0, "acme"), ("bob", "view", 2**63 - 1, "acme")]
+    rows = spark.createDataFrame([(f"e{steps.index(step)}", *step, "/") for step in steps], SCHEMAS["site_events"])
+    one, two = date(1970, 1, 1), date(1970, 1, 2)
+    levels = [
+        [(one, "acme", "view", 2, 1), (one, "acme", None, 1, 0), (two, "acme", None, 1, 1), (two, None, "view", 2, 2)],
+        [(one, "acme", None, 3, 1), (two, "acme", None, 1, 1), (two, None, None, 2, 2)],
+        [(one, None, "view", 2, 1), (one, None, None, 1, 0), (two, None, None, 1, 1), (two, None, "view", 2, 2)],
+        [(one, None, None, 3, 1), (two, None, None, 3, 2)],
+        [(None, "acme", "view", 2, 1), (None, "acme", None, 2, 1), (None, None, "view", 2, 2)],
+        [(None, "acme", None, 4, 1), (None, None, None, 2, 2)],
+        [(None, None, "view", 4, 2), (None, None, None, 2, 1)],
+        [(None, None, None, 6, 2)],
+    ]
+    expected = [(level, *group) for level, groups in enumerate(levels) for group in groups]
+    assert_same_rows(traffic.action_cube(rows), expected)
+    assert_same_rows(traffic.action_cube(rows.limit(0)), [])
